@@ -64,6 +64,7 @@ class StreamJob(ABC):
         self.spark = lakehouse.spark
         self.landing = landing
         self.lakehouse = lakehouse
+        self._run_ids: set[str] = set()
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -87,12 +88,18 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def is_running(self) -> bool:
+        """Whether any of the queries that this object started is still active."""
+        return any(query.runId in self._run_ids for query in self.spark.streams.active)
+
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of one of the job's queries."""
         return self.lakehouse.path(STATE, f"{name}_checkpoint")
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        return [
+        queries = [
             writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
             for name, writer in self.writers().items()
         ]
+        self._run_ids = {query.runId for query in queries}
+        return queries

@@ -14,14 +14,14 @@ from duebook.functions.dates import utc_day, utc_midnight
 from duebook.functions.money import ratio
 from duebook.operators.cleaning import valid_ids
 from duebook.operators.frames import stack
-from duebook.schemas import ACTIVITIES, DAY, FLAG, RATIO, TEXT, WHOLE, schema_of
+from duebook.schemas import ACTIVITIES, DAY, RATIO, TEXT, WHOLE, schema_of
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.files import join_path, list_names
 from duebook.sources.lakehouse import GOLD, QUARANTINE, Lakehouse
 from duebook.streaming.base import LandingZone, StreamJob, as_deliveries
 
 _AGENT_PERIOD = schema_of(agent_id=TEXT, period_start=DAY, contacts=WHOLE, promises=WHOLE, promise_rate=RATIO)
-_EPISODE = schema_of(account_id=TEXT, first_date=DAY, last_date=DAY, attempts=WHOLE, won_promise=FLAG)
+_EPISODE = schema_of(account_id=TEXT, first_date=DAY, last_date=DAY, attempts=WHOLE, promises=WHOLE)
 
 
 class _OnTimeContacts(StreamJob):
@@ -103,20 +103,24 @@ class ContactEpisodes(_OnTimeContacts):
                 F.min("activity_date").alias("first_date"),
                 F.max("activity_date").alias("last_date"),
                 F.count("*").alias("attempts"),
-                F.max(F.col("outcome").eqNullSafe(PROMISE_TO_PAY)).alias("won_promise"),
+                F.sum(F.col("outcome").eqNullSafe(PROMISE_TO_PAY).cast("int")).alias("promises"),
             )
         )
         return self._with_side_table(as_deliveries(episodes, self.closed.append))
 
     def still_open(self) -> DataFrame:
-        """The episodes in the stream's state. Reading them does not close them."""
+        """The episodes in the state of the stopped stream. Reading them does not close them."""
         checkpoint = self.checkpoint(self._name)
+        if self.is_running():
+            raise RuntimeError("Open episodes can be read only between runs.")
         if not list_names(self.spark, join_path(checkpoint, "commits")):
             return self.closed.read().limit(0)
-        # A row of state is the grouping columns and then one value per aggregate, in their order.
+        # A row of state is the grouping columns and then one value per aggregate. Those are named
+        # after their functions, so no function may be used twice above.
         state = self.spark.read.format("statestore").load(checkpoint).select("value.*")
         return state.drop("session_window").toDF(*_EPISODE.names)
 
     def result(self) -> DataFrame:
-        """The closed episodes and the open ones. Ask between runs, when the two are in step."""
-        return stack([self.closed.read(), self.still_open()])
+        """The closed episodes and the open ones, and whether each has won a promise."""
+        episodes = stack([self.closed.read(), self.still_open()])
+        return episodes.withColumn("won_promise", F.col("promises") > 0).drop("promises")
