@@ -57,8 +57,8 @@ def fit_share_model(examples: DataFrame, features: Sequence[str], target: str, p
         weightCol="weight",
         regParam=penalty / padded.count(),
         standardization=False,
-        maxIter=50,
-        tol=1e-5,
+        maxIter=25,
+        tol=1e-4,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(weighted))])
 

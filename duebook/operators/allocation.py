@@ -46,7 +46,7 @@ def _chained_events(promises: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         stack([claims, cash])
         .groupBy("account_id", "day", "due")
-        .agg(money_sum("amount").alias("amount"), F.count("*").alias("rows"))
+        .agg(money_sum("amount").alias("amount"))
         .withColumn("continues", F.coalesce(meets_open_claim, F.lit(False)))
         .where(is_claim | F.col("continues"))
         .withColumn("chain", F.count_if(~F.col("continues")).over(in_order))
@@ -65,7 +65,7 @@ def _sweep(events: DataFrame) -> DataFrame:
     ordered = (
         events.repartition("account_id", "chain")
         .sortWithinPartitions("account_id", "chain", "day", F.asc_nulls_last("due"))
-        .select("account_id", "chain", "day", "due", "rows", "amount", F.col("amount").alias("received"))
+        .select("account_id", "chain", "day", "due", "amount", F.col("amount").alias("received"))
     )
     arrow_schema = to_arrow_schema(ordered.schema)
 
@@ -98,7 +98,7 @@ def _sweep(events: DataFrame) -> DataFrame:
 
 
 def _paid_claims(promises: DataFrame, payments: DataFrame) -> DataFrame:
-    """The claims that ``received`` cash. ``is_shared`` if several promises must split too little."""
+    """The claims that ``received`` cash."""
     events = _chained_events(promises, payments)
     alone = events.where((F.col("chain_claims") == 1) & F.col("due").isNotNull())
     claims = stack(
@@ -112,22 +112,17 @@ def _paid_claims(promises: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("day").alias("created_date"),
         F.col("due").alias("promised_date"),
         "received",
-        ((F.col("rows") > 1) & (F.col("received") < F.col("amount"))).alias("is_shared"),
     )
 
 
-def allocate_payments(promises: DataFrame, payments: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
+def allocate_payments(promises: DataFrame, payments: DataFrame) -> DataFrame:
     """The promises with their ``allocated_amount``. No rand of a payment is allocated twice.
 
     Ties in the due day go by creation day, id and amount. Cash that no open promise needs on its
     own day is not kept for later ones. Amounts must be positive.
     """
-    claims = materialize(_paid_claims(promises, payments))
-    with_claim = lookup(promises, claims, _CLAIM, "left", skew_from=skew_from)
-    is_shared, promised = F.col("is_shared").eqNullSafe(True), F.col("promised_amount")
-    queued = running_sum(with_claim.where(is_shared), _CLAIM, ["ptp_id", "promised_amount"], promised, "queue")
-    ahead = F.coalesce(F.col("queue") - promised, F.lit(0))
-    available = F.greatest(F.col("received") - ahead, F.lit(0))
-    return stack([with_claim.where(~is_shared), queued]).select(
-        *promises.columns, F.least(promised, available).cast(MONEY).alias("allocated_amount")
-    )
+    promised = F.col("promised_amount")
+    with_claim = lookup(promises, materialize(_paid_claims(promises, payments)), _CLAIM, "left")
+    queued = running_sum(with_claim, _CLAIM, ["ptp_id", promised], promised, "queue", skew_from=promises)
+    available = F.greatest(F.col("received") - (F.col("queue") - promised), F.lit(0))
+    return queued.select(*promises.columns, F.least(promised, available).cast(MONEY).alias("allocated_amount"))

@@ -1,7 +1,8 @@
 """Joins from many rows to one, where a single key may hold most of the many.
 
-Nothing is broadcast by force. A table within the session's broadcast threshold is broadcast by
-Spark and the rows do not move. Beyond it both sides are shuffled, with the hot keys salted.
+A table within the session's broadcast threshold is broadcast by Spark, and the rows do not move.
+Beyond it both sides are shuffled, except for the rows of hot keys. Those stay where they are, and
+the table's one row for each of these few keys is broadcast to them.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import column_named
-from duebook.operators.skew import SALT, Salting, fits_broadcast
+from duebook.operators.skew import HotKeys, fits_broadcast
 
 
 def lookup(
@@ -28,16 +28,22 @@ def lookup(
     key like any other. Hot keys are measured on ``rows``; if that is a stream or is costly to
     compute twice, pass the stored table that it comes from as ``skew_from``.
     """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if not nulls_match:
+            return left.join(right, list(keys), how)
+        renamed = {key: f"_table_{key}" for key in keys}
+        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
     if fits_broadcast(table):
-        salting = Salting(keys)
-    else:
-        salting = Salting.measure(rows if skew_from is None else skew_from, keys)
-    rows, table = salting.split(rows), salting.replicate(table)
-    if not nulls_match:
-        return rows.join(table, salting.columns, how).drop(SALT)
-    renamed = {key: f"_table_{key}" for key in salting.columns}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(SALT, *renamed.values())
+        return join(rows, table)
+    hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, keys)
+    if not hot_keys:
+        return join(rows, table)
+    is_hot = hot_keys.is_hot()
+    in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
+    return join(rows.where(~is_hot), table).unionByName(in_place)
 
 
 def semi_join(
@@ -51,13 +57,12 @@ def semi_join(
     """The rows whose key occurs in ``members``, any number of times, with columns unchanged."""
     members = _key_set(members, keys)
     matched = lookup(rows, members, keys, "left_semi", nulls_match=nulls_match, skew_from=skew_from)
-    return matched.select(*map(column_named, rows.columns))
+    return matched.to(rows.schema)
 
 
 def anti_join(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``members``, with columns unchanged."""
-    unmatched = lookup(rows, _key_set(members, keys), keys, "left_anti")
-    return unmatched.select(*map(column_named, rows.columns))
+    return lookup(rows, _key_set(members, keys), keys, "left_anti").to(rows.schema)
 
 
 def _key_set(members: DataFrame, keys: Sequence[str]) -> DataFrame:

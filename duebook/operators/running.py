@@ -5,23 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
+from duebook.operators.skew import HotKeys
 from duebook.sources.scratch import materialize
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add as ``name`` the sum of ``value`` over the key's rows up to and including this one.
 
-    A plain window would sort a whole group in one task. Here the table is cut into ordered slices
-    of even size, each slice is summed on its own, and a group that crosses a cut carries its total
-    over. ``keys`` may be empty. Rows that tie in ``order`` follow each other in any order.
+    Ordinary keys take a plain window. That would sort a hot key, or the whole table if there are no
+    ``keys``, in one task, so those are summed in slices. Rows that tie in ``order`` follow each other
+    in any order. ``skew_from`` is as for ``lookup``.
     """
+    valued = rows.withColumn("_value", F.coalesce(value, F.lit(0)))
+    if not keys:
+        summed = _sum_in_slices(valued, keys, order)
+    elif hot_keys := HotKeys.measure(rows if skew_from is None else skew_from, keys):
+        is_hot = hot_keys.is_hot()
+        summed = stack([_sum_in_window(valued.where(~is_hot), keys, order), _sum_in_slices(valued.where(is_hot), keys, order)])
+    else:
+        summed = _sum_in_window(valued, keys, order)
+    return summed.select(*rows.columns, F.col("_sum").alias(name))
+
+
+def _sum_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_sum", F.sum("_value").over(so_far))
+
+
+def _sum_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into ordered slices of even size, sum each, and carry totals across the cuts."""
     # The input partition breaks ties, so that even exact copies can be cut. The cuts come from a
     # sample, so the slices are stored: both uses below must see the same ones.
     sliced = materialize(
-        rows.withColumns({"_value": F.coalesce(value, F.lit(0)), "_slice": F.spark_partition_id()})
+        rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -38,10 +63,11 @@ def running_sum(
         )
         .where(F.col("_carried").isNotNull())
     )
-    in_slice = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("_value").over(in_slice) + F.coalesce("_carried", F.lit(0))
-    with_carry = sliced.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
-    return with_carry.select(*rows.columns, total.alias(name))
+    return (
+        _sum_in_window(sliced, piece, order)
+        .join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
+        .withColumn("_sum", F.col("_sum") + F.coalesce("_carried", F.lit(0)))
+    )
 
 
 def histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
@@ -52,7 +78,8 @@ def histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, coun
     """
     values = histogram.where(F.col(value).isNotNull()).select(*keys, value, count)
     sizes = values.groupBy(*keys).agg(F.sum(count).alias("_size"))
-    ranked = running_sum(lookup(values, sizes, keys, nulls_match=True), keys, [value], F.col(count), "_last_rank")
+    sized = lookup(values, sizes, keys, nulls_match=True)
+    ranked = running_sum(sized, keys, [value], F.col(count), "_last_rank", skew_from=values)
     last_rank, size = F.col("_last_rank"), F.col("_size")
     holds_middle = (2 * last_rank >= size) & (2 * (last_rank - F.col(count)) <= size)
     return ranked.where(holds_middle).groupBy(*keys).agg(F.avg(value).alias(name))

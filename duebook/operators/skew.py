@@ -1,10 +1,9 @@
-"""Spreading the rows of hot keys over several tasks.
+"""Finding the keys that hold too many rows for one task, and spreading them.
 
 A suspense account, a placeholder debtor or the null id can hold a large part of a table. Adaptive
 execution splits such a key only in a join of two bare shuffles. It does not when one side comes
-out of a deduplication, as the accounts do, and it never splits a window. Those cases are salted
-here: the rows of a hot key are dealt into pieces, and the few rows that they must meet are copied
-to every piece. All other keys stay in one piece and are not copied.
+out of a deduplication, as the accounts do, and it never splits a window. So the joins and windows
+of this package look for hot keys themselves and treat them apart. Other keys pay nothing for that.
 """
 
 import math
@@ -17,11 +16,11 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# The sample only chooses which keys are spread. It has no effect on any result.
+# The sample only chooses which keys are treated apart. It has no effect on any result.
 SAMPLE_FRACTION = 0.01
 LEAST_SAMPLED_ROWS = 5
 
-# A key is cut into pieces no larger than an average shuffle partition divided by this.
+# A key is hot if it is larger than an average shuffle partition divided by this.
 PIECES_PER_PARTITION = 4
 
 
@@ -32,14 +31,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 @dataclass(frozen=True)
-class Salting:
-    """Which values of ``keys`` are spread, as hashes grouped by their number of pieces."""
+class HotKeys:
+    """The hot values of ``keys``, as hashes, grouped by the number of pieces that each needs."""
 
     keys: Sequence[str]
-    hot_hashes: dict[int, list[int]] = field(default_factory=dict)
+    hashes_by_pieces: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys of ``rows`` from a sample of its key columns.
 
         A table small enough to broadcast cannot overload a task and is not sampled. Only a few
@@ -50,44 +49,50 @@ class Salting:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         all_pieces = partitions * PIECES_PER_PARTITION
         counts = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            rows.select(*keys)
             .sample(SAMPLE_FRACTION, seed=0)
+            .select(F.xxhash64(*keys).alias("key_hash"))
             .rollup("key_hash")
             .agg(F.count("*").alias("sampled"))
             .where(F.col("sampled") >= LEAST_SAMPLED_ROWS)
             .orderBy(F.desc("sampled"), F.asc_nulls_first("key_hash"))
             .take(all_pieces + 1)
         )
-        hot_hashes = defaultdict(list)
+        hashes_by_pieces = defaultdict(list)
         # The first row is the rollup's grand total.
         for key_hash, sampled in counts[1:]:
             pieces = all_pieces * sampled / counts[0].sampled
             if pieces > 1:
-                hot_hashes[2 ** math.ceil(math.log2(pieces))].append(key_hash)
-        return cls(keys, dict(hot_hashes))
+                hashes_by_pieces[2 ** math.ceil(math.log2(pieces))].append(key_hash)
+        return cls(keys, dict(hashes_by_pieces))
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_pieces)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys. Never null."""
+        return F.xxhash64(*self.keys).isin([each for tier in self.hashes_by_pieces.values() for each in tier])
 
     @property
-    def columns(self) -> list[str]:
-        """What to join or partition by after ``split`` and ``replicate``."""
-        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
+    def salted_keys(self) -> list[str]:
+        """What to partition by after ``salt`` and ``replicate``."""
+        return [*self.keys, SALT] if self else list(self.keys)
 
-    def split(self, rows: DataFrame) -> DataFrame:
+    def salt(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key into its pieces.
 
         The piece follows from the input partition. That separates even exact copies, and a task
         that is run again after a lost executor deals its rows the same way.
         """
-        if not self.hot_hashes:
-            return rows
-        return rows.withColumn(SALT, F.spark_partition_id() % self._pieces())
+        return rows.withColumn(SALT, F.spark_partition_id() % self._pieces()) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all its pieces. ``rows`` must have few rows per key."""
-        if not self.hot_hashes:
+        if not self:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
     def _pieces(self) -> Column:
         key_hash = F.xxhash64(*self.keys)
-        tiers = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in self.hot_hashes.items()]
+        tiers = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in self.hashes_by_pieces.items()]
         return F.coalesce(*tiers, F.lit(1))

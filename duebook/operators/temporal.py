@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
 from duebook.operators.frames import stack
-from duebook.operators.skew import Salting
+from duebook.operators.skew import HotKeys
 
 
 class _Timeline:
     """Rows and the daily events of their key in one table. Only events have an ``_event_day``."""
 
     def __init__(self, rows: DataFrame, daily: DataFrame, key: str, skew_from: DataFrame | None):
-        self._salting = Salting.measure(rows if skew_from is None else skew_from, [key])
+        self._hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, [key])
         self._columns = rows.columns
-        self._merged = stack([self._salting.split(rows), self._salting.replicate(daily)])
+        self._merged = stack([self._hot_keys.salt(rows), self._hot_keys.replicate(daily)])
 
     def events_until(self, row_day: str, *, inclusive: bool) -> WindowSpec:
         """The frame of events before a row's day, with that day's own if ``inclusive``."""
         is_event = F.col("_event_day").isNotNull()
         return (
-            Window.partitionBy(*self._salting.columns)
+            Window.partitionBy(*self._hot_keys.salted_keys)
             .orderBy(F.coalesce("_event_day", row_day), ~is_event if inclusive else is_event)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
@@ -37,8 +37,8 @@ class _Timeline:
         rows = self._merged.select("*", value).where(F.col("_event_day").isNull())
         added = rows.columns[-1]
         if among is not None:
-            members = self._salting.replicate(among.select(*self._salting.keys).distinct())
-            rows = rows.join(members, self._salting.columns, "left_semi")
+            members = self._hot_keys.replicate(among.select(*self._hot_keys.keys).distinct())
+            rows = rows.join(members, self._hot_keys.salted_keys, "left_semi")
         return rows.select(*self._columns, added)
 
 

@@ -89,6 +89,7 @@ def balance_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
     return (
         running_sum(histogram, [], [balance.desc()], F.col("count"), "through")
         .withColumn("percentile", F.explode(F.sequence(percentile_of(ahead), percentile_of(through - 1))))
+        .where(overlap > 0)
         .groupBy("percentile")
         .agg(
             F.sum(overlap).alias("accounts"),

@@ -13,6 +13,7 @@ from duebook.operators.promises import has_period, with_paid_amount
 from duebook.operators.running import running_sum
 from duebook.schemas import MONEY, PAYMENTS, PTPS
 from duebook.sources.book import open_book
+from duebook.sources.scratch import materialize
 
 _TERMS = ["ptp_id", "account_id", "created_date", "promised_date", "promised_amount"]
 
@@ -48,9 +49,9 @@ def ptp_payment_match(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
 def ptp_payment_allocation(spark: SparkSession, book_dir: str) -> DataFrame:
     """Share payments among an account's open promises, earliest due first, and give each shortfall."""
     book = open_book(spark, book_dir)
-    promises = book.clean(PTPS).where(has_period()).select(*_TERMS)
-    allocated = allocate_payments(promises, book.well_formed(PAYMENTS), skew_from=book.well_formed(PTPS))
-    return allocated.withColumn("shortfall", (F.col("promised_amount") - F.col("allocated_amount")).cast(MONEY))
+    promises = materialize(book.clean(PTPS).where(has_period()).select(*_TERMS))
+    shortfall = F.col("promised_amount") - F.col("allocated_amount")
+    return allocate_payments(promises, book.well_formed(PAYMENTS)).withColumn("shortfall", shortfall.cast(MONEY))
 
 
 def broken_ptp_streaks(spark: SparkSession, book_dir: str, *, least_streak: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ must have one writer at a time.
 """
 
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,16 +31,20 @@ class DeliveryLog:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._stored_schema = StructType([*schema, StructField(_SEQUENCE, WHOLE)])
+
+    def __contains__(self, delivery: str) -> bool:
+        return delivery in self._finished()
 
     def append(self, delivery: str, rows: DataFrame) -> DataFrame:
-        """Store the rows, unless this delivery is already stored. Returns its stored rows."""
+        """Store the table's columns of ``rows``, unless the delivery is there. Returns its stored rows."""
         finished = self._finished()
         if delivery not in finished:
             sequence = len(finished)
-            typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-            numbered = rows.select(*typed, F.lit(sequence).cast(WHOLE).alias(_SEQUENCE))
+            numbered = rows.withColumn(_SEQUENCE, F.lit(sequence)).to(self._stored_schema)
             numbered.write.parquet(self._folder(sequence), mode="overwrite")
-            write_json(self.spark, join_path(self.path, _MARKERS, f"{sequence:010d}-{delivery}"), {})
+            marker = f"{sequence:010d}-{quote(delivery, safe='')}"
+            write_json(self.spark, join_path(self.path, _MARKERS, marker), {})
             finished.append(delivery)
         return self._load([finished.index(delivery)]).drop(_SEQUENCE)
 
@@ -49,14 +54,14 @@ class DeliveryLog:
 
     def _finished(self) -> list[str]:
         """The names of the finished deliveries. The index of each is its sequence number."""
-        return [marker.partition("-")[2] for marker in list_names(self.spark, join_path(self.path, _MARKERS))]
+        markers = list_names(self.spark, join_path(self.path, _MARKERS))
+        return [unquote(marker.partition("-")[2]) for marker in markers]
 
     def _folder(self, sequence: int) -> str:
         return join_path(self.path, f"delivery-{sequence:010d}")
 
     def _load(self, sequences: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_SEQUENCE, WHOLE)])
-        return self.spark.read.schema(schema).parquet(*map(self._folder, sequences))
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, sequences))
 
 
 class KeyedTable(DeliveryLog):

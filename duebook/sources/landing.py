@@ -5,6 +5,7 @@ line meets its file's header through a join, so a file of any size is parsed by
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,22 @@ from duebook.sources.scratch import materialize
 FILE = ("feed", "file_name")
 LINE = ("file_name", "line_no")
 
-# A column's name tells what its values must look like.
-_NUMBER_COLUMN = r"(amount|_balance|_pct)\z"
-_WHOLE_NUMBER_COLUMN = r"\Adays_overdue\z"
-_DAY_COLUMN = r"_date\z"
+
+@dataclass(frozen=True)
+class _ValueRule:
+    """What the values must look like in the columns whose names match a pattern."""
+
+    name: str
+    column_pattern: str
+    fits: Callable[[Column], Column]
+    reason: str
+
+
+_VALUE_RULES = (
+    _ValueRule("numbers", r"(amount|_balance|_pct)\z", is_number, "bad_number"),
+    _ValueRule("whole_numbers", r"\Adays_overdue\z", is_whole_number, "bad_number"),
+    _ValueRule("days", r"_date\z", is_day, "bad_date"),
+)
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -33,8 +46,8 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: where its header is, its ``width`` and its ``columns``.
+def file_headers(lines: DataFrame, **derived: Column) -> DataFrame:
+    """One row per file: where its header is, its ``width``, its ``columns`` and any ``derived`` from those.
 
     ``columns`` maps each name to its position from 1; of equal names the first counts. Both are
     null if the header's quoting is broken. The result is stored, so Spark knows its true size.
@@ -48,7 +61,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             F.col("line_no").alias("header_line_no"),
             F.array_size("names").alias("width"),
             F.map_from_arrays(distinct_names, positions).alias("columns"),
-        )
+        ).withColumns(derived)
     )
 
 
@@ -73,29 +86,24 @@ def value_at(position: Column) -> Column:
     return null_if_token(F.try_element_at("fields", position))
 
 
-def check_values(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Give ``bad_number`` or ``bad_date`` as the reason of records that have none yet.
+def parse_lines(lines: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Split and check every record once, and store the outcome for the readers below.
 
-    All columns of a file are checked, or else just those named in ``only``.
+    Values are checked in all columns of a file, or else in just those named in ``only``. Which
+    positions each rule covers is worked out once per file.
     """
 
-    def any_misfit(name_pattern: str, fits: Callable[[Column], Column]) -> Column:
-        def misfits(column: Column) -> Column:
-            is_checked = column["key"].isin(*only) if only else F.lit(True)
-            return is_checked & column["key"].rlike(name_pattern) & ~fits(value_at(column["value"]))
-
-        return F.exists(F.map_entries("columns"), misfits)
+    def positions_under(rule: _ValueRule) -> Column:
+        checked = F.map_filter("columns", lambda name, _: name.isin(*only)) if only else F.col("columns")
+        return F.map_values(F.map_filter(checked, lambda name, _: name.rlike(rule.column_pattern)))
 
-    bad_number = any_misfit(_NUMBER_COLUMN, is_number) | any_misfit(_WHOLE_NUMBER_COLUMN, is_whole_number)
-    bad_value = F.when(bad_number, "bad_number").when(any_misfit(_DAY_COLUMN, is_day), "bad_date")
-    return records.withColumn("reason", F.coalesce("reason", bad_value))
+    def breach_of(rule: _ValueRule) -> Column:
+        return F.when(F.exists(rule.name, lambda position: ~rule.fits(value_at(position))), rule.reason)
 
-
-def parse_lines(lines: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Split and check every record once, and store the outcome for the readers below."""
-    records = check_values(split_records(lines, file_headers(lines)), only)
-    unreadable_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return materialize(records.withColumn("line_text", unreadable_text))
+    headers = file_headers(lines, **{rule.name: positions_under(rule) for rule in _VALUE_RULES})
+    records = split_records(lines, headers).withColumn("reason", F.coalesce("reason", *map(breach_of, _VALUE_RULES)))
+    unreadable_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return materialize(records.select(*LINE, "feed", "reason", unreadable_text, "columns", "fields"))
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:

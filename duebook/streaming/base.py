@@ -12,7 +12,8 @@ from duebook.operators.cleaning import clean_facts
 from duebook.operators.frames import stack
 from duebook.schemas import TEXT, FactFeed, Feed, schema_of
 from duebook.sources.csv_files import STRICT_READ_OPTIONS, apply_types
-from duebook.sources.files import join_path
+from duebook.sources.deliveries import DeliveryLog
+from duebook.sources.files import join_path, make_folder
 from duebook.sources.lakehouse import STATE, Lakehouse
 
 
@@ -25,7 +26,8 @@ class LandingZone:
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The rows of a feed as they land, oldest file first."""
+        """The rows of a feed as they land, oldest file first. There need not be any yet."""
+        make_folder(spark, join_path(self.folder, feed.name))
         reader = spark.readStream
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
@@ -57,6 +59,22 @@ def as_deliveries(rows: DataFrame, deliver: Callable[[str, DataFrame], object])
     return rows.writeStream.foreachBatch(lambda batch, number: deliver(f"batch-{number}", batch))
 
 
+def into_table(aggregates: DataFrame, table: DeliveryLog) -> DataStreamWriter:
+    """Store each micro-batch of a stateful query in ``table``, once.
+
+    A batch that is replayed after it was stored is still computed, since that is what rebuilds the
+    query's state.
+    """
+
+    def store(delivery: str, batch: DataFrame) -> None:
+        if delivery in table:
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(delivery, batch)
+
+    return as_deliveries(aggregates, store)
+
+
 class StreamJob(ABC):
     """One or more streaming queries from a landing zone into a lakehouse."""
 

@@ -18,7 +18,7 @@ from duebook.schemas import ACTIVITIES, DAY, RATIO, TEXT, WHOLE, schema_of
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.files import join_path, list_names
 from duebook.sources.lakehouse import GOLD, QUARANTINE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries
+from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, into_table
 
 _AGENT_PERIOD = schema_of(agent_id=TEXT, period_start=DAY, contacts=WHOLE, promises=WHOLE, promise_rate=RATIO)
 _EPISODE = schema_of(account_id=TEXT, first_date=DAY, last_date=DAY, attempts=WHOLE, promises=WHOLE)
@@ -66,7 +66,7 @@ class AgentActivity(_OnTimeContacts):
             .agg(F.count("*").alias("contacts"), F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"))
             .withColumns({"period_start": utc_day("window.start"), "promise_rate": ratio("promises", "contacts")})
         )
-        return self._with_side_table(as_deliveries(periods, self._table.append).outputMode("update"))
+        return self._with_side_table(into_table(periods, self._table).outputMode("update"))
 
     def result(self) -> DataFrame:
         """Every period with a contact, also those that are still running."""
@@ -106,7 +106,7 @@ class ContactEpisodes(_OnTimeContacts):
                 F.sum(F.col("outcome").eqNullSafe(PROMISE_TO_PAY).cast("int")).alias("promises"),
             )
         )
-        return self._with_side_table(as_deliveries(episodes, self.closed.append))
+        return self._with_side_table(into_table(episodes, self.closed))
 
     def still_open(self) -> DataFrame:
         """The episodes in the state of the stopped stream. Reading them does not close them."""

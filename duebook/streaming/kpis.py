@@ -14,7 +14,7 @@ from duebook.plans.kpis import entries_by_month
 from duebook.schemas import DAY, MONEY_TOTAL, PAYMENTS, PTPS, SETTLEMENTS, TEXT, WHOLE, schema_of
 from duebook.sources.deliveries import KeyedTable
 from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries
+from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, into_table
 
 _MONTHLY_CASH = schema_of(
     month=TEXT, payments_collected=MONEY_TOTAL, settlements_collected=MONEY_TOTAL, total_cash_collected=MONEY_TOTAL
@@ -40,7 +40,7 @@ class MonthlyCash(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         feeds = [self.landing.clean_stream(self.spark, feed, self._account_ids) for feed in (PAYMENTS, SETTLEMENTS)]
         months = entries_by_month(cash_entries(*feeds))
-        return {"monthly_cash": as_deliveries(months, self._table.append).outputMode("update")}
+        return {"monthly_cash": into_table(months, self._table).outputMode("update")}
 
     def result(self) -> DataFrame:
         """The cash of each month from payments and from settlements."""
