@@ -1,0 +1,5 @@
+"""The test suite. Assertions in its helpers are reported in as much detail as those in tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

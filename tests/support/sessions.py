@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 
 from duebook.session import build_session
 
+# Tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+SHORT_JOB_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 def local_session(scratch: Path) -> SparkSession:
     """A quiet local session. Its time zone is far from UTC, which no result may depend on."""
@@ -13,6 +20,7 @@ def local_session(scratch: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

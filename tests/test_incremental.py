@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from duebook.domain import AS_OF
@@ -55,13 +54,14 @@ def test_accounts_and_leaderboard_survive_disorder_and_a_crash_between_their_tab
     LiveLeaderboard(lakehouse).start(book.accounts)
     with dying_before_marker("agent_leaderboard_current"):
         LiveLeaderboard(lakehouse).merge(*deliveries[1])
-    for delivery in [*deliveries, ("resent under a new name", deliveries[0][1])]:
+    for delivery in deliveries:
         LiveLeaderboard(lakehouse).merge(*delivery)
+    invalid = sql_rows(hostile_book, "FROM account_updates EXCEPT FROM valid_updates")
+    assert_same_rows(CurrentAccounts(lakehouse).quarantine.read(), invalid)
 
+    LiveLeaderboard(lakehouse).merge("resent under a new name", deliveries[0][1])
     assert_matches_sql(LiveLeaderboard(lakehouse).read(), hostile_book, spec_sql("agent_leaderboard_refresh"))
     assert_matches_sql(CurrentAccounts(lakehouse).read(), hostile_book, spec_sql("accounts_upsert"))
-    invalid = sql_rows(hostile_book, "FROM account_updates EXCEPT FROM valid_updates")
-    assert_same_rows(CurrentAccounts(lakehouse).quarantine.read(), invalid)
 
 
 def test_late_extract_turns_an_unchanged_state_into_a_version(spark):
