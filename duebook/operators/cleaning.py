@@ -49,14 +49,14 @@ def valid_ids(accounts: DataFrame) -> DataFrame:
     return keep_positive(accounts, "original_balance").select("account_id").dropna()
 
 
-def well_formed_facts(facts: DataFrame, feed: FactFeed) -> DataFrame:
+def well_formed_facts(feed: FactFeed, facts: DataFrame) -> DataFrame:
     """The facts that name an account and have a positive amount, if their feed has one."""
     named = facts.where(F.col("account_id").isNotNull())
     return keep_positive(named, feed.amount_column) if feed.amount_column else named
 
 
 def clean_facts(
-    facts: DataFrame, feed: FactFeed, account_ids: DataFrame, skew_from: DataFrame | None = None
+    feed: FactFeed, facts: DataFrame, account_ids: DataFrame, skew_from: DataFrame | None = None
 ) -> DataFrame:
     """The well-formed facts of valid accounts. Repeated facts all stay."""
-    return semi_join(well_formed_facts(facts, feed), account_ids, ["account_id"], skew_from=skew_from)
+    return semi_join(well_formed_facts(feed, facts), account_ids, ["account_id"], skew_from=skew_from)

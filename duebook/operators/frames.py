@@ -4,13 +4,14 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, for names from a file header, which may hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted_name(name: str) -> str:
+    """How to refer to a column whose name comes from a file header, and may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,12 +24,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
-    """A few constant rows. Unlike ``createDataFrame``, this needs no Python worker to run."""
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row, strict=True)))
-        for row in rows
-    ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    """A few constant rows. Handed over as Arrow, they need no Python worker when the plan runs."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows]))
 
 
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def publish_silver(book: Book, lakehouse: Lakehouse, feed: Feed) -> SilverTable:
     """Clean one feed of the book and replace its Silver table."""
     raw_rows = book.raw(feed)
     if isinstance(feed, FactFeed):
-        clean_rows = clean_facts(raw_rows, feed, book.account_ids)
+        clean_rows = clean_facts(feed, raw_rows, book.account_ids)
     else:
         clean_rows = clean_accounts(raw_rows)
     written = lakehouse.replace(SILVER, feed.silver_table, clean_rows)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from duebook.functions.dates import month_key, month_start
-from duebook.operators.frames import column_named, literal_rows, stack
+from duebook.operators.frames import literal_rows, quoted_name, stack
 from duebook.schemas import FACT_FEEDS, RAW_FEEDS, FactFeed, Feed
 from duebook.sources.book import open_book
 
 
 def _as_text(column: StructField) -> Column:
-    value = column_named(column.name)
+    value = F.col(quoted_name(column.name))
     # Adding zero turns -0.0 into 0.0, which would otherwise print as another value.
     return (value + 0.0 if isinstance(column.dataType, DoubleType) else value).cast("string")
 

@@ -76,5 +76,4 @@ def account_outcome_odds(spark: SparkSession, book_dir: str) -> DataFrame:
         for status, counts, odds in zip(OPEN_STATUSES, moves, absorption_probabilities(moves))
         for outcome, probability in zip(CLOSED_STATUSES, odds)
     ]
-    table = literal_rows(spark, ["from_status", "outcome", "moves", "probability"], rows)
-    return table.withColumn("moves", F.col("moves").cast("bigint"))
+    return literal_rows(spark, ["from_status", "outcome", "moves", "probability"], rows)

@@ -1,7 +1,7 @@
 """A Spark session with suitable defaults, and a way to keep it busy with several jobs."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,14 +26,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the independent Spark action of each item at once, and wait for them all.
+class SparkThreads(ThreadPoolExecutor):
+    """Threads for Spark actions, which keep the caller's job group and other local properties.
 
-    Small tables then fill the cores that a large one leaves idle. The first failure is raised
-    after every action has ended, so no write is left running behind the caller's back.
+    Running independent actions side by side lets small tables fill the cores that a large one leaves
+    idle. Leaving the ``with`` block waits for them all, so no write goes on behind the caller's back.
     """
-    with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(max_workers=16)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Result], /, *args) -> Future[Result]:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args)
+
+
+def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The result of a Spark action for each item. The first failure is raised once all have ended."""
+    with SparkThreads(spark) as threads:
+        pending = [threads.submit(action, item) for item in items]
     return [future.result() for future in pending]

@@ -71,7 +71,7 @@ class Book:
 
         A job that joins the clean accounts anyway starts from these, and saves a second join.
         """
-        return well_formed_facts(self.raw(feed), feed)
+        return well_formed_facts(feed, self.raw(feed))
 
     def well_formed_cash(self, *carried: str) -> DataFrame:
         """The well-formed payments and settlements as cash entries."""

@@ -1,11 +1,10 @@
 """Headered CSV tables, read by column name and written so that every value survives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from duebook.functions.csv_text import null_if_token
-from duebook.operators.frames import column_named
+from duebook.functions.csv_text import NULL_TOKENS
+from duebook.operators.frames import quoted_name
 from duebook.schemas import TEXT, Feed
 from duebook.sources.files import exists, join_path
 from duebook.sources.positions import with_position
@@ -24,12 +23,12 @@ CSV_OPTIONS = {
 STRICT_READ_OPTIONS = CSV_OPTIONS | {"enforceSchema": False, "mode": "FAILFAST"}
 
 
-def _typed_value(name: str, data_type: DataType) -> Column:
-    text = null_if_token(column_named(name))
-    if data_type == TEXT:
-        return text
-    complaint = F.concat(F.lit(f"Column {name} holds no {data_type.simpleString()}: "), text)
-    return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+def _typed_value(name: str, data_type: DataType) -> str:
+    """SQL for one column. As text, a whole table's expressions reach Spark in a single call."""
+    column, type_name = quoted_name(name), data_type.simpleString()
+    complaint = f"concat('Not a {type_name}: ', to_json(struct({column})))"
+    value = column if data_type == TEXT else f"coalesce(try_cast({column} AS {type_name}), raise_error({complaint}))"
+    return f"CASE WHEN {column} NOT IN {NULL_TOKENS} THEN {value} END AS {column}"
 
 
 def apply_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
@@ -38,9 +37,7 @@ def apply_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
     Null tokens become null. A value that does not fit its type fails the job.
     """
     types = {column.name: column.dataType for column in schema}
-    return text_rows.withColumns(
-        {name: _typed_value(name, types.get(name, TEXT)) for name in text_rows.columns}
-    )
+    return text_rows.selectExpr(*(_typed_value(name, types.get(name, TEXT)) for name in text_rows.columns))
 
 
 def read_csv(

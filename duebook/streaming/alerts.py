@@ -78,10 +78,10 @@ class BrokenPromiseAlerts(StreamJob):
         )
 
     def _take_in(self, delivery: str, batch: DataFrame) -> None:
-        promises = clean_facts(rows_of(batch, PTPS).where(has_period()), PTPS, self._account_ids)
+        promises = clean_facts(PTPS, rows_of(batch, PTPS).where(has_period()), self._account_ids)
         promise_key = F.concat_ws("/", F.lit(delivery), F.monotonically_increasing_id())
         new_promises = self._promises.append(delivery, promises.withColumn("promise_key", promise_key))
-        new_payments = self._payments.append(delivery, well_formed_facts(rows_of(batch, PAYMENTS), PAYMENTS))
+        new_payments = self._payments.append(delivery, well_formed_facts(PAYMENTS, rows_of(batch, PAYMENTS)))
         days_over = batch.select(F.least(F.date_sub("landed_date", 1), self._last_day).alias("day"))
         self._review(delivery, new_promises, new_payments, *self._advance_clock(delivery, days_over))
 

@@ -39,7 +39,7 @@ class LandingZone:
 
     def clean_stream(self, spark: SparkSession, feed: FactFeed, account_ids: DataFrame) -> DataFrame:
         """The clean facts of a feed as they land. The files there so far show its hot accounts."""
-        return clean_facts(self.stream(spark, feed), feed, account_ids, skew_from=self._load(spark.read, feed))
+        return clean_facts(feed, self.stream(spark, feed), account_ids, skew_from=self._load(spark.read, feed))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         path = join_path(self.folder, feed.name)

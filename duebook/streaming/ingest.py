@@ -35,7 +35,7 @@ class ActivityIngest(StreamJob):
 
     def _ingest(self, delivery: str, batch: DataFrame) -> None:
         stored = self.bronze.append(delivery, stamp(batch))
-        self.silver.append(delivery, clean_facts(stored, ACTIVITIES, self._account_ids))
+        self.silver.append(delivery, clean_facts(ACTIVITIES, stored, self._account_ids))
         self.orphans.append(delivery, anti_join(stored, self._account_ids, ["account_id"]))
 
     def result(self) -> DataFrame:

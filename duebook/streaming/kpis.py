@@ -63,7 +63,7 @@ class KeptRates(StreamJob):
         return {"kept_rates": as_deliveries(self.landing.stream(self.spark, PTPS), self._update)}
 
     def _update(self, delivery: str, batch: DataFrame) -> None:
-        promises = clean_facts(batch.where(F.col("ptp_id").isNotNull()), PTPS, self._account_ids)
+        promises = clean_facts(PTPS, batch.where(F.col("ptp_id").isNotNull()), self._account_ids)
         newer = self._promises.newer_rows(promises, _VERSION.names)
         replaced = F.col("previous").dropFields("ptp_id", "replaced")
         changes = self._promises.append(delivery, newer.withColumn("replaced", replaced))

@@ -40,7 +40,7 @@ def test_columns_are_matched_by_name_and_unknown_ones_pass(spark, tmp_path):
 @pytest.mark.parametrize(
     ("second_file", "complaint"),
     [
-        (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01,lots,EFT\n", "amount holds no decimal"),
+        (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01,lots,EFT\n", "Not a decimal.*amount.*lots"),
         (f"{PAYMENT_HEADER}\nP2,A1\n", "FAILED_READ_FILE"),
         ("account_id,payment_id,payment_date,amount,payment_method\nA1,P2,,,\n", "FAILED_READ_FILE"),
     ],

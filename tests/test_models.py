@@ -1,6 +1,5 @@
 """The models: accuracy on held-out data, exact solutions, planted effects and freedom from leaks."""
 
-import random
 from datetime import date, timedelta
 
 import numpy as np

@@ -84,7 +84,7 @@ def test_account_without_id_is_kept_once_but_matches_no_fact(spark):
     accounts = clean_accounts(frame(spark, ACCOUNTS, table("account_id original_balance", (None, 5), (None, 6))))
     payments = frame(spark, PAYMENTS, table("account_id amount", (None, 1)))
     assert texts(accounts, "original_balance") == ["5.00"]
-    assert clean_facts(payments, PAYMENTS, accounts).isEmpty()
+    assert clean_facts(PAYMENTS, payments, accounts).isEmpty()
 
 
 def test_nan_is_not_a_positive_amount(spark):
@@ -96,7 +96,7 @@ def test_cleaning_is_idempotent_and_ignores_row_order(spark, hostile_book):
     book = open_book(spark, hostile_book)
     assert_same_rows(clean_accounts(book.accounts), book.accounts)
     assert_same_rows(clean_accounts(book.raw(ACCOUNTS).orderBy(F.rand(1)).repartition(7)), book.accounts)
-    assert_same_rows(clean_facts(book.clean(PAYMENTS), PAYMENTS, book.accounts), book.clean(PAYMENTS))
+    assert_same_rows(clean_facts(PAYMENTS, book.clean(PAYMENTS), book.accounts), book.clean(PAYMENTS))
 
 
 def test_recovery_is_ordered_by_bucket_as_text(spark, book):
