@@ -30,7 +30,9 @@ def book_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in map(importlib.import_module, (f"duebook.{name}" for name in _JOB_PACKAGES)):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            for name, function in inspect.getmembers(
+                importlib.import_module(module.name), inspect.isfunction
+            ):
                 takes_book = list(inspect.signature(function).parameters)[:2] == ["spark", "book_dir"]
                 if takes_book and not name.startswith("_"):
                     jobs[name] = function
@@ -46,7 +48,9 @@ def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
             kind = type(defaults[name])
             options[name] = _OPTION_PARSERS.get(kind, kind)(text)
         except (KeyError, ValueError):
-            raise SystemExit(f"Cannot use {assignment!r}. {job.__name__} takes: {_describe(defaults) or 'no options'}") from None
+            raise SystemExit(
+                f"Cannot use {assignment!r}. {job.__name__} takes: {_describe(defaults) or 'no options'}"
+            ) from None
     return options
 
 
@@ -88,7 +92,9 @@ def _job(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     result = job(spark, arguments.book_dir, **options)
     if arguments.output_dir:
-        result = Lakehouse(spark, arguments.output_dir, arguments.format).replace(_RESULTS, arguments.name, result)
+        result = Lakehouse(spark, arguments.output_dir, arguments.format).replace(
+            _RESULTS, arguments.name, result
+        )
     result.show(arguments.rows, truncate=40)
 
 

@@ -31,8 +31,12 @@ class CurrentAccounts:
 
     def __init__(self, lakehouse: Lakehouse):
         spark = lakehouse.spark
-        self._table = KeyedTable(spark, lakehouse.path(SILVER, "accounts_current"), _STORED_ACCOUNT, ["account_id"])
-        self.quarantine = DeliveryLog(spark, lakehouse.path(QUARANTINE, ACCOUNT_UPDATES.name), ACCOUNT_UPDATES.schema)
+        self._table = KeyedTable(
+            spark, lakehouse.path(SILVER, "accounts_current"), _STORED_ACCOUNT, ["account_id"]
+        )
+        self.quarantine = DeliveryLog(
+            spark, lakehouse.path(QUARANTINE, ACCOUNT_UPDATES.name), ACCOUNT_UPDATES.schema
+        )
 
     def start(self, clean_accounts: DataFrame) -> DataFrame:
         """Store the opening book, before any merge. It has no extract date, so any update beats it."""
@@ -91,7 +95,10 @@ def _increments(changes: DataFrame) -> DataFrame:
         )
 
     return stack(
-        [entries("assigned_agent", balance_recovered(), 1), entries("replaced_agent", F.col("replaced_recovery"), -1)]
+        [
+            entries("assigned_agent", balance_recovered(), 1),
+            entries("replaced_agent", F.col("replaced_recovery"), -1),
+        ]
     )
 
 

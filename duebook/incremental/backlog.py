@@ -43,4 +43,6 @@ def backlog(rows: DataFrame, column: str, deliveries: int, cuts_dir: str) -> Ite
 
 def update_backlog(book: Book, lakehouse: Lakehouse, deliveries: int) -> Iterator[tuple[str, DataFrame]]:
     """The account updates of a book, in the order in which they were delivered."""
-    return backlog(book.raw(ACCOUNT_UPDATES), "src_order", deliveries, lakehouse.path(STATE, "account_update_cuts"))
+    return backlog(
+        book.raw(ACCOUNT_UPDATES), "src_order", deliveries, lakehouse.path(STATE, "account_update_cuts")
+    )

@@ -49,13 +49,17 @@ class AccountHistory:
             "opens_version": F.lit(True),
             "valid_to": F.lit(None),
         }
-        self._table.append(OPENING, clean_accounts.where(F.col("account_id").isNotNull()).withColumns(opening))
+        self._table.append(
+            OPENING, clean_accounts.where(F.col("account_id").isNotNull()).withColumns(opening)
+        )
 
     def merge(self, delivery: str, updates: DataFrame) -> None:
         """Slot the valid updates in among the stored states of their accounts, by extract date."""
         arrivals = valid_updates(updates)
         states = stack([self._table.matching(arrivals), arrivals]).select(*_STATE.names)
-        self._table.append(delivery, _with_versions(keep_last(states, ["account_id", "extract_date"], ["src_order"])))
+        self._table.append(
+            delivery, _with_versions(keep_last(states, ["account_id", "extract_date"], ["src_order"]))
+        )
 
     def read(self) -> DataFrame:
         """One row per version. ``valid_to`` is exclusive, and null for the current version."""
@@ -70,7 +74,12 @@ class AccountHistory:
 
 
 def account_history(
-    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF, deliveries: int = 3
+    spark: SparkSession,
+    book_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    deliveries: int = 3,
 ) -> DataFrame:
     """Extend each account's history, which opens with its clean row on ``as_of``, by the extracts."""
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)

@@ -46,7 +46,10 @@ class MergedPayments:
         merged = (
             stack([self._table.matching(arrivals), arrivals])
             .groupBy("payment_id")
-            .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.sum("times_delivered").alias("times_delivered"))
+            .agg(
+                F.max(F.struct(*_PRECEDENCE)).alias("winner"),
+                F.sum("times_delivered").alias("times_delivered"),
+            )
         )
         self._table.append(delivery, merged.select("payment_id", "winner.*", "times_delivered"))
 
@@ -61,6 +64,8 @@ def payments_merge(
     """Merge the payment feed in order of arrival, so that resent rows count once and corrections win."""
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     payments = MergedPayments(lakehouse, book.raw(ACCOUNTS))
-    for name, rows in backlog(book.raw(PAYMENTS), "landed_date", deliveries, lakehouse.path(STATE, "payment_cuts")):
+    for name, rows in backlog(
+        book.raw(PAYMENTS), "landed_date", deliveries, lakehouse.path(STATE, "payment_cuts")
+    ):
         payments.merge(name, rows)
     return payments.read()

@@ -28,7 +28,9 @@ class MonthlyCashLedger:
     """Each month's cash, split into what was known at its close and what landed afterwards."""
 
     def __init__(self, lakehouse: Lakehouse):
-        self._table = KeyedTable(lakehouse.spark, lakehouse.path(GOLD, "monthly_cash_restated"), _MONTH, ["month"])
+        self._table = KeyedTable(
+            lakehouse.spark, lakehouse.path(GOLD, "monthly_cash_restated"), _MONTH, ["month"]
+        )
 
     def load(self, delivery: str, cash: DataFrame) -> DataFrame:
         """Add clean cash entries to their months. Only those months are written, and returned."""

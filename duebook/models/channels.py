@@ -34,9 +34,15 @@ def _channel_records(book: Book, as_of: date) -> DataFrame:
     """
     activities = book.well_formed(ACTIVITIES).where(F.col("activity_date") <= as_of)
     due = book.well_formed(PTPS).where(F.col("promised_date") <= as_of)
-    honoured = with_paid_amount(due, book.well_formed(PAYMENTS)).where(F.col("paid_amount") >= F.col("promised_amount"))
+    honoured = with_paid_amount(due, book.well_formed(PAYMENTS)).where(
+        F.col("paid_amount") >= F.col("promised_amount")
+    )
     promise_days = honoured.select("account_id", "created_date").distinct()
-    wins = with_winning_contact(promise_days, activities, skew_from=due).select("account_id", "contact.*").distinct()
+    wins = (
+        with_winning_contact(promise_days, activities, skew_from=due)
+        .select("account_id", "contact.*")
+        .distinct()
+    )
     return (
         stack([activities.withColumn("attempt", F.lit(1)), wins.withColumn("win", F.lit(1))])
         .where(F.col("channel").isNotNull())
@@ -73,8 +79,12 @@ def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
     profiles = materialize(account_profiles(book).select("account_id", "status", *_SEGMENT))
     records = materialize(_channel_records(book, as_of).join(profiles.drop("status"), "account_id"))
     rates = _channel_rates(records)
-    channels = F.map_from_arrays(F.lit(list(rates)).cast("array<string>"), F.lit(list(rates.values())).cast("array<double>"))
-    options = profiles.where(is_open()).select("*", F.explode_outer(channels).alias("channel", "overall_rate"))
+    channels = F.map_from_arrays(
+        F.lit(list(rates)).cast("array<string>"), F.lit(list(rates.values())).cast("array<double>")
+    )
+    options = profiles.where(is_open()).select(
+        "*", F.explode_outer(channels).alias("channel", "overall_rate")
+    )
     segments = records.groupBy(*_SEGMENT, "channel").agg(
         F.sum("attempts").alias("segment_attempts"), F.sum("wins").alias("segment_wins")
     )

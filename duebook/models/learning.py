@@ -39,7 +39,9 @@ def size_class(value: Column) -> Column:
     return F.coalesce(F.floor(F.log2(value + 1) * 2).cast("string"), F.lit("none"))
 
 
-def fit_share_model(examples: DataFrame, features: Sequence[str], target: str, penalty: float = 10.0) -> PipelineModel:
+def fit_share_model(
+    examples: DataFrame, features: Sequence[str], target: str, penalty: float = 10.0
+) -> PipelineModel:
     """Learn to predict ``target``, which is a flag or a share from 0 to 1.
 
     Text features are categories. ``penalty`` pulls each effect toward zero with a strength that does
@@ -47,10 +49,14 @@ def fit_share_model(examples: DataFrame, features: Sequence[str], target: str, p
     of a half keeps the fit defined when there are no examples, or all are alike.
     """
     share = F.col(target).cast("double")
-    padded = stack([examples.select(*features, share), literal_rows(examples.sparkSession, [target], [(0.5,)])])
+    padded = stack(
+        [examples.select(*features, share), literal_rows(examples.sparkSession, [target], [(0.5,)])]
+    )
     # A share is that much of a success and the rest of a failure.
     outcomes = F.create_map(F.lit(1.0), share, F.lit(0.0), 1 - share)
-    weighted = padded.select(*features, F.explode(outcomes).alias("label", "weight")).where(F.col("weight") > 0)
+    weighted = (
+        padded.select(*features, F.explode(outcomes).alias("label", "weight")).where(F.col("weight") > 0)
+    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         family="binomial",

@@ -21,14 +21,18 @@ FEATURES = (*learning.PLACEMENT_FEATURES, "channel", "share_of_balance", "share_
 def promise_features(book: Book) -> DataFrame:
     """The clean promises with their ``FEATURES``, none of which was unknown when it was made."""
     promises = book.well_formed(PTPS)
-    profiles = learning.account_profiles(book).select("account_id", "original_balance", *learning.PLACEMENT_FEATURES)
+    profiles = learning.account_profiles(book).select(
+        "account_id", "original_balance", *learning.PLACEMENT_FEATURES
+    )
     won = with_winning_contact(promises, book.well_formed(ACTIVITIES))
     return lookup(won, profiles, ["account_id"], skew_from=promises).select(
         *PTPS.schema.names,
         *learning.PLACEMENT_FEATURES,
         "contact.channel",
         clamp_share(ratio("promised_amount", "original_balance")).alias("share_of_balance"),
-        clamp_share(F.datediff("promised_date", "created_date") / LATEST_DUE_DAYS).alias("share_of_longest_wait"),
+        clamp_share(
+            F.datediff("promised_date", "created_date") / LATEST_DUE_DAYS
+        ).alias("share_of_longest_wait"),
     )
 
 
@@ -42,4 +46,6 @@ def ptp_break_risk(
     scored = learning.score(model, promises.where(F.col("created_date") >= cut_off), "break_probability")
     quality = learning.measure_quality(scored.where(is_resolved()), "was_broken", "break_probability")
     learning.publish_model(Lakehouse(spark, output_dir), "ptp_break_risk", model, quality)
-    return scored.select("ptp_id", "account_id", "created_date", "promised_amount", "status", "break_probability")
+    return scored.select(
+        "ptp_id", "account_id", "created_date", "promised_amount", "status", "break_probability"
+    )

@@ -96,7 +96,9 @@ def payment_propensity(
 
     Nothing that landed from ``cut_off`` on affects a probability. ``paid`` is what then happened.
     """
-    snapshots = materialize(account_snapshots(open_book(spark, book_dir), cut_off, range(training_months + 1)))
+    snapshots = materialize(
+        account_snapshots(open_book(spark, book_dir), cut_off, range(training_months + 1))
+    )
     model = learning.fit_share_model(snapshots.where(F.col("month") < cut_off), FEATURES, "seen_to_pay")
     scored = learning.score(model, snapshots.where(F.col("month") == cut_off), "pay_probability")
     quality = learning.measure_quality(scored, "paid", "pay_probability")

@@ -49,7 +49,9 @@ def recovery_estimate(
         .select("account_id", "placement_date", actual_share, *learning.PLACEMENT_FEATURES)
     )
     placed = F.col("placement_date")
-    model = learning.fit_share_model(accounts.where(placed < train_before), learning.PLACEMENT_FEATURES, "actual_share")
+    model = learning.fit_share_model(
+        accounts.where(placed < train_before), learning.PLACEMENT_FEATURES, "actual_share"
+    )
     scored = learning.score(model, accounts.where(placed >= score_from), "predicted_share")
     matured = scored.where(F.date_add(placed, horizon_days) <= last_day)
     quality = learning.measure_quality(matured, "actual_share", "predicted_share")
@@ -73,7 +75,9 @@ def agent_adjusted_recovery(spark: SparkSession, book_dir: str, *, penalty: floa
         .agg(F.count("*").alias("accounts"), F.sum(recovery).alias("recovered"))
     )
     mean_recovery = ratio(F.sum("recovered"), F.sum("accounts"))
-    agents = cells.groupBy("assigned_agent").agg(F.sum("accounts").alias("accounts"), mean_recovery.alias("raw_recovery"))
+    agents = cells.groupBy("assigned_agent").agg(
+        F.sum("accounts").alias("accounts"), mean_recovery.alias("raw_recovery")
+    )
     mean = cells.agg(mean_recovery).first()[0]
     if mean is None:
         return agents.withColumn("adjusted_recovery", F.col("raw_recovery"))
@@ -86,9 +90,15 @@ def agent_adjusted_recovery(spark: SparkSession, book_dir: str, *, penalty: floa
     # The penalty as one more row per effect, which says that it is zero. MLlib's own penalty is
     # rescaled by the spread of the data, and would not be the one asked for.
     priors = observed.select(F.explode("levels").alias("level")).distinct()
-    priors = priors.select(F.array("level").alias("levels"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-    one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_UNLIMITED_VOCABULARY).fit(observed)
+    priors = priors.select(
+        F.array("level").alias("levels"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight")
+    )
+    one_hot = CountVectorizer(
+        inputCol="levels", outputCol="features", vocabSize=_UNLIMITED_VOCABULARY
+    ).fit(observed)
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-12)
     effects = regression.fit(one_hot.transform(stack([observed, priors])))
     agents_alone = one_hot.transform(agents.withColumn("levels", F.array(levels[0])))
-    return effects.transform(agents_alone).select(*agents.columns, (F.col("prediction") + mean).alias("adjusted_recovery"))
+    return effects.transform(agents_alone).select(
+        *agents.columns, (F.col("prediction") + mean).alias("adjusted_recovery")
+    )

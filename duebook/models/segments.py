@@ -28,13 +28,18 @@ def _with_segment(debtors: DataFrame, segments: int, seed: int, attempts: int) -
     ).first()
     if count == 0:
         return debtors.withColumn("segment", F.lit(0).cast("bigint"))
-    standardised = [(trait - mean) / spread if spread else F.lit(0.0) for trait, mean, spread in zip(_traits(), means, spreads)]
+    standardised = [
+        (trait - mean) / spread if spread else F.lit(0.0)
+        for trait, mean, spread in zip(_traits(), means, spreads)
+    ]
     points = debtors.withColumn("features", array_to_vector(F.array(*standardised)))
 
     # MLlib draws its first centres by partition. A layout that follows from the data alone makes the
     # seed give the same segments on any cluster.
     tasks = max(LEAST_TASKS, math.ceil(count / DEBTORS_PER_TASK))
-    laid_out = points.repartition(tasks, "debtor_id").sortWithinPartitions("debtor_id").select("features").persist()
+    laid_out = (
+        points.repartition(tasks, "debtor_id").sortWithinPartitions("debtor_id").select("features").persist()
+    )
     try:
         models = run_concurrently(
             debtors.sparkSession,

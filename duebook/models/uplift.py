@@ -20,7 +20,15 @@ from duebook.sources.book import Book, open_book
 
 # From the closest match to the loosest. The first with enough unsettled accounts is used.
 _STRATA = (
-    ("stage", "paid_quarters", "has_promised", "was_contacted", "employment_status", "original_creditor", "size"),
+    (
+        "stage",
+        "paid_quarters",
+        "has_promised",
+        "was_contacted",
+        "employment_status",
+        "original_creditor",
+        "size",
+    ),
     ("stage", "paid_quarters", "has_promised", "employment_status"),
     ("stage",),
 )
@@ -34,7 +42,9 @@ def _stage_records(book: Book, stage_days: int, stages: int, horizon_days: int)
             book.well_formed(ACTIVITIES).select("account_id", "activity_date"),
             book.well_formed(PTPS).select("account_id", "created_date"),
             book.well_formed(PAYMENTS).select("account_id", "payment_date", "amount"),
-            book.well_formed(SETTLEMENTS).select("account_id", settlement, F.col("settled_amount").alias("amount")),
+            book.well_formed(SETTLEMENTS).select(
+                "account_id", settlement, F.col("settled_amount").alias("amount")
+            ),
         ]
     )
     cash_age = F.datediff(F.coalesce("payment_date", "settlement.settlement_date"), "placement_date")
@@ -48,13 +58,18 @@ def _stage_records(book: Book, stage_days: int, stages: int, horizon_days: int)
             F.min("created_date").alias("first_promise"),
             F.array(*(money_sum("amount", where=cash_age < start) for start in starts)).alias("cash_before"),
             F.array(
-                *(money_sum("amount", where=cash_age.between(start, start + horizon_days - 1)) for start in starts)
+                *(
+                    money_sum("amount", where=cash_age.between(start, start + horizon_days - 1))
+                    for start in starts
+                )
             ).alias("cash_after"),
         )
     )
 
 
-def _comparable_cases(book: Book, stage_days: int, stages: int, horizon_days: int, last_day: date) -> DataFrame:
+def _comparable_cases(
+    book: Book, stage_days: int, stages: int, horizon_days: int, last_day: date
+) -> DataFrame:
     """Each account in each stage that it could have settled in. ``discount_band`` is null if it did not."""
     stage, start = F.col("stage"), F.date_add("placement_date", F.col("stage") * stage_days)
     days_to_settle = F.datediff("settlement.settlement_date", start)
@@ -68,7 +83,9 @@ def _comparable_cases(book: Book, stage_days: int, stages: int, horizon_days: in
         .where((settles | stays_unsettled) & (F.date_add(start, horizon_days - 1) <= last_day))
         .withColumns(
             {
-                "discount_band": F.when(settles, F.coalesce(discount_band(F.col("settlement.discount_pct")), F.lit("no_band"))),
+                "discount_band": F.when(
+                    settles, F.coalesce(discount_band(F.col("settlement.discount_pct")), F.lit("no_band"))
+                ),
                 "cash": or_zero(F.col("cash_after")[stage]),
                 "paid_quarters": F.ceil(share_paid * 4),
                 "has_promised": (F.col("first_promise") < start).eqNullSafe(True),

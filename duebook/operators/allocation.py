@@ -125,4 +125,6 @@ def allocate_payments(promises: DataFrame, payments: DataFrame) -> DataFrame:
     with_claim = lookup(promises, materialize(_paid_claims(promises, payments)), _CLAIM, "left")
     queued = running_sum(with_claim, _CLAIM, ["ptp_id", promised], promised, "queue", skew_from=promises)
     available = F.greatest(F.col("received") - (F.col("queue") - promised), F.lit(0))
-    return queued.select(*promises.columns, F.least(promised, available).cast(MONEY).alias("allocated_amount"))
+    return queued.select(
+        *promises.columns, F.least(promised, available).cast(MONEY).alias("allocated_amount")
+    )

@@ -30,7 +30,12 @@ def with_paid_amount(promises: DataFrame, payments: DataFrame, among: DataFrame
     )
 
 
-def with_winning_contact(promises: DataFrame, activities: DataFrame, among: DataFrame | None = None, skew_from: DataFrame | None = None) -> DataFrame:
+def with_winning_contact(
+    promises: DataFrame,
+    activities: DataFrame,
+    among: DataFrame | None = None,
+    skew_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``contact``: the last attempt that ended in a promise, up to the day this one was made.
 
     With ``among``, only the promises of the account ids in that table stay.

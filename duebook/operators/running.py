@@ -30,7 +30,12 @@ def running_sum(
         summed = _sum_in_slices(valued, keys, order)
     elif hot_keys := HotKeys.measure(rows if skew_from is None else skew_from, keys):
         is_hot = hot_keys.is_hot()
-        summed = stack([_sum_in_window(valued.where(~is_hot), keys, order), _sum_in_slices(valued.where(is_hot), keys, order)])
+        summed = stack(
+            [
+                _sum_in_window(valued.where(~is_hot), keys, order),
+                _sum_in_slices(valued.where(is_hot), keys, order),
+            ]
+        )
     else:
         summed = _sum_in_window(valued, keys, order)
     return summed.select(*rows.columns, F.col("_sum").alias(name))
@@ -70,7 +75,9 @@ def _sum_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     )
 
 
-def histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
+def histogram_median(
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str, name: str
+) -> DataFrame:
     """The exact median for each key, from rows that say how often each of its values occurs.
 
     With an even number of values it is the mean of the middle two. Spark's own ``median`` holds all

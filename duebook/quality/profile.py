@@ -26,7 +26,9 @@ def column_profile(spark: SparkSession, book_dir: str) -> DataFrame:
     def cells(table_no: int, feed: Feed) -> DataFrame:
         rows = book.raw(feed)
         values = F.array(*(_as_text(column) for column in rows.schema))
-        return rows.select(F.lit(table_no).alias("table_no"), F.posexplode(values).alias("column_no", "value"))
+        return rows.select(
+            F.lit(table_no).alias("table_no"), F.posexplode(values).alias("column_no", "value")
+        )
 
     is_filled = F.col("value").isNotNull()
     figures = {
@@ -84,7 +86,9 @@ def feed_lateness(spark: SparkSession, book_dir: str) -> DataFrame:
     whole = Window.partitionBy(*delivery)
     dated_rows = rows_where(lag.isNotNull())
     return (
-        histogram.withColumns({"lags": dated_rows.over(whole), "lags_so_far": dated_rows.over(whole.orderBy(lag))})
+        histogram.withColumns(
+            {"lags": dated_rows.over(whole), "lags_so_far": dated_rows.over(whole.orderBy(lag))}
+        )
         .groupBy(*delivery)
         .agg(
             F.sum("count").alias("row_count"),
@@ -110,7 +114,9 @@ def approx_hot_accounts(spark: SparkSession, book_dir: str, *, one_row_in: int =
     def hot_ids(feed: FactFeed) -> DataFrame:
         ids = book.raw(feed).select("account_id").dropna()
         # One summary per core keeps their merge short. Each holds at most 2 * one_row_in ids.
-        summary = ids.coalesce(spark.sparkContext.defaultParallelism).freqItems(["account_id"], 0.5 / one_row_in)
+        summary = ids.coalesce(spark.sparkContext.defaultParallelism).freqItems(
+            ["account_id"], 0.5 / one_row_in
+        )
         candidates = summary.select(F.explode("account_id_freqItems").alias("candidate"))
         return (
             ids.join(F.broadcast(candidates), F.col("account_id") == F.col("candidate"), "left")
@@ -122,5 +128,7 @@ def approx_hot_accounts(spark: SparkSession, book_dir: str, *, one_row_in: int =
         .groupBy("table_name", "account_id")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("table_rows", F.sum("estimated_rows").over(Window.partitionBy("table_name")))
-        .where(F.col("account_id").isNotNull() & (F.col("estimated_rows") * one_row_in >= F.col("table_rows")))
+        .where(
+            F.col("account_id").isNotNull() & (F.col("estimated_rows") * one_row_in >= F.col("table_rows"))
+        )
     )

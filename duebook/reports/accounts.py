@@ -120,7 +120,9 @@ def account_ledger(spark: SparkSession, book_dir: str) -> DataFrame:
     book = open_book(spark, book_dir)
     so_far = Window.partitionBy("account_id").orderBy("entry_date")
     cash_to_date = F.sum("day_cash").over(so_far).cast(MONEY_TOTAL)
-    remaining = F.when(F.bool_or("settles").over(so_far), 0).otherwise(F.col("original_balance") - cash_to_date)
+    remaining = F.when(F.bool_or("settles").over(so_far), 0).otherwise(
+        F.col("original_balance") - cash_to_date
+    )
     return (
         book.well_formed_cash()
         .where(F.col("cash_date").isNotNull())

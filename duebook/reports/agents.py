@@ -63,8 +63,12 @@ def agent_monthly_scorecard(spark: SparkSession, book_dir: str) -> DataFrame:
         )
         .withColumns(
             {
-                "cash_rank": F.rank().over(Window.partitionBy("month").orderBy(F.desc("cash"))).cast("bigint"),
-                "cash_change": F.when(follows_on, F.col("cash") - F.lag("cash").over(career)).cast(MONEY_TOTAL),
+                "cash_rank": F.rank()
+                .over(Window.partitionBy("month").orderBy(F.desc("cash")))
+                .cast("bigint"),
+                "cash_change": F.when(
+                    follows_on, F.col("cash") - F.lag("cash").over(career)
+                ).cast(MONEY_TOTAL),
             }
         )
         .withColumn("month", month_key("month"))
@@ -87,12 +91,16 @@ def agent_worklist(
             ]
         )
         .groupBy("account_id")
-        .agg(F.max("activity_date").alias("last_contact_date"), F.max("promised_date").alias("promised_until"))
+        .agg(
+            F.max("activity_date").alias("last_contact_date"), F.max("promised_date").alias("promised_until")
+        )
     )
     last_contact = F.col("last_contact_date")
     is_quiet = last_contact.isNull() | (last_contact < as_of - timedelta(quiet_days))
     neglected = (
-        book.identified_accounts.where(is_open() & F.col("assigned_agent").isNotNull() & (F.col("current_balance") > 0))
+        book.identified_accounts.where(
+            is_open() & F.col("assigned_agent").isNotNull() & (F.col("current_balance") > 0)
+        )
         .join(attention, "account_id", "left")
         .where(is_quiet & F.col("promised_until").isNull())
     )

@@ -84,7 +84,9 @@ def collection_funnel(spark: SparkSession, book_dir: str) -> DataFrame:
     for stage, feed in stages.items():
         days = event_days(book.well_formed(feed), "account_id", feed.date_column, stage)
         reached_on = first_day_from(stage, F.col(previous_stage))
-        journeys, previous_stage = journeys.join(days, "account_id", "left").withColumn(stage, reached_on), stage
+        journeys, previous_stage = (
+            journeys.join(days, "account_id", "left").withColumn(stage, reached_on), stage
+        )
     return (
         journeys.groupBy(month_start("placement_date").alias("placement_month"))
         .agg(
@@ -120,7 +122,9 @@ def audit_sample(spark: SparkSession, book_dir: str, *, per_agent: int = 25, see
     The draw takes the lowest hashes of seed, agent and contact, so it is the same for one seed
     however the rows are ordered, partitioned or repeated.
     """
-    contacts = open_book(spark, book_dir).clean(ACTIVITIES).select("agent_id", "activity_id").dropna().distinct()
+    contacts = (
+        open_book(spark, book_dir).clean(ACTIVITIES).select("agent_id", "activity_id").dropna().distinct()
+    )
     lot = F.xxhash64(F.lit(seed), "agent_id", "activity_id")
     drawn = top_per_group(contacts, ["agent_id"], [lot, "activity_id"], per_agent, "draw")
     totals = contacts.groupBy("agent_id").agg(F.count("activity_id").alias("agent_contacts"))

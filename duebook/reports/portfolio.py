@@ -82,7 +82,9 @@ def balance_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
         return F.call_function("div", percentile * accounts + 99, F.lit(100))
 
     through, ahead, percentile = F.col("through"), F.col("through") - F.col("count"), F.col("percentile")
-    overlap = F.least(through, accounts_through(percentile)) - F.greatest(ahead, accounts_through(percentile - 1))
+    overlap = (
+        F.least(through, accounts_through(percentile)) - F.greatest(ahead, accounts_through(percentile - 1))
+    )
     # These windows run over the hundred rows of the result.
     so_far = Window.orderBy("percentile")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -97,7 +99,9 @@ def balance_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
             F.max(balance).alias("max_balance"),
             money_sum(balance * overlap).alias("total_balance"),
         )
-        .withColumn("cumulative_share", ratio(F.sum("total_balance").over(so_far), F.sum("total_balance").over(whole)))
+        .withColumn(
+            "cumulative_share", ratio(F.sum("total_balance").over(so_far), F.sum("total_balance").over(whole))
+        )
     )
 
 
@@ -131,7 +135,9 @@ def vintage_recovery_curves(
         .groupBy("vintage", F.col("months_on_book").cast("bigint").alias("months_on_book"))
         .agg(money_sum("placed").alias("placed_balance"), money_sum("amount").alias("month_cash"))
         .withColumn("cumulative_cash", F.sum("month_cash").over(so_far).cast(MONEY_TOTAL))
-        .withColumns({"vintage": month_key("vintage"), "recovery": ratio("cumulative_cash", "placed_balance")})
+        .withColumns(
+            {"vintage": month_key("vintage"), "recovery": ratio("cumulative_cash", "placed_balance")}
+        )
     )
 
 
@@ -161,7 +167,10 @@ def month_end_ageing(
     changes = (
         stack([placed, cash])
         .withColumns(
-            {"placed_on": F.max("placement_date").over(history), "owed": F.when(is_outstanding, balance).otherwise(0)}
+            {
+                "placed_on": F.max("placement_date").over(history),
+                "owed": F.when(is_outstanding, balance).otherwise(0),
+            }
         )
         .select(
             "placed_on",
@@ -174,7 +183,10 @@ def month_end_ageing(
         .agg(F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
     )
     # A change holds at the end of its own month and of every later one.
-    month_ends = F.transform(F.sequence(F.lit(0), months_apart("month", F.lit(last_day))), lambda n: F.last_day(F.add_months("month", n)))
+    month_ends = F.transform(
+        F.sequence(F.lit(0), months_apart("month", F.lit(last_day))),
+        lambda n: F.last_day(F.add_months("month", n)),
+    )
     return (
         changes.withColumn("month_end", F.explode(month_ends))
         .where(F.col("month_end").between(first_day, last_day))
@@ -184,7 +196,9 @@ def month_end_ageing(
     )
 
 
-def time_to_first_payment(spark: SparkSession, book_dir: str, *, last_day: date = LAST_CLOSED_DAY) -> DataFrame:
+def time_to_first_payment(
+    spark: SparkSession, book_dir: str, *, last_day: date = LAST_CLOSED_DAY
+) -> DataFrame:
     """Give each creditor's Kaplan-Meier curve of the days from placement to first payment.
 
     An account that has not paid by ``last_day`` counts only for as long as it has been on the book,
@@ -200,7 +214,10 @@ def time_to_first_payment(spark: SparkSession, book_dir: str, *, last_day: date
         book.identified_accounts.where(F.col("placement_date") <= last_day)
         .join(event_days(payments, "account_id", "payment_date", "payment_days"), "account_id", "left")
         .withColumn("first_payment", first_payment)
-        .groupBy("original_creditor", F.datediff(watched_until, "placement_date").cast("bigint").alias("days_on_book"))
+        .groupBy(
+            "original_creditor",
+            F.datediff(watched_until, "placement_date").cast("bigint").alias("days_on_book"),
+        )
         .agg(F.count("*").alias("at_risk"), F.count("first_payment").alias("first_payments"))
         .withColumn("at_risk", F.sum("at_risk").over(creditor.orderBy(F.desc("days_on_book"))))
         .where(F.col("first_payments") > 0)

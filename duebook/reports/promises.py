@@ -51,7 +51,9 @@ def ptp_payment_allocation(spark: SparkSession, book_dir: str) -> DataFrame:
     book = open_book(spark, book_dir)
     promises = materialize(book.clean(PTPS).where(has_period()).select(*_TERMS))
     shortfall = F.col("promised_amount") - F.col("allocated_amount")
-    return allocate_payments(promises, book.well_formed(PAYMENTS)).withColumn("shortfall", shortfall.cast(MONEY))
+    return allocate_payments(promises, book.well_formed(PAYMENTS)).withColumn(
+        "shortfall", shortfall.cast(MONEY)
+    )
 
 
 def broken_ptp_streaks(spark: SparkSession, book_dir: str, *, least_streak: int = 2) -> DataFrame:
@@ -64,7 +66,9 @@ def broken_ptp_streaks(spark: SparkSession, book_dir: str, *, least_streak: int
     order = ["promised_date", "ptp_id", "status"]
     resolved = book.well_formed(PTPS).where(is_resolved() & F.col("promised_date").isNotNull())
     runs = (
-        running_sum(resolved.select("account_id", *order), ["account_id"], order, is_kept().cast("int"), "run")
+        running_sum(
+            resolved.select("account_id", *order), ["account_id"], order, is_kept().cast("int"), "run"
+        )
         .groupBy("account_id", "run")
         .agg(
             F.count("*").alias("promises"),

@@ -77,7 +77,9 @@ def settlement_payment_overlap(spark: SparkSession, book_dir: str, *, within_day
         book.well_formed_cash()
         .where(F.col("cash_date").isNotNull())
         .groupBy("account_id", "amount", "cash_date")
-        .agg(F.count_if(~F.col("is_settlement")).alias("payments"), F.bool_or("is_settlement").alias("settles"))
+        .agg(
+            F.count_if(~F.col("is_settlement")).alias("payments"), F.bool_or("is_settlement").alias("settles")
+        )
         .withColumns(
             {
                 "matching_payments": F.sum("payments").over(nearby),
@@ -99,7 +101,10 @@ def settlement_approver_audit(spark: SparkSession, book_dir: str, *, deep_discou
         open_book(spark, book_dir)
         .clean(SETTLEMENTS)
         .groupBy("approved_by", usable_discount.alias("discount"))
-        .agg(F.count("*").alias("count"), F.sum(F.col("original_balance") - F.col("settled_amount")).alias("forgone"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(F.col("original_balance") - F.col("settled_amount")).alias("forgone"),
+        )
     )
     medians = histogram_median(histogram, ["approved_by"], "discount", "count", "median")
     return (

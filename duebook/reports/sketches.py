@@ -49,7 +49,10 @@ def approx_balance_quantiles(
         open_book(spark, book_dir)
         .accounts.where(is_open() & F.col("current_balance").isNotNull())
         .groupBy("debt_age_bucket")
-        .agg(F.count("*").alias("accounts"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percentiles]))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), quantiles))

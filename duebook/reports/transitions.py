@@ -24,7 +24,9 @@ def bucket_roll_rates(spark: SparkSession, book_dir: str) -> DataFrame:
     book = open_book(spark, book_dir)
     status = F.col("status")
     state = F.when(status.isin(*CLOSED_STATUSES), status).otherwise(F.col("debt_age_bucket"))
-    latest = latest_updates(book.raw(ACCOUNT_UPDATES)).select("account_id", "extract_date", state.alias("state"))
+    latest = latest_updates(book.raw(ACCOUNT_UPDATES)).select(
+        "account_id", "extract_date", state.alias("state")
+    )
     to_state = F.when(F.col("extract_date").isNull(), "no_update").otherwise(F.col("state"))
     return (
         book.accounts.where(is_open())
@@ -69,7 +71,9 @@ def account_outcome_odds(spark: SparkSession, book_dir: str) -> DataFrame:
     Spark counts the moves between consecutive extracts. They define a Markov chain of six states.
     """
     moves = np.zeros((len(OPEN_STATUSES), len(_STATUSES)), dtype=np.int64)
-    for status, next_status, count in _status_moves(open_book(spark, book_dir).raw(ACCOUNT_UPDATES)).collect():
+    for status, next_status, count in _status_moves(
+        open_book(spark, book_dir).raw(ACCOUNT_UPDATES)
+    ).collect():
         moves[_STATUSES.index(status), _STATUSES.index(next_status)] = count
     rows = [
         (status, outcome, int(counts.sum()), float(probability))

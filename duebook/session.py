@@ -41,7 +41,9 @@ class SparkThreads(ThreadPoolExecutor):
         return super().submit(inheritable_thread_target(self._spark)(action), *args)
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """The result of a Spark action for each item. The first failure is raised once all have ended."""
     with SparkThreads(spark) as threads:
         pending = [threads.submit(action, item) for item in items]

@@ -72,7 +72,12 @@ class KeyedTable(DeliveryLog):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -92,7 +97,9 @@ class KeyedTable(DeliveryLog):
 
     def changes(self) -> DataFrame:
         """The rows of all deliveries, replaced ones included."""
-        delivered = [sequence for sequence, name in enumerate(self._finished()) if not name.startswith(_SNAPSHOT)]
+        delivered = [
+            sequence for sequence, name in enumerate(self._finished()) if not name.startswith(_SNAPSHOT)
+        ]
         return self._load(delivered).drop(_SEQUENCE)
 
     def matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -117,7 +124,9 @@ class KeyedTable(DeliveryLog):
         """For a table of totals: add the increments to those of their keys, once per delivery."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         increments = increments.groupBy(*self.keys).agg(*sums)
-        return self.append(delivery, stack([self.matching(increments), increments]).groupBy(*self.keys).agg(*sums))
+        return self.append(
+            delivery, stack([self.matching(increments), increments]).groupBy(*self.keys).agg(*sums)
+        )
 
     def _live(self) -> range:
         """The sequence numbers from the latest snapshot on."""

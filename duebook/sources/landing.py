@@ -101,7 +101,9 @@ def parse_lines(lines: DataFrame, only: Sequence[str] | None = None) -> DataFram
         return F.when(F.exists(rule.name, lambda position: ~rule.fits(value_at(position))), rule.reason)
 
     headers = file_headers(lines, **{rule.name: positions_under(rule) for rule in _VALUE_RULES})
-    records = split_records(lines, headers).withColumn("reason", F.coalesce("reason", *map(breach_of, _VALUE_RULES)))
+    records = split_records(lines, headers).withColumn(
+        "reason", F.coalesce("reason", *map(breach_of, _VALUE_RULES))
+    )
     unreadable_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     return materialize(records.select(*LINE, "feed", "reason", unreadable_text, "columns", "fields"))
 

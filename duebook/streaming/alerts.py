@@ -40,7 +40,9 @@ class BrokenPromiseAlerts(StreamJob):
     with it and at the standing alerts of the accounts that it brought payments for.
     """
 
-    def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, last_day: date | None = None):
+    def __init__(
+        self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, last_day: date | None = None
+    ):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
         self._last_day = F.lit(last_day) if last_day else F.date_sub(F.current_date(), 1)
@@ -119,5 +121,7 @@ class BrokenPromiseAlerts(StreamJob):
             .when(~is_short, WITHDRAWN)
             .when(paid > paid_before, LOWERED)
         )
-        reviewed = with_paid_amount(candidates, payments).withColumns({"event": event, "closed_day": F.lit(closed_day)})
+        reviewed = with_paid_amount(candidates, payments).withColumns(
+            {"event": event, "closed_day": F.lit(closed_day)}
+        )
         self._alerts.append(delivery, reviewed.where(F.col("event").isNotNull()))

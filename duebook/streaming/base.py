@@ -39,14 +39,18 @@ class LandingZone:
 
     def clean_stream(self, spark: SparkSession, feed: FactFeed, account_ids: DataFrame) -> DataFrame:
         """The clean facts of a feed as they land. The files there so far show its hot accounts."""
-        return clean_facts(feed, self.stream(spark, feed), account_ids, skew_from=self._load(spark.read, feed))
+        return clean_facts(
+            feed, self.stream(spark, feed), account_ids, skew_from=self._load(spark.read, feed)
+        )
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         path = join_path(self.folder, feed.name)
         if self.file_format != "csv":
             return reader.load(path, self.file_format, feed.schema)
         all_text = schema_of(**dict.fromkeys(feed.schema.names, TEXT))
-        return apply_types(reader.load(path, "csv", all_text, multiLine=True, **STRICT_READ_OPTIONS), feed.schema)
+        return apply_types(
+            reader.load(path, "csv", all_text, multiLine=True, **STRICT_READ_OPTIONS), feed.schema
+        )
 
 
 def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:

@@ -27,12 +27,16 @@ _EPISODE = schema_of(account_id=TEXT, first_date=DAY, last_date=DAY, attempts=WH
 class _OnTimeContacts(StreamJob):
     """A job over the clean contacts that landed within ``late_days``. Others are ``set_aside``."""
 
-    def __init__(self, name: str, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, late_days: int):
+    def __init__(
+        self, name: str, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, late_days: int
+    ):
         super().__init__(landing, lakehouse)
         self._name = name
         self._account_ids = valid_ids(accounts)
         self._late_days = late_days
-        self.set_aside = DeliveryLog(self.spark, lakehouse.path(QUARANTINE, f"{name}_not_on_time"), ACTIVITIES.schema)
+        self.set_aside = DeliveryLog(
+            self.spark, lakehouse.path(QUARANTINE, f"{name}_not_on_time"), ACTIVITIES.schema
+        )
 
     def _is_on_time(self) -> Column:
         return F.datediff("landed_date", "activity_date").between(0, self._late_days).eqNullSafe(True)
@@ -53,7 +57,9 @@ class _OnTimeContacts(StreamJob):
 class AgentActivity(_OnTimeContacts):
     """Counts each agent's contacts and promises over seven-day periods that start every day."""
 
-    def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, late_days: int = 7):
+    def __init__(
+        self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, late_days: int = 7
+    ):
         super().__init__("agent_activity", landing, lakehouse, accounts, late_days)
         path = lakehouse.path(GOLD, "agent_activity_live")
         self._table = KeyedTable(self.spark, path, _AGENT_PERIOD, ["agent_id", "period_start"])
@@ -63,8 +69,13 @@ class AgentActivity(_OnTimeContacts):
             self._contacts()
             .where(F.col("agent_id").isNotNull())
             .groupBy("agent_id", F.window("event_time", "7 days", "1 day"))
-            .agg(F.count("*").alias("contacts"), F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"))
-            .withColumns({"period_start": utc_day("window.start"), "promise_rate": ratio("promises", "contacts")})
+            .agg(
+                F.count("*").alias("contacts"),
+                F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"),
+            )
+            .withColumns(
+                {"period_start": utc_day("window.start"), "promise_rate": ratio("promises", "contacts")}
+            )
         )
         return self._with_side_table(into_table(periods, self._table).outputMode("update"))
 

@@ -41,7 +41,9 @@ class ActivityIngest(StreamJob):
     def result(self) -> DataFrame:
         """For each delivery day, the rows in Bronze, in Silver and among the orphans."""
         tables = {"bronze_rows": self.bronze, "clean_rows": self.silver, "orphan_rows": self.orphans}
-        rows = stack(table.read().select("landed_date", F.lit(1).alias(name)) for name, table in tables.items())
+        rows = stack(
+            table.read().select("landed_date", F.lit(1).alias(name)) for name, table in tables.items()
+        )
         return rows.groupBy("landed_date").agg(*(F.count(name).alias(name) for name in tables))
 
 
@@ -77,12 +79,18 @@ class OrphanReplay(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse):
         super().__init__(landing, lakehouse)
-        self._known_ids = DeliveryLog(self.spark, lakehouse.path(STATE, "known_accounts"), schema_of(account_id=TEXT))
-        self._ever_parked = DeliveryLog(self.spark, lakehouse.path(QUARANTINE, "payments_parked"), PAYMENTS.schema)
+        self._known_ids = DeliveryLog(
+            self.spark, lakehouse.path(STATE, "known_accounts"), schema_of(account_id=TEXT)
+        )
+        self._ever_parked = DeliveryLog(
+            self.spark, lakehouse.path(QUARANTINE, "payments_parked"), PAYMENTS.schema
+        )
         self.released = DeliveryLog(self.spark, lakehouse.path(SILVER, "payments_live"), PAYMENTS.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"orphan_replay": as_deliveries(self.landing.streams(self.spark, ACCOUNTS, PAYMENTS), self._route)}
+        return {
+            "orphan_replay": as_deliveries(self.landing.streams(self.spark, ACCOUNTS, PAYMENTS), self._route)
+        }
 
     def _route(self, delivery: str, batch: DataFrame) -> None:
         key = ["account_id"]

@@ -17,7 +17,10 @@ from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
 from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, into_table
 
 _MONTHLY_CASH = schema_of(
-    month=TEXT, payments_collected=MONEY_TOTAL, settlements_collected=MONEY_TOTAL, total_cash_collected=MONEY_TOTAL
+    month=TEXT,
+    payments_collected=MONEY_TOTAL,
+    settlements_collected=MONEY_TOTAL,
+    total_cash_collected=MONEY_TOTAL,
 )
 
 # What is kept of a promise, in the order that decides which of its versions counts.
@@ -35,10 +38,14 @@ class MonthlyCash(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
-        self._table = KeyedTable(self.spark, lakehouse.path(GOLD, "monthly_cash_live"), _MONTHLY_CASH, ["month"])
+        self._table = KeyedTable(
+            self.spark, lakehouse.path(GOLD, "monthly_cash_live"), _MONTHLY_CASH, ["month"]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        feeds = [self.landing.clean_stream(self.spark, feed, self._account_ids) for feed in (PAYMENTS, SETTLEMENTS)]
+        feeds = [
+            self.landing.clean_stream(self.spark, feed, self._account_ids) for feed in (PAYMENTS, SETTLEMENTS)
+        ]
         months = entries_by_month(cash_entries(*feeds))
         return {"monthly_cash": into_table(months, self._table).outputMode("update")}
 
@@ -56,8 +63,12 @@ class KeptRates(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
-        self._promises = KeyedTable(self.spark, lakehouse.path(STATE, "promise_versions"), _PROMISE, ["ptp_id"])
-        self._months = KeyedTable(self.spark, lakehouse.path(GOLD, "kept_rates_live"), _MONTHLY_PROMISES, ["due_month"])
+        self._promises = KeyedTable(
+            self.spark, lakehouse.path(STATE, "promise_versions"), _PROMISE, ["ptp_id"]
+        )
+        self._months = KeyedTable(
+            self.spark, lakehouse.path(GOLD, "kept_rates_live"), _MONTHLY_PROMISES, ["due_month"]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"kept_rates": as_deliveries(self.landing.stream(self.spark, PTPS), self._update)}

@@ -8,7 +8,9 @@ import pytest
 WORKERS = 6
 
 
-def run_selected_cases(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+def run_selected_cases(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
     """For a fixture: call ``check`` with the parameters of each selected test that uses the fixture.
 
     Yields the outcomes by test id. A test then only waits for its own, which raises any failure.

@@ -43,7 +43,8 @@ def _sort_key(row: tuple) -> list[str]:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Only doubles may differ, by rounding."""
     actual, expected = (
-        sorted(rows(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)
+        sorted(rows(side) if isinstance(side, DataFrame) else side, key=_sort_key)
+        for side in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
         if found != wanted:
@@ -59,5 +60,7 @@ def assert_matches_sql(result: DataFrame, book_dir: Path | str, statement: str)
     """The result has the column names, types and rows of a complete SQL statement."""
     connection = connect(book_dir)
     actual, expected = connection.from_arrow(result.toArrow()), connection.sql(statement)
-    assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+    assert list(zip(actual.columns, map(str, actual.types))) == list(
+        zip(expected.columns, map(str, expected.types))
+    )
     assert_same_rows(actual.fetchall(), expected.fetchall())

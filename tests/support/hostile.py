@@ -12,10 +12,28 @@ from duebook.schemas import DAY, MONEY, RATIO, RAW_FEEDS, WHOLE
 
 HOT_ACCOUNT = "ACC00000001"
 
-_ODD_IDS = [" acc2", "ACC3 ", "4", "ACC0000000005", "ACC123456789012345678901", "000", "ACC", "", "ACC6\n", "٧"]
+_ODD_IDS = [
+    " acc2",
+    "ACC3 ",
+    "4",
+    "ACC0000000005",
+    "ACC123456789012345678901",
+    "000",
+    "ACC",
+    "",
+    "ACC6\n",
+    "٧",
+]
 _AMOUNTS = ["100", "100", "250.50", "0.01", "49.99", "1000", "1000.05", "33.33", "0", "-20", "98765432109.87"]
 _DISCOUNTS = [0.3, 0.5, 0.7, 1.0, 0.0, -0.0, 0.301, 0.25, 0.75, 0.125, 35.0, -0.1, float("nan"), float("inf")]
-_LANDMARKS = [date(2024, 1, 1), date(2024, 12, 31), date(2025, 7, 1), date(2026, 1, 1), date(2026, 5, 1), date(2026, 6, 1)]
+_LANDMARKS = [
+    date(2024, 1, 1),
+    date(2024, 12, 31),
+    date(2025, 7, 1),
+    date(2026, 1, 1),
+    date(2026, 5, 1),
+    date(2026, 6, 1),
+]
 _STEPS = [-31, -30, -15, -14, -8, -7, -1, 0, 0, 1, 6, 7]
 
 # Field texts for delivered lines, some of them corrupted on purpose.
@@ -85,7 +103,10 @@ class _Dice(random.Random):
         columns = [(column.name, column.dataType) for column in feed.business_fields]
         if layout == "shuffled":
             self.shuffle(columns)
-        extras = {"wider": [("remark", None), ("fee_amount", MONEY), ("", None)], "twice": [(name, None) for name, _ in columns]}
+        extras = {
+            "wider": [("remark", None), ("fee_amount", MONEY), ("", None)],
+            "twice": [(name, None) for name, _ in columns],
+        }
         columns = columns[:-2] if layout == "narrower" else columns + extras.get(layout, [])
         header = ",".join(f'"{name}"' if layout == "narrower" else name for name, _ in columns)
         lines = ['"' + header if layout == "broken" else header]

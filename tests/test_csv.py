@@ -24,7 +24,18 @@ def tiny_splits(spark):
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    awkward = [" padded ", "a,b", 'say "hi"', '"', "two\nlines", "dos\r\nlines", "cr\ronly", "back\\", "#hash", "é\U0001f600"]
+    awkward = [
+        " padded ",
+        "a,b",
+        'say "hi"',
+        '"',
+        "two\nlines",
+        "dos\r\nlines",
+        "cr\ronly",
+        "back\\",
+        "#hash",
+        "é\U0001f600",
+    ]
     payments = frame(spark, PAYMENTS, table("payment_id payment_method", *((text, text) for text in awkward)))
     write_csv(payments, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), PAYMENTS.schema), payments)
@@ -66,15 +77,21 @@ def test_source_order_follows_files_and_lines(tiny_splits, tmp_path, multi_line)
         lines = ["debtor_id,region,age_band,employment_status", *(f"{number},North,," for number in numbers)]
         (tmp_path / "debtors" / name).write_text("\n".join(lines))
     debtors = read_raw_feed(tiny_splits, str(tmp_path), DEBTORS, multi_line=multi_line)
-    assert_same_rows(debtors.select("debtor_id", "src_order"), [(str(number), number) for number in range(1, 500)])
+    assert_same_rows(
+        debtors.select("debtor_id", "src_order"), [(str(number), number) for number in range(1, 500)]
+    )
 
 
 def test_files_become_lines_and_then_typed_records(tiny_splits, tmp_path):
-    (tmp_path / "a.csv").write_text("payment_id,amount\n\n" + "".join(f"P{line},{line}\n" for line in range(3, 300)))
+    (tmp_path / "a.csv").write_text(
+        "payment_id,amount\n\n" + "".join(f"P{line},{line}\n" for line in range(3, 300))
+    )
     (tmp_path / "b.csv").write_text('amount,remark,payment_id\n2,"late, again",P2\n"cut,,P3\n')
     parsed = landing.parse_lines(landing.read_lines(tiny_splits, str(tmp_path), PAYMENTS.name))
     records = landing.typed_records(parsed, PAYMENTS)
-    assert sorted(rows(records, "line_no", "amount", "payment_id")) == [(line, line, f"P{line}") for line in range(2, 300)]
+    assert sorted(rows(records, "line_no", "amount", "payment_id")) == [
+        (line, line, f"P{line}") for line in range(2, 300)
+    ]
     assert rows(records.where(F.col("line_no") == 2), "other_columns") == [({"remark": "late, again"},)]
     assert rows(landing.unreadable_lines(parsed), "line_no", "reason") == [(3, "bad_quoting")]
 
@@ -83,11 +100,16 @@ def test_malformed_payment_lines_are_set_aside_or_fatal(spark, tmp_path):
     lines = [PAYMENT_HEADER, "P1,A1,2026-06-01,-0.005,EFT", "P2,A1,2026-06-31,5,EFT"]
     book = write_book(
         tmp_path,
-        landing_lines=table("file_name feed line_no line_text", *(("p.csv", "payments", *line) for line in enumerate(lines, 1))),
+        landing_lines=table(
+            "file_name feed line_no line_text",
+            *(("p.csv", "payments", *line) for line in enumerate(lines, 1)),
+        ),
     )
     lakehouse = Lakehouse(spark)
     assert texts(csv_payments_read(spark, book, lakehouse.root)) == ["p.csv 2 P1 A1 2026-06-01 -0.01 EFT"]
-    assert rows(lakehouse.read(QUARANTINE, "payment_lines"), "reason", "line_text") == [("bad_date", lines[2])]
+    assert rows(
+        lakehouse.read(QUARANTINE, "payment_lines"), "reason", "line_text"
+    ) == [("bad_date", lines[2])]
     with pytest.raises(MalformedLineError, match="p.csv, line 3: bad_date"):
         csv_payments_read(spark, book, fail_on_malformed=True)
 

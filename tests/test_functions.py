@@ -70,7 +70,11 @@ def test_promise_is_pending_only_before_its_due_day(check):
 
 
 def test_currency_text_is_exact(check):
-    expected = {"0": "R0.00", "1234567.8": "R1,234,567.80", "12345678901234567.89": "R12,345,678,901,234,567.89"}
+    expected = {
+        "0": "R0.00",
+        "1234567.8": "R1,234,567.80",
+        "12345678901234567.89": "R12,345,678,901,234,567.89",
+    }
     check(format_currency, "decimal(28,2)", expected)
 
 

@@ -36,7 +36,9 @@ def test_log_ignores_repeated_and_unfinished_deliveries(spark, tmp_path):
 def test_totals_stay_right_across_snapshots(spark, tmp_path):
     totals = KeyedTable(spark, str(tmp_path), TOTALS, ["key"], snapshot_every=2)
     for day in [1, 2, 3, 2, 4]:
-        totals.add(f"in/day {day}:00", spark.createDataFrame([(None, day), (f"k{day}", 1), (f"k{day}", 1)], TOTALS))
+        totals.add(
+            f"in/day {day}:00", spark.createDataFrame([(None, day), (f"k{day}", 1), (f"k{day}", 1)], TOTALS)
+        )
     assert_same_rows(totals.read(), [(None, 10), ("k1", 2), ("k2", 2), ("k3", 2), ("k4", 2)])
     assert totals.changes().count() == 8
     assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) == 2
@@ -45,7 +47,11 @@ def test_totals_stay_right_across_snapshots(spark, tmp_path):
 def scattered(rows_to_deliver):
     """Two deliveries that cut across every order in the rows, and the first one again."""
     half = F.xxhash64(*rows_to_deliver.columns) > 0
-    return [("one", rows_to_deliver.where(half)), ("two", rows_to_deliver.where(~half)), ("one", rows_to_deliver.where(half))]
+    return [
+        ("one", rows_to_deliver.where(half)),
+        ("two", rows_to_deliver.where(~half)),
+        ("one", rows_to_deliver.where(half)),
+    ]
 
 
 def test_accounts_and_leaderboard_survive_disorder_and_a_crash_between_their_tables(spark, hostile_book):
@@ -66,7 +72,11 @@ def test_accounts_and_leaderboard_survive_disorder_and_a_crash_between_their_tab
 
 def test_late_extract_turns_an_unchanged_state_into_a_version(spark):
     def extract(day, status):
-        return frame(spark, ACCOUNT_UPDATES, table("account_id original_balance extract_date status", ("A", 1, day, status)))
+        return frame(
+            spark,
+            ACCOUNT_UPDATES,
+            table("account_id original_balance extract_date status", ("A", 1, day, status)),
+        )
 
     history = AccountHistory(Lakehouse(spark))
     history.start(frame(spark, ACCOUNTS, table("account_id status", ("A", "active"))), AS_OF)
@@ -101,8 +111,15 @@ def test_rerun_on_a_grown_book_merges_only_the_new_rows(spark, tmp_path):
         ("P1", "A", 5, "2026-03-01"),
     )
     output = str(tmp_path / "output")
-    payments_merge(spark, write_book(tmp_path / "january", accounts=accounts, payments=payments[:2]), output, deliveries=1)
-    merged = payments_merge(spark, write_book(tmp_path / "march", accounts=accounts, payments=payments), output)
+    payments_merge(
+        spark,
+        write_book(tmp_path / "january", accounts=accounts, payments=payments[:2]),
+        output,
+        deliveries=1,
+    )
+    merged = payments_merge(
+        spark, write_book(tmp_path / "march", accounts=accounts, payments=payments), output
+    )
     assert sorted(texts(merged, "payment_id", "amount", "times_delivered")) == ["P1 5.00 2", "P2 20.00 1"]
 
 

@@ -57,7 +57,9 @@ def test_gold_from_csv_matches_sql(report, book):
 def test_summary_adds_up(report, book):
     summary = report.summary().first()
     raw_rows = sum(sql_rows(book, f"SELECT count(*) FROM {feed.name}")[0][0] for feed in RAW_FEEDS)
-    counts = {name: tuple(pair) for name, _, *pair in connect(book).sql(spec_sql("rejection_counts")).fetchall()}
+    counts = {
+        name: tuple(pair) for name, _, *pair in connect(book).sql(spec_sql("rejection_counts")).fetchall()
+    }
     assert summary.bronze_rows == raw_rows
     assert (summary.accounts_clean, summary.accounts_rejected) == counts["accounts"]
     assert (summary.activities_clean, summary.activities_rejected) == counts["collection_activities"]
@@ -97,7 +99,9 @@ class FailsInSilverPayments(Lakehouse):
         return super().replace(layer, table, rows, run_id)
 
 
-def test_restart_keeps_its_own_finished_tables_and_no_older_ones(spark, raw_dir, book, report, empty_book, tmp_path):
+def test_restart_keeps_its_own_finished_tables_and_no_older_ones(
+    spark, raw_dir, book, report, empty_book, tmp_path
+):
     output = tmp_path / "output"
     earlier = raw_to_gold(spark, export_as_source_system(empty_book, tmp_path), str(output))
     assert set(earlier.summary().first()) == {0}

@@ -42,7 +42,9 @@ def test_break_risk_ranks_later_promises_and_its_saved_model_agrees(spark, sampl
     assert_same_rows(scored.drop("break_probability"), sql_rows(sample, later))
 
     resolved = scored.where("status IN ('kept', 'broken')").toPandas()
-    broken, area = resolved.status == "broken", roc_area(resolved.status == "broken", resolved.break_probability)
+    broken, area = resolved.status == "broken", roc_area(
+        resolved.status == "broken", resolved.break_probability
+    )
     assert area >= 0.65
     assert resolved.break_probability.mean() == pytest.approx(broken.mean(), abs=0.04)
     assert lakehouse.read(MODELS, "ptp_break_risk_quality").first().roc_area == pytest.approx(area, abs=1e-3)
@@ -69,10 +71,16 @@ def test_recovery_estimate_beats_the_training_mean(spark, sample):
         FROM clean_accounts LEFT JOIN clean_cash USING (account_id)
         WHERE account_id IS NOT NULL AND {} GROUP BY account_id, placement_date, original_balance"""
     scored = recovery_estimate(spark, sample)
-    assert_same_rows(scored.drop("predicted_share"), sql_rows(sample, shares.format("placement_date >= '2025-07-01'")))
-    training_mean = np.mean([share for *_, share in sql_rows(sample, shares.format("placement_date < '2025-01-01'"))])
+    assert_same_rows(
+        scored.drop("predicted_share"), sql_rows(sample, shares.format("placement_date >= '2025-07-01'"))
+    )
+    training_mean = np.mean(
+        [share for *_, share in sql_rows(sample, shares.format("placement_date < '2025-01-01'"))]
+    )
     matured = scored.where("placement_date < '2025-12-01'").toPandas()
-    errors = [((matured.actual_share - guess) ** 2).sum() for guess in (matured.predicted_share, training_mean)]
+    errors = [
+        ((matured.actual_share - guess) ** 2).sum() for guess in (matured.predicted_share, training_mean)
+    ]
     assert errors[0] < 0.98 * errors[1]
 
 
@@ -80,7 +88,8 @@ def test_hindsight_changes_no_prediction(spark, hostile_book, tmp_path):
     tables = hostile_tables(seed=1)
     tables["accounts"] = [row | {"status": "settled", "current_balance": 0} for row in tables["accounts"]]
     tables["ptps"] = [
-        row | {"status": "kept"} if (row["created_date"] or MAY_1).year >= 2026 else row for row in tables["ptps"]
+        row | {"status": "kept"} if (row["created_date"] or MAY_1).year >= 2026 else row
+        for row in tables["ptps"]
     ]
     for feed in ("payments", "settlements"):
         tables[feed] = [row for row in tables[feed] if row["landed_date"] < MAY_1]
@@ -89,7 +98,11 @@ def test_hindsight_changes_no_prediction(spark, hostile_book, tmp_path):
         ptp_break_risk: ["ptp_id", "account_id", "break_probability"],
         cash_forecast: ["cash_date", "forecast_cash"],
     }
-    runs = [(job, book) for job in predictions for book in (hostile_book, write_book(tmp_path / job.__name__, **tables))]
+    runs = [
+        (job, book)
+        for job in predictions
+        for book in (hostile_book, write_book(tmp_path / job.__name__, **tables))
+    ]
     found = run_concurrently(spark, lambda run: rows(run[0](spark, run[1]), *predictions[run[0]]), runs)
     for as_it_was, rewritten in zip(found[::2], found[1::2]):
         assert as_it_was and all(row[-1] >= 0 for row in as_it_was)
@@ -115,10 +128,14 @@ def test_agent_effects_solve_the_ridge_equations(request, spark, book):
     book = request.getfixturevalue(book)
     query = """SELECT assigned_agent, original_creditor, debt_age_bucket,
         (original_balance::DOUBLE - current_balance) / original_balance FROM clean_accounts"""
-    accounts = pd.DataFrame(sql_rows(book, query), columns=["agent", "creditor", "bucket", "recovery"]).dropna()
+    accounts = (
+        pd.DataFrame(sql_rows(book, query), columns=["agent", "creditor", "bucket", "recovery"]).dropna()
+    )
     recovery = accounts.pop("recovery").clip(0, 1)
     design = pd.get_dummies(accounts, dtype=float)
-    solution = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (recovery - recovery.mean()))
+    solution = np.linalg.solve(
+        design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (recovery - recovery.mean())
+    )
     effects = dict(zip(design.columns, solution))
     expected = [
         (agent, len(own), own.mean(), recovery.mean() + effects[f"agent_{agent}"])
@@ -171,18 +188,30 @@ def test_projection_finds_a_payday_and_never_goes_negative():
 
 def test_uplift_is_not_fooled_by_who_gets_to_settle(spark, tmp_path):
     # Settling always brings 100 more, but it is mostly the poor payers who are offered it.
-    groups = [("good", 600, False, 90), ("good", 700, True, 10), ("poor", 100, False, 20), ("poor", 200, True, 80)]
+    groups = [
+        ("good", 600, False, 90),
+        ("good", 700, True, 10),
+        ("poor", 100, False, 20),
+        ("poor", 200, True, 80),
+    ]
     accounts, payments, settlements = [], [], []
     for creditor, cash, settles, count in groups:
         for number in range(count):
             account = {"account_id": f"{cash}-{number}"}
-            accounts.append(account | {"original_creditor": creditor, "original_balance": 1000, "placement_date": "2024-03-01"})
+            accounts.append(
+                account
+                | {"original_creditor": creditor, "original_balance": 1000, "placement_date": "2024-03-01"}
+            )
             if settles:
-                settlements.append(account | {"settled_amount": cash, "settlement_date": "2024-04-01", "discount_pct": 0.4})
+                settlements.append(
+                    account | {"settled_amount": cash, "settlement_date": "2024-04-01", "discount_pct": 0.4}
+                )
             else:
                 payments.append(account | {"amount": cash, "payment_date": "2024-08-01"})
     book = write_book(tmp_path, accounts=accounts, payments=payments, settlements=settlements)
-    found = settlement_uplift(spark, book).select("discount_band", "settled_accounts", "closely_matched", "extra_per_account")
+    found = settlement_uplift(spark, book).select(
+        "discount_band", "settled_accounts", "closely_matched", "extra_per_account"
+    )
     assert_same_rows(found, [("30-50%", 90, 90, 100.0)])
 
 
@@ -192,12 +221,23 @@ def test_channel_that_works_for_a_segment_is_recommended_to_its_new_accounts(spa
     for age_band, working_channel in responds_to.items():
         for number in range(61):
             account = {"account_id": f"{age_band}/{number}"}
-            accounts.append(account | {"debtor_id": age_band, "original_balance": 500, "status": "settled" if number else "active"})
+            accounts.append(
+                account
+                | {
+                    "debtor_id": age_band,
+                    "original_balance": 500,
+                    "status": "settled" if number else "active",
+                }
+            )
             for month, channel in enumerate(responds_to.values() if number else [], start=1):
                 day = date(2026, month, 1)
-                contacts.append(account | {"activity_date": day, "channel": channel, "outcome": "promise_to_pay"})
+                contacts.append(
+                    account | {"activity_date": day, "channel": channel, "outcome": "promise_to_pay"}
+                )
                 promises.append(account | {"created_date": day, "promised_date": day, "promised_amount": 50})
-                payments.append(account | {"payment_date": day, "amount": 50 if channel == working_channel else 5})
+                payments.append(
+                    account | {"payment_date": day, "amount": 50 if channel == working_channel else 5}
+                )
     book = write_book(
         tmp_path,
         debtors=[{"debtor_id": age_band, "age_band": age_band} for age_band in responds_to],
@@ -206,7 +246,10 @@ def test_channel_that_works_for_a_segment_is_recommended_to_its_new_accounts(spa
         ptps=promises,
         payments=payments,
     )
-    assert dict(rows(next_best_channel(spark, book), "account_id", "channel")) == {"18-25/0": "chat", "65+/0": "call"}
+    assert dict(rows(next_best_channel(spark, book), "account_id", "channel")) == {
+        "18-25/0": "chat",
+        "65+/0": "call",
+    }
 
 
 def test_every_open_account_gets_one_recommendation(large_spark, hostile_book, every_row_sampled):

@@ -64,7 +64,9 @@ def test_lookup_equals_a_dictionary(stored, nulls_match):
         del names[None]
     expected = [(key, n, names.get(key)) for key, n in facts]
     assert_same_rows(lookup(left, table, ["key"], "left", nulls_match=nulls_match), expected)
-    assert_same_rows(lookup(left, table, ["key"], nulls_match=nulls_match), [row for row in expected if row[2]])
+    assert_same_rows(
+        lookup(left, table, ["key"], nulls_match=nulls_match), [row for row in expected if row[2]]
+    )
 
 
 def test_semi_and_anti_join_split_the_rows_whatever_the_repeats(stored):
@@ -83,7 +85,9 @@ def test_as_of_join_finds_the_latest_event_in_reach(stored):
     events = [(some_key(dice), some_day(dice), dice.randrange(9)) for _ in range(150)]
 
     def latest(key, day):
-        reached = [event[1:] for event in events if event[0] == key and event[1] and 0 <= (day - event[1]).days <= 3]
+        reached = [
+            event[1:] for event in events if event[0] == key and event[1] and 0 <= (day - event[1]).days <= 3
+        ]
         return max(reached, default=None)
 
     joined = as_of_join(
@@ -106,7 +110,11 @@ def test_interval_sum_includes_both_ends(stored):
     events = [(some_key(dice), some_day(dice), Decimal(dice.randrange(999)) / 100) for _ in range(300)]
 
     def total(key, first, last):
-        inside = [amount for owner, day, amount in events if key and first and last and day and owner == key and first <= day <= last]
+        inside = [
+            amount
+            for owner, day, amount in events
+            if key and first and last and day and owner == key and first <= day <= last
+        ]
         return sum(inside, Decimal("0.00"))
 
     summed = interval_sum(
@@ -141,7 +149,9 @@ def test_running_sum_carries_across_slices_and_copies(stored, keys):
 def test_histogram_median_is_exact(stored):
     dice = random.Random(6)
     values = [(some_key(dice), dice.choice([None, 0.5, dice.random()])) for _ in range(400)]
-    histogram = stored([(*pair, count) for pair, count in Counter(values).items()], "key string, x double, n int")
+    histogram = stored(
+        [(*pair, count) for pair, count in Counter(values).items()], "key string, x double, n int"
+    )
     groups = defaultdict(list)
     for key, value in values:
         if value is not None:

@@ -46,7 +46,9 @@ def test_facts_do_not_move_while_the_accounts_are_few(spark, hostile_book, plan_
     assert shuffles(plan_of(open_book(spark, hostile_book).clean(PAYMENTS))) == 0
 
 
-def test_large_join_shuffles_each_side_once_and_hot_rows_never(large_spark, hostile_book, every_row_sampled, plan_of):
+def test_large_join_shuffles_each_side_once_and_hot_rows_never(
+    large_spark, hostile_book, every_row_sampled, plan_of
+):
     plan = plan_of(open_book(large_spark, hostile_book).clean(PAYMENTS))
     ordinary_keys, hot_keys = plan.split("BroadcastHashJoin")
     assert shuffles(ordinary_keys) == 2

@@ -64,7 +64,10 @@ def test_allocation_serves_the_earliest_due_and_saves_nothing(spark, tmp_path):
             ("later", "A", "2026-02-02", "2026-02-09", 10),
         ),
         payments=table(
-            "account_id payment_date amount", ("A", "2026-01-09", 30), ("A", "2026-01-12", 60), ("A", "2026-02-01", 999)
+            "account_id payment_date amount",
+            ("A", "2026-01-09", 30),
+            ("A", "2026-01-12", 60),
+            ("A", "2026-02-01", 999),
         ),
     )
     allocated = texts(ptp_payment_allocation(spark, book), "ptp_id", "allocated_amount")
@@ -75,7 +78,10 @@ def test_allocation_splits_a_hot_group_of_copies(large_spark, every_row_sampled,
     book = write_book(
         tmp_path,
         accounts=table("account_id original_balance", ("A", 1000)),
-        ptps=table("account_id created_date promised_date promised_amount", *[("A", "2026-01-01", "2026-01-31", 10)] * 90),
+        ptps=table(
+            "account_id created_date promised_date promised_amount",
+            *[("A", "2026-01-01", "2026-01-31", 10)] * 90,
+        ),
         payments=table("account_id payment_date amount", ("A", "2026-01-09", "402.50")),
     )
     allocated = rows(ptp_payment_allocation(large_spark, book), "allocated_amount")
@@ -91,7 +97,9 @@ def test_outcome_odds_equal_a_long_walk(setting):
             WHERE status IN {statuses} GROUP BY ALL) GROUP BY account_id""",
     )
     moves = Counter(move for (history,) in histories for move in pairwise(history))
-    counts = np.array([[moves[start, end] * (start in OPEN_STATUSES) for end in statuses] for start in statuses])
+    counts = np.array(
+        [[moves[start, end] * (start in OPEN_STATUSES) for end in statuses] for start in statuses]
+    )
     steps = [row / row.sum() if row.any() else stay for row, stay in zip(counts, np.eye(6))]
     limit = np.linalg.matrix_power(steps, 100_000)
     expected = [
@@ -114,8 +122,12 @@ def test_distinct_accounts_are_within_five_percent(setting):
         FROM clean_activities WHERE activity_date IS NOT NULL AND channel IS NOT NULL
         GROUP BY CUBE (month, channel) HAVING n > 0""",
     )
-    estimates = {(month, channel): count for month, channel, count in rows(approx_accounts_contacted(*setting))}
-    assert estimates == {(month, channel): pytest.approx(count, rel=0.05, abs=2) for month, channel, count in exact}
+    estimates = {
+        (month, channel): count for month, channel, count in rows(approx_accounts_contacted(*setting))
+    }
+    assert estimates == {
+        (month, channel): pytest.approx(count, rel=0.05, abs=2) for month, channel, count in exact
+    }
 
 
 def test_stored_sketches_combine_over_any_period(spark, hostile_book):
@@ -142,9 +154,13 @@ def test_audit_sample_is_complete_and_fair(setting):
     query = """SELECT agent_id, list(DISTINCT activity_id ORDER BY activity_id) FROM clean_activities
         WHERE agent_id IS NOT NULL AND activity_id IS NOT NULL GROUP BY ALL"""
     contacts, drawn = dict(sql_rows(setting[1], query)), set(rows(audit_sample(*setting)))
-    assert Counter(agent for agent, _, _ in drawn) == {agent: min(25, len(ids)) for agent, ids in contacts.items()}
+    assert Counter(agent for agent, _, _ in drawn) == {
+        agent: min(25, len(ids)) for agent, ids in contacts.items()
+    }
     assert all(total == len(contacts[agent]) for agent, _, total in drawn)
-    leaning = sum(np.sign(contacts[agent].index(contact) - (total - 1) / 2) for agent, contact, total in drawn)
+    leaning = sum(
+        np.sign(contacts[agent].index(contact) - (total - 1) / 2) for agent, contact, total in drawn
+    )
     assert abs(leaning) <= 4 * len(drawn) ** 0.5
 
 

@@ -81,7 +81,9 @@ def test_facts_go_with_their_account_and_repeats_stay(spark, book):
 
 
 def test_account_without_id_is_kept_once_but_matches_no_fact(spark):
-    accounts = clean_accounts(frame(spark, ACCOUNTS, table("account_id original_balance", (None, 5), (None, 6))))
+    accounts = clean_accounts(
+        frame(spark, ACCOUNTS, table("account_id original_balance", (None, 5), (None, 6)))
+    )
     payments = frame(spark, PAYMENTS, table("account_id amount", (None, 1)))
     assert texts(accounts, "original_balance") == ["5.00"]
     assert clean_facts(PAYMENTS, payments, accounts).isEmpty()
@@ -113,7 +115,11 @@ def test_kept_rate_counts_only_exactly_kept_and_broken(spark, book):
 
 
 def test_leaderboard_is_ordered_by_recovery(spark, book):
-    assert texts(gold.agent_performance_leaderboard(spark, book)) == ["G1 2 1100.00", "G3 1 0.00", "G2 1 -50.00"]
+    assert texts(gold.agent_performance_leaderboard(spark, book)) == [
+        "G1 2 1100.00",
+        "G3 1 0.00",
+        "G2 1 -50.00",
+    ]
     assert texts(gold.top_agents(spark, book, count=2)) == ["1 G1 2 1100.00", "2 G3 1 0.00"]
 
 

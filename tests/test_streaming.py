@@ -28,7 +28,9 @@ def lakehouse(spark):
 
 @pytest.fixture
 def accounts(spark):
-    return frame(spark, ACCOUNTS, table("account_id original_balance", ("A", 100), ("A", 50), ("B", 9), ("Z", 0)))
+    return frame(
+        spark, ACCOUNTS, table("account_id original_balance", ("A", 100), ("A", 50), ("B", 9), ("Z", 0))
+    )
 
 
 @pytest.fixture
@@ -50,7 +52,11 @@ def test_csv_files_are_ingested_once_even_after_a_crash(tmp_path, lakehouse, acc
     land_csv("third", "B", "unknown")
     job.catch_up()
     assert texts(job.result()) == ["2026-06-02 6 3 3"]
-    assert sorted(texts(job.silver.read(), "activity_id", "agent_id")) == ["first None", "first None", "third None"]
+    assert sorted(texts(job.silver.read(), "activity_id", "agent_id")) == [
+        "first None",
+        "first None",
+        "third None",
+    ]
     assert all(stamp for (stamp,) in rows(job.bronze.read(), INGESTED_TS))
 
 
@@ -89,18 +95,39 @@ def test_parked_payments_are_released_once(landing, lakehouse, deliver):
     deliver(ACCOUNTS, "account_id original_balance", ("A", 8))
     deliver(PAYMENTS, "account_id amount", ("A", 3))
     job.catch_up()
-    assert sorted(texts(job.result(), "amount", "state")) == ["1.00 released", "1.00 released", "2.00 parked", "3.00 released"]
+    assert sorted(texts(job.result(), "amount", "state")) == [
+        "1.00 released",
+        "1.00 released",
+        "2.00 parked",
+        "3.00 released",
+    ]
 
 
 def test_cash_counts_once_in_its_month_however_late(landing, lakehouse, accounts, deliver):
     job = MonthlyCash(landing, lakehouse, accounts)
-    deliver(PAYMENTS, "account_id payment_date amount", ("A", "2024-01-31", 10), ("A", "2026-05-01", 1), ("B", None, 2))
+    deliver(
+        PAYMENTS,
+        "account_id payment_date amount",
+        ("A", "2024-01-31", 10),
+        ("A", "2026-05-01", 1),
+        ("B", None, 2),
+    )
     job.catch_up()
-    deliver(SETTLEMENTS, "account_id settlement_date settled_amount", ("A", "2024-01-01", 5), ("Z", "2024-01-01", 7), ("B", None, 4))
+    deliver(
+        SETTLEMENTS,
+        "account_id settlement_date settled_amount",
+        ("A", "2024-01-01", 5),
+        ("Z", "2024-01-01", 7),
+        ("B", None, 4),
+    )
     with dying_before_marker("monthly_cash_live"):
         job.catch_up()
     job.catch_up()
-    assert sorted(texts(job.result())) == ["2024-01 10.00 5.00 15.00", "2026-05 1.00 0.00 1.00", "None 2.00 4.00 6.00"]
+    assert sorted(texts(job.result())) == [
+        "2024-01 10.00 5.00 15.00",
+        "2026-05 1.00 0.00 1.00",
+        "None 2.00 4.00 6.00",
+    ]
 
 
 def test_state_survives_a_crash_just_after_a_batch_was_stored(landing, lakehouse, accounts, deliver):
@@ -116,9 +143,19 @@ def test_state_survives_a_crash_just_after_a_batch_was_stored(landing, lakehouse
 def test_corrected_promise_leaves_its_old_month(landing, lakehouse, accounts, deliver):
     columns = "ptp_id account_id promised_amount promised_date status landed_date"
     job = KeptRates(landing, lakehouse, accounts)
-    deliver(PTPS, columns, ("P1", "A", 1, "2026-01-31", "broken", "2026-02-01"), ("P2", "A", 1, "2026-02-05", "broken", "2026-02-09"))
+    deliver(
+        PTPS,
+        columns,
+        ("P1", "A", 1, "2026-01-31", "broken", "2026-02-01"),
+        ("P2", "A", 1, "2026-02-05", "broken", "2026-02-09"),
+    )
     job.catch_up()
-    deliver(PTPS, columns, ("P1", "A", 1, "2026-02-01", "kept", "2026-02-02"), ("P2", "A", 1, "2026-02-05", "kept", "2026-02-08"))
+    deliver(
+        PTPS,
+        columns,
+        ("P1", "A", 1, "2026-02-01", "kept", "2026-02-02"),
+        ("P2", "A", 1, "2026-02-05", "kept", "2026-02-08"),
+    )
     with dying_before_marker("kept_rates_live"):
         job.catch_up()
     job.catch_up()
@@ -160,7 +197,12 @@ CONTACT = "account_id agent_id activity_date landed_date outcome"
 
 def test_agent_periods_take_contacts_up_to_seven_days_late(landing, lakehouse, accounts, deliver):
     job = AgentActivity(landing, lakehouse, accounts)
-    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-03-10", "2026-03-10", "promise_to_pay"), ("A", "H", "2026-03-17", "2026-03-17", None))
+    deliver(
+        ACTIVITIES,
+        CONTACT,
+        ("A", "G", "2026-03-10", "2026-03-10", "promise_to_pay"),
+        ("A", "H", "2026-03-17", "2026-03-17", None),
+    )
     job.catch_up()
     deliver(
         ACTIVITIES,
@@ -170,14 +212,21 @@ def test_agent_periods_take_contacts_up_to_seven_days_late(landing, lakehouse, a
         ("B", "G", None, "2026-03-18", None),
     )
     job.catch_up()
-    assert sorted(rows(job.result().where("agent_id = 'G'"))) == [("G", date(2026, 3, day), 2, 1, 0.5) for day in range(4, 11)]
+    assert sorted(rows(job.result().where("agent_id = 'G'"))) == [
+        ("G", date(2026, 3, day), 2, 1, 0.5) for day in range(4, 11)
+    ]
     assert texts(job.set_aside.read(), "landed_date") == ["2026-03-18"] * 2
 
 
 def test_episodes_close_in_time_and_open_ones_survive_restarts(landing, lakehouse, accounts, deliver):
     job = ContactEpisodes(landing, lakehouse, accounts)
     assert rows(job.result()) == []
-    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-03-01", "2026-03-01", None), ("A", "G", "2026-03-22", "2026-03-22", None))
+    deliver(
+        ACTIVITIES,
+        CONTACT,
+        ("A", "G", "2026-03-01", "2026-03-01", None),
+        ("A", "G", "2026-03-22", "2026-03-22", None),
+    )
     job.catch_up()
     assert (job.closed.read().count(), job.still_open().count()) == (0, 2)
 
@@ -191,4 +240,7 @@ def test_episodes_close_in_time_and_open_ones_survive_restarts(landing, lakehous
     )
     job.catch_up()
     assert job.closed.read().count() == 1
-    assert sorted(texts(job.result())) == ["A 2026-03-01 2026-03-22 3 True", "A 2026-04-06 2026-04-20 2 False"]
+    assert sorted(texts(job.result())) == [
+        "A 2026-03-01 2026-03-22 3 True",
+        "A 2026-04-06 2026-04-20 2 False",
+    ]
