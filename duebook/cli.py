@@ -27,16 +27,19 @@ _OPTION_PARSERS = {
 
 def book_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a book's folder, by its name."""
-    jobs = {}
-    for package in map(importlib.import_module, (f"duebook.{name}" for name in _JOB_PACKAGES)):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(
-                importlib.import_module(module.name), inspect.isfunction
-            ):
-                takes_book = list(inspect.signature(function).parameters)[:2] == ["spark", "book_dir"]
-                if takes_book and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    packages = [importlib.import_module(f"duebook.{name}") for name in _JOB_PACKAGES]
+    modules = [
+        importlib.import_module(f"{package.__name__}.{module.name}")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__)
+    ]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_book_job)}
+
+
+def _is_book_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "book_dir"]
 
 
 def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
@@ -92,9 +95,8 @@ def _job(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     result = job(spark, arguments.book_dir, **options)
     if arguments.output_dir:
-        result = Lakehouse(spark, arguments.output_dir, arguments.format).replace(
-            _RESULTS, arguments.name, result
-        )
+        lakehouse = Lakehouse(spark, arguments.output_dir, arguments.format)
+        result = lakehouse.replace(_RESULTS, arguments.name, result)
     result.show(arguments.rows, truncate=40)
 
 

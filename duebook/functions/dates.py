@@ -23,6 +23,13 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def month_ends(first_day: date, last_day: date) -> Column:
+    """An array of the last days of months from ``first_day`` to ``last_day``."""
+    offsets = F.sequence(F.lit(0), months_apart(F.lit(first_day), F.lit(last_day)))
+    ends = F.transform(offsets, lambda offset: F.last_day(F.add_months(F.lit(first_day), offset)))
+    return F.filter(ends, lambda end: end.between(first_day, last_day))
+
+
 def days_overdue(placement_date: Column | str, as_of: date) -> Column:
     """The age of a debt in days at ``as_of``; negative if it was placed later."""
     return F.datediff(F.lit(as_of), placement_date).cast("bigint")

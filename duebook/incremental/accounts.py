@@ -30,13 +30,8 @@ class CurrentAccounts:
     """One row per account: its newest valid state, in whatever order the extracts come."""
 
     def __init__(self, lakehouse: Lakehouse):
-        spark = lakehouse.spark
-        self._table = KeyedTable(
-            spark, lakehouse.path(SILVER, "accounts_current"), _STORED_ACCOUNT, ["account_id"]
-        )
-        self.quarantine = DeliveryLog(
-            spark, lakehouse.path(QUARANTINE, ACCOUNT_UPDATES.name), ACCOUNT_UPDATES.schema
-        )
+        self._table = KeyedTable(lakehouse, SILVER, "accounts_current", _STORED_ACCOUNT, ["account_id"])
+        self.quarantine = DeliveryLog(lakehouse, QUARANTINE, ACCOUNT_UPDATES.name, ACCOUNT_UPDATES.schema)
 
     def start(self, clean_accounts: DataFrame) -> DataFrame:
         """Store the opening book, before any merge. It has no extract date, so any update beats it."""
@@ -67,8 +62,9 @@ class LiveLeaderboard:
 
     def __init__(self, lakehouse: Lakehouse):
         self._accounts = CurrentAccounts(lakehouse)
-        path = lakehouse.path(GOLD, "agent_leaderboard_current")
-        self._totals = KeyedTable(lakehouse.spark, path, _AGENT_TOTALS, ["assigned_agent"])
+        self._totals = KeyedTable(
+            lakehouse, GOLD, "agent_leaderboard_current", _AGENT_TOTALS, ["assigned_agent"]
+        )
 
     def start(self, clean_accounts: DataFrame) -> None:
         """Store the leaderboard of the opening book, against which changes are measured."""

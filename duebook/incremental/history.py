@@ -38,8 +38,7 @@ class AccountHistory:
     """
 
     def __init__(self, lakehouse: Lakehouse):
-        path = lakehouse.path(SILVER, "account_history")
-        self._table = KeyedTable(lakehouse.spark, path, _DATED_STATE, ["account_id"])
+        self._table = KeyedTable(lakehouse, SILVER, "account_history", _DATED_STATE, ["account_id"])
 
     def start(self, clean_accounts: DataFrame, as_of: date) -> None:
         """Open a version for each account, before any merge. An update of the same day beats it."""

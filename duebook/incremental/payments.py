@@ -20,16 +20,16 @@ class MergedPayments:
     """The latest clean row of each payment id, with the number of clean rows delivered for it."""
 
     def __init__(self, lakehouse: Lakehouse, accounts: DataFrame):
-        spark = lakehouse.spark
         self._register = materialize(account_register(accounts))
         self._table = KeyedTable(
-            spark,
-            lakehouse.path(SILVER, "payments_merged"),
+            lakehouse,
+            SILVER,
+            "payments_merged",
             schema_of(*PAYMENTS.schema, times_delivered=WHOLE),
             ["payment_id"],
         )
         self.quarantine = DeliveryLog(
-            spark, lakehouse.path(QUARANTINE, "payment_deliveries"), schema_of(*PAYMENTS.schema, verdict=TEXT)
+            lakehouse, QUARANTINE, "payment_deliveries", schema_of(*PAYMENTS.schema, verdict=TEXT)
         )
 
     def merge(self, delivery: str, payments: DataFrame) -> None:
@@ -64,8 +64,7 @@ def payments_merge(
     """Merge the payment feed in order of arrival, so that resent rows count once and corrections win."""
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     payments = MergedPayments(lakehouse, book.raw(ACCOUNTS))
-    for name, rows in backlog(
-        book.raw(PAYMENTS), "landed_date", deliveries, lakehouse.path(STATE, "payment_cuts")
-    ):
+    cuts_dir = lakehouse.path(STATE, "payment_cuts")
+    for name, rows in backlog(book.raw(PAYMENTS), "landed_date", deliveries, cuts_dir):
         payments.merge(name, rows)
     return payments.read()

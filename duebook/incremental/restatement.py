@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_key, month_start
 from duebook.functions.money import money_sum
 from duebook.incremental.backlog import backlog
-from duebook.operators.frames import stack
 from duebook.operators.joins import semi_join
 from duebook.schemas import DAY, MONEY_TOTAL, TEXT, WHOLE, schema_of
 from duebook.sources.book import open_book
 from duebook.sources.deliveries import KeyedTable
 from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
-from duebook.sources.scratch import materialize
 
 _MONTH = schema_of(
     month=TEXT,
@@ -28,14 +26,12 @@ class MonthlyCashLedger:
     """Each month's cash, split into what was known at its close and what landed afterwards."""
 
     def __init__(self, lakehouse: Lakehouse):
-        self._table = KeyedTable(
-            lakehouse.spark, lakehouse.path(GOLD, "monthly_cash_restated"), _MONTH, ["month"]
-        )
+        self._table = KeyedTable(lakehouse, GOLD, "monthly_cash_restated", _MONTH, ["month"])
 
     def load(self, delivery: str, cash: DataFrame) -> DataFrame:
         """Add clean cash entries to their months. Only those months are written, and returned."""
         is_late = F.col("landed_date") > F.last_day("cash_date")
-        additions = materialize(
+        additions = (
             cash.where(F.col("cash_date").isNotNull())
             .groupBy(month_start("cash_date").alias("month"))
             .agg(
@@ -47,9 +43,7 @@ class MonthlyCashLedger:
             )
             .withColumn("month", month_key("month"))
         )
-        sums = [F.sum(name).alias(name) for name in ("cash_at_close", "late_cash", "late_rows", "final_cash")]
-        months = stack([self._table.matching(additions), additions]).groupBy("month")
-        return self._table.append(delivery, months.agg(*sums, F.max("last_restated").alias("last_restated")))
+        return self._table.add(delivery, additions, last_restated=F.max)
 
     def read(self) -> DataFrame:
         """One row per month with cash."""

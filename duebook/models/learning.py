@@ -18,6 +18,7 @@ from duebook.functions.money import ratio
 from duebook.operators.frames import literal_rows, stack
 from duebook.sources.book import Book
 from duebook.sources.lakehouse import MODELS, Lakehouse
+from duebook.sources.versions import add_version
 
 log = logging.getLogger(__name__)
 
@@ -99,10 +100,10 @@ def measure_quality(scored: DataFrame, target: str, prediction: str) -> DataFram
 
 def publish_model(lakehouse: Lakehouse, name: str, model: PipelineModel, quality: DataFrame) -> None:
     """Save a model as ``models/<name>``, and its held-out quality as the table ``<name>_quality``."""
-    model.write().overwrite().save(lakehouse.path(MODELS, name))
+    add_version(lakehouse.spark, lakehouse.path(MODELS, name), "", lambda version: model.save(version.folder))
     log.info("%s: %s", name, lakehouse.replace(MODELS, f"{name}_quality", quality).first())
 
 
 def load_model(lakehouse: Lakehouse, name: str) -> PipelineModel:
     """A published model, to ``score`` new rows that have its features."""
-    return PipelineModel.load(lakehouse.path(MODELS, name))
+    return PipelineModel.load(lakehouse.location(MODELS, name))

@@ -6,6 +6,7 @@ the table's one row for each of these few keys is broadcast to them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,17 @@ from pyspark.sql import functions as F
 from duebook.operators.skew import HotKeys, fits_broadcast
 
 
+def plain_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool = False
+) -> DataFrame:
+    """An ordinary join on equally named keys, for when neither side has a hot one."""
+    if not nulls_match:
+        return left.join(right, list(keys), how)
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,14 +40,7 @@ def lookup(
     key like any other. Hot keys are measured on ``rows``; if that is a stream or is costly to
     compute twice, pass the stored table that it comes from as ``skew_from``.
     """
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        if not nulls_match:
-            return left.join(right, list(keys), how)
-        renamed = {key: f"_table_{key}" for key in keys}
-        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
+    join = partial(plain_join, keys=keys, how=how, nulls_match=nulls_match)
     if fits_broadcast(table):
         return join(rows, table)
     hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, keys)

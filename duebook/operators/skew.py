@@ -24,10 +24,15 @@ LEAST_SAMPLED_ROWS = 5
 PIECES_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``. For a file scan it is the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 @dataclass(frozen=True)

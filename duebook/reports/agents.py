@@ -51,6 +51,8 @@ def agent_monthly_scorecard(spark: SparkSession, book_dir: str) -> DataFrame:
     agent = F.when(F.col("is_contact"), F.col("agent_id")).otherwise(F.col("assigned_agent"))
     career = Window.partitionBy("agent_id").orderBy("month")
     follows_on = F.add_months(F.lag("month").over(career), 1) == F.col("month")
+    cash_change = F.when(follows_on, F.col("cash") - F.lag("cash").over(career))
+    cash_rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("cash")))
     return (
         book.with_account(facts, "assigned_agent")
         .where(agent.isNotNull())
@@ -61,16 +63,7 @@ def agent_monthly_scorecard(spark: SparkSession, book_dir: str) -> DataFrame:
             F.count_if(is_broken()).alias("promises_broken"),
             money_sum("amount").alias("cash"),
         )
-        .withColumns(
-            {
-                "cash_rank": F.rank()
-                .over(Window.partitionBy("month").orderBy(F.desc("cash")))
-                .cast("bigint"),
-                "cash_change": F.when(
-                    follows_on, F.col("cash") - F.lag("cash").over(career)
-                ).cast(MONEY_TOTAL),
-            }
-        )
+        .withColumns({"cash_rank": cash_rank.cast("bigint"), "cash_change": cash_change.cast(MONEY_TOTAL)})
         .withColumn("month", month_key("month"))
     )
 

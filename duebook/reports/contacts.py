@@ -1,5 +1,7 @@
 """Reports on contact attempts: their outcomes, what they bring in and whether there are too many."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,13 +82,12 @@ def collection_funnel(spark: SparkSession, book_dir: str) -> DataFrame:
     """
     book = open_book(spark, book_dir)
     stages = {"contacted": ACTIVITIES, "promised": PTPS, "paid": PAYMENTS}
-    journeys, previous_stage = book.accounts.select("account_id", "placement_date"), "placement_date"
-    for stage, feed in stages.items():
+    journeys = book.accounts.select("account_id", "placement_date")
+    for previous_stage, stage in pairwise(["placement_date", *stages]):
+        feed = stages[stage]
         days = event_days(book.well_formed(feed), "account_id", feed.date_column, stage)
         reached_on = first_day_from(stage, F.col(previous_stage))
-        journeys, previous_stage = (
-            journeys.join(days, "account_id", "left").withColumn(stage, reached_on), stage
-        )
+        journeys = journeys.join(days, "account_id", "left").withColumn(stage, reached_on)
     return (
         journeys.groupBy(month_start("placement_date").alias("placement_month"))
         .agg(

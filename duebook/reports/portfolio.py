@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.domain import BOOK_START, LAST_CLOSED_DAY
 from duebook.functions.accounts import balance_recovered, is_open
 from duebook.functions.bands import debt_age_bucket
-from duebook.functions.dates import month_key, month_start, months_apart
+from duebook.functions.dates import month_ends, month_key, month_start, months_apart
 from duebook.functions.money import money_sum, ratio
 from duebook.operators.frames import stack
 from duebook.operators.running import running_sum
@@ -183,13 +183,9 @@ def month_end_ageing(
         .agg(F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
     )
     # A change holds at the end of its own month and of every later one.
-    month_ends = F.transform(
-        F.sequence(F.lit(0), months_apart("month", F.lit(last_day))),
-        lambda n: F.last_day(F.add_months("month", n)),
-    )
     return (
-        changes.withColumn("month_end", F.explode(month_ends))
-        .where(F.col("month_end").between(first_day, last_day))
+        changes.withColumn("month_end", F.explode(month_ends(first_day, last_day)))
+        .where(F.col("month_end") >= F.col("month"))
         .groupBy("month_end", debt_age_bucket(F.datediff("month_end", "placed_on")).alias("debt_age_bucket"))
         .agg(F.sum("accounts").alias("accounts"), money_sum("balance").alias("outstanding_balance"))
         .where(F.col("accounts") > 0)

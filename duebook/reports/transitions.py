@@ -70,10 +70,9 @@ def account_outcome_odds(spark: SparkSession, book_dir: str) -> DataFrame:
 
     Spark counts the moves between consecutive extracts. They define a Markov chain of six states.
     """
+    updates = open_book(spark, book_dir).raw(ACCOUNT_UPDATES)
     moves = np.zeros((len(OPEN_STATUSES), len(_STATUSES)), dtype=np.int64)
-    for status, next_status, count in _status_moves(
-        open_book(spark, book_dir).raw(ACCOUNT_UPDATES)
-    ).collect():
+    for status, next_status, count in _status_moves(updates).collect():
         moves[_STATUSES.index(status), _STATUSES.index(next_status)] = count
     rows = [
         (status, outcome, int(counts.sum()), float(probability))

@@ -1,13 +1,16 @@
 """Headered CSV tables, read by column name and written so that every value survives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from duebook.functions.csv_text import NULL_TOKENS
 from duebook.operators.frames import quoted_name
+from duebook.operators.skew import estimated_bytes
 from duebook.schemas import TEXT, Feed
 from duebook.sources.files import exists, join_path
-from duebook.sources.positions import with_position
+from duebook.sources.large_csv import read_large_csv
+from duebook.sources.positions import PLACE_COLUMNS, with_places
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 CSV_OPTIONS = {
@@ -20,7 +23,10 @@ CSV_OPTIONS = {
 }
 
 # A file with another header than the first, or a row of another width, stops the read.
-STRICT_READ_OPTIONS = CSV_OPTIONS | {"enforceSchema": False, "mode": "FAILFAST"}
+STRICT_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
+# Files up to this size are read by one task each. With a larger one, all are split.
+LARGE_FILE_BYTES = 256 * 2**20
 
 
 def _typed_value(name: str, data_type: DataType) -> str:
@@ -44,26 +50,39 @@ def apply_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
     return text_rows.selectExpr(*(_typed_value(name, types.get(name, TEXT)) for name in text_rows.columns))
 
 
+def _has_large_file(scan: DataFrame, path: str) -> bool:
+    if estimated_bytes(scan) <= LARGE_FILE_BYTES:
+        return False
+    files = scan.sparkSession.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > LARGE_FILE_BYTES).select("length").isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType, order_column: str | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers, in any order of columns.
 
-    While values may hold line breaks, Spark reads each file in one task. Pass
-    ``multi_line=False`` for feeds without them, and large files are split as well.
+    If the files have no column named ``order_column``, it is added. It rises with file and line,
+    and may have gaps.
     """
-    text_rows = spark.read.options(**STRICT_READ_OPTIONS, multiLine=multi_line).csv(path)
-    return apply_types(text_rows, schema)
+    rows = spark.read.options(**STRICT_READ_OPTIONS).csv(path)
+    header = rows.columns
+    needs_order = order_column is not None and order_column not in header
+    if _has_large_file(rows, path):
+        rows = read_large_csv(spark, path, header)
+    elif needs_order:
+        rows = with_places(rows)
+    if needs_order:
+        rows = rows.withColumn(order_column, F.col("_position").cast(TEXT))
+    return apply_types(rows.drop(*PLACE_COLUMNS), schema)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of headered CSV files."""
-    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of headered CSV files."""
+    rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_raw_feed(
-    spark: SparkSession, raw_dir: str, feed: Feed, *, multi_line: bool = True
-) -> DataFrame:
+def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     """Read ``<feed>.csv`` or the folder ``<feed>`` under ``raw_dir``.
 
     Source order decides which duplicate survives, so where the feed needs a ``src_order`` and
@@ -72,10 +91,8 @@ def read_raw_feed(
     path = join_path(raw_dir, f"{feed.name}.csv")
     if not exists(spark, path):
         path = join_path(raw_dir, feed.name)
-    rows = read_csv(spark, path, feed.schema, multi_line=multi_line)
+    rows = read_csv(spark, path, feed.schema, "src_order" if "src_order" in feed.schema.names else None)
     missing = [column.name for column in feed.business_fields if column.name not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    if "src_order" in feed.schema.names and "src_order" not in rows.columns:
-        return with_position(rows, "src_order")
     return rows

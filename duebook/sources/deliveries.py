@@ -1,139 +1,135 @@
 """Parquet tables that are written one delivery at a time, and each delivery exactly once.
 
-A delivery is anything with a stable name: a day's extract, or a micro-batch of a stream. Its rows go
-to a folder of their own, which counts only once its marker exists. So a delivery that is repeated
-adds nothing, one that was interrupted is not seen, and none rewrites the rest of the table. A table
-must have one writer at a time.
+A delivery is anything with a stable name: a day's extract, or a micro-batch of a stream. Each is a
+version of its own, labelled with that name. So a delivery that is repeated adds nothing, one that was
+interrupted is not seen, and none rewrites the rest of the table.
 """
 
-from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from duebook.operators.frames import stack
-from duebook.operators.joins import lookup, semi_join
+from duebook.operators.joins import plain_join, semi_join
 from duebook.operators.ranking import keep_last
-from duebook.schemas import WHOLE
-from duebook.sources.files import join_path, list_names, write_json
+from duebook.schemas import WHOLE, schema_of
+from duebook.sources.lakehouse import Lakehouse
+from duebook.sources.versions import Version, add_version, finished_versions
 
-_SEQUENCE = "_sequence"
-_MARKERS = "_finished"
 _SNAPSHOT = "@snapshot"
 
 
 class DeliveryLog:
     """A table that only grows: the rows of all finished deliveries."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
+    def __init__(self, lakehouse: Lakehouse, layer: str, table: str, schema: StructType):
+        self.spark: SparkSession = lakehouse.spark
+        self.path = lakehouse.path(layer, table)
         self.schema = schema
-        self._stored_schema = StructType([*schema, StructField(_SEQUENCE, WHOLE)])
+        self._stored_schema = schema_of(*schema, _sequence=WHOLE)
 
     def __contains__(self, delivery: str) -> bool:
-        return delivery in self._finished()
+        return self._find(delivery) is not None
 
     def append(self, delivery: str, rows: DataFrame) -> DataFrame:
         """Store the table's columns of ``rows``, unless the delivery is there. Returns its stored rows."""
-        finished = self._finished()
-        if delivery not in finished:
-            sequence = len(finished)
-            numbered = rows.withColumn(_SEQUENCE, F.lit(sequence)).to(self._stored_schema)
-            numbered.write.parquet(self._folder(sequence), mode="overwrite")
-            marker = f"{sequence:010d}-{quote(delivery, safe='')}"
-            write_json(self.spark, join_path(self.path, _MARKERS, marker), {})
-            finished.append(delivery)
-        return self._load([finished.index(delivery)]).drop(_SEQUENCE)
+        return self._load([self._find(delivery) or self._write(delivery, rows)]).drop("_sequence")
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later deliveries do not change the returned rows."""
-        return self._load(range(len(self._finished()))).drop(_SEQUENCE)
+        return self._load(self._versions()).drop("_sequence")
 
-    def _finished(self) -> list[str]:
-        """The names of the finished deliveries. The index of each is its sequence number."""
-        markers = list_names(self.spark, join_path(self.path, _MARKERS))
-        return [unquote(marker.partition("-")[2]) for marker in markers]
+    def _versions(self) -> list[Version]:
+        return finished_versions(self.spark, self.path)
 
-    def _folder(self, sequence: int) -> str:
-        return join_path(self.path, f"delivery-{sequence:010d}")
+    def _find(self, delivery: str) -> Version | None:
+        return next((version for version in self._versions() if version.label == delivery), None)
 
-    def _load(self, sequences: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, sequences))
+    def _write(self, label: str, rows: DataFrame) -> Version:
+        def write(version: Version) -> None:
+            numbered = rows.withColumn("_sequence", F.lit(version.sequence))
+            numbered.to(self._stored_schema).write.parquet(version.folder)
+
+        return add_version(self.spark, self.path, label, write)
+
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        folders = [version.folder for version in versions]
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
 
 class KeyedTable(DeliveryLog):
     """A table in which a delivery's rows replace all earlier rows with their ``keys``.
 
     Only changed keys are written. After ``snapshot_every`` deliveries the current rows are written
-    out whole, and reads start from there. Older folders are left to the storage's retention rules.
+    out whole, and reads start from there.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        lakehouse: Lakehouse,
+        layer: str,
+        table: str,
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(lakehouse, layer, table, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
     def append(self, delivery: str, rows: DataFrame) -> DataFrame:
         """Replace or insert the keys of ``rows``, once per delivery. Returns its stored rows."""
         stored = super().append(delivery, rows)
-        live = self._live()
-        if len(live) > self.snapshot_every:
-            super().append(f"{_SNAPSHOT}-{live.stop}", self.read())
+        if len(self._live()) > self.snapshot_every:
+            self._write(_SNAPSHOT, self.read())
         return stored
 
+    def add(self, delivery: str, increments: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
+        """For a small table of totals: fold the increments into their keys, once per delivery.
+
+        A column is summed unless ``combine`` names another aggregate for it.
+        """
+        measures = [name for name in self.schema.names if name not in self.keys]
+        totals = [combine.get(name, F.sum)(name).alias(name) for name in measures]
+        rows = stack([self.read(), increments.withColumn("_is_new", F.lit(True))])
+        folded = rows.groupBy(*self.keys).agg(*totals, F.bool_or("_is_new").alias("_is_touched"))
+        return self.append(delivery, folded.where("_is_touched"))
+
     def read(self) -> DataFrame:
         """The current rows of every key."""
         return self._current(self._load(self._live()))
 
     def changes(self) -> DataFrame:
         """The rows of all deliveries, replaced ones included."""
-        delivered = [
-            sequence for sequence, name in enumerate(self._finished()) if not name.startswith(_SNAPSHOT)
-        ]
-        return self._load(delivered).drop(_SEQUENCE)
+        deliveries = [version for version in self._versions() if version.label != _SNAPSHOT]
+        return self._load(deliveries).drop("_sequence")
 
     def matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in ``keys``, by default in all keys.
 
-        The filter comes first, so the rest of the table is never sorted.
+        The filter comes first, so the versions of the other keys are never ranked.
         """
-        return self._current(semi_join(self._load(self._live()), rows, keys or self.keys, nulls_match=True))
+        stored = self._load(self._live())
+        return self._current(semi_join(stored, rows, keys or self.keys, nulls_match=True))
 
     def newer_rows(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """The most recent of ``rows`` for each key, if it beats the stored row, nulls lowest.
 
         Each comes with the row that it beats as the struct ``previous``, which is null for a new key.
         """
-        stored = self.matching(rows)
-        before = stored.select(*self.keys, F.struct(*stored.columns).alias("previous"))
-        paired = lookup(keep_last(rows, self.keys, recency), before, self.keys, "left", nulls_match=True)
-        previous_recency = F.struct(*(F.col("previous")[column].alias(column) for column in recency))
+        before = self.matching(rows).select(*self.keys, F.struct("*").alias("previous"))
+        paired = plain_join(keep_last(rows, self.keys, recency), before, self.keys, "left", nulls_match=True)
+        previous_recency = F.struct(*(f"previous.{column}" for column in recency))
         return paired.where(F.col("previous").isNull() | (F.struct(*recency) > previous_recency))
 
-    def add(self, delivery: str, increments: DataFrame) -> DataFrame:
-        """For a table of totals: add the increments to those of their keys, once per delivery."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        increments = increments.groupBy(*self.keys).agg(*sums)
-        return self.append(
-            delivery, stack([self.matching(increments), increments]).groupBy(*self.keys).agg(*sums)
-        )
-
-    def _live(self) -> range:
-        """The sequence numbers from the latest snapshot on."""
-        finished = self._finished()
-        snapshots = [sequence for sequence, name in enumerate(finished) if name.startswith(_SNAPSHOT)]
-        return range(max(snapshots, default=0), len(finished))
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_SEQUENCE)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _SEQUENCE)
+    def _live(self) -> list[Version]:
+        """The versions from the latest snapshot on."""
+        versions = self._versions()
+        snapshots = [version.sequence for version in versions if version.label == _SNAPSHOT]
+        return versions[max(snapshots, default=0) :]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_sequence")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_sequence")

@@ -1,11 +1,12 @@
-"""Published tables, kept as ``<root>/<layer>/<table>``."""
+"""Published tables, kept under ``<root>/<layer>/<table>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.sources.csv_files import CSV_OPTIONS
-from duebook.sources.files import join_path, read_json, write_json
+from duebook.sources.files import join_path, list_names, read_json, write_json
 from duebook.sources.scratch import new_folder
+from duebook.sources.versions import Version, add_version, finished_versions
 
 LANDED = "landed"
 BRONZE = "bronze"
@@ -18,14 +19,14 @@ STATE = "state"
 # The formats that a table can be kept in, with the options to write and read each.
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "csv": CSV_OPTIONS | {"multiLine": True}}
 
-_RECEIPT = "_receipt.json"
+_LAYOUT = "_layout.json"
 
 
 class Lakehouse:
     """The layers under one root folder: by default a new one in the shared working space.
 
-    A table gets a receipt after its last row is written, and loses it when it is replaced. A table
-    without one is half written and is never read.
+    A table is its latest finished version. Replacing it is atomic: readers keep the previous rows
+    until the last new one is written, and a half-written version is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
@@ -36,32 +37,42 @@ class Lakehouse:
         self.file_format = file_format
 
     def path(self, layer: str, table: str) -> str:
-        """The folder of a table."""
+        """The folder that holds the versions of a table."""
         return join_path(self.root, layer, table)
 
     def replace(self, layer: str, table: str, rows: DataFrame, run_id: str = "") -> DataFrame:
-        """Write a table in place of its previous content, and return it as written."""
-        path = self.path(layer, table)
-        rows.write.save(path, self.file_format, "overwrite", **FORMAT_OPTIONS[self.file_format])
-        receipt = {"run_id": run_id, "format": self.file_format, "schema": rows.schema.jsonValue()}
-        write_json(self.spark, join_path(path, _RECEIPT), receipt)
-        return self._load(path, receipt)
+        """Make ``rows`` the whole content of a table, and return them as written."""
+        layout = {"format": self.file_format, "schema": rows.schema.jsonValue()}
+
+        def write(version: Version) -> None:
+            rows.write.save(version.folder, self.file_format, **FORMAT_OPTIONS[self.file_format])
+            write_json(self.spark, join_path(version.folder, _LAYOUT), layout)
+
+        return self._load(add_version(self.spark, self.path(layer, table), run_id, write).folder, layout)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """A finished table, in the format and with the types that it was written in."""
-        receipt = self._receipt(layer, table)
-        if receipt is None:
+        """A table, in the format and with the types that it was written in."""
+        folder = self.location(layer, table)
+        return self._load(folder, read_json(self.spark, join_path(folder, _LAYOUT)))
+
+    def location(self, layer: str, table: str) -> str:
+        """The folder with a table's present files, which any other tool can read as well."""
+        versions = finished_versions(self.spark, self.path(layer, table))
+        if not versions:
             raise FileNotFoundError(f"There is no finished table at {self.path(layer, table)}.")
-        return self._load(self.path(layer, table), receipt)
+        return versions[-1].folder
 
     def written_by(self, layer: str, table: str) -> str | None:
-        """The id of the run that finished a table; None if it is missing or half written."""
-        receipt = self._receipt(layer, table)
-        return None if receipt is None else receipt["run_id"]
+        """The id of the run that last finished a table; None if none ever has."""
+        versions = finished_versions(self.spark, self.path(layer, table))
+        return versions[-1].label if versions else None
 
-    def _receipt(self, layer: str, table: str) -> dict | None:
-        return read_json(self.spark, join_path(self.path(layer, table), _RECEIPT))
+    def superseded(self, layer: str, table: str) -> list[str]:
+        """Between runs: the folders of a table's older and failed versions, which are not needed."""
+        path, present = self.path(layer, table), self.location(layer, table)
+        folders = [join_path(path, name) for name in list_names(self.spark, path) if name[0].isdigit()]
+        return [folder for folder in folders if folder != present]
 
-    def _load(self, path: str, receipt: dict) -> DataFrame:
-        file_format, schema = receipt["format"], StructType.fromJson(receipt["schema"])
-        return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
+    def _load(self, folder: str, layout: dict) -> DataFrame:
+        file_format, schema = layout["format"], StructType.fromJson(layout["schema"])
+        return self.spark.read.load(folder, file_format, schema, **FORMAT_OPTIONS[file_format])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from duebook.functions.csv_text import is_day, is_number, is_whole_number, null_if_token, split_fields
 from duebook.operators.joins import lookup
 from duebook.operators.ranking import keep_first
-from duebook.schemas import Feed
-from duebook.sources.positions import with_position
+from duebook.schemas import LANDING_LINES, Feed
+from duebook.sources.positions import with_places
 from duebook.sources.scratch import materialize
 
 FILE = ("feed", "file_name")
@@ -40,10 +40,9 @@ _VALUE_RULES = (
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """The text files under ``path`` as a table of lines of the named feed."""
-    scan = spark.read.text(path).select("*", F.col("_metadata.file_path").alias("file_name"), "_metadata")
-    return with_position(scan, "line_no", per_file=True).select(
-        "file_name", F.lit(feed).alias("feed"), "line_no", F.col("value").alias("line_text")
-    )
+    names = {"_file": "file_name", "_row_in_file": "line_no", "value": "line_text"}
+    lines = with_places(spark.read.text(path)).withColumnsRenamed(names).withColumn("feed", F.lit(feed))
+    return lines.select(*LANDING_LINES.schema.names)
 
 
 def file_headers(lines: DataFrame, **derived: Column) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Reading a huge CSV file with many tasks, although its quoted values may hold line breaks.
+
+Spark gives such a file to a single task, because a split could begin inside a value. But a line
+with an odd number of quotes either opens or closes a broken record, and these alternate. So the file
+is read as plain lines in parallel, the few odd ones are paired up, and only the lines from one to the
+other are brought together. Spark's own parser then reads every record.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duebook.operators.frames import quoted_name, stack
+from duebook.operators.joins import anti_join, lookup
+from duebook.operators.running import running_sum
+from duebook.sources.positions import PLACE_COLUMNS, with_places
+from duebook.sources.scratch import materialize
+
+# A record of more lines than this is taken for an unclosed quote, and fails the read.
+LONGEST_RECORD_LINES = 100_000
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The ``_position`` of each line that is part of a longer record, with the ``record``'s number."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    odd_lines = materialize(lines.where(quotes % 2 == 1).select(*PLACE_COLUMNS))
+    place, opening, closing = F.struct(*PLACE_COLUMNS), F.col("opening"), F.col("closing")
+    spans = (
+        running_sum(odd_lines, [], ["_position"], F.lit(1), "turn")
+        .groupBy(F.ceil(F.col("turn") / 2).alias("record"))
+        .agg(F.min(place).alias("opening"), F.max(place).alias("closing"))
+    )
+    length = closing["_position"] - opening["_position"]
+    is_closed = (opening["_file"] == closing["_file"]) & length.between(1, LONGEST_RECORD_LINES)
+    complaint = F.format_string("Unclosed quote in %s, line %d", opening["_file"], opening["_row_in_file"])
+    positions = F.when(is_closed, F.sequence(opening["_position"], closing["_position"]))
+    return spans.select("record", F.explode(positions.otherwise(F.raise_error(complaint))).alias("_position"))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every record as ``value``, with the place of its first line."""
+    lines = with_places(spark.read.text(path, lineSep="\n"))
+    continued = materialize(_continued_lines(lines))
+    rejoined = (
+        lookup(lines, continued, ["_position"])
+        .groupBy("record")
+        .agg(
+            *(F.min(column).alias(column) for column in PLACE_COLUMNS),
+            F.sort_array(F.collect_list(F.struct("_position", "value"))).alias("parts"),
+        )
+        .select(*PLACE_COLUMNS, F.array_join("parts.value", "\n").alias("value"))
+    )
+    records = stack([anti_join(lines, continued, ["_position"]), rejoined])
+    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where(F.col("value") != "")
+
+
+def read_large_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records of RFC 4180 files that all have this ``header``: text columns and their places."""
+    all_text = ", ".join(f"{quoted_name(name)} string" for name in header)
+    fields = F.from_csv("value", all_text, {"escape": '"', "mode": "FAILFAST"})
+    is_expected = F.col("fields") == F.struct(*(F.lit(name).alias(name) for name in header))
+    complaint = F.raise_error(F.format_string("%s has another header than the first file", "_file"))
+    is_data = F.when(F.col("_row_in_file") > 1, True).when(is_expected, False).otherwise(complaint)
+    return (
+        _records(spark, path).withColumn("fields", fields).where(is_data).select("fields.*", *PLACE_COLUMNS)
+    )

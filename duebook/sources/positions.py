@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import lookup
 from duebook.sources.scratch import materialize
 
+PLACE_COLUMNS = ("_file", "_row_in_file", "_position")
 
-def with_position(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by place in the file.
 
-    Spark packs the splits of files into tasks by size, so its row ids rise only within a split.
-    A first pass counts the rows of each split; adding those up gives every split its first
-    position, and the rows themselves are never sorted. With ``per_file`` each file starts at 1.
+def with_places(scan: DataFrame) -> DataFrame:
+    """Add to a file scan each row's ``_file``, its ``_row_in_file`` and its ``_position`` in all files.
+
+    Both numbers start at 1, and files follow each other by path. Spark packs the splits of files into
+    tasks by size, so its row ids rise only within a split. A first pass counts the rows of each split.
+    Adding up those counts, one per split, tells where each begins, and no row is ever sorted.
     """
     split = ["_file", "_split_start"]
     marked = scan.withColumns(
@@ -22,12 +24,13 @@ def with_position(scan: DataFrame, name: str, *, per_file: bool = False) -> Data
             "_row_id": F.monotonically_increasing_id(),
         }
     )
-    so_far = (Window.partitionBy("_file") if per_file else Window).orderBy(*split)
+    spans = {"_row_in_file": Window.partitionBy("_file").orderBy(*split), "_position": Window.orderBy(*split)}
     shifts = (
         marked.groupBy(*split)
         .agg(F.count("*").alias("rows"), F.max("_row_id").alias("last_id"))
-        .select(*split, (F.sum("rows").over(so_far) - F.col("last_id")).alias("_shift"))
+        .withColumns({name: F.sum("rows").over(span) - F.col("last_id") for name, span in spans.items()})
+        .drop("rows", "last_id")
     )
     shifted = lookup(marked, materialize(shifts), split)
-    numbered = shifted.withColumn(name, F.col("_row_id") + F.col("_shift"))
-    return numbered.drop(*split, "_row_id", "_shift")
+    numbered = shifted.withColumns({name: F.col(name) + F.col("_row_id") for name in spans})
+    return numbered.drop("_split_start", "_row_id")

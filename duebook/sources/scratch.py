@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.files import join_path
+from duebook.sources.files import discard_at_exit, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and read it back, which cuts its lineage."""
+    """Compute ``rows`` once into a working table and read it back, which cuts its lineage.
+
+    The table lasts as long as the application.
+    """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -46,11 +46,12 @@ class BrokenPromiseAlerts(StreamJob):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
         self._last_day = F.lit(last_day) if last_day else F.date_sub(F.current_date(), 1)
-        self._promises = DeliveryLog(self.spark, lakehouse.path(STATE, "alert_promises"), _PROMISE)
-        self._payments = DeliveryLog(self.spark, lakehouse.path(STATE, "alert_payments"), _PAYMENT)
-        self._clock = DeliveryLog(self.spark, lakehouse.path(STATE, "alert_clock"), _CLOCK)
-        path = lakehouse.path(GOLD, "broken_promise_alerts")
-        self._alerts = KeyedTable(self.spark, path, _ALERT, ["account_id", "promise_key"])
+        self._promises = DeliveryLog(lakehouse, STATE, "alert_promises", _PROMISE)
+        self._payments = DeliveryLog(lakehouse, STATE, "alert_payments", _PAYMENT)
+        self._clock = DeliveryLog(lakehouse, STATE, "alert_clock", _CLOCK)
+        self._alerts = KeyedTable(
+            lakehouse, GOLD, "broken_promise_alerts", _ALERT, ["account_id", "promise_key"]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rows = self.landing.streams(self.spark, PTPS, PAYMENTS)

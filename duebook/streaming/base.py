@@ -48,9 +48,7 @@ class LandingZone:
         if self.file_format != "csv":
             return reader.load(path, self.file_format, feed.schema)
         all_text = schema_of(**dict.fromkeys(feed.schema.names, TEXT))
-        return apply_types(
-            reader.load(path, "csv", all_text, multiLine=True, **STRICT_READ_OPTIONS), feed.schema
-        )
+        return apply_types(reader.load(path, "csv", all_text, **STRICT_READ_OPTIONS), feed.schema)
 
 
 def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:

@@ -34,9 +34,7 @@ class _OnTimeContacts(StreamJob):
         self._name = name
         self._account_ids = valid_ids(accounts)
         self._late_days = late_days
-        self.set_aside = DeliveryLog(
-            self.spark, lakehouse.path(QUARANTINE, f"{name}_not_on_time"), ACTIVITIES.schema
-        )
+        self.set_aside = DeliveryLog(lakehouse, QUARANTINE, f"{name}_not_on_time", ACTIVITIES.schema)
 
     def _is_on_time(self) -> Column:
         return F.datediff("landed_date", "activity_date").between(0, self._late_days).eqNullSafe(True)
@@ -61,8 +59,9 @@ class AgentActivity(_OnTimeContacts):
         self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, late_days: int = 7
     ):
         super().__init__("agent_activity", landing, lakehouse, accounts, late_days)
-        path = lakehouse.path(GOLD, "agent_activity_live")
-        self._table = KeyedTable(self.spark, path, _AGENT_PERIOD, ["agent_id", "period_start"])
+        self._table = KeyedTable(
+            lakehouse, GOLD, "agent_activity_live", _AGENT_PERIOD, ["agent_id", "period_start"]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         periods = (
@@ -102,7 +101,7 @@ class ContactEpisodes(_OnTimeContacts):
     ):
         super().__init__("contact_episodes", landing, lakehouse, accounts, late_days)
         self._gap_days = gap_days
-        self.closed = DeliveryLog(self.spark, lakehouse.path(GOLD, "contact_episodes"), _EPISODE)
+        self.closed = DeliveryLog(lakehouse, GOLD, "contact_episodes", _EPISODE)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # The extra hour takes in a contact that is exactly gap_days later.

@@ -26,9 +26,9 @@ class ActivityIngest(StreamJob):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
         stamped = schema_of(*ACTIVITIES.schema, **{INGESTED_TS: INSTANT})
-        self.bronze = DeliveryLog(self.spark, lakehouse.path(BRONZE, "activities_live"), stamped)
-        self.silver = DeliveryLog(self.spark, lakehouse.path(SILVER, "activities_live"), stamped)
-        self.orphans = DeliveryLog(self.spark, lakehouse.path(QUARANTINE, "activities_live"), stamped)
+        self.bronze = DeliveryLog(lakehouse, BRONZE, "activities_live", stamped)
+        self.silver = DeliveryLog(lakehouse, SILVER, "activities_live", stamped)
+        self.orphans = DeliveryLog(lakehouse, QUARANTINE, "activities_live", stamped)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"activity_ingest": as_deliveries(self.landing.stream(self.spark, ACTIVITIES), self._ingest)}
@@ -56,7 +56,7 @@ class SilverAccounts(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse):
         super().__init__(landing, lakehouse)
         schema = schema_of(*ACCOUNTS.schema, recovery_pct=RATIO)
-        self._table = KeyedTable(self.spark, lakehouse.path(SILVER, "accounts_live"), schema, ["account_id"])
+        self._table = KeyedTable(lakehouse, SILVER, "accounts_live", schema, ["account_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"silver_accounts": as_deliveries(self.landing.stream(self.spark, ACCOUNTS), self._merge)}
@@ -79,13 +79,9 @@ class OrphanReplay(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse):
         super().__init__(landing, lakehouse)
-        self._known_ids = DeliveryLog(
-            self.spark, lakehouse.path(STATE, "known_accounts"), schema_of(account_id=TEXT)
-        )
-        self._ever_parked = DeliveryLog(
-            self.spark, lakehouse.path(QUARANTINE, "payments_parked"), PAYMENTS.schema
-        )
-        self.released = DeliveryLog(self.spark, lakehouse.path(SILVER, "payments_live"), PAYMENTS.schema)
+        self._known_ids = DeliveryLog(lakehouse, STATE, "known_accounts", schema_of(account_id=TEXT))
+        self._ever_parked = DeliveryLog(lakehouse, QUARANTINE, "payments_parked", PAYMENTS.schema)
+        self.released = DeliveryLog(lakehouse, SILVER, "payments_live", PAYMENTS.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {

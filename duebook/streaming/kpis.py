@@ -38,9 +38,7 @@ class MonthlyCash(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
-        self._table = KeyedTable(
-            self.spark, lakehouse.path(GOLD, "monthly_cash_live"), _MONTHLY_CASH, ["month"]
-        )
+        self._table = KeyedTable(lakehouse, GOLD, "monthly_cash_live", _MONTHLY_CASH, ["month"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         feeds = [
@@ -63,12 +61,8 @@ class KeptRates(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
-        self._promises = KeyedTable(
-            self.spark, lakehouse.path(STATE, "promise_versions"), _PROMISE, ["ptp_id"]
-        )
-        self._months = KeyedTable(
-            self.spark, lakehouse.path(GOLD, "kept_rates_live"), _MONTHLY_PROMISES, ["due_month"]
-        )
+        self._promises = KeyedTable(lakehouse, STATE, "promise_versions", _PROMISE, ["ptp_id"])
+        self._months = KeyedTable(lakehouse, GOLD, "kept_rates_live", _MONTHLY_PROMISES, ["due_month"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"kept_rates": as_deliveries(self.landing.stream(self.spark, PTPS), self._update)}

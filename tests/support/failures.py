@@ -18,7 +18,7 @@ def _dying_at_marker(table: str, *, marker_is_written: bool) -> Iterator[None]:
             raise OSError("staged crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
-        patch.setattr("duebook.sources.deliveries.write_json", write_and_maybe_die)
+        patch.setattr("duebook.sources.versions.write_json", write_and_maybe_die)
         yield
 
 

@@ -8,6 +8,7 @@ from duebook.schemas import DEBTORS, PAYMENTS, RAW_FEEDS
 from duebook.sources import landing
 from duebook.sources.csv_files import read_csv, read_raw_feed, write_csv
 from duebook.sources.lakehouse import LANDED, QUARANTINE, Lakehouse
+from duebook.sources.large_csv import read_large_csv
 from tests.support.books import frame, table, write_book
 from tests.support.compare import assert_same_rows, rows, sql_rows, texts
 
@@ -23,27 +24,39 @@ def tiny_splits(spark):
     return session
 
 
-def test_awkward_text_survives_a_round_trip(spark, tmp_path):
+@pytest.fixture(params=["whole files", "split files"])
+def reader(request, spark, tiny_splits, monkeypatch):
+    """A session in which files are read by one task each, or in which every file counts as large."""
+    if request.param == "whole files":
+        return spark
+    monkeypatch.setattr("duebook.sources.csv_files.LARGE_FILE_BYTES", 0)
+    return tiny_splits
+
+
+def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path):
     awkward = [
         " padded ",
         "a,b",
         'say "hi"',
         '"',
         "two\nlines",
+        "\n\nP9,looks,like,a,whole,record\n" * 40,
         "dos\r\nlines",
         "cr\ronly",
         "back\\",
         "#hash",
         "é\U0001f600",
     ]
-    payments = frame(spark, PAYMENTS, table("payment_id payment_method", *((text, text) for text in awkward)))
+    payments = frame(
+        spark, PAYMENTS, table("payment_id payment_method", *((text, text) for text in awkward * 30))
+    )
     write_csv(payments, str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), PAYMENTS.schema), payments)
+    assert_same_rows(read_csv(reader, str(tmp_path / "out"), PAYMENTS.schema), payments)
 
 
-def test_columns_are_matched_by_name_and_unknown_ones_pass(spark, tmp_path):
+def test_columns_are_matched_by_name_and_unknown_ones_pass(reader, tmp_path):
     (tmp_path / "p.csv").write_bytes(b'amount,my.note,payment_date\r\n1.50,007,NA\r\nnull,"",2026-06-01\r\n')
-    payments = read_csv(spark, str(tmp_path / "p.csv"), PAYMENTS.schema)
+    payments = read_csv(reader, str(tmp_path / "p.csv"), PAYMENTS.schema)
     assert payments.dtypes == [("amount", "decimal(18,2)"), ("my.note", "string"), ("payment_date", "date")]
     assert texts(payments) == ["1.50 007 None", "None None 2026-06-01"]
 
@@ -52,16 +65,19 @@ def test_columns_are_matched_by_name_and_unknown_ones_pass(spark, tmp_path):
     ("second_file", "complaint"),
     [
         (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01,lots,EFT\n", "Not a decimal.*amount.*lots"),
-        (f"{PAYMENT_HEADER}\nP2,A1\n", "FAILED_READ_FILE"),
-        ("account_id,payment_id,payment_date,amount,payment_method\nA1,P2,,,\n", "FAILED_READ_FILE"),
+        (f"{PAYMENT_HEADER}\nP2,A1\n", "MALFORMED_RECORD"),
+        (
+            "account_id,payment_id,payment_date,amount,payment_method\nA1,P2,,,\n",
+            "header does not conform|another header",
+        ),
     ],
 )
-def test_raw_feed_that_cannot_be_read_faithfully_fails(spark, tmp_path, second_file, complaint):
+def test_raw_feed_that_cannot_be_read_faithfully_fails(reader, tmp_path, second_file, complaint):
     (tmp_path / "payments").mkdir()
     (tmp_path / "payments" / "1.csv").write_text(f"{PAYMENT_HEADER}\nP1,A1,2026-06-01,5,EFT\n")
     (tmp_path / "payments" / "2.csv").write_text(second_file)
     with pytest.raises(Exception, match=complaint):
-        read_raw_feed(spark, str(tmp_path), PAYMENTS).collect()
+        read_raw_feed(reader, str(tmp_path), PAYMENTS).collect()
 
 
 def test_raw_feed_must_have_its_columns(spark, tmp_path):
@@ -70,16 +86,25 @@ def test_raw_feed_must_have_its_columns(spark, tmp_path):
         read_raw_feed(spark, str(tmp_path), PAYMENTS)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_source_order_follows_files_and_lines(tiny_splits, tmp_path, multi_line):
+def test_unclosed_quote_in_a_split_file_is_located(tiny_splits, tmp_path):
+    (tmp_path / "p.csv").write_text('a,b\n1,"two\nlines"\n2,"never closed\n3,x\n')
+    with pytest.raises(Exception, match="Unclosed quote in .*p.csv, line 4"):
+        read_large_csv(tiny_splits, str(tmp_path), ["a", "b"])
+
+
+def test_source_order_follows_files_and_lines(reader, tiny_splits, tmp_path):
     (tmp_path / "debtors").mkdir()
     for name, numbers in {"a.csv": range(1, 20), "b.csv": range(20, 400), "c.csv": range(400, 500)}.items():
         lines = ["debtor_id,region,age_band,employment_status", *(f"{number},North,," for number in numbers)]
         (tmp_path / "debtors" / name).write_text("\n".join(lines))
-    debtors = read_raw_feed(tiny_splits, str(tmp_path), DEBTORS, multi_line=multi_line)
-    assert_same_rows(
-        debtors.select("debtor_id", "src_order"), [(str(number), number) for number in range(1, 500)]
-    )
+    debtors = read_raw_feed(reader, str(tmp_path), DEBTORS)
+    # Whole files are numbered by record. Split ones are numbered by line, so their headers count.
+    first_after_header = (1, 20, 400) if reader is tiny_splits else ()
+    expected = [
+        (str(number), number + sum(number >= first for first in first_after_header))
+        for number in range(1, 500)
+    ]
+    assert_same_rows(debtors.select("debtor_id", "src_order"), expected)
 
 
 def test_files_become_lines_and_then_typed_records(tiny_splits, tmp_path):

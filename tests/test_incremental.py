@@ -12,7 +12,7 @@ from duebook.incremental.restatement import MonthlyCashLedger
 from duebook.schemas import ACCOUNT_UPDATES, ACCOUNTS, PAYMENTS, TEXT, WHOLE, schema_of
 from duebook.sources.book import open_book
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
-from duebook.sources.lakehouse import Lakehouse
+from duebook.sources.lakehouse import GOLD, Lakehouse
 from duebook.specs import spec_sql
 from tests.support.books import frame, table, write_book
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows, texts
@@ -21,8 +21,8 @@ from tests.support.failures import dying_before_marker
 TOTALS = schema_of(key=TEXT, total=WHOLE)
 
 
-def test_log_ignores_repeated_and_unfinished_deliveries(spark, tmp_path):
-    log = DeliveryLog(spark, str(tmp_path / "log"), TOTALS)
+def test_log_ignores_repeated_and_unfinished_deliveries(spark):
+    log = DeliveryLog(Lakehouse(spark), GOLD, "log", TOTALS)
     assert rows(log.read()) == []
     log.append("monday", spark.createDataFrame([("a", 1)], TOTALS))
     with dying_before_marker("log"):
@@ -33,8 +33,8 @@ def test_log_ignores_repeated_and_unfinished_deliveries(spark, tmp_path):
     assert_same_rows(log.read(), [("a", 1), ("c", 3)])
 
 
-def test_totals_stay_right_across_snapshots(spark, tmp_path):
-    totals = KeyedTable(spark, str(tmp_path), TOTALS, ["key"], snapshot_every=2)
+def test_totals_stay_right_across_snapshots(spark):
+    totals = KeyedTable(Lakehouse(spark), GOLD, "totals", TOTALS, ["key"], snapshot_every=2)
     for day in [1, 2, 3, 2, 4]:
         totals.add(
             f"in/day {day}:00", spark.createDataFrame([(None, day), (f"k{day}", 1), (f"k{day}", 1)], TOTALS)

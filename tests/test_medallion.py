@@ -76,8 +76,9 @@ def test_jobs_also_read_the_output_of_a_run(spark, report, book, job):
     assert_matches_sql(job(spark, report.lakehouse.root), book, spec_sql(job.__name__))
 
 
-def test_layers_can_be_csv(spark, raw_dir, book):
-    assert_gold_matches(raw_to_gold(spark, raw_dir, file_format="csv").lakehouse, book)
+@pytest.mark.parametrize("file_format", ["csv", "orc"])
+def test_layers_can_be_kept_in_other_formats(spark, raw_dir, book, file_format):
+    assert_gold_matches(raw_to_gold(spark, raw_dir, file_format=file_format).lakehouse, book)
 
 
 def test_bronze_is_stamped_in_utc_and_a_rerun_adds_no_rows(spark, raw_dir, book, tmp_path):
@@ -108,8 +109,7 @@ def test_restart_keeps_its_own_finished_tables_and_no_older_ones(
 
     with pytest.raises(Exception, match="disk full"):
         MedallionRun.open(FailsInSilverPayments(spark, str(output)), raw_dir).execute()
-    with pytest.raises(FileNotFoundError):
-        earlier.lakehouse.read(SILVER, PAYMENTS.silver_table)
+    assert earlier.lakehouse.read(SILVER, PAYMENTS.silver_table).isEmpty()
     bronze_files = set((output / BRONZE).rglob("*.parquet"))
 
     resumed = raw_to_gold(spark, raw_dir, str(output), resume=True)

@@ -169,7 +169,8 @@ def test_identical_debtors_share_a_segment(spark, tmp_path):
 def test_forecast_beats_the_previous_month_s_mean(spark, data_dir):
     book = str(data_dir / "sf0.1")
     may = cash_forecast(spark, book)
-    actual = "SELECT cash_date, sum(amount) FROM clean_cash WHERE strftime(cash_date, '%Y-%m') = '2026-05' GROUP BY ALL"
+    actual = """SELECT cash_date, sum(amount) FROM clean_cash
+        WHERE strftime(cash_date, '%Y-%m') = '2026-05' GROUP BY ALL"""
     assert_same_rows(may.drop("forecast_cash"), sql_rows(book, actual))
     april = """SELECT sum(amount) / 30 FROM clean_cash
         WHERE strftime(cash_date, '%Y-%m') = '2026-04' AND landed_date < '2026-05-01'"""

@@ -1,5 +1,7 @@
 """The cleaning rules and the KPIs, on a book small enough to work out by hand."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,7 +147,9 @@ def test_months_add_up_to_all_cash_with_the_undated_last(spark, book):
 def test_gold_as_csv_is_ordered_and_a_rerun_adds_nothing(spark, book, tmp_path):
     for _ in range(2):
         gold.gold_aggregate(spark, book, str(tmp_path), file_format="csv")
-    (written,) = (tmp_path / GOLD / gold.LEADERBOARD.name).glob("*.csv")
+    lakehouse = Lakehouse(spark, str(tmp_path))
+    assert len(lakehouse.superseded(GOLD, gold.LEADERBOARD.name)) == 1
+    (written,) = Path(lakehouse.location(GOLD, gold.LEADERBOARD.name)).glob("*.csv")
     assert written.read_text().split() == [
         "assigned_agent,accounts_managed,total_recovered",
         "G1,2,1100.00",
