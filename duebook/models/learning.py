@@ -1,20 +1,19 @@
-"""One learner for every chance and share: logistic regression on hashed features.
+"""One learner for every chance and share: a logistic scorecard.
 
-Hashing needs no vocabulary, so a missing, misspelt or new code is scored like any other, and the
-model has the same size for a book of any size.
+Every feature is a category or a band, and every level that was seen in training gets its own points.
+A missing value is a level like any other, and a new or misspelt one simply scores no points.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.money import ratio
+from duebook.functions.money import clamp_share, ratio
 from duebook.operators.frames import literal_rows, stack
 from duebook.sources.book import Book
 from duebook.sources.lakehouse import MODELS, Lakehouse
@@ -22,22 +21,29 @@ from duebook.sources.versions import add_version
 
 log = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**14
+# The size of a scorecard. Should there be more levels than this, the rarest score no points.
+SCORED_LEVELS = 2048
+
 DEBTOR_TRAITS = ("region", "age_band", "employment_status")
 
 # What is known of an account on the day it is placed.
-PLACEMENT_FEATURES = ("original_creditor", "assigned_agent", "log_balance", *DEBTOR_TRAITS)
+PLACEMENT_FEATURES = ("original_creditor", "assigned_agent", "balance_class", *DEBTOR_TRAITS)
 
 
 def account_profiles(book: Book) -> DataFrame:
     """The clean accounts that have an id, with the ``PLACEMENT_FEATURES``."""
     accounts = book.with_debtor(book.identified_accounts, *DEBTOR_TRAITS)
-    return accounts.withColumn("log_balance", F.log("original_balance"))
+    return accounts.withColumn("balance_class", size_class(F.col("original_balance")))
 
 
 def size_class(value: Column) -> Column:
-    """A count or age as a category that widens as it grows, so that its effect need not be linear."""
-    return F.coalesce(F.floor(F.log2(value + 1) * 2).cast("string"), F.lit("none"))
+    """The band of an amount, count or age. There are two bands for each doubling."""
+    return F.floor(F.log2(value + 1) * 2)
+
+
+def tenths(share: Column) -> Column:
+    """The band of a share, from 0 to 10."""
+    return F.floor(clamp_share(share) * 10)
 
 
 def fit_share_model(
@@ -45,34 +51,33 @@ def fit_share_model(
 ) -> PipelineModel:
     """Learn to predict ``target``, which is a flag or a share from 0 to 1.
 
-    Text features are categories. ``penalty`` pulls each effect toward zero with a strength that does
-    not grow with the data, so rare categories are damped and common ones are not. One made-up example
-    of a half keeps the fit defined when there are no examples, or all are alike.
+    ``penalty`` pulls each level's points toward zero with a strength that does not grow with the data,
+    so rare levels are damped and common ones are not. One made-up example of a half keeps the fit
+    defined when there are no examples, or all are alike. The fit converges in a handful of passes.
     """
-    share = F.col(target).cast("double")
-    padded = stack(
-        [examples.select(*features, share), literal_rows(examples.sparkSession, [target], [(0.5,)])]
-    )
-    # A share is that much of a success and the rest of a failure.
-    outcomes = F.create_map(F.lit(1.0), share, F.lit(0.0), 1 - share)
-    weighted = (
-        padded.select(*features, F.explode(outcomes).alias("label", "weight")).where(F.col("weight") > 0)
-    )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        regParam=penalty / padded.count(),
-        standardization=False,
-        maxIter=25,
-        tol=1e-4,
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(weighted))])
+    neutral = literal_rows(examples.sparkSession, ["label"], [(0.5,)])
+    padded = stack([examples.select(*features, F.col(target).cast("double").alias("label")), neutral])
+    count, mean = padded.agg(F.count("*"), F.avg("label")).first()
+    levels = ", ".join(f"concat_ws('=', '{name}', {name})" for name in features)
+    encoder = Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, array({levels}) AS levels FROM __THIS__"),
+            CountVectorizer(inputCol="levels", outputCol="features", vocabSize=SCORED_LEVELS),
+        ]
+    ).fit(padded)
+    # MLlib multiplies its penalty by the examples' total weight, which is about this much.
+    total_weight = count * mean * (1 - mean)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty / total_weight, tol=1e-3)
+    encoded = encoder.transform(padded).select("features", "label").persist()
+    try:
+        return PipelineModel([*encoder.stages, regression.fit(encoded)])
+    finally:
+        encoded.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """The rows with the model's prediction, from 0 to 1 and never null, as ``name``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def measure_quality(scored: DataFrame, target: str, prediction: str) -> DataFrame:

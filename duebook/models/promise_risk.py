@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.money import clamp_share, ratio
+from duebook.functions.money import ratio
 from duebook.functions.promises import LATEST_DUE_DAYS, is_broken, is_resolved
 from duebook.models import learning
 from duebook.operators.joins import lookup
@@ -15,7 +15,7 @@ from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import Lakehouse
 from duebook.sources.scratch import materialize
 
-FEATURES = (*learning.PLACEMENT_FEATURES, "channel", "share_of_balance", "share_of_longest_wait")
+FEATURES = (*learning.PLACEMENT_FEATURES, "channel", "share_of_balance", "time_to_pay")
 
 
 def promise_features(book: Book) -> DataFrame:
@@ -29,10 +29,8 @@ def promise_features(book: Book) -> DataFrame:
         *PTPS.schema.names,
         *learning.PLACEMENT_FEATURES,
         "contact.channel",
-        clamp_share(ratio("promised_amount", "original_balance")).alias("share_of_balance"),
-        clamp_share(
-            F.datediff("promised_date", "created_date") / LATEST_DUE_DAYS
-        ).alias("share_of_longest_wait"),
+        learning.tenths(ratio("promised_amount", "original_balance")).alias("share_of_balance"),
+        learning.tenths(F.datediff("promised_date", "created_date") / LATEST_DUE_DAYS).alias("time_to_pay"),
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.money import clamp_share, ratio
+from duebook.functions.money import ratio
 from duebook.models import learning
 from duebook.operators.frames import stack
 from duebook.schemas import ACTIVITIES, PAYMENTS, PTPS
@@ -14,16 +14,9 @@ from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import Lakehouse
 from duebook.sources.scratch import materialize
 
-_COUNTS_AND_AGES = (
-    "days_since_payment",
-    "days_since_contact",
-    "days_since_promise",
-    "payments",
-    "payments_last_quarter",
-    "contacts_last_month",
-    "promises_running",
-)
-FEATURES = (*learning.PLACEMENT_FEATURES, *_COUNTS_AND_AGES, "days_on_book", "share_paid")
+_AGES = ("days_since_payment", "days_since_contact", "days_since_promise")
+_COUNTS = ("payments", "payments_last_quarter", "contacts_last_month", "promises_running")
+FEATURES = (*learning.PLACEMENT_FEATURES, *_AGES, *_COUNTS, "days_on_book", "share_paid")
 
 
 def _history_before(month: Column, cut_off: date) -> Column:
@@ -76,9 +69,11 @@ def account_snapshots(book: Book, cut_off: date, months_back: Sequence[int] = (0
             "account_id",
             "month",
             *learning.PLACEMENT_FEATURES,
-            *(learning.size_class(history[name]).alias(name) for name in _COUNTS_AND_AGES),
+            *(learning.size_class(history[name]).alias(name) for name in _AGES),
+            # An account without any facts must look just like one whose facts all come later.
+            *(learning.size_class(F.zeroifnull(history[name])).alias(name) for name in _COUNTS),
             learning.size_class(F.datediff("month", "placement_date")).alias("days_on_book"),
-            clamp_share(ratio(history["cash"], "original_balance")).alias("share_paid"),
+            learning.tenths(ratio(history["cash"], "original_balance")).alias("share_paid"),
             *(history[outcome].eqNullSafe(True).alias(outcome) for outcome in ("paid", "seen_to_pay")),
         )
     )

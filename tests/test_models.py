@@ -84,8 +84,14 @@ def test_recovery_estimate_beats_the_training_mean(spark, sample):
     assert errors[0] < 0.98 * errors[1]
 
 
-def test_hindsight_changes_no_prediction(spark, hostile_book, tmp_path):
+def test_hindsight_changes_no_prediction(spark, tmp_path):
     tables = hostile_tables(seed=1)
+    # This account's only fact lies in the future, so even having any fact must not show.
+    tables["accounts"] += table(
+        "src_order account_id original_balance placement_date", (999, "quiet", 50, "2026-01-01")
+    )
+    tables["payments"] += table("account_id amount payment_date landed_date", ("quiet", 5, MAY_1, MAY_1))
+    true_book = write_book(tmp_path / "true", **tables)
     tables["accounts"] = [row | {"status": "settled", "current_balance": 0} for row in tables["accounts"]]
     tables["ptps"] = [
         row | {"status": "kept"} if (row["created_date"] or MAY_1).year >= 2026 else row
@@ -98,11 +104,8 @@ def test_hindsight_changes_no_prediction(spark, hostile_book, tmp_path):
         ptp_break_risk: ["ptp_id", "account_id", "break_probability"],
         cash_forecast: ["cash_date", "forecast_cash"],
     }
-    runs = [
-        (job, book)
-        for job in predictions
-        for book in (hostile_book, write_book(tmp_path / job.__name__, **tables))
-    ]
+    rewritten_book = write_book(tmp_path / "rewritten", **tables)
+    runs = [(job, book) for job in predictions for book in (true_book, rewritten_book)]
     found = run_concurrently(spark, lambda run: rows(run[0](spark, run[1]), *predictions[run[0]]), runs)
     for as_it_was, rewritten in zip(found[::2], found[1::2]):
         assert as_it_was and all(row[-1] >= 0 for row in as_it_was)
