@@ -50,3 +50,13 @@ def is_number(text: Column) -> Column:
 def is_day(text: Column) -> Column:
     """Whether the text is a ``YYYY-MM-DD`` day that exists in the calendar; null for a null."""
     return text.rlike(_ISO_DAY) & (text.isNull() | text.try_cast("date").isNotNull())
+
+
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first of bigint, double and date that fits all values, or else string."""
+    return (
+        F.when(F.every(is_whole_number(text)), "bigint")
+        .when(F.every(is_number(text)), "double")
+        .when(F.every(is_day(text)), "date")
+        .otherwise("string")
+    )

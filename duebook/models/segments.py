@@ -15,7 +15,7 @@ from duebook.sources.lakehouse import GOLD, Lakehouse
 from duebook.sources.scratch import materialize
 
 DEBTORS_PER_TASK = 500_000
-LEAST_TASKS = 4
+LEAST_TASKS = 8
 
 
 def _traits() -> list[Column]:

@@ -15,7 +15,7 @@ from duebook.functions.bands import discount_band
 from duebook.functions.money import clamp_share, money_sum, or_zero, ratio
 from duebook.models.learning import account_profiles
 from duebook.operators.frames import stack
-from duebook.schemas import ACTIVITIES, PAYMENTS, PTPS, SETTLEMENTS
+from duebook.schemas import ACTIVITIES, PTPS, SETTLEMENTS
 from duebook.sources.book import Book, open_book
 
 # From the closest match to the loosest. The first with enough unsettled accounts is used.
@@ -34,36 +34,30 @@ _STRATA = (
 )
 
 
-def _stage_records(book: Book, stage_days: int, stages: int, horizon_days: int) -> DataFrame:
-    """Per account: its first settlement, contact and promise, and its cash around each stage's start."""
-    settlement = F.struct("settlement_date", "settlement_id", "discount_pct").alias("settlement")
-    facts = stack(
-        [
-            book.well_formed(ACTIVITIES).select("account_id", "activity_date"),
-            book.well_formed(PTPS).select("account_id", "created_date"),
-            book.well_formed(PAYMENTS).select("account_id", "payment_date", "amount"),
-            book.well_formed(SETTLEMENTS).select(
-                "account_id", settlement, F.col("settled_amount").alias("amount")
-            ),
-        ]
+def _milestones(book: Book) -> DataFrame:
+    """Each account's profile with its first contact, its first promise and its first ``settlement``."""
+    dealings = (
+        stack([book.well_formed(ACTIVITIES), book.well_formed(PTPS)])
+        .groupBy("account_id")
+        .agg(F.min("activity_date").alias("first_contact"), F.min("created_date").alias("first_promise"))
+    )
+    first_settlement = F.min(F.struct("settlement_date", "settlement_id", "discount_pct"))
+    settlements = (
+        book.well_formed(SETTLEMENTS).groupBy("account_id").agg(first_settlement.alias("settlement"))
     )
-    cash_age = F.datediff(F.coalesce("payment_date", "settlement.settlement_date"), "placement_date")
+    return account_profiles(book).join(dealings, "account_id", "left").join(settlements, "account_id", "left")
+
+
+def _cash_by_stage(book: Book, stage_days: int, stages: int, horizon_days: int) -> DataFrame:
+    """Per account, as arrays by stage: the cash before the stage's start and in the horizon from it."""
+    age = F.datediff("cash_date", "placement_date")
     starts = [stage * stage_days for stage in range(stages)]
+    before = [money_sum("amount", where=age < start) for start in starts]
+    after = [money_sum("amount", where=age.between(start, start + horizon_days - 1)) for start in starts]
     return (
-        book.with_account(facts, "placement_date")
+        book.with_account(book.well_formed_cash(), "placement_date")
         .groupBy("account_id")
-        .agg(
-            F.min("settlement").alias("settlement"),
-            F.min("activity_date").alias("first_contact"),
-            F.min("created_date").alias("first_promise"),
-            F.array(*(money_sum("amount", where=cash_age < start) for start in starts)).alias("cash_before"),
-            F.array(
-                *(
-                    money_sum("amount", where=cash_age.between(start, start + horizon_days - 1))
-                    for start in starts
-                )
-            ).alias("cash_after"),
-        )
+        .agg(F.array(*before).alias("cash_before"), F.array(*after).alias("cash_after"))
     )
 
 
@@ -77,8 +71,8 @@ def _comparable_cases(
     stays_unsettled = F.col("settlement").isNull() | (days_to_settle >= horizon_days)
     share_paid = clamp_share(ratio(or_zero(F.col("cash_before")[stage]), "original_balance"))
     return (
-        account_profiles(book)
-        .join(_stage_records(book, stage_days, stages, horizon_days), "account_id", "left")
+        _milestones(book)
+        .join(_cash_by_stage(book, stage_days, stages, horizon_days), "account_id", "left")
         .withColumn("stage", F.explode(F.lit(list(range(stages)))))
         .where((settles | stays_unsettled) & (F.date_add(start, horizon_days - 1) <= last_day))
         .withColumns(

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import HotKeys, fits_broadcast
+from duebook.operators.skew import SALT, HotKeys, fits_broadcast
 
 
 def plain_join(
@@ -46,6 +46,9 @@ def lookup(
     hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, keys)
     if not hot_keys:
         return join(rows, table)
+    if rows.isStreaming:
+        # Forking a stream would change the number of sources, which its checkpoint has recorded.
+        return join(hot_keys.salt(rows), hot_keys.replicate(table), keys=hot_keys.salted_keys).drop(SALT)
     is_hot = hot_keys.is_hot()
     in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
     return join(rows.where(~is_hot), table).unionByName(in_place)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SALT = "_salt"
 
@@ -37,9 +38,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``, as hashes, grouped by the number of pieces that each needs."""
+    """The hot values of some key columns, as hashes, grouped by the number of pieces that each needs."""
 
-    keys: Sequence[str]
+    key_types: dict[str, DataType]
     hashes_by_pieces: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
@@ -49,8 +50,9 @@ class HotKeys:
         A table small enough to broadcast cannot overload a task and is not sampled. Only a few
         keys per shuffle partition can exceed their share, which bounds what is collected.
         """
+        key_types = {key: rows.schema[key].dataType for key in keys}
         if fits_broadcast(rows):
-            return cls(keys)
+            return cls(key_types)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         all_pieces = partitions * PIECES_PER_PARTITION
         counts = (
@@ -69,19 +71,24 @@ class HotKeys:
             pieces = all_pieces * sampled / counts[0].sampled
             if pieces > 1:
                 hashes_by_pieces[2 ** math.ceil(math.log2(pieces))].append(key_hash)
-        return cls(keys, dict(hashes_by_pieces))
+        return cls(key_types, dict(hashes_by_pieces))
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_pieces)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys. Never null."""
-        return F.xxhash64(*self.keys).isin([each for tier in self.hashes_by_pieces.values() for each in tier])
+        return self._key_hash().isin([each for tier in self.hashes_by_pieces.values() for each in tier])
+
+    @property
+    def keys(self) -> list[str]:
+        """The names of the key columns."""
+        return list(self.key_types)
 
     @property
     def salted_keys(self) -> list[str]:
         """What to partition by after ``salt`` and ``replicate``."""
-        return [*self.keys, SALT] if self else list(self.keys)
+        return [*self.keys, SALT] if self else self.keys
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key into its pieces.
@@ -97,7 +104,11 @@ class HotKeys:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
+    def _key_hash(self) -> Column:
+        # Equal keys must hash alike, also in a table that holds them in a wider or narrower type.
+        return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in self.key_types.items()))
+
     def _pieces(self) -> Column:
-        key_hash = F.xxhash64(*self.keys)
+        key_hash = self._key_hash()
         tiers = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in self.hashes_by_pieces.items()]
         return F.coalesce(*tiers, F.lit(1))

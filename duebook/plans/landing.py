@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.csv_text import is_day, is_number, is_whole_number, null_if_token
+from duebook.functions.csv_text import narrowest_type, null_if_token
 from duebook.operators.cleaning import first_valid_accounts
 from duebook.schemas import ACCOUNTS, LANDING_LINES, PAYMENTS, RAW_FEEDS, Feed
 from duebook.session import run_concurrently
@@ -83,13 +83,7 @@ def csv_schema_inference(spark: SparkSession, book_dir: str) -> DataFrame:
         landing.split_records(lines, headers)
         .select(*landing.FILE, F.posexplode(sound_fields).alias("index", "text"))
         .groupBy(*landing.FILE, (F.col("index") + 1).alias("position"))
-        .agg(
-            F.count(value).alias("filled_values"),
-            F.when(F.every(is_whole_number(value)), "bigint")
-            .when(F.every(is_number(value)), "double")
-            .when(F.every(is_day(value)), "date")
-            .alias("inferred_type"),
-        )
+        .agg(F.count(value).alias("filled_values"), narrowest_type(value).alias("inferred_type"))
     )
     columns = headers.select(*landing.FILE, F.explode("columns").alias("column_name", "position"))
     return columns.join(findings, [*landing.FILE, "position"], "left").select(

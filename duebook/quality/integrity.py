@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from duebook.domain import PAID_UP_STATUSES
 from duebook.functions.money import or_zero
 from duebook.operators.cash import payments_sum
-from duebook.operators.frames import stack
+from duebook.operators.frames import literal_rows, stack
 from duebook.operators.joins import lookup
+from duebook.quality.rejections import cleaning_counts
 from duebook.schemas import ACCOUNTS, ACTIVITIES, DEBTORS, MONEY_TOTAL, PAYMENTS, PTPS, SETTLEMENTS, Feed
 from duebook.session import run_concurrently
 from duebook.sources.book import Book, open_book
@@ -54,19 +55,21 @@ def integrity_checks(spark: SparkSession, book_dir: str, output_dir: str | None
         rows, checks = _rows_in_context(book, feed, placements), conditions[feed]
         failed_checks = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
         failures = rows.withColumn("check_name", F.explode(failed_checks)).drop("_context")
-        written = lakehouse.replace(QUARANTINE, f"{feed.name}_contradictions", failures)
-        checked = rows.agg(F.count("*").alias("checked_rows"))
-        return stack(
-            [
-                checked.withColumn("check_name", F.explode(F.lit(list(checks)))),
-                written.select("check_name", F.lit(1).alias("failure")),
-            ]
-        )
+        return lakehouse.replace(QUARANTINE, f"{feed.name}_contradictions", failures).select("check_name")
 
-    return (
+    failed = (
         stack(run_concurrently(spark, check, conditions))
         .groupBy("check_name")
-        .agg(F.max("checked_rows").alias("checked_rows"), F.count("failure").alias("failed_rows"))
+        .agg(F.count("*").alias("failed_rows"))
+    )
+    checked = cleaning_counts(book).withColumnRenamed("clean_rows", "checked_rows")
+    names = [(feed.name, name) for feed, checks in conditions.items() for name in checks]
+    return (
+        literal_rows(spark, ["table_name", "check_name"], names)
+        .join(checked, "table_name")
+        .join(failed, "check_name", "left")
+        .select("check_name", "checked_rows", "failed_rows")
+        .fillna(0)
     )
 
 

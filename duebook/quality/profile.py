@@ -110,13 +110,14 @@ def approx_hot_accounts(spark: SparkSession, book_dir: str, *, one_row_in: int =
     scan counts the candidates alone.
     """
     book = open_book(spark, book_dir)
+    summaries = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
 
     def hot_ids(feed: FactFeed) -> DataFrame:
         ids = book.raw(feed).select("account_id").dropna()
-        # One summary per core keeps their merge short. Each holds at most 2 * one_row_in ids.
-        summary = ids.coalesce(spark.sparkContext.defaultParallelism).freqItems(
-            ["account_id"], 0.5 / one_row_in
-        )
+        # Fewer summaries than files keep their merge short. Each holds at most 2 * one_row_in ids.
+        summary = ids.coalesce(summaries).freqItems(["account_id"], 0.5 / one_row_in)
         candidates = summary.select(F.explode("account_id_freqItems").alias("candidate"))
         return (
             ids.join(F.broadcast(candidates), F.col("account_id") == F.col("candidate"), "left")

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import ratio
-from duebook.operators.frames import labels, stack
+from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
 from duebook.schemas import ACCOUNTS, CLEANED_FEEDS, FactFeed, Feed
 from duebook.session import run_concurrently
-from duebook.sources.book import open_book
+from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import GOLD, QUARANTINE, Lakehouse
 from duebook.sources.scratch import materialize
 
@@ -80,23 +80,44 @@ def data_quality_report(spark: SparkSession, book_dir: str, output_dir: str | No
     return lakehouse.replace(GOLD, "data_quality_report", report)
 
 
-def rejection_counts(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Count the raw, clean and rejected rows of each table that Silver cleans."""
-    book = open_book(spark, book_dir)
-    tally = stack(
-        [
-            *(book.raw(feed).select(_table_name(feed), F.lit(1).alias("raw")) for feed in CLEANED_FEEDS),
-            *(book.clean(feed).select(_table_name(feed), F.lit(1).alias("clean")) for feed in CLEANED_FEEDS),
-            labels(spark, "table_name", [feed.name for feed in CLEANED_FEEDS]),
-        ]
-    )
-    return tally.groupBy("table_name").agg(
-        F.count("raw").alias("raw_rows"),
-        F.count("clean").alias("clean_rows"),
-        (F.count("raw") - F.count("clean")).alias("rejected_rows"),
+def cleaning_counts(book: Book) -> DataFrame:
+    """The raw, clean and rejected rows of each table that Silver cleans, without cleaning any.
+
+    All five tables are tallied per account id in one shuffle, which also tells if that id is valid.
+    """
+
+    def marks(feed: Feed) -> DataFrame:
+        amount = feed.amount_column if isinstance(feed, FactFeed) else "original_balance"
+        is_positive = F.lit(True) if amount is None else (F.col(amount) > 0).eqNullSafe(True)
+        return book.raw(feed).select("account_id", is_positive.alias(feed.name))
+
+    def totals(feed: Feed) -> Column:
+        is_valid = F.col(f"{ACCOUNTS.name}_positive") > 0
+        if isinstance(feed, FactFeed):
+            kept = F.when(is_valid & F.col("account_id").isNotNull(), F.col(f"{feed.name}_positive"))
+        else:
+            kept = F.when(is_valid, 1)
+        raw, clean = F.zeroifnull(F.sum(feed.name)), F.zeroifnull(F.sum(kept))
+        return F.struct(_table_name(feed), raw.alias("raw_rows"), clean.alias("clean_rows"))
+
+    return (
+        stack(map(marks, CLEANED_FEEDS))
+        .groupBy("account_id")
+        .agg(
+            *(F.count(feed.name).alias(feed.name) for feed in CLEANED_FEEDS),
+            *(F.count_if(feed.name).alias(f"{feed.name}_positive") for feed in CLEANED_FEEDS),
+        )
+        .agg(F.array(*map(totals, CLEANED_FEEDS)).alias("tables"))
+        .select(F.inline("tables"))
+        .withColumn("rejected_rows", F.col("raw_rows") - F.col("clean_rows"))
     )
 
 
+def rejection_counts(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Count the raw, clean and rejected rows of each table. A row with several faults counts once."""
+    return cleaning_counts(open_book(spark, book_dir))
+
+
 def orphan_rows(spark: SparkSession, book_dir: str) -> DataFrame:
     """List the facts of all four feeds that belong to no clean account, and say why not."""
     book = open_book(spark, book_dir)

@@ -11,7 +11,17 @@ from duebook.operators.cleaning import clean_accounts, valid_ids, well_formed_fa
 from duebook.operators.frames import stack
 from duebook.operators.joins import lookup, semi_join
 from duebook.operators.ranking import keep_first
-from duebook.schemas import ACCOUNTS, DEBTORS, FACT_FEEDS, INGESTED_TS, PAYMENTS, SETTLEMENTS, FactFeed, Feed
+from duebook.schemas import (
+    ACCOUNTS,
+    DEBTORS,
+    FACT_FEEDS,
+    INGESTED_TS,
+    PAYMENTS,
+    RAW_FEEDS,
+    SETTLEMENTS,
+    FactFeed,
+    Feed,
+)
 from duebook.sources.files import exists, join_path
 from duebook.sources.lakehouse import BRONZE, SILVER, Lakehouse
 
@@ -107,6 +117,8 @@ class PublishedBook(Book):
 
     def raw(self, feed: Feed) -> DataFrame:
         """A Bronze table. Facts that came without a delivery day landed when they were loaded."""
+        if feed not in RAW_FEEDS:
+            return super().raw(feed)
         rows = self._lakehouse.read(BRONZE, feed.name)
         return _with_landed_date(rows) if isinstance(feed, FactFeed) else rows
 

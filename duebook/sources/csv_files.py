@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from duebook.functions.csv_text import NULL_TOKENS
+from duebook.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_token
 from duebook.operators.frames import quoted_name
 from duebook.operators.skew import estimated_bytes
-from duebook.schemas import TEXT, Feed
+from duebook.schemas import TEXT, Feed, schema_of
 from duebook.sources.files import exists, join_path
 from duebook.sources.large_csv import read_large_csv
 from duebook.sources.positions import PLACE_COLUMNS, with_places
@@ -50,6 +50,13 @@ def apply_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
     return text_rows.selectExpr(*(_typed_value(name, types.get(name, TEXT)) for name in text_rows.columns))
 
 
+def infer_schema(text_rows: DataFrame) -> StructType:
+    """The narrowest type for each text column that fits every one of its values."""
+    values = [null_if_token(F.col(quoted_name(name))) for name in text_rows.columns]
+    type_names = text_rows.agg(*map(narrowest_type, values)).first()
+    return schema_of(**dict(zip(text_rows.columns, map(DataType.fromDDL, type_names))))
+
+
 def _has_large_file(scan: DataFrame, path: str) -> bool:
     if estimated_bytes(scan) <= LARGE_FILE_BYTES:
         return False
@@ -58,10 +65,12 @@ def _has_large_file(scan: DataFrame, path: str) -> bool:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, order_column: str | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, order_column: str | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers, in any order of columns.
 
+    Without a ``schema`` the types are inferred, which takes one more pass.
+
     If the files have no column named ``order_column``, it is added. It rises with file and line,
     and may have gaps.
     """
@@ -74,7 +83,8 @@ def read_csv(
         rows = with_places(rows)
     if needs_order:
         rows = rows.withColumn(order_column, F.col("_position").cast(TEXT))
-    return apply_types(rows.drop(*PLACE_COLUMNS), schema)
+    rows = rows.drop(*PLACE_COLUMNS)
+    return apply_types(rows, infer_schema(rows) if schema is None else schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -61,6 +61,13 @@ def test_columns_are_matched_by_name_and_unknown_ones_pass(reader, tmp_path):
     assert texts(payments) == ["1.50 007 None", "None None 2026-06-01"]
 
 
+def test_types_of_an_unknown_table_are_inferred(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,x,day,word,void\n1,2,2026-06-01,2026-06-31,\nNA,2.5,null,7,NA\n")
+    unknown = read_csv(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in unknown.dtypes] == ["bigint", "double", "date", "string", "string"]
+    assert texts(unknown) == ["1 2.0 2026-06-01 2026-06-31 None", "None 2.5 None 7 None"]
+
+
 @pytest.mark.parametrize(
     ("second_file", "complaint"),
     [

@@ -69,6 +69,11 @@ def test_lookup_equals_a_dictionary(stored, nulls_match):
     )
 
 
+def test_hot_key_finds_its_row_in_a_table_of_a_wider_type(large_spark):
+    facts = large_spark.range(90).select((F.col("id") % 3).cast("int").alias("id"))
+    assert lookup(facts, large_spark.range(2), ["id"]).count() == 60
+
+
 def test_semi_and_anti_join_split_the_rows_whatever_the_repeats(stored):
     dice = random.Random(2)
     facts = [(dice.randrange(5), some_key(dice)) for _ in range(300)]

@@ -140,6 +140,15 @@ def test_state_survives_a_crash_just_after_a_batch_was_stored(landing, lakehouse
     assert texts(job.result()) == ["2026-05 3.00 0.00 3.00"]
 
 
+def test_stream_restarts_when_an_account_has_become_hot(large_spark, every_row_sampled, landing, deliver):
+    accounts = frame(large_spark, ACCOUNTS, table("account_id original_balance", ("A", 1), ("B", 1)))
+    job = MonthlyCash(landing, Lakehouse(large_spark), accounts)
+    for account_id, copies in {"B": 1, "A": 50}.items():
+        deliver(PAYMENTS, "account_id payment_date amount", *[(account_id, "2026-05-01", 1)] * copies)
+        job.catch_up()
+    assert texts(job.result()) == ["2026-05 51.00 0.00 51.00"]
+
+
 def test_corrected_promise_leaves_its_old_month(landing, lakehouse, accounts, deliver):
     columns = "ptp_id account_id promised_amount promised_date status landed_date"
     job = KeptRates(landing, lakehouse, accounts)
