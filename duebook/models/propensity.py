@@ -85,7 +85,7 @@ def payment_propensity(
     output_dir: str | None = None,
     *,
     cut_off: date = date(2026, 5, 1),
-    training_months: int = 3,
+    training_months: int = 2,
 ) -> DataFrame:
     """Predict who pays in the month from ``cut_off``, having learnt from the months before it.
 
@@ -95,7 +95,8 @@ def payment_propensity(
         account_snapshots(open_book(spark, book_dir), cut_off, range(training_months + 1))
     )
     model = learning.fit_share_model(snapshots.where(F.col("month") < cut_off), FEATURES, "seen_to_pay")
-    scored = learning.score(model, snapshots.where(F.col("month") == cut_off), "pay_probability")
+    coming_month = learning.score(model, snapshots.where(F.col("month") == cut_off), "pay_probability")
+    scored = materialize(coming_month.select("account_id", "paid", "pay_probability"))
     quality = learning.measure_quality(scored, "paid", "pay_probability")
     learning.publish_model(Lakehouse(spark, output_dir), "payment_propensity", model, quality)
-    return scored.select("account_id", "paid", "pay_probability")
+    return scored

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
-from duebook.operators.skew import HotKeys
+from duebook.operators.skew import HotKeys, shuffle_partitions
 from duebook.sources.scratch import materialize
 
 
@@ -48,11 +48,12 @@ def _sum_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def _sum_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into ordered slices of even size, sum each, and carry totals across the cuts."""
+    slices = shuffle_partitions(rows.sparkSession)
     # The input partition breaks ties, so that even exact copies can be cut. The cuts come from a
     # sample, so the slices are stored: both uses below must see the same ones.
     sliced = materialize(
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
+        .repartitionByRange(slices, *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
@@ -69,7 +70,7 @@ def _sum_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         .where(F.col("_carried").isNotNull())
     )
     return (
-        _sum_in_window(sliced, piece, order)
+        _sum_in_window(sliced.repartition(slices, *piece), piece, order)
         .join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
         .withColumn("_sum", F.col("_sum") + F.coalesce("_carried", F.lit(0)))
     )

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -25,6 +25,15 @@ LEAST_SAMPLED_ROWS = 5
 PIECES_PER_PARTITION = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Steps that spread a hot key ask for this number outright. Copies compress so well that adaptive
+    execution, which goes by bytes, would otherwise merge their pieces into one task again.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``. For a file scan it is the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -53,8 +62,7 @@ class HotKeys:
         key_types = {key: rows.schema[key].dataType for key in keys}
         if fits_broadcast(rows):
             return cls(key_types)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        all_pieces = partitions * PIECES_PER_PARTITION
+        all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
         counts = (
             rows.select(*keys)
             .sample(SAMPLE_FRACTION, seed=0)

@@ -22,6 +22,9 @@ class _Timeline:
         self._hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, [key])
         self._columns = rows.columns
         self._merged = stack([self._hot_keys.salt(rows), self._hot_keys.replicate(daily)])
+        if self._hot_keys:
+            partitions = shuffle_partitions(rows.sparkSession)
+            self._merged = self._merged.repartition(partitions, *self._hot_keys.salted_keys)
 
     def events_until(self, row_day: str, *, inclusive: bool) -> WindowSpec:
         """The frame of events before a row's day, with that day's own if ``inclusive``."""

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from duebook.functions.dates import month_key, month_start
 from duebook.operators.frames import literal_rows, quoted_name, stack
+from duebook.operators.skew import shuffle_partitions
 from duebook.schemas import FACT_FEEDS, RAW_FEEDS, FactFeed, Feed
 from duebook.sources.book import open_book
 
@@ -110,9 +111,7 @@ def approx_hot_accounts(spark: SparkSession, book_dir: str, *, one_row_in: int =
     scan counts the candidates alone.
     """
     book = open_book(spark, book_dir)
-    summaries = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    summaries = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
     def hot_ids(feed: FactFeed) -> DataFrame:
         ids = book.raw(feed).select("account_id").dropna()

@@ -32,7 +32,7 @@ def ptp_status_as_of(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF)
 
 
 def ptp_payment_match(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Judge each promise by the payments in its period, and say if the recorded status agrees.
+    """Check each promise against the payments in its period, and say if the recorded status agrees.
 
     A payment counts in full toward every promise whose period contains it.
     """

@@ -114,26 +114,34 @@ class PublishedBook(Book):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lakehouse = Lakehouse(spark, self.folder)
+        self._runs_seen: set[str] = set()
 
     def raw(self, feed: Feed) -> DataFrame:
         """A Bronze table. Facts that came without a delivery day landed when they were loaded."""
         if feed not in RAW_FEEDS:
             return super().raw(feed)
-        rows = self._lakehouse.read(BRONZE, feed.name)
+        rows = self._read(BRONZE, feed.name)
         return _with_landed_date(rows) if isinstance(feed, FactFeed) else rows
 
     @cached_property
     def accounts(self) -> DataFrame:
         """The Silver accounts."""
-        return self._lakehouse.read(SILVER, ACCOUNTS.silver_table)
+        return self._read(SILVER, ACCOUNTS.silver_table)
 
     def well_formed(self, feed: FactFeed) -> DataFrame:
         """A Silver fact table."""
-        return _with_landed_date(self._lakehouse.read(SILVER, feed.silver_table))
+        return _with_landed_date(self._read(SILVER, feed.silver_table))
 
     def _of_valid_accounts(self, facts: DataFrame) -> DataFrame:
         return facts
 
+    def _read(self, layer: str, table: str) -> DataFrame:
+        if run_id := self._lakehouse.written_by(layer, table):
+            self._runs_seen.add(run_id)
+        if len(self._runs_seen) > 1:
+            raise RuntimeError(f"The tables in {self.folder} are from different runs. Resume the latest.")
+        return self._lakehouse.read(layer, table)
+
 
 def _with_landed_date(facts: DataFrame) -> DataFrame:
     if "landed_date" in facts.columns:

@@ -30,8 +30,9 @@ class DeliveryLog:
         self.schema = schema
         self._stored_schema = schema_of(*schema, _sequence=WHOLE)
 
-    def __contains__(self, delivery: str) -> bool:
-        return self._find(delivery) is not None
+    def deliveries(self) -> list[str]:
+        """The names of the finished deliveries, oldest first."""
+        return [version.label for version in self._versions() if version.label != _SNAPSHOT]
 
     def append(self, delivery: str, rows: DataFrame) -> DataFrame:
         """Store the table's columns of ``rows``, unless the delivery is there. Returns its stored rows."""

@@ -1,16 +1,17 @@
 """Alerts for promises that fall due without enough payments."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.operators.cleaning import clean_facts, valid_ids, well_formed_facts
-from duebook.operators.frames import literal_rows, stack
+from duebook.operators.frames import stack
 from duebook.operators.joins import semi_join
 from duebook.operators.promises import has_period, with_paid_amount
 from duebook.schemas import DAY, MONEY, MONEY_TOTAL, PAYMENTS, PTPS, TEXT, schema_of
+from duebook.session import SparkThreads
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
 from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, rows_of
@@ -25,7 +26,6 @@ _PROMISE = schema_of(
 )
 _PAYMENT = schema_of(account_id=TEXT, payment_date=DAY, amount=MONEY)
 _ALERT = schema_of(*_PROMISE, paid_amount=MONEY_TOTAL, event=TEXT, closed_day=DAY)
-_CLOCK = schema_of(closed_before=DAY, closed_day=DAY)
 
 
 class BrokenPromiseAlerts(StreamJob):
@@ -45,10 +45,9 @@ class BrokenPromiseAlerts(StreamJob):
     ):
         super().__init__(landing, lakehouse)
         self._account_ids = valid_ids(accounts)
-        self._last_day = F.lit(last_day) if last_day else F.date_sub(F.current_date(), 1)
+        self._last_day = last_day
         self._promises = DeliveryLog(lakehouse, STATE, "alert_promises", _PROMISE)
         self._payments = DeliveryLog(lakehouse, STATE, "alert_payments", _PAYMENT)
-        self._clock = DeliveryLog(lakehouse, STATE, "alert_clock", _CLOCK)
         self._alerts = KeyedTable(
             lakehouse, GOLD, "broken_promise_alerts", _ALERT, ["account_id", "promise_key"]
         )
@@ -58,10 +57,9 @@ class BrokenPromiseAlerts(StreamJob):
         return {"broken_promise_alerts": as_deliveries(rows, self._take_in)}
 
     def close_day(self, day: date) -> None:
-        """Between runs, declare ``day`` over and raise the alerts that are due by then."""
-        delivery = f"close-{day}"
-        clock = self._advance_clock(delivery, literal_rows(self.spark, ["day"], [(day,)]))
-        self._review(delivery, self._promises.read().limit(0), self._payments.read().limit(0), *clock)
+        """Between runs: take in what has landed, declare ``day`` over and raise the alerts now due."""
+        self.catch_up()
+        self._reassess(f"close-{day}", self._promises.read().limit(0), self._payments.read().limit(0), day)
 
     def events(self) -> DataFrame:
         """Everything that was ever announced: each alert raised, lowered or withdrawn, and when."""
@@ -83,27 +81,28 @@ class BrokenPromiseAlerts(StreamJob):
     def _take_in(self, delivery: str, batch: DataFrame) -> None:
         promises = clean_facts(PTPS, rows_of(batch, PTPS).where(has_period()), self._account_ids)
         promise_key = F.concat_ws("/", F.lit(delivery), F.monotonically_increasing_id())
-        new_promises = self._promises.append(delivery, promises.withColumn("promise_key", promise_key))
-        new_payments = self._payments.append(delivery, well_formed_facts(PAYMENTS, rows_of(batch, PAYMENTS)))
-        days_over = batch.select(F.least(F.date_sub("landed_date", 1), self._last_day).alias("day"))
-        self._review(delivery, new_promises, new_payments, *self._advance_clock(delivery, days_over))
-
-    def _advance_clock(self, delivery: str, days_over: DataFrame) -> tuple[date | None, date | None]:
-        """The last closed day before and after this delivery, stored so that a replay agrees."""
-        step = stack([self._clock.read(), days_over]).agg(
-            F.max("closed_day").alias("closed_before"),
-            F.greatest(F.max("closed_day"), F.max("day")).alias("closed_day"),
+        payments = well_formed_facts(PAYMENTS, rows_of(batch, PAYMENTS))
+        with SparkThreads(self.spark) as threads:
+            new_promises = threads.submit(
+                self._promises.append, delivery, promises.withColumn("promise_key", promise_key)
+            )
+            new_payments = threads.submit(self._payments.append, delivery, payments)
+            (day_over,) = batch.agg(F.date_sub(F.max("landed_date"), 1)).first()
+        last_day = self._last_day or date.today() - timedelta(1)
+        self._reassess(
+            delivery, new_promises.result(), new_payments.result(), min(day_over or date.min, last_day)
         )
-        return tuple(self._clock.append(delivery, step).first())
-
-    def _review(
-        self,
-        delivery: str,
-        new_promises: DataFrame,
-        new_payments: DataFrame,
-        closed_before: date | None,
-        closed_day: date | None,
+
+    def _reassess(
+        self, delivery: str, new_promises: DataFrame, new_payments: DataFrame, day_over: date
     ) -> None:
+        # The alerts of a delivery are stored under a name that ends in the last closed day, so the
+        # clock moves on exactly when they are written.
+        closed_days = dict(name.split("@") for name in self._alerts.deliveries())
+        if delivery in closed_days:
+            return
+        closed_before = max(map(date.fromisoformat, closed_days.values()), default=None)
+        closed_day = max(closed_before or day_over, day_over)
         due = F.col("promised_date")
         was_due = due <= closed_before if closed_before else F.lit(False)
         standing = self._alerts.matching(new_payments, ["account_id"]).where(F.col("event") != WITHDRAWN)
@@ -122,7 +121,7 @@ class BrokenPromiseAlerts(StreamJob):
             .when(~is_short, WITHDRAWN)
             .when(paid > paid_before, LOWERED)
         )
-        reviewed = with_paid_amount(candidates, payments).withColumns(
+        reassessed = with_paid_amount(candidates, payments).withColumns(
             {"event": event, "closed_day": F.lit(closed_day)}
         )
-        self._alerts.append(delivery, reviewed.where(F.col("event").isNotNull()))
+        self._alerts.append(f"{delivery}@{closed_day}", reassessed.where(F.col("event").isNotNull()))

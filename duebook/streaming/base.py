@@ -69,7 +69,7 @@ def into_table(aggregates: DataFrame, table: DeliveryLog) -> DataStreamWriter:
     """
 
     def store(delivery: str, batch: DataFrame) -> None:
-        if delivery in table:
+        if delivery in table.deliveries():
             batch.write.format("noop").mode("append").save()
         else:
             table.append(delivery, batch)

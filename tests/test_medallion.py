@@ -110,6 +110,8 @@ def test_restart_keeps_its_own_finished_tables_and_no_older_ones(
     with pytest.raises(Exception, match="disk full"):
         MedallionRun.open(FailsInSilverPayments(spark, str(output)), raw_dir).execute()
     assert earlier.lakehouse.read(SILVER, PAYMENTS.silver_table).isEmpty()
+    with pytest.raises(RuntimeError, match="different runs"):
+        account_summary(spark, str(output))
     bronze_files = set((output / BRONZE).rglob("*.parquet"))
 
     resumed = raw_to_gold(spark, raw_dir, str(output), resume=True)
