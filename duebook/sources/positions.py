@@ -13,17 +13,17 @@ def with_places(scan: DataFrame) -> DataFrame:
     """Add to a file scan each row's ``_file``, its ``_row_in_file`` and its ``_position`` in all files.
 
     Both numbers start at 1, and files follow each other by path. Spark packs the splits of files into
-    tasks by size, so its row ids rise only within a split. A first pass counts the rows of each split.
-    Adding up those counts, one per split, tells where each begins, and no row is ever sorted.
+    tasks by size, so its row ids rise only within a split. Adding up the splits' row counts, one per
+    split, tells where each begins, and no row is ever sorted.
     """
     split = ["_file", "_split_start"]
-    marked = scan.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split_start": F.col("_metadata.file_block_start"),
-            "_row_id": F.monotonically_increasing_id(),
-        }
-    )
+    marks = {
+        "_file": F.col("_metadata.file_path"),
+        "_split_start": F.col("_metadata.file_block_start"),
+        "_row_id": F.monotonically_increasing_id(),
+    }
+    # How files are split depends on the executors alive at the time, so they are scanned only once.
+    marked = materialize(scan.withColumns(marks))
     spans = {"_row_in_file": Window.partitionBy("_file").orderBy(*split), "_position": Window.orderBy(*split)}
     shifts = (
         marked.groupBy(*split)

@@ -23,7 +23,10 @@ def landing(tmp_path):
 
 @pytest.fixture
 def lakehouse(spark):
-    return Lakehouse(spark)
+    session = spark.newSession()
+    # Each partition of a stream's state costs several files per batch.
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return Lakehouse(session)
 
 
 @pytest.fixture
