@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """About how many tasks the session is meant to run at once, also before its executors are up."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``. For a file scan it is the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from duebook.functions.dates import month_key, month_start
 from duebook.operators.frames import literal_rows, quoted_name, stack
-from duebook.operators.skew import shuffle_partitions
+from duebook.operators.skew import task_slots
 from duebook.schemas import FACT_FEEDS, RAW_FEEDS, FactFeed, Feed
 from duebook.sources.book import open_book
 
@@ -111,12 +111,11 @@ def approx_hot_accounts(spark: SparkSession, book_dir: str, *, one_row_in: int =
     scan counts the candidates alone.
     """
     book = open_book(spark, book_dir)
-    summaries = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
     def hot_ids(feed: FactFeed) -> DataFrame:
         ids = book.raw(feed).select("account_id").dropna()
         # Fewer summaries than files keep their merge short. Each holds at most 2 * one_row_in ids.
-        summary = ids.coalesce(summaries).freqItems(["account_id"], 0.5 / one_row_in)
+        summary = ids.coalesce(task_slots(spark)).freqItems(["account_id"], 0.5 / one_row_in)
         candidates = summary.select(F.explode("account_id_freqItems").alias("candidate"))
         return (
             ids.join(F.broadcast(candidates), F.col("account_id") == F.col("candidate"), "left")

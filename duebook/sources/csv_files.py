@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType, StructType
 
 from duebook.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_token
 from duebook.operators.frames import quoted_name
-from duebook.operators.skew import estimated_bytes
+from duebook.operators.skew import estimated_bytes, task_slots
 from duebook.schemas import TEXT, Feed, schema_of
 from duebook.sources.files import exists, join_path
 from duebook.sources.large_csv import read_large_csv
@@ -25,8 +25,10 @@ CSV_OPTIONS = {
 # A file with another header than the first, or a row of another width, stops the read.
 STRICT_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# Files up to this size are read by one task each. With a larger one, all are split.
+# Splitting files is several times the work of reading each in one task. It is done when one file is
+# both large, and so far above a task's fair share that everything else would wait for it.
 LARGE_FILE_BYTES = 256 * 2**20
+FAIR_SHARES_PER_FILE = 8
 
 
 def _typed_value(name: str, data_type: DataType) -> str:
@@ -58,10 +60,12 @@ def infer_schema(text_rows: DataFrame) -> StructType:
 
 
 def _has_large_file(scan: DataFrame, path: str) -> bool:
-    if estimated_bytes(scan) <= LARGE_FILE_BYTES:
+    spark, total_bytes = scan.sparkSession, estimated_bytes(scan)
+    limit = max(LARGE_FILE_BYTES, FAIR_SHARES_PER_FILE * total_bytes // task_slots(spark))
+    if total_bytes <= limit:
         return False
-    files = scan.sparkSession.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > LARGE_FILE_BYTES).select("length").isEmpty()
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > limit).select("length").isEmpty()
 
 
 def read_csv(

@@ -30,6 +30,7 @@ def reader(request, spark, tiny_splits, monkeypatch):
     if request.param == "whole files":
         return spark
     monkeypatch.setattr("duebook.sources.csv_files.LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr("duebook.sources.csv_files.FAIR_SHARES_PER_FILE", 0)
     return tiny_splits
 
 
