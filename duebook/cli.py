@@ -1,4 +1,4 @@
-"""The command line: ``python -m duebook run``, ``job`` and ``jobs``."""
+"""The command line: ``python -m duebook run``, ``job``, ``jobs`` and ``stream``."""
 
 import argparse
 import importlib
@@ -10,17 +10,36 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.functions.promises import Terms
 from duebook.plans.medallion import raw_to_gold
 from duebook.session import build_session
+from duebook.sources.book import open_book
 from duebook.sources.lakehouse import FORMAT_OPTIONS, Lakehouse
+from duebook.streaming.alerts import BrokenPromiseAlerts
+from duebook.streaming.base import LandingZone
+from duebook.streaming.contacts import AgentActivity, ContactEpisodes
+from duebook.streaming.ingest import ActivityIngest, OrphanReplay, SilverAccounts
+from duebook.streaming.kpis import KeptRates, MonthlyCash
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "incremental", "models")
 _RESULTS = "results"
 
+_STREAMS = {
+    "activity_ingest": ActivityIngest,
+    "silver_accounts": SilverAccounts,
+    "orphan_replay": OrphanReplay,
+    "monthly_cash": MonthlyCash,
+    "kept_rates": KeptRates,
+    "broken_promise_alerts": BrokenPromiseAlerts,
+    "agent_activity": AgentActivity,
+    "contact_episodes": ContactEpisodes,
+}
+
 # How the text of an option becomes a value, by the type of the option's default.
 _OPTION_PARSERS = {
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     date: date.fromisoformat,
+    Terms: lambda text: Terms(*map(float, text.split(","))),
     tuple: lambda text: tuple(map(int, text.split(","))),
 }
 
@@ -50,7 +69,7 @@ def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
         try:
             kind = type(defaults[name])
             options[name] = _OPTION_PARSERS.get(kind, kind)(text)
-        except (KeyError, ValueError):
+        except (KeyError, TypeError, ValueError):
             raise SystemExit(
                 f"Cannot use {assignment!r}. {job.__name__} takes: {_describe(defaults) or 'no options'}"
             ) from None
@@ -100,6 +119,19 @@ def _job(arguments: argparse.Namespace) -> None:
     result.show(arguments.rows, truncate=40)
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    job_type = _STREAMS[arguments.name]
+    needs_accounts = "accounts" in inspect.signature(job_type).parameters
+    if needs_accounts and not arguments.book_dir:
+        raise SystemExit(f"{arguments.name} checks rows against the accounts of a book. Give --book-dir.")
+    spark = _session(arguments)
+    accounts = [open_book(spark, arguments.book_dir).accounts] if needs_accounts else []
+    landing = LandingZone(arguments.landing_dir, arguments.landing_format)
+    job = job_type(landing, Lakehouse(spark, arguments.output_dir), *accounts)
+    job.catch_up()
+    job.result().show(arguments.rows, truncate=40)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(book_jobs().items()):
         print(f"{name} {_describe(job.__kwdefaults__)}\n    {inspect.getdoc(job).splitlines()[0]}")
@@ -108,26 +140,35 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    shared.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the output")
     shared.add_argument("--rows", type=int, default=20, help="how many rows of a table to print")
+    batch = argparse.ArgumentParser(add_help=False, parents=[shared])
+    batch.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the output")
 
     parser = argparse.ArgumentParser(prog="duebook", description="Analytics for overdue accounts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", parents=[shared], help="take raw CSV tables to Gold")
+    run = commands.add_parser("run", parents=[batch], help="take raw CSV tables to Gold")
     run.add_argument("raw_dir", help="folder with <feed>.csv or <feed>/ for each of the six feeds")
     run.add_argument("output_dir", help="root of the bronze, silver and gold layers")
     run.add_argument("--resume", action="store_true", help="complete the latest run there")
     run.add_argument("--ingested-at", type=datetime.fromisoformat, help="time to stamp rows with")
     run.set_defaults(command=_run)
 
-    job = commands.add_parser("job", parents=[shared], help="run one job on a book")
+    job = commands.add_parser("job", parents=[batch], help="run one job on a book")
     job.add_argument("name")
     job.add_argument("book_dir", help="output of a run, or a folder of <feed>.parquet tables")
     job.add_argument("options", nargs="*", metavar="option=value")
     job.add_argument("--output-dir", help="where to keep the job's tables and its result")
     job.set_defaults(command=_job)
 
+    stream = commands.add_parser("stream", parents=[shared], help="process newly landed files, then stop")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("landing_dir", help="folder with a sub-folder of files for each feed")
+    stream.add_argument("output_dir", help="root of the stream's tables and checkpoints")
+    stream.add_argument("--book-dir", help="the book with the accounts to check rows against")
+    stream.add_argument("--landing-format", choices=FORMAT_OPTIONS, default="parquet")
+    stream.set_defaults(command=_stream)
+
     commands.add_parser("jobs", help="list the jobs and their options").set_defaults(command=_list_jobs)
     return parser
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.money import clamp_share, ratio
+from duebook.functions.money import clamp_share, ratio, round_half_even
 from duebook.operators.frames import literal_rows, stack
 from duebook.sources.book import Book
 from duebook.sources.lakehouse import MODELS, Lakehouse
@@ -76,8 +76,11 @@ def fit_share_model(
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """The rows with the model's prediction, from 0 to 1 and never null, as ``name``."""
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+    """The rows with the model's prediction, from 0 to 1 and never null, as ``name``.
+
+    It is given to eight places. Digits far beyond those vary with the order in which tasks finish.
+    """
+    return model.transform(rows).select(*rows.columns, round_half_even(F.col("prediction"), 8).alias(name))
 
 
 def measure_quality(scored: DataFrame, target: str, prediction: str) -> DataFrame:

@@ -14,7 +14,7 @@ from duebook.operators.frames import stack
 from duebook.operators.running import running_sum
 from duebook.operators.temporal import event_days, first_day_from
 from duebook.schemas import MONEY_TOTAL, PAYMENTS
-from duebook.sources.book import open_book
+from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import GOLD, Lakehouse
 from duebook.sources.scratch import materialize
 
@@ -81,10 +81,11 @@ def balance_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
     def accounts_through(percentile: Column) -> Column:
         return F.call_function("div", percentile * accounts + 99, F.lit(100))
 
-    through, ahead, percentile = F.col("through"), F.col("through") - F.col("count"), F.col("percentile")
-    overlap = (
-        F.least(through, accounts_through(percentile)) - F.greatest(ahead, accounts_through(percentile - 1))
-    )
+    # A balance holds the positions after "ahead" and up to "through".
+    through, percentile = F.col("through"), F.col("percentile")
+    ahead = through - F.col("count")
+    overlap_start = F.greatest(ahead, accounts_through(percentile - 1))
+    overlap = F.least(through, accounts_through(percentile)) - overlap_start
     # These windows run over the hundred rows of the result.
     so_far = Window.orderBy("percentile")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -141,16 +142,11 @@ def vintage_recovery_curves(
     )
 
 
-def month_end_ageing(
-    spark: SparkSession, book_dir: str, *, first_day: date = BOOK_START, last_day: date = LAST_CLOSED_DAY
-) -> DataFrame:
-    """Rebuild what was outstanding in each age bucket at every month end of the period.
+def _amounts_owed(book: Book, last_day: date) -> DataFrame:
+    """What each account ``owed`` after its placement month and each later month with cash.
 
-    Accounts are not repeated for each month. Each yields a change only in the months when it is
-    placed or receives cash. The changes are summed per placement day, which is all that the bucket
-    depends on, and then accumulated over the months.
+    Cash is summed per month first, so an account's window has one row per month at most.
     """
-    book = open_book(spark, book_dir)
     placed = book.accounts.where(F.col("placement_date") <= last_day).select(
         "account_id", "placement_date", "original_balance", month_start("placement_date").alias("month")
     )
@@ -160,29 +156,37 @@ def month_end_ageing(
         .groupBy("account_id", month_start("cash_date").alias("month"))
         .agg(F.sum("amount").alias("cash"), F.bool_or("is_settlement").alias("settles"))
     )
+    # Within a month the cash, whose placement date is null, comes before the placement.
     history = Window.partitionBy("account_id").orderBy("month", "placement_date")
-    balance = F.max("original_balance").over(history) - F.coalesce(F.sum("cash").over(history), F.lit(0))
+    balance = F.max("original_balance").over(history) - F.zeroifnull(F.sum("cash").over(history))
     is_outstanding = (balance > 0) & (F.count_if("settles").over(history) == 0)
-    owed, owed_before = F.col("owed"), F.lag("owed", default=0).over(history)
+    positions = stack([placed, cash]).select(
+        "account_id",
+        "month",
+        F.max("placement_date").over(history).alias("placed_on"),
+        F.when(is_outstanding, balance).otherwise(0).alias("owed"),
+    )
+    return positions.where(F.col("placed_on").isNotNull())
+
+
+def month_end_ageing(
+    spark: SparkSession, book_dir: str, *, first_day: date = BOOK_START, last_day: date = LAST_CLOSED_DAY
+) -> DataFrame:
+    """Rebuild what was outstanding in each age bucket at every month end of the period.
+
+    Accounts are not repeated for each month. Each yields a change only in the months when it is
+    placed or receives cash. The changes are summed per placement day, which is all that the bucket
+    depends on, and each sum then counts at the end of its own month and of every later one.
+    """
+    owed = F.col("owed")
+    owed_before = F.lag(owed, default=0).over(Window.partitionBy("account_id").orderBy("month"))
     changes = (
-        stack([placed, cash])
-        .withColumns(
-            {
-                "placed_on": F.max("placement_date").over(history),
-                "owed": F.when(is_outstanding, balance).otherwise(0),
-            }
-        )
-        .select(
-            "placed_on",
-            "month",
-            ((owed > 0).cast("int") - (owed_before > 0).cast("int")).alias("accounts"),
-            (owed - owed_before).alias("balance"),
-        )
-        .where(F.col("placed_on").isNotNull())
+        _amounts_owed(open_book(spark, book_dir), last_day)
+        .withColumn("accounts", (owed > 0).cast("int") - (owed_before > 0).cast("int"))
+        .withColumn("balance", owed - owed_before)
         .groupBy("placed_on", "month")
         .agg(F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
     )
-    # A change holds at the end of its own month and of every later one.
     return (
         changes.withColumn("month_end", F.explode(month_ends(first_day, last_day)))
         .where(F.col("month_end") >= F.col("month"))

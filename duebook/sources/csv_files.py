@@ -34,12 +34,10 @@ FAIR_SHARES_PER_FILE = 8
 def _typed_value(name: str, data_type: DataType) -> str:
     """SQL for one column. As text, a whole table's expressions reach Spark in a single call."""
     column, type_name = quoted_name(name), data_type.simpleString()
-    complaint = f"concat('Not a {type_name}: ', to_json(struct({column})))"
-    value = (
-        column
-        if data_type == TEXT
-        else f"coalesce(try_cast({column} AS {type_name}), raise_error({complaint}))"
-    )
+    value = column
+    if data_type != TEXT:
+        complaint = f"concat('Not a {type_name}: ', to_json(struct({column})))"
+        value = f"coalesce(try_cast({column} AS {type_name}), raise_error({complaint}))"
     return f"CASE WHEN {column} NOT IN {NULL_TOKENS} THEN {value} END AS {column}"
 
 

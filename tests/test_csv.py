@@ -57,7 +57,8 @@ def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path):
 
 def test_columns_are_matched_by_name_and_unknown_ones_pass(reader, tmp_path):
     (tmp_path / "p.csv").write_bytes(b'amount,my.note,payment_date\r\n1.50,007,NA\r\nnull,"",2026-06-01\r\n')
-    payments = read_csv(reader, str(tmp_path / "p.csv"), PAYMENTS.schema)
+    numbered = read_csv(reader, str(tmp_path / "p.csv"), PAYMENTS.schema, order_column="place")
+    payments = numbered.orderBy("place").drop("place")
     assert payments.dtypes == [("amount", "decimal(18,2)"), ("my.note", "string"), ("payment_date", "date")]
     assert texts(payments) == ["1.50 007 None", "None None 2026-06-01"]
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from duebook.cli import book_jobs
+from duebook.cli import book_jobs, job_options
 from duebook.specs import spec_names, spec_sql
 from tests.support.background import run_selected_cases
 from tests.support.compare import assert_matches_sql
@@ -31,3 +31,28 @@ def sql_comparisons(request, spark, large_spark, data_dir, hostile_book, empty_b
 @pytest.mark.parametrize("job", spec_names())
 def test_job_matches_its_sql(request, sql_comparisons, job, book):
     sql_comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize(
+    ("job", "option", "default_sql", "changed_sql"),
+    [
+        ("account_ageing", "as_of=2025-07-31", "2026-06-01", "2025-07-31"),
+        ("agent_worklist", "quiet_days=0", "last_contact_date > 30", "last_contact_date > 0"),
+        ("approx_hot_accounts", "one_row_in=10", "estimated_rows * 1000", "estimated_rows * 10"),
+        ("broken_ptp_streaks", "least_streak=3", "max(length) >= 2", "max(length) >= 3"),
+        ("contact_frequency_breaches", "weekly_limit=1", "week_contacts > 7", "week_contacts > 1"),
+        ("expected_ptp_cash", "as_of=2026-01-01", "2026-06-01", "2026-01-01"),
+        ("instalment_terms", "promise_terms=100,0.25,1", "promise_base * 0.1e0", "promise_base * 0.25e0"),
+        ("month_end_ageing", "last_day=2025-01-15", "range(29)", "range(12)"),
+        ("payment_contact_attribution", "within_days=0", "BETWEEN 0 AND 30", "BETWEEN 0 AND 0"),
+        ("ptp_payment_match", "as_of=2025-07-01", "2026-06-01", "2025-07-01"),
+        ("settlement_payment_overlap", "within_days=30", "<= 7", "<= 30"),
+    ],
+)
+def test_option_changes_the_result_as_it_does_in_sql(
+    spark, hostile_book, job, option, default_sql, changed_sql
+):
+    function, statement = book_jobs()[job], spec_sql(job)
+    assert default_sql in statement
+    result = function(spark, hostile_book, **job_options(function, [option]))
+    assert_matches_sql(result, hostile_book, statement.replace(default_sql, changed_sql))

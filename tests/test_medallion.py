@@ -12,7 +12,7 @@ from duebook.plans.gold import GOLD_TABLES
 from duebook.plans.medallion import MedallionRun, raw_to_gold
 from duebook.quality.rejections import rejection_counts
 from duebook.reports.accounts import account_summary
-from duebook.schemas import INGESTED_TS, PAYMENTS, RAW_FEEDS
+from duebook.schemas import INGESTED_TS, PAYMENTS, RAW_FEEDS, SETTLEMENTS
 from duebook.sources.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from duebook.specs import spec_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows, sql_rows
@@ -143,6 +143,17 @@ def test_job_command_takes_options_and_stores_the_result(command, spark, book, t
     assert set(rows(Lakehouse(spark, str(tmp_path)).read("results", "agent_worklist"), "position")) == {(1,)}
 
 
+def test_stream_command_takes_in_landed_csv_files(command, report, book, tmp_path):
+    for feed in (PAYMENTS, SETTLEMENTS):
+        (tmp_path / feed.name).mkdir()
+        connect(book).view(feed.name).write_csv(str(tmp_path / feed.name / "all.csv"))
+    arguments = ["stream", "monthly_cash", tmp_path, tmp_path / "live", "--landing-format=csv", "--rows=99"]
+    with pytest.raises(SystemExit, match="--book-dir"):
+        command(*arguments)
+    printed = command(*arguments, "--book-dir", report.lakehouse.root)
+    assert all(str(total) in printed for *_, total in sql_rows(book, "FROM gold_months"))
+
+
 def test_commands_explain_themselves(command, book):
     assert "top_agents count=5" in command("jobs")
     with pytest.raises(SystemExit, match="top_agents takes: count=5"):
