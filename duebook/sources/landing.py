@@ -54,14 +54,13 @@ def file_headers(lines: DataFrame, **derived: Column) -> DataFrame:
     header = keep_first(lines, FILE, ["line_no"]).withColumn("names", split_fields(F.col("line_text")))
     distinct_names = F.array_distinct("names")
     positions = F.transform(distinct_names, lambda name: F.array_position("names", name).cast("int"))
-    return materialize(
-        header.select(
-            *FILE,
-            F.col("line_no").alias("header_line_no"),
-            F.array_size("names").alias("width"),
-            F.map_from_arrays(distinct_names, positions).alias("columns"),
-        ).withColumns(derived)
+    headers = header.select(
+        *FILE,
+        F.col("line_no").alias("header_line_no"),
+        F.array_size("names").alias("width"),
+        F.map_from_arrays(distinct_names, positions).alias("columns"),
     )
+    return materialize(headers.withColumns(derived), compress=False)
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -31,6 +31,6 @@ def with_places(scan: DataFrame) -> DataFrame:
         .withColumns({name: F.sum("rows").over(span) - F.col("last_id") for name, span in spans.items()})
         .drop("rows", "last_id")
     )
-    shifted = lookup(marked, materialize(shifts), split)
+    shifted = lookup(marked, materialize(shifts, compress=False), split)
     numbered = shifted.withColumns({name: F.col(name) + F.col("_row_id") for name in spans})
     return numbered.drop("_split_start", "_row_id")

@@ -9,6 +9,8 @@ from duebook.sources.files import discard_at_exit, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,12 +28,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(_shared_folder(spark), "duebook", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, compress: bool = True) -> DataFrame:
     """Compute ``rows`` once into a working table and read it back, which cuts its lineage.
 
-    The table lasts as long as the application.
+    The table lasts as long as the application. Spark decides on broadcasts by file size, so a very
+    repetitive table that is to be joined should not be compressed: it would pass for far smaller than
+    it is in memory.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**({} if compress else _UNCOMPRESSED)).parquet(path)
     discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.operators.cleaning import (
-    clean_accounts,
-    clean_facts,
-    keep_positive,
-    valid_ids,
-)
+from duebook.operators.cleaning import clean_accounts, clean_facts, keep_positive, valid_ids
 from duebook.operators.frames import stack
 from duebook.operators.joins import anti_join, semi_join
 from duebook.plans.bronze import stamp
 from duebook.schemas import ACCOUNTS, ACTIVITIES, INGESTED_TS, INSTANT, PAYMENTS, RATIO, TEXT, schema_of
+from duebook.session import run_concurrently
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import BRONZE, QUARANTINE, SILVER, STATE, Lakehouse
 from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, rows_of
@@ -35,8 +31,11 @@ class ActivityIngest(StreamJob):
 
     def _ingest(self, delivery: str, batch: DataFrame) -> None:
         stored = self.bronze.append(delivery, stamp(batch))
-        self.silver.append(delivery, clean_facts(ACTIVITIES, stored, self._account_ids))
-        self.orphans.append(delivery, anti_join(stored, self._account_ids, ["account_id"]))
+        routes = {
+            self.silver: clean_facts(ACTIVITIES, stored, self._account_ids),
+            self.orphans: anti_join(stored, self._account_ids, ["account_id"]),
+        }
+        run_concurrently(self.spark, lambda table: table.append(delivery, routes[table]), routes)
 
     def result(self) -> DataFrame:
         """For each delivery day, the rows in Bronze, in Silver and among the orphans."""
