@@ -43,5 +43,7 @@ def add_version(
     name = f"{sequence:08d}-{uuid.uuid4().hex[:8]}"
     version = Version(sequence, label, join_path(table_dir, name))
     write(version)
+    if len(finished_versions(spark, table_dir)) != sequence:
+        raise RuntimeError(f"Another writer changed {table_dir} during this write, which was not kept.")
     write_json(spark, join_path(table_dir, _MARKERS, f"{name}+{quote(label, safe='')}"), {})
     return version

@@ -77,6 +77,11 @@ def into_table(aggregates: DataFrame, table: DeliveryLog) -> DataStreamWriter:
     return as_deliveries(aggregates, store)
 
 
+def _dropped_rows(query: StreamingQuery) -> int:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+
+
 class StreamJob(ABC):
     """One or more streaming queries from a landing zone into a lakehouse."""
 
@@ -99,7 +104,7 @@ class StreamJob(ABC):
         return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
-        """Process the files that have landed since the last run, then stop."""
+        """Process the files that have landed since the last run, then stop. No row is lost unnoticed."""
         queries = self._start(availableNow=True)
         try:
             for query in queries:
@@ -107,6 +112,8 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        if any(map(_dropped_rows, queries)):
+            raise RuntimeError("Files landed out of order, and rows behind the watermark were not counted.")
 
     def is_running(self) -> bool:
         """Whether any of the queries that this object started is still active."""

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from duebook.domain import AS_OF
@@ -13,6 +14,7 @@ from duebook.schemas import ACCOUNT_UPDATES, ACCOUNTS, PAYMENTS, TEXT, WHOLE, sc
 from duebook.sources.book import open_book
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import GOLD, Lakehouse
+from duebook.sources.versions import add_version, finished_versions
 from duebook.specs import spec_sql
 from tests.support.books import frame, table, write_book
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows, texts
@@ -33,6 +35,15 @@ def test_log_ignores_repeated_and_unfinished_deliveries(spark):
     assert_same_rows(log.read(), [("a", 1), ("c", 3)])
 
 
+def test_write_that_another_writer_overtook_is_not_kept(spark, tmp_path):
+    def slow_write(_):
+        add_version(spark, str(tmp_path), "fast", lambda version: None)
+
+    with pytest.raises(RuntimeError, match="Another writer"):
+        add_version(spark, str(tmp_path), "slow", slow_write)
+    assert [version.label for version in finished_versions(spark, str(tmp_path))] == ["fast"]
+
+
 def test_totals_stay_right_across_snapshots(spark):
     totals = KeyedTable(Lakehouse(spark), GOLD, "totals", TOTALS, ["key"], snapshot_every=2)
     for day in [1, 2, 3, 2, 4]:

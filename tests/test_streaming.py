@@ -230,6 +230,15 @@ def test_agent_periods_take_contacts_up_to_seven_days_late(landing, lakehouse, a
     assert texts(job.set_aside.read(), "landed_date") == ["2026-03-18"] * 2
 
 
+def test_file_that_lands_out_of_order_is_reported(landing, lakehouse, accounts, deliver):
+    job = AgentActivity(landing, lakehouse, accounts)
+    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-05-01", "2026-05-01", None))
+    job.catch_up()
+    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-01-01", "2026-01-01", None))
+    with pytest.raises(RuntimeError, match="out of order"):
+        job.catch_up()
+
+
 def test_episodes_close_in_time_and_open_ones_survive_restarts(landing, lakehouse, accounts, deliver):
     job = ContactEpisodes(landing, lakehouse, accounts)
     assert rows(job.result()) == []
