@@ -20,6 +20,9 @@ RAISED = "raised"
 LOWERED = "lowered"
 WITHDRAWN = "withdrawn"
 
+# The last closed day until the first rows land.
+_NO_DAY = date(1900, 1, 1)
+
 # A promise's own id may be missing or repeated, so each row gets a key when it is stored.
 _PROMISE = schema_of(
     promise_key=TEXT, ptp_id=TEXT, account_id=TEXT, created_date=DAY, promised_date=DAY, promised_amount=MONEY
@@ -90,7 +93,7 @@ class BrokenPromiseAlerts(StreamJob):
             (day_over,) = batch.agg(F.date_sub(F.max("landed_date"), 1)).first()
         last_day = self._last_day or date.today() - timedelta(1)
         self._reassess(
-            delivery, new_promises.result(), new_payments.result(), min(day_over or date.min, last_day)
+            delivery, new_promises.result(), new_payments.result(), min(day_over or _NO_DAY, last_day)
         )
 
     def _reassess(
@@ -101,10 +104,10 @@ class BrokenPromiseAlerts(StreamJob):
         closed_days = dict(name.split("@") for name in self._alerts.deliveries())
         if delivery in closed_days:
             return
-        closed_before = max(map(date.fromisoformat, closed_days.values()), default=None)
-        closed_day = max(closed_before or day_over, day_over)
+        closed_before = max(map(date.fromisoformat, closed_days.values()), default=_NO_DAY)
+        closed_day = max(closed_before, day_over)
         due = F.col("promised_date")
-        was_due = due <= closed_before if closed_before else F.lit(False)
+        was_due = due <= closed_before
         standing = self._alerts.matching(new_payments, ["account_id"]).where(F.col("event") != WITHDRAWN)
         candidates = stack(
             [

@@ -180,6 +180,7 @@ def test_alerts_are_raised_when_due_then_lowered_then_withdrawn(landing, lakehou
         job.catch_up()
 
     job = BrokenPromiseAlerts(landing, lakehouse, accounts, last_day=date(2026, 6, 1))
+    pay()
     deliver(
         PTPS,
         "ptp_id account_id created_date promised_date promised_amount landed_date",
