@@ -15,7 +15,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.ranking import keep_first
 from duebook.schemas import LANDING_LINES, Feed
 from duebook.sources.positions import with_places
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import UNCOMPRESSED, materialize
 
 FILE = ("feed", "file_name")
 LINE = ("file_name", "line_no")
@@ -60,7 +60,7 @@ def file_headers(lines: DataFrame, **derived: Column) -> DataFrame:
         F.array_size("names").alias("width"),
         F.map_from_arrays(distinct_names, positions).alias("columns"),
     )
-    return materialize(headers.withColumns(derived), compress=False)
+    return materialize(headers.withColumns(derived), UNCOMPRESSED)
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:

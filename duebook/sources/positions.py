@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import UNCOMPRESSED, materialize
 
 PLACE_COLUMNS = ("_file", "_row_in_file", "_position")
 
@@ -31,6 +31,6 @@ def with_places(scan: DataFrame) -> DataFrame:
         .withColumns({name: F.sum("rows").over(span) - F.col("last_id") for name, span in spans.items()})
         .drop("rows", "last_id")
     )
-    shifted = lookup(marked, materialize(shifts, compress=False), split)
+    shifted = lookup(marked, materialize(shifts, UNCOMPRESSED), split)
     numbered = shifted.withColumns({name: F.col(name) + F.col("_row_id") for name in spans})
     return numbered.drop("_split_start", "_row_id")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,9 @@ from duebook.sources.files import discard_at_exit, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Spark decides on broadcasts by file size, so a very repetitive table that is to be joined should not
+# be compressed: it would pass for far smaller than it is in memory.
+UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,14 +31,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(_shared_folder(spark), "duebook", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, *, compress: bool = True) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table and read it back, which cuts its lineage.
 
-    The table lasts as long as the application. Spark decides on broadcasts by file size, so a very
-    repetitive table that is to be joined should not be compressed: it would pass for far smaller than
-    it is in memory.
+    The table lasts as long as the application. ``options`` go to the Parquet writer.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.options(**({} if compress else _UNCOMPRESSED)).parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
