@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duebook.llm.arrays import owners, runs, sort_order
+from duebook.llm.arrays import runs, sort_order
 
 # How many features may join the working set at once, and the longest step that a parameter takes.
 _NEW_FEATURES = 128
@@ -28,6 +28,10 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     sizes: np.ndarray
 
+    def rows_of(self, cells: np.ndarray) -> np.ndarray:
+        """The row of each of the given cells."""
+        return np.cumsum(self.sizes).searchsorted(cells, "right")
+
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
@@ -47,7 +51,7 @@ class OrdinalModel(NamedTuple):
         is_weighted[self.features] = True
         cells = np.flatnonzero(is_weighted.take(rows.features, mode="clip"))
         terms = rows.values[cells] * self.weights[self.features.searchsorted(rows.features[cells])]
-        scores = np.bincount(np.cumsum(rows.sizes).searchsorted(cells, "right"), terms, len(rows.sizes))
+        scores = np.bincount(rows.rows_of(cells), terms, len(rows.sizes))
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
@@ -76,8 +80,7 @@ class _Fit:
 
     def __init__(self, rows: SparseRows, levels: np.ndarray, thresholds: np.ndarray, l1: float, l2: float):
         self._rows, self._levels, self._l1, self._l2 = rows, levels, l1, l2
-        self._row_of_cell = owners(rows.sizes).astype(np.int32)
-        self._spread = np.sqrt(np.bincount(rows.features, np.square(rows.values)) + 1)
+        self._spread = np.sqrt(self._per_feature(np.square(rows.values)) + 1)
         self._scores = np.zeros(len(levels))
         self.cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         self.weights = np.zeros(len(self._spread))
@@ -91,7 +94,7 @@ class _Fit:
         """Feature, rows and values: of those in use and those that pull hardest, strongest first."""
         lower, upper = self._cumulative(slice(None))
         slopes = np.repeat((1 - lower - upper).astype(np.float32), self._rows.sizes) * self._rows.values
-        pull = (np.abs(np.bincount(self._rows.features, slopes)) - self._l1) / self._spread
+        pull = (np.abs(self._per_feature(slopes)) - self._l1) / self._spread
         waiting = np.flatnonzero((pull > 0) & (self.weights == 0))
         is_chosen = self.weights != 0
         is_chosen[waiting[np.argsort(-pull[waiting], kind="stable")[:_NEW_FEATURES]]] = True
@@ -99,7 +102,7 @@ class _Fit:
         cells = cells[sort_order(self._rows.features[cells])]
         starts, _ = runs(self._rows.features[cells])
         columns = [
-            (self._rows.features[own[0]], self._row_of_cell[own], self._rows.values[own].astype(float))
+            (self._rows.features[own[0]], self._rows.rows_of(own), self._rows.values[own].astype(float))
             for own in np.split(cells, starts)[1:]
         ]
         return sorted(columns, key=lambda column: -pull[column[0]])
@@ -118,6 +121,11 @@ class _Fit:
         for cut in range(1, len(self.cuts) - 1):
             self._move_cut(cut)
 
+    def _per_feature(self, cell_values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(int(self._rows.features.max(initial=0)) + 1, cell_values.dtype)
+        np.add.at(totals, self._rows.features, cell_values)
+        return totals
+
     def _cumulative(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The chance of a level below each row's own, and of one that is not above it."""
         levels, scores = self._levels[rows], self._scores[rows]

@@ -137,6 +137,11 @@ class Words(NamedTuple):
         hashes[long_words] += sums(mix(rest ^ mix(depth)), offsets_of(pieces))
         return hashes + lengths.view(np.uint64)
 
+    def stem_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least ``length`` bytes, at most 8, and a hash of those first bytes."""
+        words = np.flatnonzero(self.ends - self.starts >= length)
+        return words, mix(~(eight_bytes(self.data)[self.starts[words]] & _LEADING_BYTES[length]))
+
     def column(self) -> pa.Array:
         """One value per word."""
         return binary_column(self.data[self.data != SPACE], offsets_of(self.ends - self.starts))

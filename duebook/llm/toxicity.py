@@ -1,7 +1,8 @@
-"""The severity of toxic language in a text, by ordinal regression on its hashed words.
+"""The severity of toxic language in a text, by ordinal regression on its hashed words and stems.
 
-Words are the lower-cased runs of letters, marks and digits of the whole text. A feature is the logarithm
-of one plus the number of times that a word occurs, so a short insult in a long text is not diluted.
+Words are the lower-cased runs of letters, marks and digits of the whole text. Their first few bytes serve
+as stems, so that what is learned of one form of a word holds for its others. A feature is the logarithm
+of one plus the rate at which a word or stem occurs.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,11 @@ from duebook.llm.rows import Columns, carry_texts, named
 from duebook.llm.text import NON_ALPHANUMERIC, Texts, list_column, word_rule
 from duebook.operators.ranking import keep_first
 
-FEATURE_BITS = 22
+FEATURE_BITS = 21
+STEM_BYTES = (4, 6)
+
+# Rates are per this many words. A text counts as longer by half of it, so that tiny ones do not soar.
+RATE_WORDS = 200
 
 _WORDS = word_rule(NON_ALPHANUMERIC, fold_case=True)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -27,11 +32,15 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 def _features(texts: pa.Array) -> SparseRows:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), _OTHER_SEPARATORS, " ")
     words = Texts.of(plain).words(_WORDS)
-    cells = np.sort(owners(words.counts) << FEATURE_BITS | (words.hashes() >> 64 - FEATURE_BITS).view(np.int64))
+    rows, terms = owners(words.counts) << FEATURE_BITS, [(slice(None), words.hashes())]
+    terms += [words.stem_hashes(length) for length in STEM_BYTES]
+    cells = np.concatenate([rows[own] | (hashes >> 64 - FEATURE_BITS).view(np.int64) for own, hashes in terms])
+    cells.sort()
     starts, counts = runs(cells)
     features = (cells[starts] & (1 << FEATURE_BITS) - 1).astype(np.int32)
     sizes = np.bincount(cells[starts] >> FEATURE_BITS, minlength=len(texts))
-    return SparseRows(features, np.log1p(counts, dtype=np.float32), sizes)
+    rates = counts * np.repeat(RATE_WORDS / (words.counts + RATE_WORDS / 2), sizes)
+    return SparseRows(features, np.log1p(rates, dtype=np.float32), sizes)
 
 
 def _feature_columns(texts: pa.Array) -> Columns:
@@ -43,7 +52,7 @@ def train_severity_model(
     docs: DataFrame,
     grades: DataFrame,
     *,
-    max_examples: int = 12_000,
+    max_examples: int = 10_000,
     l1: float = 0.5,
     l2: float = 0.01,
     id_col: str = "doc_id",
