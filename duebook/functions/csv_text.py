@@ -16,7 +16,7 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 _WHOLE_NUMBER = r"\A-?[0-9]{1,15}\z"
 _NUMBER = r"\A-?[0-9]{1,15}(?:[.][0-9]+)?\z"
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -49,7 +49,7 @@ def is_number(text: Column) -> Column:
 
 def is_day(text: Column) -> Column:
     """Whether the text is a ``YYYY-MM-DD`` day that exists in the calendar; null for a null."""
-    return text.rlike(_ISO_DAY) & (text.isNull() | text.try_cast("date").isNotNull())
+    return text.rlike(ISO_DAY) & (text.isNull() | text.try_cast("date").isNotNull())
 
 
 def narrowest_type(text: Column) -> Column:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from duebook.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_token
+from duebook.functions.csv_text import ISO_DAY, NULL_TOKENS, narrowest_type, null_if_token
 from duebook.operators.frames import quoted_name
-from duebook.operators.skew import estimated_bytes, task_slots
-from duebook.schemas import TEXT, Feed, schema_of
+from duebook.schemas import DAY, TEXT, Feed, schema_of
 from duebook.sources.files import exists, join_path
-from duebook.sources.large_csv import read_large_csv
 from duebook.sources.positions import PLACE_COLUMNS, with_places
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
@@ -25,19 +23,18 @@ CSV_OPTIONS = {
 # A file with another header than the first, or a row of another width, stops the read.
 STRICT_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# Splitting files is several times the work of reading each in one task. It is done when one file is
-# both large, and so far above a task's fair share that everything else would wait for it.
-LARGE_FILE_BYTES = 256 * 2**20
-FAIR_SHARES_PER_FILE = 8
-
 
 def _typed_value(name: str, data_type: DataType) -> str:
     """SQL for one column. As text, a whole table's expressions reach Spark in a single call."""
     column, type_name = quoted_name(name), data_type.simpleString()
     value = column
     if data_type != TEXT:
+        value = f"try_cast({column} AS {type_name})"
+        if data_type == DAY:
+            # A cast alone would take "2026" for the first of January, and ignore anything after a day.
+            value = f"if({column} RLIKE r'{ISO_DAY}', {value}, NULL)"
         complaint = f"concat('Not a {type_name}: ', to_json(struct({column})))"
-        value = f"coalesce(try_cast({column} AS {type_name}), raise_error({complaint}))"
+        value = f"coalesce({value}, raise_error({complaint}))"
     return f"CASE WHEN {column} NOT IN {NULL_TOKENS} THEN {value} END AS {column}"
 
 
@@ -57,15 +54,6 @@ def infer_schema(text_rows: DataFrame) -> StructType:
     return schema_of(**dict(zip(text_rows.columns, map(DataType.fromDDL, type_names))))
 
 
-def _has_large_file(scan: DataFrame, path: str) -> bool:
-    spark, total_bytes = scan.sparkSession, estimated_bytes(scan)
-    limit = max(LARGE_FILE_BYTES, FAIR_SHARES_PER_FILE * total_bytes // task_slots(spark))
-    if total_bytes <= limit:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > limit).select("length").isEmpty()
-
-
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, order_column: str | None = None
 ) -> DataFrame:
@@ -73,19 +61,15 @@ def read_csv(
 
     Without a ``schema`` the types are inferred, which takes one more pass.
 
-    If the files have no column named ``order_column``, it is added. It rises with file and line,
-    and may have gaps.
+    If the files have no column named ``order_column``, it is added: the number of each record, from 1,
+    with the files in order of their paths.
+
+    A value may hold line breaks and a stray quote need not open one, so where a record starts can only
+    be told by reading from the top. Each file is therefore read by one task, whatever its size.
     """
     rows = spark.read.options(**STRICT_READ_OPTIONS).csv(path)
-    header = rows.columns
-    needs_order = order_column is not None and order_column not in header
-    if _has_large_file(rows, path):
-        rows = read_large_csv(spark, path, header)
-    elif needs_order:
-        rows = with_places(rows)
-    if needs_order:
-        rows = rows.withColumn(order_column, F.col("_position").cast(TEXT))
-    rows = rows.drop(*PLACE_COLUMNS)
+    if order_column is not None and order_column not in rows.columns:
+        rows = with_places(rows).withColumn(order_column, F.col("_position").cast(TEXT)).drop(*PLACE_COLUMNS)
     return apply_types(rows, infer_schema(rows) if schema is None else schema)
 
 

@@ -8,7 +8,6 @@ from duebook.schemas import DEBTORS, PAYMENTS, RAW_FEEDS
 from duebook.sources import landing
 from duebook.sources.csv_files import read_csv, read_raw_feed, write_csv
 from duebook.sources.lakehouse import LANDED, QUARANTINE, Lakehouse
-from duebook.sources.large_csv import read_large_csv
 from tests.support.books import frame, table, write_book
 from tests.support.compare import assert_same_rows, rows, sql_rows, texts
 
@@ -24,14 +23,10 @@ def tiny_splits(spark):
     return session
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def reader(request, spark, tiny_splits, monkeypatch):
-    """A session in which files are read by one task each, or in which every file counts as large."""
-    if request.param == "whole files":
-        return spark
-    monkeypatch.setattr("duebook.sources.csv_files.LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr("duebook.sources.csv_files.FAIR_SHARES_PER_FILE", 0)
-    return tiny_splits
+@pytest.fixture(params=["small files", "large files"])
+def reader(request, spark, tiny_splits):
+    """A session in which every file is far below the size of a split, or far above it."""
+    return spark if request.param == "small files" else tiny_splits
 
 
 def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path):
@@ -74,10 +69,13 @@ def test_types_of_an_unknown_table_are_inferred(spark, tmp_path):
     ("second_file", "complaint"),
     [
         (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01,lots,EFT\n", "Not a decimal.*amount.*lots"),
+        (f"{PAYMENT_HEADER}\nP2,A1,2026,5,EFT\n", "Not a date.*2026"),
+        (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01 junk,5,EFT\n", "Not a date.*junk"),
         (f"{PAYMENT_HEADER}\nP2,A1\n", "MALFORMED_RECORD"),
+        (f'{PAYMENT_HEADER}\nP2,"never closed,2026-06-01,5,EFT\nP3,A1,,,\n', "MALFORMED_RECORD"),
         (
             "account_id,payment_id,payment_date,amount,payment_method\nA1,P2,,,\n",
-            "header does not conform|another header",
+            "header does not conform",
         ),
     ],
 )
@@ -95,24 +93,22 @@ def test_raw_feed_must_have_its_columns(spark, tmp_path):
         read_raw_feed(spark, str(tmp_path), PAYMENTS)
 
 
-def test_unclosed_quote_in_a_split_file_is_located(tiny_splits, tmp_path):
-    (tmp_path / "p.csv").write_text('a,b\n1,"two\nlines"\n2,"never closed\n3,x\n')
-    with pytest.raises(Exception, match="Unclosed quote in .*p.csv, line 4"):
-        read_large_csv(tiny_splits, str(tmp_path), ["a", "b"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_stray_quotes_long_records_and_any_line_end_read_alike_at_any_size(reader, tmp_path, line_end):
+    notes = ['wants 32" TV', "line\n" * 120_000, *(f"note {number}" for number in range(200))]
+    lines = ["kind,note", f"x,{notes[0]}", *(f'x,"{note}"' for note in notes[1:])]
+    (tmp_path / "n.csv").write_bytes(line_end.join(lines).encode())
+    numbered = read_csv(reader, str(tmp_path), DEBTORS.schema, order_column="src_order")
+    assert sorted(rows(numbered, "src_order", "note")) == list(enumerate(notes, start=1))
 
 
-def test_source_order_follows_files_and_lines(reader, tiny_splits, tmp_path):
+def test_source_order_follows_files_and_lines(reader, tmp_path):
     (tmp_path / "debtors").mkdir()
     for name, numbers in {"a.csv": range(1, 20), "b.csv": range(20, 400), "c.csv": range(400, 500)}.items():
         lines = ["debtor_id,region,age_band,employment_status", *(f"{number},North,," for number in numbers)]
         (tmp_path / "debtors" / name).write_text("\n".join(lines))
     debtors = read_raw_feed(reader, str(tmp_path), DEBTORS)
-    # Whole files are numbered by record. Split ones are numbered by line, so their headers count.
-    first_after_header = (1, 20, 400) if reader is tiny_splits else ()
-    expected = [
-        (str(number), number + sum(number >= first for first in first_after_header))
-        for number in range(1, 500)
-    ]
+    expected = [(str(number), number) for number in range(1, 500)]
     assert_same_rows(debtors.select("debtor_id", "src_order"), expected)
 
 
