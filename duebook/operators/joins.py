@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import SALT, HotKeys, fits_broadcast
+from duebook.operators.skew import HotKeys, fits_broadcast, needs_shuffle, seems_small
+from duebook.sources.scratch import materialize
 
 
 def plain_join(
@@ -37,21 +38,33 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``nulls_match`` null is a
-    key like any other. Hot keys are measured on ``rows``; if that is a stream or is costly to
-    compute twice, pass the stored table that it comes from as ``skew_from``.
+    key like any other. Hot keys are measured on ``rows``; if that is costly to compute twice,
+    pass the stored table that it comes from as ``skew_from``.
     """
-    join = partial(plain_join, keys=keys, how=how, nulls_match=nulls_match)
     if fits_broadcast(table):
-        return join(rows, table)
+        return plain_join(rows, table, keys, how, nulls_match=nulls_match)
+    return _shuffled_lookup(rows, table, keys, how, nulls_match, skew_from)
+
+
+def _shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    skew_from: DataFrame | None,
+) -> DataFrame:
+    def unbroadcast(side: DataFrame) -> DataFrame:
+        return side.hint("merge") if seems_small(side) else side
+
+    join = partial(plain_join, keys=keys, how=how, nulls_match=nulls_match)
     hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, keys)
     if not hot_keys:
-        return join(rows, table)
-    if rows.isStreaming:
-        # Forking a stream would change the number of sources, which its checkpoint has recorded.
-        return join(hot_keys.salt(rows), hot_keys.replicate(table), keys=hot_keys.salted_keys).drop(SALT)
-    is_hot = hot_keys.is_hot()
+        return join(rows, unbroadcast(table))
+    # Both joins read the table, so one that takes a shuffle to compute is stored first.
+    table, is_hot = materialize(table) if needs_shuffle(table) else table, hot_keys.is_hot()
     in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
-    return join(rows.where(~is_hot), table).unionByName(in_place)
+    return join(rows.where(~is_hot), unbroadcast(table)).unionByName(in_place)
 
 
 def semi_join(
@@ -63,17 +76,24 @@ def semi_join(
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """The rows whose key occurs in ``members``, any number of times, with columns unchanged."""
-    members = _key_set(members, keys)
-    matched = lookup(rows, members, keys, "left_semi", nulls_match=nulls_match, skew_from=skew_from)
-    return matched.to(rows.schema)
+    return _by_membership(rows, members, keys, "left_semi", nulls_match, skew_from)
 
 
 def anti_join(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``members``, with columns unchanged."""
-    return lookup(rows, _key_set(members, keys), keys, "left_anti").to(rows.schema)
+    return _by_membership(rows, members, keys, "left_anti", False, None)
 
 
-def _key_set(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys alone. Repeats are harmless in a broadcast, but must not be shuffled to one task."""
+def _by_membership(
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    skew_from: DataFrame | None,
+) -> DataFrame:
     members = members.select(*keys)
-    return members if fits_broadcast(members) else members.distinct()
+    # Repeated keys are harmless in a broadcast, but must not be shuffled to one task.
+    if fits_broadcast(members):
+        return plain_join(rows, members, keys, how, nulls_match=nulls_match).to(rows.schema)
+    return _shuffled_lookup(rows, members.distinct(), keys, how, nulls_match, skew_from).to(rows.schema)

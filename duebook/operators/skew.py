@@ -7,6 +7,7 @@ of this package look for hot keys themselves and treat them apart. Other keys pa
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from duebook.sources.files import parquet_rows
+
 SALT = "_salt"
 
 # The sample only chooses which keys are treated apart. It has no effect on any result.
@@ -24,6 +27,9 @@ LEAST_SAMPLED_ROWS = 5
 # A key is hot if it is larger than an average shuffle partition divided by this.
 PIECES_PER_PARTITION = 4
 
+# What a short text key takes as a row of a broadcast.
+BROADCAST_KEY_BYTES = 32
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
@@ -39,15 +45,34 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``. For a file scan it is the size of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows``. For a file scan it goes by the size of the files."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows.sparkSession)
+
+
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes more than scanning, filtering and projecting."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"(?m)^\W*(Aggregate|Join|Window) ", plan) is not None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether ``rows`` are within the session's broadcast threshold, also as rows times key width.
+
+    Millions of consecutive ids compress into a file that passes for small. The footers of the files
+    mostly show that there are few rows; failing that they are counted.
+    """
+    if not seems_small(rows):
+        return False
+    spark, files = rows.sparkSession, rows.inputFiles()
+    most = _broadcast_limit(spark) // BROADCAST_KEY_BYTES
+    has_footers = files and all(file.endswith(".parquet") for file in files)
+    return (has_footers and sum(parquet_rows(spark, file) for file in files) <= most) or rows.count() <= most
 
 
 @dataclass(frozen=True)
@@ -65,7 +90,7 @@ class HotKeys:
         keys per shuffle partition can exceed their share, which bounds what is collected.
         """
         key_types = {key: rows.schema[key].dataType for key in keys}
-        if fits_broadcast(rows):
+        if seems_small(rows):
             return cls(key_types)
         all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
         counts = (

@@ -51,6 +51,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows in the Parquet file at a URI, from its footer."""
+    open_input = _jvm_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(_jvm_class(spark, "java.net.URI")(path))
+    file = open_input(location, spark._jsc.hadoopConfiguration())
+    with closing(_jvm_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def write_json(spark: SparkSession, path: str, record: dict) -> None:
     """Write a small record as a JSON file, and any folders above it."""
     file_system, location = _locate(spark, path)

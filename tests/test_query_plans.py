@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from duebook.operators.joins import semi_join
+from duebook.operators.skew import seems_small
 from duebook.plans.gold import top_agents, total_cash_collected
 from duebook.reports.accounts import account_lookup
 from duebook.reports.agents import agent_worklist
@@ -55,6 +57,23 @@ def test_large_join_shuffles_each_side_once_and_hot_rows_never(
     assert shuffles(hot_keys.split("BroadcastExchange")[0]) == 0
 
 
+def test_both_joins_of_a_hot_lookup_read_accounts_that_were_deduplicated_once(
+    large_spark, hostile_book, every_row_sampled, plan_of
+):
+    book = open_book(large_spark, hostile_book)
+    plan = plan_of(book.with_account(book.well_formed(PAYMENTS), "assigned_agent"))
+    assert "Union" in plan and "Window" not in plan
+
+
+def test_millions_of_ids_in_a_small_file_are_not_broadcast(spark, tmp_path, plan_of):
+    numbered = spark.range(2_000_000).selectExpr("concat('ACC', id + 100000000) AS account_id")
+    numbered.write.parquet(str(tmp_path / "ids"), compression="zstd")
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    assert seems_small(ids)
+    assert "Broadcast" not in plan_of(semi_join(numbered, ids, ["account_id"]))
+    assert "Broadcast" in plan_of(semi_join(numbered, ids.where("account_id LIKE '%000'"), ["account_id"]))
+
+
 @pytest.mark.parametrize(
     "job",
     [
