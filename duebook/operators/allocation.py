@@ -5,33 +5,26 @@ same period are served one after another, so together they act as one claim. Tha
 claim per pair of days and one amount of cash per day, however many rows the account has.
 
 1. Overlapping claims form a chain. Chains share no cash with each other.
-2. A chain of one claim gets its cash, up to its demand. Only in longer chains do claims compete,
-   and only those go through a short Python sweep.
+2. A claim is never affected by one that is due later. So a fold can serve the claims of a chain whole,
+   in order of their due days, each from the earliest cash that is left in its period.
 3. What a claim received is split among its promises with a running total.
 """
 
-import heapq
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook.functions.money import money_sum
+from duebook.functions.money import money_sum, or_zero
 from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
 from duebook.operators.running import running_sum
-from duebook.schemas import MONEY
+from duebook.schemas import MONEY, MONEY_TOTAL
 from duebook.sources.scratch import materialize
 
 _CLAIM = ["account_id", "created_date", "promised_date"]
 
 
 def _chained_events(promises: DataFrame, payments: DataFrame) -> DataFrame:
-    """Claims, on the day they open, and days of cash while any is open, with their chain's totals."""
+    """Claims, on the day they open, and days of cash while any is open, with the number of their chain."""
     claims = promises.where(F.col("created_date") <= F.col("promised_date")).select(
         "account_id",
         F.col("created_date").alias("day"),
@@ -42,7 +35,6 @@ def _chained_events(promises: DataFrame, payments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("account_id").orderBy("day", F.asc_nulls_last("due"))
     is_claim = F.col("due").isNotNull()
     meets_open_claim = F.col("day") <= F.max("due").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chain = Window.partitionBy("account_id", "chain")
     return (
         stack([claims, cash])
         .groupBy("account_id", "day", "due")
@@ -50,69 +42,57 @@ def _chained_events(promises: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("continues", F.coalesce(meets_open_claim, F.lit(False)))
         .where(is_claim | F.col("continues"))
         .withColumn("chain", F.count_if(~F.col("continues")).over(in_order))
-        .withColumns(
-            {
-                "chain_claims": F.count("due").over(chain),
-                "chain_cash": F.sum(F.when(~is_claim, F.col("amount"))).over(chain),
-            }
-        )
-        .where(F.col("chain_cash").isNotNull())
+        .withColumn("cash_so_far", or_zero(F.sum(F.when(~is_claim, F.col("amount"))).over(in_order)))
     )
 
 
-def _sweep(events: DataFrame) -> DataFrame:
-    """The claims among the events, with what each ``received`` when they compete for the cash."""
-    ordered = (
-        events.repartition("account_id", "chain")
-        .sortWithinPartitions("account_id", "chain", "day", F.asc_nulls_last("due"))
-        .select("account_id", "chain", "day", "due", "amount", F.col("amount").alias("received"))
-    )
-    arrow_schema = to_arrow_schema(ordered.schema)
-
-    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_events = (event for batch in batches for event in batch.to_pylist())
-        served = []
-        for _, chain in groupby(all_events, itemgetter("account_id", "chain")):
-            waiting = []
-            for event in chain:
-                if event["due"] is not None:
-                    event["received"] = 0
-                    served.append(event)
-                    heapq.heappush(waiting, (event["due"], event["day"], event))
-                    continue
-                cash = event["amount"]
-                while cash and waiting:
-                    due, _, claim = waiting[0]
-                    share = min(cash, claim["amount"] - claim["received"])
-                    if share and due >= event["day"]:
-                        claim["received"] += share
-                        cash -= share
-                    else:
-                        heapq.heappop(waiting)
-            if len(served) >= 10_000:
-                yield pa.RecordBatch.from_pylist(served, arrow_schema)
-                served = []
-        yield pa.RecordBatch.from_pylist(served, arrow_schema)
-
-    return ordered.mapInArrow(share_out, ordered.schema)
+def _serve(state: Column, claim: Column) -> Column:
+    """A step of the fold. ``left`` is the running total of the cash that no claim has taken yet."""
+    left = state["left"]
+    floor = left[claim["days_before"]]
+    share = F.least(claim["amount"], (left[claim["days_through"]] - floor).cast(MONEY_TOTAL))
+
+    def after(taken: Column) -> Column:
+        def lowered(total: Column) -> Column:
+            return F.least(total, F.greatest(taken["floor"], (total - taken["share"]).cast(MONEY_TOTAL)))
+
+        shares = F.array_append(state["shares"], taken["share"])
+        remaining = F.when(taken["share"] > 0, F.transform(left, lowered)).otherwise(left)
+        return F.struct(remaining.alias("left"), shares.alias("shares"))
+
+    # Passing the two amounts through an array has them computed once, and not for every day.
+    return F.transform(F.array(F.struct(floor.alias("floor"), share.alias("share"))), after)[0]
 
 
 def _paid_claims(promises: DataFrame, payments: DataFrame) -> DataFrame:
     """The claims that ``received`` cash."""
-    events = _chained_events(promises, payments)
-    alone = events.where((F.col("chain_claims") == 1) & F.col("due").isNotNull())
-    claims = stack(
-        [
-            alone.withColumn("received", F.least("amount", "chain_cash")),
-            _sweep(events.where(F.col("chain_claims") > 1)),
-        ]
-    )
-    return claims.where(F.col("received") > 0).select(
-        "account_id",
-        F.col("day").alias("created_date"),
-        F.col("due").alias("promised_date"),
-        "received",
+
+    def in_order(event: Column, where: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(where, event)))
+
+    def among_cash_days(claim: Column) -> Column:
+        before = F.size(F.filter("cash.day", lambda day: day < claim["day"])).alias("days_before")
+        through = F.size(F.filter("cash.day", lambda day: day <= claim["due"])).alias("days_through")
+        return F.struct(claim["amount"].alias("amount"), before, through)
+
+    is_claim = F.col("due").isNotNull()
+    chains = (
+        _chained_events(promises, payments)
+        .groupBy("account_id", "chain")
+        .agg(
+            in_order(F.struct("due", "day", "amount"), is_claim).alias("claims"),
+            in_order(F.struct("day", "cash_so_far"), ~is_claim).alias("cash"),
+            F.min("cash_so_far").alias("earlier_cash"),
+        )
+        .where(F.size("cash") > 0)
     )
+    amounts = f"array<{MONEY_TOTAL.simpleString()}>"
+    start = F.struct(F.array_prepend("cash.cash_so_far", F.col("earlier_cash")), F.array())
+    start = start.cast(f"struct<left: {amounts}, shares: {amounts}>")
+    shares = F.aggregate(F.transform("claims", among_cash_days), start, _serve)["shares"]
+    served = F.zip_with("claims", shares, lambda claim, share: claim.withField("amount", share))
+    claims = chains.select("account_id", F.inline(served))
+    return claims.toDF("account_id", "promised_date", "created_date", "received").where("received > 0")
 
 
 def allocate_payments(promises: DataFrame, payments: DataFrame) -> DataFrame:
