@@ -40,36 +40,44 @@ def publish_silver(book: Book, lakehouse: Lakehouse, feed: Feed) -> SilverTable:
     return SilverTable(written, clean, raw - clean)
 
 
-def _replace_table(
-    spark: SparkSession, book_dir: str, output_dir: str | None, feed: Feed, *derived: str
-) -> DataFrame:
-    table = publish_silver(open_book(spark, book_dir), Lakehouse(spark, output_dir), feed)
+def _replace_table(book_dir: str, lakehouse: Lakehouse, feed: Feed, *derived: str) -> DataFrame:
+    table = publish_silver(open_book(lakehouse.spark, book_dir), lakehouse, feed)
     return table.rows.select(*feed.schema.names, *derived)
 
 
-def silver_accounts(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_accounts(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Keep the first row of each account that has a positive balance, and add its recovery."""
-    return _replace_table(spark, book_dir, output_dir, ACCOUNTS, "recovery_pct")
+    return _replace_table(book_dir, Lakehouse(spark, output_dir, file_format), ACCOUNTS, "recovery_pct")
 
 
-def silver_activities(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_activities(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Keep the contact attempts on clean accounts."""
-    return _replace_table(spark, book_dir, output_dir, ACTIVITIES)
+    return _replace_table(book_dir, Lakehouse(spark, output_dir, file_format), ACTIVITIES)
 
 
-def silver_ptps(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_ptps(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Keep the promises of a positive amount on clean accounts."""
-    return _replace_table(spark, book_dir, output_dir, PTPS)
+    return _replace_table(book_dir, Lakehouse(spark, output_dir, file_format), PTPS)
 
 
-def silver_payments(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_payments(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Keep the payments of a positive amount on clean accounts."""
-    return _replace_table(spark, book_dir, output_dir, PAYMENTS)
+    return _replace_table(book_dir, Lakehouse(spark, output_dir, file_format), PAYMENTS)
 
 
-def silver_settlements(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_settlements(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Keep the settlements of a positive amount on clean accounts."""
-    return _replace_table(spark, book_dir, output_dir, SETTLEMENTS)
+    return _replace_table(book_dir, Lakehouse(spark, output_dir, file_format), SETTLEMENTS)
 
 
 def valid_account_ids(spark: SparkSession, book_dir: str) -> DataFrame:

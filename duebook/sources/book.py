@@ -25,6 +25,9 @@ from duebook.schemas import (
 from duebook.sources.files import exists, join_path
 from duebook.sources.lakehouse import BRONZE, SILVER, Lakehouse
 
+# In a column's metadata: its values are not the feed's own.
+ASSUMED = "assumed"
+
 
 class Book:
     """A folder with one Parquet file or folder per feed, named ``<feed>.parquet``."""
@@ -109,7 +112,7 @@ class Book:
 
 
 class PublishedBook(Book):
-    """The output of a medallion run. Clean rows come from Silver and are not cleaned again."""
+    """The output of a run or of the Silver jobs. Clean rows come from Silver and are not cleaned again."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -128,6 +131,11 @@ class PublishedBook(Book):
         """The Silver accounts."""
         return self._read(SILVER, ACCOUNTS.silver_table)
 
+    @cached_property
+    def account_ids(self) -> DataFrame:
+        """The ids of the Silver accounts."""
+        return self.identified_accounts.select("account_id")
+
     def well_formed(self, feed: FactFeed) -> DataFrame:
         """A Silver fact table."""
         return _with_landed_date(self._read(SILVER, feed.silver_table))
@@ -146,10 +154,14 @@ class PublishedBook(Book):
 def _with_landed_date(facts: DataFrame) -> DataFrame:
     if "landed_date" in facts.columns:
         return facts
-    return facts.withColumn("landed_date", utc_day(INGESTED_TS))
+    return facts.select("*", utc_day(INGESTED_TS).alias("landed_date", metadata={ASSUMED: True}))
 
 
 def open_book(spark: SparkSession, folder: str) -> Book:
-    """The book in ``folder``: the root of a medallion run, or a folder of raw Parquet tables."""
-    is_published = exists(spark, join_path(folder, BRONZE, ACCOUNTS.name))
-    return PublishedBook(spark, folder) if is_published else Book(spark, folder)
+    """The book in ``folder``: the root of a medallion run, raw Parquet tables, or Silver tables alone."""
+
+    def has(*names: str) -> bool:
+        return exists(spark, join_path(folder, *names))
+
+    is_raw = not has(BRONZE, ACCOUNTS.name) and (has(f"{ACCOUNTS.name}.parquet") or not has(SILVER))
+    return Book(spark, folder) if is_raw else PublishedBook(spark, folder)

@@ -1,6 +1,7 @@
 """Published tables, kept under ``<root>/<layer>/<table>``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.sources.csv_files import CSV_OPTIONS
@@ -21,20 +22,40 @@ FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "csv": CSV_OPTIONS | {"multiLine": T
 
 _LAYOUT = "_layout.json"
 
+# In each table's folder: where other tools find its present files.
+CURRENT = "_current.json"
+
+_BUCKETS = "_buckets.json"
+LEAST_BUCKETS = 16
+
 
 class Lakehouse:
     """The layers under one root folder: by default a new one in the shared working space.
 
     A table is its latest finished version. Replacing it is atomic: readers keep the previous rows
-    until the last new one is written, and a half-written version is never read.
+    until the last new one is written, and a half-written version is never read. For readers without
+    this library, ``_current.json`` in the table's folder names that version's ``folder`` and ``format``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, file_format: str = "parquet", buckets: int = 0
+    ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"The format must be one of {', '.join(FORMAT_OPTIONS)}.")
         self.spark = spark
         self.root = root or new_folder(spark, "lakehouse")
         self.file_format = file_format
+        self._buckets = buckets or max(LEAST_BUCKETS, spark.sparkContext.defaultParallelism)
+
+    def bucket(self, key: str) -> Column:
+        """The part that a key belongs in, for tables that are merged into by key.
+
+        The number of ``buckets``, by default that of the cores, is fixed for good at the first use.
+        """
+        path = join_path(self.root, _BUCKETS)
+        if not (record := read_json(self.spark, path)):
+            write_json(self.spark, path, record := {"buckets": self._buckets})
+        return F.pmod(F.xxhash64(key), record["buckets"])
 
     def path(self, layer: str, table: str) -> str:
         """The folder that holds the versions of a table."""
@@ -48,7 +69,10 @@ class Lakehouse:
             rows.write.save(version.folder, self.file_format, **FORMAT_OPTIONS[self.file_format])
             write_json(self.spark, join_path(version.folder, _LAYOUT), layout)
 
-        return self._load(add_version(self.spark, self.path(layer, table), run_id, write).folder, layout)
+        path = self.path(layer, table)
+        folder = add_version(self.spark, path, run_id, write).folder
+        write_json(self.spark, join_path(path, CURRENT), {"folder": folder.rpartition("/")[2], **layout})
+        return self._load(folder, layout)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """A table, in the format and with the types that it was written in."""

@@ -1,5 +1,7 @@
 """The cleaning rules and the KPIs, on a book small enough to work out by hand."""
 
+import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from duebook.operators.cleaning import clean_accounts, clean_facts, keep_positiv
 from duebook.plans import gold, silver
 from duebook.schemas import ACCOUNTS, PAYMENTS
 from duebook.sources.book import open_book
-from duebook.sources.lakehouse import GOLD, Lakehouse
+from duebook.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tests.support.books import frame, table, write_book
 from tests.support.compare import assert_same_rows, rows, texts
 
@@ -156,3 +158,23 @@ def test_gold_as_csv_is_ordered_and_a_rerun_adds_nothing(spark, book, tmp_path):
         "G3,1,0.00",
         "G2,1,-50.00",
     ]
+
+
+def test_gold_is_built_from_the_silver_tables_in_a_folder(spark, book, tmp_path):
+    lakehouse = Lakehouse(spark, str(tmp_path))
+    for job in (silver.silver_accounts, silver.silver_ptps, silver.silver_payments, silver.silver_settlements):
+        job(spark, book, lakehouse.root, file_format="csv")
+    in_one_go = Lakehouse(spark)
+    expected = gold.gold_aggregate(spark, book, in_one_go.root)
+    assert_same_rows(gold.gold_aggregate(spark, lakehouse.root, lakehouse.root), expected)
+    for name in ("accounts_clean", "ptps_clean", "payments_clean", "settlements_clean"):
+        assert_same_rows(in_one_go.read(SILVER, name), lakehouse.read(SILVER, name))
+
+
+def test_a_table_is_found_after_a_rerun_without_the_library(spark, book, empty_book, tmp_path):
+    for source in (empty_book, book):
+        gold.agent_performance_leaderboard(spark, source, str(tmp_path), file_format="csv")
+    folder = tmp_path / "gold" / "agent_performance_leaderboard"
+    current = json.loads((folder / "_current.json").read_text())
+    (file,) = (folder / current["folder"]).glob(f"*.{current['format']}")
+    assert [row["assigned_agent"] for row in csv.DictReader(file.read_text().splitlines())] == ["G1", "G3", "G2"]
