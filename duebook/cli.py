@@ -111,6 +111,8 @@ def _job(arguments: argparse.Namespace) -> None:
     options = job_options(job, arguments.options)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output_dir
+    if "file_format" in inspect.signature(job).parameters:
+        options.setdefault("file_format", arguments.format)
     spark = _session(arguments)
     result = job(spark, arguments.book_dir, **options)
     if arguments.output_dir:
@@ -124,10 +126,14 @@ def _stream(arguments: argparse.Namespace) -> None:
     needs_accounts = "accounts" in inspect.signature(job_type).parameters
     if needs_accounts and not arguments.book_dir:
         raise SystemExit(f"{arguments.name} checks rows against the accounts of a book. Give --book-dir.")
+    needs_clock = "last_day" in inspect.signature(job_type).parameters
+    if needs_clock and not arguments.last_day:
+        raise SystemExit(f"{arguments.name} must know the last day that is over. Give --last-day.")
+    clock = {"last_day": arguments.last_day} if needs_clock else {}
     spark = _session(arguments)
     accounts = [open_book(spark, arguments.book_dir).accounts] if needs_accounts else []
     landing = LandingZone(arguments.landing_dir, arguments.landing_format)
-    job = job_type(landing, Lakehouse(spark, arguments.output_dir), *accounts)
+    job = job_type(landing, Lakehouse(spark, arguments.output_dir), *accounts, **clock)
     job.catch_up()
     job.result().show(arguments.rows, truncate=40)
 
@@ -166,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir", help="folder with a sub-folder of files for each feed")
     stream.add_argument("output_dir", help="root of the stream's tables and checkpoints")
     stream.add_argument("--book-dir", help="the book with the accounts to check rows against")
+    stream.add_argument("--last-day", type=date.fromisoformat, help="for alerts: the last day that is over")
     stream.add_argument("--landing-format", choices=FORMAT_OPTIONS, default="parquet")
     stream.set_defaults(command=_stream)
 

@@ -18,6 +18,16 @@ def month_key(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_number(day: Column | str) -> Column:
+    """The month as a whole number ``YYYYMM``, to partition tables by."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def month_numbers(first_day: date, last_day: date) -> range:
+    """A range that holds the ``month_number`` of all days from one to the other."""
+    return range(first_day.year * 100 + first_day.month, last_day.year * 100 + last_day.month + 1)
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """The number of calendar months from one day's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
@@ -35,11 +45,6 @@ def days_overdue(placement_date: Column | str, as_of: date) -> Column:
     return F.datediff(F.lit(as_of), placement_date).cast("bigint")
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """A day as event time for streaming windows, which Spark aligns to UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
-
-
 def utc_day(instant: Column | str) -> Column:
-    """The UTC day of an instant: the inverse of ``utc_midnight``."""
+    """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

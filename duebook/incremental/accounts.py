@@ -30,31 +30,34 @@ class CurrentAccounts:
     """One row per account: its newest valid state, in whatever order the extracts come."""
 
     def __init__(self, lakehouse: Lakehouse):
-        self._table = KeyedTable(lakehouse, SILVER, "accounts_current", _STORED_ACCOUNT, ["account_id"])
+        bucket = lakehouse.bucket("account_id")
+        self.table = KeyedTable(
+            lakehouse, SILVER, "accounts_current", _STORED_ACCOUNT, ["account_id"], part=bucket
+        )
         self.quarantine = DeliveryLog(lakehouse, QUARANTINE, ACCOUNT_UPDATES.name, ACCOUNT_UPDATES.schema)
 
     def start(self, clean_accounts: DataFrame) -> DataFrame:
         """Store the opening book, before any merge. It has no extract date, so any update beats it."""
         unknown = dict.fromkeys(["extract_date", "replaced_agent", "replaced_recovery"], F.lit(None))
-        return self._table.append(OPENING, clean_accounts.withColumns({"origin": F.lit("kept"), **unknown}))
+        return self.table.append(OPENING, clean_accounts.withColumns({"origin": F.lit("kept"), **unknown}))
 
     def merge(self, delivery: str, updates: DataFrame) -> DataFrame:
         """Apply the updates that are newer than the stored rows, and return the rows that changed."""
         self.quarantine.append(delivery, invalid_updates(updates))
         previous = F.col("previous")
-        changes = self._table.newer_rows(valid_updates(updates), RECENCY).withColumns(
+        changes = self.table.newer_rows(valid_updates(updates), RECENCY).withColumns(
             {
                 "origin": F.when(previous["origin"] != "inserted", "updated").otherwise("inserted"),
                 "replaced_agent": previous["assigned_agent"],
                 "replaced_recovery": previous["original_balance"] - previous["current_balance"],
             }
         )
-        return self._table.append(delivery, changes)
+        return self.table.append(delivery, changes)
 
     def read(self) -> DataFrame:
         """The accounts, with their extract date and whether they were kept, updated or inserted."""
         columns = [column.name for column in ACCOUNTS.business_fields]
-        return self._table.read().select(*columns, "extract_date", "origin")
+        return self.table.read().select(*columns, "extract_date", "origin")
 
 
 class LiveLeaderboard:
@@ -62,21 +65,21 @@ class LiveLeaderboard:
 
     def __init__(self, lakehouse: Lakehouse):
         self._accounts = CurrentAccounts(lakehouse)
-        self._totals = KeyedTable(
+        self.table = KeyedTable(
             lakehouse, GOLD, "agent_leaderboard_current", _AGENT_TOTALS, ["assigned_agent"]
         )
 
     def start(self, clean_accounts: DataFrame) -> None:
         """Store the leaderboard of the opening book, against which changes are measured."""
-        self._totals.add(OPENING, _increments(self._accounts.start(clean_accounts)))
+        self.table.add(OPENING, _increments(self._accounts.start(clean_accounts)))
 
     def merge(self, delivery: str, updates: DataFrame) -> None:
         """Take each changed account away from its former agent and give it to its present one."""
-        self._totals.add(delivery, _increments(self._accounts.merge(delivery, updates)))
+        self.table.add(delivery, _increments(self._accounts.merge(delivery, updates)))
 
     def read(self) -> DataFrame:
         """The agents who have any account."""
-        return self._totals.read().where(F.col("account_rows") > 0).drop("account_rows")
+        return self.table.read().where(F.col("account_rows") > 0).drop("account_rows")
 
 
 def _increments(changes: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def accounts_upsert(
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     accounts = CurrentAccounts(lakehouse)
     accounts.start(book.accounts)
-    for name, updates in update_backlog(book, lakehouse, deliveries):
+    for name, updates in update_backlog(book, lakehouse, deliveries, accounts.table.deliveries()):
         accounts.merge(name, updates)
     return accounts.read()
 
@@ -120,6 +123,6 @@ def agent_leaderboard_refresh(
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     leaderboard = LiveLeaderboard(lakehouse)
     leaderboard.start(book.accounts)
-    for name, updates in update_backlog(book, lakehouse, deliveries):
+    for name, updates in update_backlog(book, lakehouse, deliveries, leaderboard.table.deliveries()):
         leaderboard.merge(name, updates)
     return leaderboard.read()

@@ -1,48 +1,112 @@
-"""Cutting the rows that wait to be merged into deliveries of a manageable size."""
+"""Finding the rows of a book that are still to be merged, and cutting them into deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.frames import stack
 from duebook.schemas import ACCOUNT_UPDATES, DAY
-from duebook.sources.book import Book
-from duebook.sources.files import join_path, list_names, write_json
-from duebook.sources.lakehouse import STATE, Lakehouse
+from duebook.sources.book import ASSUMED, Book
+from duebook.sources.files import join_path, read_json, write_json
+from duebook.sources.lakehouse import LANDED, Lakehouse
+from duebook.sources.versions import Version, add_version, finished_versions
 
 # The name of the delivery with which a table starts from the clean accounts.
 OPENING = "opening-book"
 
+_MANIFEST = "_manifest.json"
 
-def backlog(rows: DataFrame, column: str, deliveries: int, cuts_dir: str) -> Iterator[tuple[str, DataFrame]]:
-    """Yield a name and the rows for consecutive ranges of ``column``, a date or a whole number.
 
-    The cuts are recorded in ``cuts_dir`` before any is used. A later call yields the same ranges
-    under the same names, then up to ``deliveries`` more for the rows beyond them. A rerun thus
-    completes an interrupted one, and picks up new rows, without merging any row twice. Rows must not
-    be added at or below a value of ``column`` that has been seen.
-    """
-    spark, position = rows.sparkSession, F.col(column)
+def even_cuts(rows: DataFrame, column: str, count: int) -> list[int]:
+    """Where to cut the span of a date or whole-number column into at most ``count`` equal ranges."""
+    number = F.unix_date(column) if rows.schema[column].dataType == DAY else F.col(column)
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    return sorted({low + (high - low) * step // count for step in range(1, count) if low != high})
+
+
+def between_cuts(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The rows up to each cut and beyond the last. Every row is in one of them, a null in the first."""
     is_day = rows.schema[column].dataType == DAY
+    limits = [F.date_from_unix_date(F.lit(cut)) if is_day else F.lit(cut) for cut in cuts]
+    beyond = [F.col(column).isNotNull() & (F.col(column) > limit) for limit in limits]
+    return [rows.where(low & ~high) for low, high in pairwise([F.lit(True), *beyond, F.lit(False)])]
+
+
+def _file_identity() -> Column:
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+
+
+class Backlog:
+    """The rows taken in from a feed so far, to be merged in ranges of ``column``.
+
+    Each intake is stored with the list of the feed's files at the time. While those files stay as they
+    are, the next intake reads only the files beside them. If the feed was rewritten or moved, it is
+    compared with the stored rows instead, copies counting. Either way no value of ``column`` is ever
+    taken as a sign that a row has been seen. A row that leaves the feed is not withdrawn.
+    """
+
+    def __init__(self, lakehouse: Lakehouse, name: str, column: str):
+        self._spark = lakehouse.spark
+        self._path = lakehouse.path(LANDED, f"{name}_intake")
+        self._column = column
+
+    def deliveries(
+        self, feeds: Sequence[DataFrame], prepare: Callable[..., DataFrame], count: int, merged: Collection[str]
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """Take in what is new in the raw ``feeds``, and yield the deliveries that are not yet ``merged``.
+
+        ``prepare`` makes one table of the feeds, row by row. An intake is cut into up to ``count``
+        deliveries, whose names and rows never change, so a rerun completes an interrupted one.
+        """
+        self._take_in(feeds, prepare, count)
+        schema, merged = prepare(*feeds).schema, set(merged)
+        for intake in finished_versions(self._spark, self._path):
+            cuts = self._manifest(intake)["cuts"]
+            names = [f"intake-{intake.sequence}-{number}" for number in range(len(cuts) + 1)]
+            if not merged.issuperset(names):
+                rows = self._spark.read.schema(schema).parquet(intake.folder)
+                ranges = between_cuts(rows, self._column, cuts)
+                yield from ((name, part) for name, part in zip(names, ranges) if name not in merged)
+
+    def _manifest(self, intake: Version) -> dict:
+        return read_json(self._spark, join_path(intake.folder, _MANIFEST))
+
+    def _take_in(self, feeds: Sequence[DataFrame], prepare: Callable[..., DataFrame], count: int) -> None:
+        intakes = finished_versions(self._spark, self._path)
+        seen = set(self._manifest(intakes[-1])["files"]) if intakes else set()
+        listing = stack(feed.select(_file_identity().alias("file")) for feed in feeds).distinct()
+        files = {file for (file,) in listing.collect()}
+        if files == seen:
+            return
+        if seen < files:
+            new = prepare(*(feed.where(_file_identity().isin(sorted(files - seen))) for feed in feeds))
+        else:
+            new = self._beyond(prepare(*feeds), intakes)
+
+        def write(version: Version) -> None:
+            new.write.parquet(version.folder)
+            cuts = even_cuts(self._spark.read.schema(new.schema).parquet(version.folder), self._column, count)
+            write_json(self._spark, join_path(version.folder, _MANIFEST), {"files": sorted(files), "cuts": cuts})
+
+        add_version(self._spark, self._path, "", write)
+
+    def _beyond(self, rows: DataFrame, intakes: Sequence[Version]) -> DataFrame:
+        taken = self._spark.read.schema(rows.schema).parquet(*(intake.folder for intake in intakes))
+        if not rows.schema[self._column].metadata.get(ASSUMED):
+            return rows.exceptAll(taken)
+        # An assumed day moves with every load of the feed, and says nothing about which rows are new.
+        latest = rows.agg(F.max(self._column)).first()[0]
+        new = rows.drop(self._column).exceptAll(taken.drop(self._column))
+        return new.withColumn(self._column, F.lit(latest)).to(rows.schema)
+
 
-    def beyond(cut: int | None) -> Column:
-        if cut is None:
-            return F.lit(True)
-        return position > (F.date_from_unix_date(F.lit(cut)) if is_day else F.lit(cut))
-
-    cuts = sorted(int(name) for name in list_names(spark, cuts_dir))
-    number = F.unix_date(position) if is_day else position
-    low, high = rows.where(beyond(max(cuts, default=None))).agg(F.min(number), F.max(number)).first()
-    if high is not None:
-        for cut in sorted({low + (high - low) * step // deliveries for step in range(1, deliveries + 1)}):
-            write_json(spark, join_path(cuts_dir, str(cut)), {})
-            cuts.append(cut)
-    for previous_cut, cut in zip([None, *cuts], cuts):
-        yield f"{column}-through-{cut}", rows.where(beyond(previous_cut) & ~beyond(cut))
-
-
-def update_backlog(book: Book, lakehouse: Lakehouse, deliveries: int) -> Iterator[tuple[str, DataFrame]]:
-    """The account updates of a book, in the order in which they were delivered."""
-    return backlog(
-        book.raw(ACCOUNT_UPDATES), "src_order", deliveries, lakehouse.path(STATE, "account_update_cuts")
+def update_backlog(
+    book: Book, lakehouse: Lakehouse, count: int, merged: Collection[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The account updates of a book that are not yet ``merged``, in the order of their delivery."""
+    return Backlog(lakehouse, ACCOUNT_UPDATES.name, "src_order").deliveries(
+        [book.raw(ACCOUNT_UPDATES)], lambda updates: updates.select(*ACCOUNT_UPDATES.schema.names), count, merged
     )

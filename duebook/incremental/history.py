@@ -38,7 +38,8 @@ class AccountHistory:
     """
 
     def __init__(self, lakehouse: Lakehouse):
-        self._table = KeyedTable(lakehouse, SILVER, "account_history", _DATED_STATE, ["account_id"])
+        bucket = lakehouse.bucket("account_id")
+        self.table = KeyedTable(lakehouse, SILVER, "account_history", _DATED_STATE, ["account_id"], part=bucket)
 
     def start(self, clean_accounts: DataFrame, as_of: date) -> None:
         """Open a version for each account, before any merge. An update of the same day beats it."""
@@ -48,21 +49,21 @@ class AccountHistory:
             "opens_version": F.lit(True),
             "valid_to": F.lit(None),
         }
-        self._table.append(
+        self.table.append(
             OPENING, clean_accounts.where(F.col("account_id").isNotNull()).withColumns(opening)
         )
 
     def merge(self, delivery: str, updates: DataFrame) -> None:
         """Slot the valid updates in among the stored states of their accounts, by extract date."""
         arrivals = valid_updates(updates)
-        states = stack([self._table.matching(arrivals), arrivals]).select(*_STATE.names)
-        self._table.append(
+        states = stack([self.table.matching(arrivals), arrivals]).select(*_STATE.names)
+        self.table.append(
             delivery, _with_versions(keep_last(states, ["account_id", "extract_date"], ["src_order"]))
         )
 
     def read(self) -> DataFrame:
         """One row per version. ``valid_to`` is exclusive, and null for the current version."""
-        versions = self._table.read().where("opens_version")
+        versions = self.table.read().where("opens_version")
         return versions.select(
             "account_id",
             F.col("extract_date").alias("valid_from"),
@@ -84,6 +85,6 @@ def account_history(
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     history = AccountHistory(lakehouse)
     history.start(book.accounts, as_of)
-    for name, updates in update_backlog(book, lakehouse, deliveries):
+    for name, updates in update_backlog(book, lakehouse, deliveries, history.table.deliveries()):
         history.merge(name, updates)
     return history.read()

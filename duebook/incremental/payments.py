@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.incremental.backlog import backlog
+from duebook.incremental.backlog import Backlog
 from duebook.operators.frames import stack
 from duebook.quality.rejections import PASSED, account_register, with_verdict
 from duebook.schemas import ACCOUNTS, PAYMENTS, TEXT, WHOLE, schema_of
 from duebook.sources.book import open_book
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
-from duebook.sources.lakehouse import QUARANTINE, SILVER, STATE, Lakehouse
+from duebook.sources.lakehouse import QUARANTINE, SILVER, Lakehouse
 from duebook.sources.scratch import materialize
 
 # The last delivered row of a payment wins. The other columns settle ties, so no order of merging matters.
@@ -21,12 +21,13 @@ class MergedPayments:
 
     def __init__(self, lakehouse: Lakehouse, accounts: DataFrame):
         self._register = materialize(account_register(accounts))
-        self._table = KeyedTable(
+        self.table = KeyedTable(
             lakehouse,
             SILVER,
             "payments_merged",
             schema_of(*PAYMENTS.schema, times_delivered=WHOLE),
             ["payment_id"],
+            part=lakehouse.bucket("payment_id"),
         )
         self.quarantine = DeliveryLog(
             lakehouse, QUARANTINE, "payment_deliveries", schema_of(*PAYMENTS.schema, verdict=TEXT)
@@ -44,18 +45,18 @@ class MergedPayments:
         self.quarantine.append(delivery, judged.where(verdict != PASSED))
         arrivals = judged.where(verdict == PASSED).withColumn("times_delivered", F.lit(1))
         merged = (
-            stack([self._table.matching(arrivals), arrivals])
+            stack([self.table.matching(arrivals), arrivals])
             .groupBy("payment_id")
             .agg(
                 F.max(F.struct(*_PRECEDENCE)).alias("winner"),
                 F.sum("times_delivered").alias("times_delivered"),
             )
         )
-        self._table.append(delivery, merged.select("payment_id", "winner.*", "times_delivered"))
+        self.table.append(delivery, merged.select("payment_id", "winner.*", "times_delivered"))
 
     def read(self) -> DataFrame:
         """The merged payments."""
-        return self._table.read()
+        return self.table.read()
 
 
 def payments_merge(
@@ -64,7 +65,12 @@ def payments_merge(
     """Merge the payment feed in order of arrival, so that resent rows count once and corrections win."""
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     payments = MergedPayments(lakehouse, book.raw(ACCOUNTS))
-    cuts_dir = lakehouse.path(STATE, "payment_cuts")
-    for name, rows in backlog(book.raw(PAYMENTS), "landed_date", deliveries, cuts_dir):
+    waiting = Backlog(lakehouse, PAYMENTS.name, "landed_date").deliveries(
+        [book.raw(PAYMENTS)],
+        lambda feed: feed.select(*PAYMENTS.schema.names),
+        deliveries,
+        payments.table.deliveries(),
+    )
+    for name, rows in waiting:
         payments.merge(name, rows)
     return payments.read()

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_key, month_start
 from duebook.functions.money import money_sum
-from duebook.incremental.backlog import backlog
+from duebook.incremental.backlog import Backlog
+from duebook.operators.cash import cash_entries
+from duebook.operators.cleaning import keep_positive
 from duebook.operators.joins import semi_join
-from duebook.schemas import DAY, MONEY_TOTAL, TEXT, WHOLE, schema_of
+from duebook.schemas import DAY, MONEY_TOTAL, PAYMENTS, SETTLEMENTS, TEXT, WHOLE, schema_of
 from duebook.sources.book import open_book
 from duebook.sources.deliveries import KeyedTable
-from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
+from duebook.sources.lakehouse import GOLD, Lakehouse
 
 _MONTH = schema_of(
     month=TEXT,
@@ -26,7 +28,7 @@ class MonthlyCashLedger:
     """Each month's cash, split into what was known at its close and what landed afterwards."""
 
     def __init__(self, lakehouse: Lakehouse):
-        self._table = KeyedTable(lakehouse, GOLD, "monthly_cash_restated", _MONTH, ["month"])
+        self.table = KeyedTable(lakehouse, GOLD, "monthly_cash_restated", _MONTH, ["month"])
 
     def load(self, delivery: str, cash: DataFrame) -> DataFrame:
         """Add clean cash entries to their months. Only those months are written, and returned."""
@@ -43,11 +45,11 @@ class MonthlyCashLedger:
             )
             .withColumn("month", month_key("month"))
         )
-        return self._table.add(delivery, additions, last_restated=F.max)
+        return self.table.add(delivery, additions, last_restated=F.max)
 
     def read(self) -> DataFrame:
         """One row per month with cash."""
-        return self._table.read()
+        return self.table.read()
 
 
 def monthly_cash_restatement(
@@ -56,7 +58,12 @@ def monthly_cash_restatement(
     """Load the cash in order of arrival, and show by how much late rows restated each month."""
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     ledger = MonthlyCashLedger(lakehouse)
-    cash = book.well_formed_cash("landed_date")
-    for name, entries in backlog(cash, "landed_date", deliveries, lakehouse.path(STATE, "cash_cuts")):
+    waiting = Backlog(lakehouse, "cash", "landed_date").deliveries(
+        [book.raw(PAYMENTS), book.raw(SETTLEMENTS)],
+        lambda *feeds: keep_positive(cash_entries(*feeds, "landed_date"), "amount"),
+        deliveries,
+        ledger.table.deliveries(),
+    )
+    for name, entries in waiting:
         ledger.load(name, semi_join(entries, book.account_ids, ["account_id"]))
     return ledger.read()

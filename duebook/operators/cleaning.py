@@ -55,8 +55,6 @@ def well_formed_facts(feed: FactFeed, facts: DataFrame) -> DataFrame:
     return keep_positive(named, feed.amount_column) if feed.amount_column else named
 
 
-def clean_facts(
-    feed: FactFeed, facts: DataFrame, account_ids: DataFrame, skew_from: DataFrame | None = None
-) -> DataFrame:
+def clean_facts(feed: FactFeed, facts: DataFrame, account_ids: DataFrame) -> DataFrame:
     """The well-formed facts of valid accounts. Repeated facts all stay."""
-    return semi_join(well_formed_facts(feed, facts), account_ids, ["account_id"], skew_from=skew_from)
+    return semi_join(well_formed_facts(feed, facts), account_ids, ["account_id"])

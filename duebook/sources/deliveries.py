@@ -1,11 +1,16 @@
 """Parquet tables that are written one delivery at a time, and each delivery exactly once.
 
 A delivery is anything with a stable name: a day's extract, or a micro-batch of a stream. Each is a
-version of its own, labelled with that name. So a delivery that is repeated adds nothing, one that was
-interrupted is not seen, and none rewrites the rest of the table.
+version of its own, labelled with that name. So a delivery that is repeated adds nothing, and one that
+was interrupted is not seen.
+
+Two things keep the cost of a delivery near its own size. A table can be partitioned by a whole number,
+such as a key's bucket or a month, and only the parts that a delivery touches are read. And every few
+folders of a like age are compacted into one, so that both the folders to read and the times that a row
+is rewritten grow with the logarithm of the number of deliveries.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,56 +20,113 @@ from duebook.operators.frames import stack
 from duebook.operators.joins import plain_join, semi_join
 from duebook.operators.ranking import keep_last
 from duebook.schemas import WHOLE, schema_of
+from duebook.sources.files import join_path, list_names
 from duebook.sources.lakehouse import Lakehouse
 from duebook.sources.versions import Version, add_version, finished_versions
 
-_SNAPSHOT = "@snapshot"
+# A compacted version is labelled with this, its tier, and the first version that it replaces.
+_COMPACTED = "@compacted"
+
+
+def _tier(version: Version) -> int:
+    """How many compactions lie behind a version: 0 for a delivery."""
+    return int(version.label.split()[1]) if version.label.startswith(_COMPACTED) else 0
+
+
+def _live(versions: Sequence[Version]) -> list[Version]:
+    """The versions that no compaction has replaced."""
+    live = []
+    for version in versions:
+        while _tier(version) and live and live[-1].sequence >= int(version.label.split()[2]):
+            live.pop()
+        live.append(version)
+    return live
 
 
 class DeliveryLog:
-    """A table that only grows: the rows of all finished deliveries."""
+    """A table that only grows: the rows of all finished deliveries, partitioned by ``part`` if given."""
 
-    def __init__(self, lakehouse: Lakehouse, layer: str, table: str, schema: StructType):
+    def __init__(
+        self,
+        lakehouse: Lakehouse,
+        layer: str,
+        table: str,
+        schema: StructType,
+        *,
+        part: Column | None = None,
+        compact_every: int = 8,
+    ):
         self.spark: SparkSession = lakehouse.spark
         self.path = lakehouse.path(layer, table)
         self.schema = schema
         self._stored_schema = schema_of(*schema, _sequence=WHOLE)
+        self._part = None if part is None else F.coalesce(part, F.lit(0))
+        self._compact_every = compact_every
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, oldest first."""
-        return [version.label for version in self._versions() if version.label != _SNAPSHOT]
+        return [version.label for version in self._versions() if not _tier(version)]
 
     def append(self, delivery: str, rows: DataFrame) -> DataFrame:
         """Store the table's columns of ``rows``, unless the delivery is there. Returns its stored rows."""
-        return self._load([self._find(delivery) or self._write(delivery, rows)]).drop("_sequence")
-
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later deliveries do not change the returned rows."""
-        return self._load(self._versions()).drop("_sequence")
+        versions = self._versions()
+        stored = next((version for version in versions if version.label == delivery), None)
+        if stored is None:
+            stored = self._write(delivery, lambda number: rows.withColumn("_sequence", F.lit(number)))
+            self._compact(_live([*versions, stored]))
+        return self._load([stored]).drop("_sequence")
+
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        """The table as it stands now, or some of its parts. Later deliveries do not change these rows."""
+        return self._current(self._load(_live(self._versions()), parts)).drop("_sequence")
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts that ``rows`` belong in; None if the table is not partitioned."""
+        if self._part is None:
+            return None
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def _versions(self) -> list[Version]:
         return finished_versions(self.spark, self.path)
 
-    def _find(self, delivery: str) -> Version | None:
-        return next((version for version in self._versions() if version.label == delivery), None)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that still count."""
+        return rows
+
+    def _compact(self, live: list[Version]) -> None:
+        count = self._compact_every
+        while len(live) >= count and _tier(live[-count]) <= _tier(live[-1]):
+            rows = self._current(self._load(live[-count:])).hint("rebalance")
+            label = f"{_COMPACTED} {_tier(live[-1]) + 1} {live[-count].sequence}"
+            live[-count:] = [self._write(label, lambda _, rows=rows: rows)]
 
-    def _write(self, label: str, rows: DataFrame) -> Version:
+    def _write(self, label: str, numbered: Callable[[int], DataFrame]) -> Version:
         def write(version: Version) -> None:
-            numbered = rows.withColumn("_sequence", F.lit(version.sequence))
-            numbered.to(self._stored_schema).write.parquet(version.folder)
+            rows = numbered(version.sequence).to(self._stored_schema)
+            if self._part is None:
+                rows.write.parquet(version.folder)
+            else:
+                in_parts = rows.withColumn("part", self._part).hint("rebalance", "part")
+                in_parts.write.parquet(version.folder, partitionBy="part")
 
         return add_version(self.spark, self.path, label, write)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def _load(self, versions: Sequence[Version], parts: Container[int] | None = None) -> DataFrame:
         folders = [version.folder for version in versions]
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        if parts is not None:
+            folders = [path for folder in folders for path in self._part_folders(folder, parts)]
+        return self.spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _part_folders(self, folder: str, parts: Container[int]) -> list[str]:
+        names = [name for name in list_names(self.spark, folder) if name.startswith("part=")]
+        wanted = [name for name in names if int(name.removeprefix("part=")) in parts]
+        return [folder] if wanted == names else [join_path(folder, name) for name in wanted]
 
 
 class KeyedTable(DeliveryLog):
     """A table in which a delivery's rows replace all earlier rows with their ``keys``.
 
-    Only changed keys are written. After ``snapshot_every`` deliveries the current rows are written
-    out whole, and reads start from there.
+    Only changed keys are written. ``part`` must follow from the keys.
     """
 
     def __init__(
@@ -74,46 +136,38 @@ class KeyedTable(DeliveryLog):
         table: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        *,
+        part: Column | None = None,
+        compact_every: int = 8,
     ):
-        super().__init__(lakehouse, layer, table, schema)
+        super().__init__(lakehouse, layer, table, schema, part=part, compact_every=compact_every)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def append(self, delivery: str, rows: DataFrame) -> DataFrame:
-        """Replace or insert the keys of ``rows``, once per delivery. Returns its stored rows."""
-        stored = super().append(delivery, rows)
-        if len(self._live()) > self.snapshot_every:
-            self._write(_SNAPSHOT, self.read())
-        return stored
 
     def add(self, delivery: str, increments: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
-        """For a small table of totals: fold the increments into their keys, once per delivery.
+        """For a table of totals with small parts: fold the increments into their keys, once per delivery.
 
         A column is summed unless ``combine`` names another aggregate for it.
         """
         measures = [name for name in self.schema.names if name not in self.keys]
         totals = [combine.get(name, F.sum)(name).alias(name) for name in measures]
-        rows = stack([self.read(), increments.withColumn("_is_new", F.lit(True))])
+        rows = stack([self.read(self.parts_of(increments)), increments.withColumn("_is_new", F.lit(True))])
         folded = rows.groupBy(*self.keys).agg(*totals, F.bool_or("_is_new").alias("_is_touched"))
         return self.append(delivery, folded.where("_is_touched"))
 
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        return self._current(self._load(self._live()))
-
     def changes(self) -> DataFrame:
         """The rows of all deliveries, replaced ones included."""
-        deliveries = [version for version in self._versions() if version.label != _SNAPSHOT]
-        return self._load(deliveries).drop("_sequence")
+        return self._load([version for version in self._versions() if not _tier(version)]).drop("_sequence")
 
     def matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in ``keys``, by default in all keys.
 
-        The filter comes first, so the versions of the other keys are never ranked.
+        Only their parts are read, and the filter comes first, so other keys' versions are never ranked.
         """
-        stored = self._load(self._live())
-        return self._current(semi_join(stored, rows, keys or self.keys, nulls_match=True))
+        live = _live(self._versions())
+        if not live:
+            return self.read().limit(0)
+        stored = self._load(live, self.parts_of(rows))
+        return self._current(semi_join(stored, rows, keys or self.keys, nulls_match=True)).drop("_sequence")
 
     def newer_rows(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """The most recent of ``rows`` for each key, if it beats the stored row, nulls lowest.
@@ -125,12 +179,6 @@ class KeyedTable(DeliveryLog):
         previous_recency = F.struct(*(f"previous.{column}" for column in recency))
         return paired.where(F.col("previous").isNull() | (F.struct(*recency) > previous_recency))
 
-    def _live(self) -> list[Version]:
-        """The versions from the latest snapshot on."""
-        versions = self._versions()
-        snapshots = [version.sequence for version in versions if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_sequence")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_sequence")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,12 +1,14 @@
 """Alerts for promises that fall due without enough payments."""
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.operators.cleaning import clean_facts, valid_ids, well_formed_facts
+from duebook.functions.dates import month_number, month_numbers
+from duebook.operators.cleaning import well_formed_facts
 from duebook.operators.frames import stack
 from duebook.operators.joins import semi_join
 from duebook.operators.promises import has_period, with_paid_amount
@@ -14,7 +16,7 @@ from duebook.schemas import DAY, MONEY, MONEY_TOTAL, PAYMENTS, PTPS, TEXT, schem
 from duebook.session import SparkThreads
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, rows_of
+from duebook.streaming.base import KnownAccounts, LandingZone, StreamJob, as_deliveries, cached, rows_of
 
 RAISED = "raised"
 LOWERED = "lowered"
@@ -35,25 +37,31 @@ class BrokenPromiseAlerts(StreamJob):
     """Raises an alert when a promise's due day closes, and revises it when late payments land.
 
     A day is closed once rows have landed on a later day, or when ``close_day`` says so. No day after
-    ``last_day`` is ever closed by the rows, so one wrong landing date cannot bring everything due;
-    by default that is yesterday.
+    ``last_day`` is ever closed by the rows, so one wrong landing date cannot bring everything due.
+    A job that keeps running is given a clock for it: a function that returns the last day that is over.
 
     Either feed may be late without limit, which rules out a watermarked stream join. Promises and
     payments are kept in tables instead, and a batch looks again only at the promises that fell due
-    with it and at the standing alerts of the accounts that it brought payments for.
+    with it and at the standing alerts of the accounts that it brought payments for. The tables are
+    partitioned by month, so it reads only the promises due and the payments made in those periods.
     """
 
     def __init__(
-        self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, last_day: date | None = None
+        self,
+        landing: LandingZone,
+        lakehouse: Lakehouse,
+        accounts: DataFrame,
+        *,
+        last_day: date | Callable[[], date],
     ):
         super().__init__(landing, lakehouse)
-        self._account_ids = valid_ids(accounts)
+        self._accounts = KnownAccounts(lakehouse, accounts)
         self._last_day = last_day
-        self._promises = DeliveryLog(lakehouse, STATE, "alert_promises", _PROMISE)
-        self._payments = DeliveryLog(lakehouse, STATE, "alert_payments", _PAYMENT)
-        self._alerts = KeyedTable(
-            lakehouse, GOLD, "broken_promise_alerts", _ALERT, ["account_id", "promise_key"]
-        )
+        due_month, paid_month = month_number("promised_date"), month_number("payment_date")
+        self._promises = DeliveryLog(lakehouse, STATE, "alert_promises", _PROMISE, part=due_month)
+        self._payments = DeliveryLog(lakehouse, STATE, "alert_payments", _PAYMENT, part=paid_month)
+        keys, bucket = ["account_id", "promise_key"], lakehouse.bucket("account_id")
+        self._alerts = KeyedTable(lakehouse, GOLD, "broken_promise_alerts", _ALERT, keys, part=bucket)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rows = self.landing.streams(self.spark, PTPS, PAYMENTS)
@@ -62,7 +70,7 @@ class BrokenPromiseAlerts(StreamJob):
     def close_day(self, day: date) -> None:
         """Between runs: take in what has landed, declare ``day`` over and raise the alerts now due."""
         self.catch_up()
-        self._reassess(f"close-{day}", self._promises.read().limit(0), self._payments.read().limit(0), day)
+        self._reassess(f"close-{day}", self._promises.read(parts=()), self._payments.read(parts=()), day)
 
     def events(self) -> DataFrame:
         """Everything that was ever announced: each alert raised, lowered or withdrawn, and when."""
@@ -82,7 +90,7 @@ class BrokenPromiseAlerts(StreamJob):
         )
 
     def _take_in(self, delivery: str, batch: DataFrame) -> None:
-        promises = clean_facts(PTPS, rows_of(batch, PTPS).where(has_period()), self._account_ids)
+        promises = self._accounts.clean(PTPS, rows_of(batch, PTPS).where(has_period()))
         promise_key = F.concat_ws("/", F.lit(delivery), F.monotonically_increasing_id())
         payments = well_formed_facts(PAYMENTS, rows_of(batch, PAYMENTS))
         with SparkThreads(self.spark) as threads:
@@ -91,7 +99,7 @@ class BrokenPromiseAlerts(StreamJob):
             )
             new_payments = threads.submit(self._payments.append, delivery, payments)
             (day_over,) = batch.agg(F.date_sub(F.max("landed_date"), 1)).first()
-        last_day = self._last_day or date.today() - timedelta(1)
+        last_day = self._last_day() if callable(self._last_day) else self._last_day
         self._reassess(
             delivery, new_promises.result(), new_payments.result(), min(day_over or _NO_DAY, last_day)
         )
@@ -109,14 +117,23 @@ class BrokenPromiseAlerts(StreamJob):
         due = F.col("promised_date")
         was_due = due <= closed_before
         standing = self._alerts.matching(new_payments, ["account_id"]).where(F.col("event") != WITHDRAWN)
+        falling_due = self._promises.read(month_numbers(closed_before, closed_day))
         candidates = stack(
             [
-                self._promises.read().where(~was_due & (due <= closed_day)),
+                falling_due.where(~was_due & (due <= closed_day)),
                 new_promises.where(was_due),
                 standing.select(*_PROMISE.names, F.col("paid_amount").alias("paid_before")),
             ]
         )
-        payments = semi_join(self._payments.read(), candidates, ["account_id"])
+        with cached(candidates):
+            announced = self._announcements(candidates).withColumn("closed_day", F.lit(closed_day))
+            self._alerts.append(f"{delivery}@{closed_day}", announced)
+
+    def _announcements(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose alert is raised, lowered or withdrawn by what has been paid."""
+        first_day, last_day = candidates.agg(F.min("created_date"), F.max("promised_date")).first()
+        in_period = self._payments.read(month_numbers(first_day, last_day) if first_day else ())
+        payments = semi_join(in_period, candidates, ["account_id"])
         paid, paid_before = F.col("paid_amount"), F.col("paid_before")
         is_short = paid < F.col("promised_amount")
         event = (
@@ -124,7 +141,4 @@ class BrokenPromiseAlerts(StreamJob):
             .when(~is_short, WITHDRAWN)
             .when(paid > paid_before, LOWERED)
         )
-        reassessed = with_paid_amount(candidates, payments).withColumns(
-            {"event": event, "closed_day": F.lit(closed_day)}
-        )
-        self._alerts.append(f"{delivery}@{closed_day}", reassessed.where(F.col("event").isNotNull()))
+        return with_paid_amount(candidates, payments).withColumn("event", event).dropna(subset="event")

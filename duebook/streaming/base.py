@@ -1,19 +1,22 @@
 """What all streaming jobs share: their source, their checkpoints and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from duebook.operators.cleaning import clean_facts
+from duebook.operators.cleaning import valid_ids, well_formed_facts
 from duebook.operators.frames import stack
+from duebook.operators.joins import lookup
+from duebook.operators.skew import fits_broadcast
 from duebook.schemas import TEXT, FactFeed, Feed, schema_of
 from duebook.sources.csv_files import STRICT_READ_OPTIONS, apply_types
 from duebook.sources.deliveries import DeliveryLog
-from duebook.sources.files import join_path, make_folder
+from duebook.sources.files import discard_at_exit, join_path, make_folder
 from duebook.sources.lakehouse import STATE, Lakehouse
 
 
@@ -37,12 +40,6 @@ class LandingZone:
         """Several feeds as one stream, so that one checkpoint covers them. See ``rows_of``."""
         return stack(self.stream(spark, feed).withColumn("_feed", F.lit(feed.name)) for feed in feeds)
 
-    def clean_stream(self, spark: SparkSession, feed: FactFeed, account_ids: DataFrame) -> DataFrame:
-        """The clean facts of a feed as they land. The files there so far show its hot accounts."""
-        return clean_facts(
-            feed, self.stream(spark, feed), account_ids, skew_from=self._load(spark.read, feed)
-        )
-
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         path = join_path(self.folder, feed.name)
         if self.file_format != "csv":
@@ -61,25 +58,41 @@ def as_deliveries(rows: DataFrame, deliver: Callable[[str, DataFrame], object])
     return rows.writeStream.foreachBatch(lambda batch, number: deliver(f"batch-{number}", batch))
 
 
-def into_table(aggregates: DataFrame, table: DeliveryLog) -> DataStreamWriter:
-    """Store each micro-batch of a stateful query in ``table``, once.
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that a batch uses more than once. Unlike a working table, they leave nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+class KnownAccounts:
+    """The valid account ids that a stream checks its facts against.
 
-    A batch that is replayed after it was stored is still computed, since that is what rebuilds the
-    query's state.
+    Few of them are broadcast to each batch. Many are stored once, distinct and in buckets, and a batch
+    reads the buckets that it names. Hot accounts are looked for in every batch anew.
     """
 
-    def store(delivery: str, batch: DataFrame) -> None:
-        if delivery in table.deliveries():
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(delivery, batch)
+    def __init__(self, lakehouse: Lakehouse, accounts: DataFrame):
+        self._ids, self._stored = valid_ids(accounts), None
+        if not fits_broadcast(self._ids):
+            scratch, bucket = Lakehouse(lakehouse.spark), lakehouse.bucket("account_id")
+            self._stored = DeliveryLog(scratch, STATE, "account_ids", self._ids.schema, part=bucket)
+            self._stored.append("all", self._ids.distinct())
+            discard_at_exit(scratch.spark, scratch.root)
 
-    return as_deliveries(aggregates, store)
+    def clean(self, feed: FactFeed, facts: DataFrame) -> DataFrame:
+        """The well-formed facts of valid accounts."""
+        return self._join(well_formed_facts(feed, facts), "left_semi")
 
+    def orphans(self, facts: DataFrame) -> DataFrame:
+        """The facts without a valid account."""
+        return self._join(facts, "left_anti")
 
-def _dropped_rows(query: StreamingQuery) -> int:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+    def _join(self, facts: DataFrame, how: str) -> DataFrame:
+        ids = self._ids if self._stored is None else self._stored.read(self._stored.parts_of(facts))
+        return lookup(facts, ids, ["account_id"], how)
 
 
 class StreamJob(ABC):
@@ -104,7 +117,7 @@ class StreamJob(ABC):
         return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
-        """Process the files that have landed since the last run, then stop. No row is lost unnoticed."""
+        """Process the files that have landed since the last run, then stop."""
         queries = self._start(availableNow=True)
         try:
             for query in queries:
@@ -112,8 +125,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        if any(map(_dropped_rows, queries)):
-            raise RuntimeError("Files landed out of order, and rows behind the watermark were not counted.")
 
     def is_running(self) -> bool:
         """Whether any of the queries that this object started is still active."""

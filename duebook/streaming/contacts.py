@@ -1,26 +1,29 @@
-"""Event-time views of the contact stream, whose state a watermark keeps small.
+"""Event-time views of the contact stream.
 
-Files must land in order of ``landed_date``. Whether a row is on time is decided from its own two
-dates and not by the watermark, so the results do not depend on how the files fall into batches. The
-watermark trails by a day more than an on-time row can, and never drops one.
+Whether a row is on time is decided from its own two dates. What the views remember is kept in tables and
+not behind a watermark, so an on-time row counts whenever its file lands, and the results do not depend
+on the order of the files or on how they fall into batches.
 """
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.domain import PROMISE_TO_PAY
-from duebook.functions.dates import utc_day, utc_midnight
+from duebook.functions.dates import month_number
 from duebook.functions.money import ratio
-from duebook.operators.cleaning import valid_ids
 from duebook.operators.frames import stack
-from duebook.schemas import ACTIVITIES, DAY, RATIO, TEXT, WHOLE, schema_of
+from duebook.schemas import ACTIVITIES, DAY, TEXT, WHOLE, schema_of
+from duebook.session import SparkThreads
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
-from duebook.sources.files import join_path, list_names
-from duebook.sources.lakehouse import GOLD, QUARANTINE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, into_table
+from duebook.sources.lakehouse import GOLD, QUARANTINE, STATE, Lakehouse
+from duebook.streaming.base import KnownAccounts, LandingZone, StreamJob, as_deliveries, cached
+
+PERIOD_DAYS = 7
 
-_AGENT_PERIOD = schema_of(agent_id=TEXT, period_start=DAY, contacts=WHOLE, promises=WHOLE, promise_rate=RATIO)
+_AGENT_PERIOD = schema_of(agent_id=TEXT, period_start=DAY, contacts=WHOLE, promises=WHOLE)
 _EPISODE = schema_of(account_id=TEXT, first_date=DAY, last_date=DAY, attempts=WHOLE, promises=WHOLE)
 
 
@@ -32,24 +35,23 @@ class _OnTimeContacts(StreamJob):
     ):
         super().__init__(landing, lakehouse)
         self._name = name
-        self._account_ids = valid_ids(accounts)
+        self._accounts = KnownAccounts(lakehouse, accounts)
         self._late_days = late_days
         self.set_aside = DeliveryLog(lakehouse, QUARANTINE, f"{name}_not_on_time", ACTIVITIES.schema)
 
-    def _is_on_time(self) -> Column:
-        return F.datediff("landed_date", "activity_date").between(0, self._late_days).eqNullSafe(True)
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {self._name: as_deliveries(self.landing.stream(self.spark, ACTIVITIES), self._route)}
 
-    def _contacts(self) -> DataFrame:
-        return (
-            self.landing.clean_stream(self.spark, ACTIVITIES, self._account_ids)
-            .where(self._is_on_time())
-            .withColumn("event_time", utc_midnight("activity_date"))
-            .withWatermark("event_time", f"{self._late_days + 1} days")
-        )
+    def _route(self, delivery: str, batch: DataFrame) -> None:
+        is_on_time = F.datediff("landed_date", "activity_date").between(0, self._late_days).eqNullSafe(True)
+        with SparkThreads(self.spark) as threads:
+            others = threads.submit(self.set_aside.append, delivery, batch.where(~is_on_time))
+            self._count(delivery, self._accounts.clean(ACTIVITIES, batch.where(is_on_time)))
+        others.result()
 
-    def _with_side_table(self, writer: DataStreamWriter) -> dict[str, DataStreamWriter]:
-        others = self.landing.stream(self.spark, ACTIVITIES).where(~self._is_on_time())
-        return {self._name: writer, f"{self._name}_not_on_time": as_deliveries(others, self.set_aside.append)}
+    @abstractmethod
+    def _count(self, delivery: str, contacts: DataFrame) -> None:
+        """Take the clean, on-time contacts of a delivery into the view, unless it has them already."""
 
 
 class AgentActivity(_OnTimeContacts):
@@ -59,37 +61,35 @@ class AgentActivity(_OnTimeContacts):
         self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame, *, late_days: int = 7
     ):
         super().__init__("agent_activity", landing, lakehouse, accounts, late_days)
+        keys = ["agent_id", "period_start"]
         self._table = KeyedTable(
-            lakehouse, GOLD, "agent_activity_live", _AGENT_PERIOD, ["agent_id", "period_start"]
+            lakehouse, GOLD, "agent_activity_live", _AGENT_PERIOD, keys, part=month_number("period_start")
         )
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        periods = (
-            self._contacts()
-            .where(F.col("agent_id").isNotNull())
-            .groupBy("agent_id", F.window("event_time", "7 days", "1 day"))
-            .agg(
-                F.count("*").alias("contacts"),
-                F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"),
-            )
-            .withColumns(
-                {"period_start": utc_day("window.start"), "promise_rate": ratio("promises", "contacts")}
-            )
+    def _count(self, delivery: str, contacts: DataFrame) -> None:
+        starts = F.array(*(F.date_sub("activity_date", back) for back in range(PERIOD_DAYS)))
+        days = (
+            contacts.where(F.col("agent_id").isNotNull())
+            .groupBy("agent_id", "activity_date")
+            .agg(F.count("*").alias("contacts"), F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"))
         )
-        return self._with_side_table(into_table(periods, self._table).outputMode("update"))
+        self._table.add(delivery, days.withColumn("period_start", F.explode(starts)))
 
     def result(self) -> DataFrame:
         """Every period with a contact, also those that are still running."""
-        return self._table.read()
+        return self._table.read().withColumn("promise_rate", ratio("promises", "contacts"))
 
 
 class ContactEpisodes(_OnTimeContacts):
     """Groups an account's contacts into episodes, which end after more than ``gap_days`` of silence.
 
-    An episode is written to ``closed`` once no on-time contact can extend it. Until then it is a
-    single row of state, however many attempts it has.
+    An episode is written to ``closed`` once no on-time contact that lands later can extend it. Until
+    then it is one row of a table of open episodes, however many attempts it has. A file that lands out
+    of order adds pieces of its own to ``closed``, which ``result`` joins to those that they touch.
     """
 
+    _OPEN = "open_contact_episodes"
+
     def __init__(
         self,
         landing: LandingZone,
@@ -103,34 +103,46 @@ class ContactEpisodes(_OnTimeContacts):
         self._gap_days = gap_days
         self.closed = DeliveryLog(lakehouse, GOLD, "contact_episodes", _EPISODE)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        # The extra hour takes in a contact that is exactly gap_days later.
-        episode = F.session_window("event_time", f"{self._gap_days} days 1 hour")
-        episodes = (
-            self._contacts()
-            .groupBy("account_id", episode)
-            .agg(
-                F.min("activity_date").alias("first_date"),
-                F.max("activity_date").alias("last_date"),
-                F.count("*").alias("attempts"),
-                F.sum(F.col("outcome").eqNullSafe(PROMISE_TO_PAY).cast("int")).alias("promises"),
-            )
+    def _count(self, delivery: str, contacts: DataFrame) -> None:
+        if self.lakehouse.written_by(STATE, self._OPEN) == delivery:
+            return
+        days = contacts.groupBy("account_id", F.col("activity_date").alias("first_date")).agg(
+            F.max("activity_date").alias("last_date"),
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"),
+        )
+        (last_landed,) = contacts.agg(F.max("landed_date")).first()
+        silence = F.datediff(F.lit(last_landed), "last_date")
+        is_over = (silence > self._gap_days + self._late_days).eqNullSafe(True)
+        with cached(self._joined(stack([self.still_open(), days]))) as episodes:
+            self.closed.append(delivery, episodes.where(is_over))
+            self.lakehouse.replace(STATE, self._OPEN, episodes.where(~is_over), delivery)
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """The episodes that pieces form. An account has few of those, as each covers at least a day."""
+        in_order = Window.partitionBy("account_id").orderBy("first_date")
+        reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            pieces.withColumn("follows_gap", F.datediff("first_date", reached) > self._gap_days)
+            .withColumn("episode", F.count_if("follows_gap").over(in_order))
+            .groupBy("account_id", "episode")
+            .agg(F.min("first_date"), F.max("last_date"), F.sum("attempts"), F.sum("promises"))
+            .drop("episode")
+            .toDF(*_EPISODE.names)
         )
-        return self._with_side_table(into_table(episodes, self.closed))
 
     def still_open(self) -> DataFrame:
-        """The episodes in the state of the stopped stream. Reading them does not close them."""
-        checkpoint = self.checkpoint(self._name)
-        if self.is_running():
-            raise RuntimeError("Open episodes can be read only between runs.")
-        if not list_names(self.spark, join_path(checkpoint, "commits")):
+        """The episodes that a contact may still extend."""
+        if self.lakehouse.written_by(STATE, self._OPEN) is None:
             return self.closed.read().limit(0)
-        # A row of state is the grouping columns and then one value per aggregate. Those are named
-        # after their functions, so no function may be used twice above.
-        state = self.spark.read.format("statestore").load(checkpoint).select("value.*")
-        return state.drop("session_window").toDF(*_EPISODE.names)
+        return self.lakehouse.read(STATE, self._OPEN)
 
     def result(self) -> DataFrame:
-        """The closed episodes and the open ones, and whether each has won a promise."""
-        episodes = stack([self.closed.read(), self.still_open()])
+        """The closed episodes and the open ones, and whether each has won a promise.
+
+        Read it between runs: while a batch is being stored, an episode can be in both tables.
+        """
+        if self.is_running():
+            raise RuntimeError("All episodes can be read only between runs.")
+        episodes = self._joined(stack([self.closed.read(), self.still_open()]))
         return episodes.withColumn("won_promise", F.col("promises") > 0).drop("promises")

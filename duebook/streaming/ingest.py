@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.operators.cleaning import clean_accounts, clean_facts, keep_positive, valid_ids
+from duebook.operators.cleaning import clean_accounts, keep_positive, valid_ids
 from duebook.operators.frames import stack
-from duebook.operators.joins import anti_join, semi_join
+from duebook.operators.joins import anti_join, lookup, semi_join
 from duebook.plans.bronze import stamp
 from duebook.schemas import ACCOUNTS, ACTIVITIES, INGESTED_TS, INSTANT, PAYMENTS, RATIO, TEXT, schema_of
 from duebook.session import run_concurrently
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import BRONZE, QUARANTINE, SILVER, STATE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, rows_of
+from duebook.streaming.base import KnownAccounts, LandingZone, StreamJob, as_deliveries, cached, rows_of
 
 
 class ActivityIngest(StreamJob):
@@ -20,7 +20,7 @@ class ActivityIngest(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
-        self._account_ids = valid_ids(accounts)
+        self._accounts = KnownAccounts(lakehouse, accounts)
         stamped = schema_of(*ACTIVITIES.schema, **{INGESTED_TS: INSTANT})
         self.bronze = DeliveryLog(lakehouse, BRONZE, "activities_live", stamped)
         self.silver = DeliveryLog(lakehouse, SILVER, "activities_live", stamped)
@@ -32,8 +32,8 @@ class ActivityIngest(StreamJob):
     def _ingest(self, delivery: str, batch: DataFrame) -> None:
         stored = self.bronze.append(delivery, stamp(batch))
         routes = {
-            self.silver: clean_facts(ACTIVITIES, stored, self._account_ids),
-            self.orphans: anti_join(stored, self._account_ids, ["account_id"]),
+            self.silver: self._accounts.clean(ACTIVITIES, stored),
+            self.orphans: self._accounts.orphans(stored),
         }
         run_concurrently(self.spark, lambda table: table.append(delivery, routes[table]), routes)
 
@@ -55,7 +55,8 @@ class SilverAccounts(StreamJob):
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse):
         super().__init__(landing, lakehouse)
         schema = schema_of(*ACCOUNTS.schema, recovery_pct=RATIO)
-        self._table = KeyedTable(lakehouse, SILVER, "accounts_live", schema, ["account_id"])
+        bucket = lakehouse.bucket("account_id")
+        self._table = KeyedTable(lakehouse, SILVER, "accounts_live", schema, ["account_id"], part=bucket)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"silver_accounts": as_deliveries(self.landing.stream(self.spark, ACCOUNTS), self._merge)}
@@ -78,8 +79,9 @@ class OrphanReplay(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse):
         super().__init__(landing, lakehouse)
-        self._known_ids = DeliveryLog(lakehouse, STATE, "known_accounts", schema_of(account_id=TEXT))
-        self._ever_parked = DeliveryLog(lakehouse, QUARANTINE, "payments_parked", PAYMENTS.schema)
+        ids, bucket = schema_of(account_id=TEXT), lakehouse.bucket("account_id")
+        self._known_ids = DeliveryLog(lakehouse, STATE, "known_accounts", ids, part=bucket)
+        self._ever_parked = DeliveryLog(lakehouse, QUARANTINE, "payments_parked", PAYMENTS.schema, part=bucket)
         self.released = DeliveryLog(lakehouse, SILVER, "payments_live", PAYMENTS.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -90,12 +92,14 @@ class OrphanReplay(StreamJob):
     def _route(self, delivery: str, batch: DataFrame) -> None:
         key = ["account_id"]
         arrived_ids = valid_ids(rows_of(batch, ACCOUNTS)).distinct()
-        new_ids = self._known_ids.append(delivery, arrived_ids.join(self._known_ids.read(), key, "left_anti"))
-        known_ids = self._known_ids.read()
+        seen = self._known_ids.read(self._known_ids.parts_of(arrived_ids))
+        new_ids = self._known_ids.append(delivery, lookup(arrived_ids, seen, key, "left_anti"))
+        waited = semi_join(self._ever_parked.read(self._ever_parked.parts_of(new_ids)), new_ids, key)
         payments = keep_positive(rows_of(batch, PAYMENTS), "amount")
-        waited = semi_join(self._ever_parked.read(), new_ids, key)
-        self.released.append(delivery, stack([waited, semi_join(payments, known_ids, key)]))
-        self._ever_parked.append(delivery, anti_join(payments, known_ids, key))
+        known = self._known_ids.read(self._known_ids.parts_of(payments)).withColumn("is_known", F.lit(True))
+        with cached(lookup(payments, known, key, "left")) as checked:
+            self.released.append(delivery, stack([waited, checked.where("is_known")]))
+            self._ever_parked.append(delivery, checked.where("is_known IS NULL"))
 
     def parked(self) -> DataFrame:
         """The payments whose account has still not arrived."""

@@ -8,14 +8,14 @@ from duebook.domain import BROKEN, KEPT
 from duebook.functions.dates import month_key
 from duebook.functions.promises import kept_rate
 from duebook.operators.cash import cash_entries
-from duebook.operators.cleaning import clean_facts, valid_ids
 from duebook.operators.frames import stack
 from duebook.plans.kpis import entries_by_month
 from duebook.schemas import DAY, MONEY_TOTAL, PAYMENTS, PTPS, SETTLEMENTS, TEXT, WHOLE, schema_of
 from duebook.sources.deliveries import KeyedTable
 from duebook.sources.lakehouse import GOLD, STATE, Lakehouse
-from duebook.streaming.base import LandingZone, StreamJob, as_deliveries, into_table
+from duebook.streaming.base import KnownAccounts, LandingZone, StreamJob, as_deliveries, rows_of
 
+_CASH_FEEDS = (PAYMENTS, SETTLEMENTS)
 _MONTHLY_CASH = schema_of(
     month=TEXT,
     payments_collected=MONEY_TOTAL,
@@ -37,15 +37,15 @@ class MonthlyCash(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
-        self._account_ids = valid_ids(accounts)
+        self._accounts = KnownAccounts(lakehouse, accounts)
         self._table = KeyedTable(lakehouse, GOLD, "monthly_cash_live", _MONTHLY_CASH, ["month"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        feeds = [
-            self.landing.clean_stream(self.spark, feed, self._account_ids) for feed in (PAYMENTS, SETTLEMENTS)
-        ]
-        months = entries_by_month(cash_entries(*feeds))
-        return {"monthly_cash": into_table(months, self._table).outputMode("update")}
+        return {"monthly_cash": as_deliveries(self.landing.streams(self.spark, *_CASH_FEEDS), self._add)}
+
+    def _add(self, delivery: str, batch: DataFrame) -> None:
+        feeds = [self._accounts.clean(feed, rows_of(batch, feed)) for feed in _CASH_FEEDS]
+        self._table.add(delivery, entries_by_month(cash_entries(*feeds)))
 
     def result(self) -> DataFrame:
         """The cash of each month from payments and from settlements."""
@@ -60,15 +60,16 @@ class KeptRates(StreamJob):
 
     def __init__(self, landing: LandingZone, lakehouse: Lakehouse, accounts: DataFrame):
         super().__init__(landing, lakehouse)
-        self._account_ids = valid_ids(accounts)
-        self._promises = KeyedTable(lakehouse, STATE, "promise_versions", _PROMISE, ["ptp_id"])
+        self._accounts = KnownAccounts(lakehouse, accounts)
+        bucket = lakehouse.bucket("ptp_id")
+        self._promises = KeyedTable(lakehouse, STATE, "promise_versions", _PROMISE, ["ptp_id"], part=bucket)
         self._months = KeyedTable(lakehouse, GOLD, "kept_rates_live", _MONTHLY_PROMISES, ["due_month"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"kept_rates": as_deliveries(self.landing.stream(self.spark, PTPS), self._update)}
 
     def _update(self, delivery: str, batch: DataFrame) -> None:
-        promises = clean_facts(PTPS, batch.where(F.col("ptp_id").isNotNull()), self._account_ids)
+        promises = self._accounts.clean(PTPS, batch.where(F.col("ptp_id").isNotNull()))
         newer = self._promises.newer_rows(promises, _VERSION.names)
         replaced = F.col("previous").dropFields("ptp_id", "replaced")
         changes = self._promises.append(delivery, newer.withColumn("replaced", replaced))

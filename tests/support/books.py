@@ -59,4 +59,6 @@ def land(folder: Path | str, feed: Feed, rows: Iterable[dict]) -> None:
     """Drop one more file of a feed into a landing folder."""
     target = Path(folder) / feed.name
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(feed, rows), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(to_arrow(feed, rows), target / "_landing")
+    (target / "_landing").rename(target / f"{uuid.uuid4().hex}.parquet")

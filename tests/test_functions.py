@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions import csv_text, keys
 from duebook.functions.accounts import recovery_pct, settlement_amount
 from duebook.functions.bands import debt_age_bucket, discount_band
-from duebook.functions.dates import days_overdue, month_key, months_apart, utc_day, utc_midnight
+from duebook.functions.dates import days_overdue, month_key, month_number, months_apart, utc_day
 from duebook.functions.money import clamp_share, format_currency, round_half_even
 from duebook.functions.promises import instalment_amount, status_as_of
 
@@ -87,7 +87,8 @@ def test_calendar_arithmetic(check):
     check(lambda day: days_overdue(day, JUNE_1), "date", {"2026-05-01": 31, "2026-06-03": -2, None: None})
     check(lambda day: months_apart(day, F.lit(JUNE_1)), "date", {"2026-05-31": 1, "2024-06-30": 24})
     days = [JUNE_1, date(1969, 12, 31), date(2026, 3, 8), date(2049, 12, 31)]
-    check(lambda day: utc_day(utc_midnight(day)), "date", {day: day for day in days})
+    check(utc_day, "timestamp", {f"{day} {time}Z": day for day in days for time in ("00:00:00", "23:59:59")})
+    check(month_number, "date", {"2025-12-31": 202512, None: None})
 
 
 @pytest.mark.parametrize(

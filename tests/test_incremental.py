@@ -2,21 +2,29 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.domain import AS_OF
-from duebook.incremental.accounts import CurrentAccounts, LiveLeaderboard
-from duebook.incremental.history import AccountHistory
+from duebook.incremental.accounts import (
+    CurrentAccounts,
+    LiveLeaderboard,
+    accounts_upsert,
+    agent_leaderboard_refresh,
+)
+from duebook.incremental.backlog import Backlog
+from duebook.incremental.history import AccountHistory, account_history
 from duebook.incremental.payments import MergedPayments, payments_merge
-from duebook.incremental.restatement import MonthlyCashLedger
+from duebook.incremental.restatement import MonthlyCashLedger, monthly_cash_restatement
 from duebook.schemas import ACCOUNT_UPDATES, ACCOUNTS, PAYMENTS, TEXT, WHOLE, schema_of
-from duebook.sources.book import open_book
+from duebook.session import run_concurrently
+from duebook.sources.book import ASSUMED, open_book
 from duebook.sources.deliveries import DeliveryLog, KeyedTable
 from duebook.sources.lakehouse import GOLD, Lakehouse
 from duebook.sources.versions import add_version, finished_versions
 from duebook.specs import spec_sql
-from tests.support.books import frame, table, write_book
+from tests.support.books import frame, table, to_arrow, write_book
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows, texts
 from tests.support.failures import dying_before_marker
 
@@ -44,15 +52,34 @@ def test_write_that_another_writer_overtook_is_not_kept(spark, tmp_path):
     assert [version.label for version in finished_versions(spark, str(tmp_path))] == ["fast"]
 
 
-def test_totals_stay_right_across_snapshots(spark):
-    totals = KeyedTable(Lakehouse(spark), GOLD, "totals", TOTALS, ["key"], snapshot_every=2)
+def test_totals_stay_right_across_compactions(spark):
+    totals = KeyedTable(Lakehouse(spark), GOLD, "totals", TOTALS, ["key"], compact_every=2)
     for day in [1, 2, 3, 2, 4]:
         totals.add(
             f"in/day {day}:00", spark.createDataFrame([(None, day), (f"k{day}", 1), (f"k{day}", 1)], TOTALS)
         )
     assert_same_rows(totals.read(), [(None, 10), ("k1", 2), ("k2", 2), ("k3", 2), ("k4", 2)])
     assert totals.changes().count() == 8
-    assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) == 2
+    assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) == 1
+
+
+def test_folders_to_read_stay_few_over_many_deliveries(spark):
+    log, folders = DeliveryLog(Lakehouse(spark), GOLD, "log", schema_of(id=WHOLE), compact_every=3), []
+    for number in range(27):
+        log.append(str(number), spark.range(number, number + 1, numPartitions=1))
+        folders.append(len({path.rpartition("/")[0] for path in log.read().inputFiles()}))
+    assert (max(folders), folders[-1]) == (6, 1)
+    assert_same_rows(log.read(), [(number,) for number in range(27)])
+
+
+def test_delivery_of_one_key_reads_a_small_share_of_the_stored_files(spark):
+    lakehouse = Lakehouse(spark, buckets=20)
+    opening = frame(spark, ACCOUNTS, [{"account_id": f"A{number}"} for number in range(500)])
+    CurrentAccounts(lakehouse).start(opening)
+    stored = CurrentAccounts(Lakehouse(spark, lakehouse.root, buckets=7)).table
+    found = stored.matching(opening.where("account_id = 'A7'"))
+    assert texts(found, "account_id") == ["A7"]
+    assert (len(found.inputFiles()), len(stored.read().inputFiles())) == (1, 20)
 
 
 def scattered(rows_to_deliver):
@@ -134,6 +161,46 @@ def test_rerun_on_a_grown_book_merges_only_the_new_rows(spark, tmp_path):
     assert sorted(texts(merged, "payment_id", "amount", "times_delivered")) == ["P1 5.00 2", "P2 20.00 1"]
 
 
+def test_rows_that_come_at_or_below_the_positions_seen_are_merged(spark, tmp_path):
+    paid = "payment_id account_id payment_date amount landed_date"
+    updated = "src_order extract_date account_id original_balance current_balance assigned_agent"
+    january = [("P1", "A", "2026-01-01", 10, "2026-01-05"), ("P2", "A", "2026-01-02", 25, "2026-02-09")]
+    book = write_book(
+        tmp_path / "book",
+        accounts=table("account_id original_balance current_balance assigned_agent", ("A", 100, 90, "G")),
+        payments=table(paid, *january),
+        account_updates=table(updated, (50, "2026-06-08", "A", 100, 80, "G")),
+    )
+    jobs = [payments_merge, monthly_cash_restatement, accounts_upsert, agent_leaderboard_refresh, account_history]
+
+    def run_and_compare(job):
+        result = job(spark, book, str(tmp_path / job.__name__), deliveries=1)
+        assert_matches_sql(result, book, spec_sql(job.__name__))
+
+    run_concurrently(spark, run_and_compare, jobs)
+    later = {
+        PAYMENTS: table(paid, january[1], ("P3", "A", "2025-12-30", 40, "2026-01-01")),
+        ACCOUNT_UPDATES: table(updated, (7, "2026-06-15", "A", 100, 5, "H")),
+    }
+    for feed, added in later.items():
+        pq.write_table(to_arrow(feed, added), f"{book}/{feed.name}.parquet/later.parquet")
+    run_concurrently(spark, run_and_compare, jobs)
+
+
+@pytest.mark.parametrize("day_is_assumed", [False, True])
+def test_feed_that_is_rewritten_in_place_yields_only_its_new_copies(spark, tmp_path, day_is_assumed):
+    waiting, merged = Backlog(Lakehouse(spark), "payments", "landed_date"), {}
+    day = F.col("landed_date").alias("landed_date", metadata={ASSUMED: day_is_assumed})
+    for amounts in ([1, 2], [1, 1, 2, 3]):
+        landed = date(2026, 1, len(amounts) if day_is_assumed else 1)
+        feed = to_arrow(PAYMENTS, [{"amount": amount, "landed_date": landed} for amount in amounts])
+        pq.write_table(feed, tmp_path / "feed.parquet")
+        feeds = [spark.read.parquet(str(tmp_path))]
+        for name, new in waiting.deliveries(feeds, lambda raw: raw.select("amount", day), 3, merged):
+            merged[name] = sorted(rows(new, "amount"))
+    assert list(merged.values()) == [[(1,), (2,)], [(1,), (3,)]]
+
+
 def test_late_cash_rewrites_only_its_own_month(spark):
     def cash(*entries):
         payments = frame(spark, PAYMENTS, table("payment_date landed_date amount", *entries))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from duebook.operators.skew import HotKeys
 from duebook.schemas import ACCOUNTS, ACTIVITIES, INGESTED_TS, PAYMENTS, PTPS, SETTLEMENTS
 from duebook.sources.lakehouse import Lakehouse
 from duebook.streaming.alerts import BrokenPromiseAlerts
@@ -23,10 +24,7 @@ def landing(tmp_path):
 
 @pytest.fixture
 def lakehouse(spark):
-    session = spark.newSession()
-    # Each partition of a stream's state costs several files per batch.
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return Lakehouse(session)
+    return Lakehouse(spark)
 
 
 @pytest.fixture
@@ -143,13 +141,22 @@ def test_state_survives_a_crash_just_after_a_batch_was_stored(landing, lakehouse
     assert texts(job.result()) == ["2026-05 3.00 0.00 3.00"]
 
 
-def test_stream_restarts_when_an_account_has_become_hot(large_spark, every_row_sampled, landing, deliver):
+def test_account_that_turns_hot_while_the_stream_runs_is_treated_apart(
+    large_spark, every_row_sampled, landing, deliver, monkeypatch
+):
+    treated_apart, is_hot = [], HotKeys.is_hot
+    monkeypatch.setattr(HotKeys, "is_hot", lambda keys: treated_apart.append(keys) or is_hot(keys))
     accounts = frame(large_spark, ACCOUNTS, table("account_id original_balance", ("A", 1), ("B", 1)))
     job = MonthlyCash(landing, Lakehouse(large_spark), accounts)
-    for account_id, copies in {"B": 1, "A": 50}.items():
-        deliver(PAYMENTS, "account_id payment_date amount", *[(account_id, "2026-05-01", 1)] * copies)
-        job.catch_up()
-    assert texts(job.result()) == ["2026-05 51.00 0.00 51.00"]
+    (query,) = job.start("1 second")
+    try:
+        for account_id, copies in {"B": 1, "A": 50}.items():
+            assert not treated_apart
+            deliver(PAYMENTS, "account_id payment_date amount", *[(account_id, "2026-05-01", 1)] * copies)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert treated_apart and texts(job.result()) == ["2026-05 51.00 0.00 51.00"]
 
 
 def test_corrected_promise_leaves_its_old_month(landing, lakehouse, accounts, deliver):
@@ -231,13 +238,26 @@ def test_agent_periods_take_contacts_up_to_seven_days_late(landing, lakehouse, a
     assert texts(job.set_aside.read(), "landed_date") == ["2026-03-18"] * 2
 
 
-def test_file_that_lands_out_of_order_is_reported(landing, lakehouse, accounts, deliver):
-    job = AgentActivity(landing, lakehouse, accounts)
-    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-05-01", "2026-05-01", None))
-    job.catch_up()
-    deliver(ACTIVITIES, CONTACT, ("A", "G", "2026-01-01", "2026-01-01", None))
-    with pytest.raises(RuntimeError, match="out of order"):
+@pytest.mark.parametrize("keeps_running", [False, True])
+def test_files_that_land_out_of_order_are_counted(tmp_path, lakehouse, accounts, deliver, keeps_running):
+    one_by_one = LandingZone(str(tmp_path), max_files_per_batch=1)
+    agents, episodes = (job(one_by_one, lakehouse, accounts) for job in (AgentActivity, ContactEpisodes))
+    queries = [*agents.start("1 second"), *episodes.start("1 second")] if keeps_running else []
+    try:
+        for day in ("2026-01-01", "2026-01-25", "2026-05-01", "2026-01-12"):
+            deliver(ACTIVITIES, CONTACT, ("A", "G", day, day, None))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for job in [] if keeps_running else (agents, episodes):
         job.catch_up()
+    assert rows(agents.result(), "contacts") == [(1,)] * 28
+    assert sorted(texts(episodes.result())) == [
+        "A 2026-01-01 2026-01-25 3 False",
+        "A 2026-05-01 2026-05-01 1 False",
+    ]
 
 
 def test_episodes_close_in_time_and_open_ones_survive_restarts(landing, lakehouse, accounts, deliver):
