@@ -94,7 +94,7 @@ def repeated_spans(
     findings = in_buckets.mapInArrow(
         lambda batches: _search_bucket(batches, window, buckets, tokenize), f"{PACKETS}, at_border boolean"
     )
-    part = F.when(F.col("at_border"), F.col("address")).otherwise(F.pmod(F.xxhash64("records"), buckets))
+    part = F.when(F.col("at_border"), F.col("address")).otherwise(F.pmod(F.xxhash64("address"), buckets))
     return findings.repartitionById(buckets, part.cast("int")).mapInArrow(_compare_across_borders, PACKETS)
 
 
