@@ -6,6 +6,7 @@ up much of the corpus costs no more than any other.
 """
 
 from collections.abc import Iterator
+from contextlib import closing, nullcontext
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,11 @@ class DigestIndex:
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             f"LOCATION '{location}'"
         )
+        spark.catalog.refreshTable(self.table)
+
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def entries(self) -> DataFrame:
         """The index. A join on ``digest`` reads it bucket by bucket, without shuffling it."""
@@ -112,13 +118,13 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _admit(rows: DataFrame, index: DigestIndex | None, deliveries: int) -> DataFrame:
     """Each digest of the rows, once it is in the index, with its last row, ``group_size`` and ``keep_id``."""
     id_type = rows.schema[ROW_KEY].dataType["id"].dataType.simpleString()
-    index = index or DigestIndex(rows.sparkSession, id_type=id_type)
     groups = materialize(
         rows.groupBy("digest").agg(F.max(ROW_KEY).alias(ROW_KEY), F.count("*").alias("group_size"))
     )
-    for in_delivery in _id_ranges(groups, deliveries):
-        index.admit(groups.where(in_delivery).select("digest", F.col(_ID).alias("keep_id")))
-    return materialize(groups.repartition(index.buckets, "digest").join(index.entries(), "digest"))
+    with nullcontext(index) if index else closing(DigestIndex(rows.sparkSession, id_type=id_type)) as index:
+        for in_delivery in _id_ranges(groups, deliveries):
+            index.admit(groups.where(in_delivery).select("digest", F.col(_ID).alias("keep_id")))
+        return materialize(groups.repartition(index.buckets, "digest").join(index.entries(), "digest"))
 
 
 def _id_ranges(groups: DataFrame, count: int) -> Iterator[Column]:

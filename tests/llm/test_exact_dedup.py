@@ -22,7 +22,7 @@ def test_a_reopened_index_drops_what_it_has_seen_and_a_rerun_changes_nothing(spa
     first = frame(spark, "documents", [(1, "a", "en"), (2, "A", "fr"), (2, "A", "de"), (3, "b", "en")])
     assert_same_rows(drop_copies(first, index).select("doc_id", "lang"), [(2, "de"), (3, "en")])
 
-    spark.sql(f"DROP TABLE {index.table}")
+    index.close()
     index = DigestIndex(spark, folder)
     second = frame(spark, "documents", [(7, "B"), (8, "c")])
     for _ in range(2):
