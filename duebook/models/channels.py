@@ -17,16 +17,18 @@ from duebook.sources.book import Book, open_book
 from duebook.sources.scratch import materialize
 
 _SEGMENT = ["original_creditor", "age_band", "employment_status"]
+_MENU = "array<struct<channel: string, rate: double>>"
 
-# A channel must carry one attempt in this many to be recommended, which rules out misspellings.
-RAREST_CHANNEL = 100
+# A channel's overall rate is taken this many standard errors low, so that luck in a few attempts, as
+# under a misspelt name, does not beat a proven channel.
+CAUTION = 3.0
 
 # How many attempts of its own it takes for a segment, or an account, to count as much as its prior.
 SEGMENT_PRIOR_ATTEMPTS = 500
 ACCOUNT_PRIOR_ATTEMPTS = 50
 
 
-def _channel_records(book: Book, as_of: date) -> DataFrame:
+def channel_records(book: Book, as_of: date) -> DataFrame:
     """Per account and channel: the ``attempts`` so far, and the ``wins`` among them.
 
     An attempt is a win if a promise credited to it has fallen due and was covered by payments. The
@@ -48,20 +50,16 @@ def _channel_records(book: Book, as_of: date) -> DataFrame:
         .where(F.col("channel").isNotNull())
         .groupBy("account_id", "channel")
         .agg(F.count("attempt").alias("attempts"), F.count("win").alias("wins"))
+        .where(F.col("attempts") > 0)
     )
 
 
-def _channel_rates(records: DataFrame) -> dict[str, float]:
-    """The overall win rate of each channel in regular use. There are at most ``RAREST_CHANNEL``."""
-    busiest = (
-        records.rollup("channel")
-        .agg(F.sum("attempts").alias("attempts"), F.sum("wins").alias("wins"))
-        .orderBy(F.desc("attempts"), F.asc_nulls_first("channel"))
-        .take(RAREST_CHANNEL + 1)
-    )
-    # The first row is the rollup's grand total.
-    regular = [row for row in busiest[1:] if row.attempts * RAREST_CHANNEL >= busiest[0].attempts]
-    return {row.channel: row.wins / row.attempts for row in regular}
+def _proven_rates(records: DataFrame) -> DataFrame:
+    """Each channel's ``overall_rate``: the lower end of the Wilson interval of its wins per attempt."""
+    wins, attempts = F.least(F.sum("wins"), F.sum("attempts")), F.sum("attempts")
+    margin = CAUTION * F.sqrt(wins * (1 - wins / attempts) + CAUTION**2 / 4)
+    rate = (wins + CAUTION**2 / 2 - margin) / (attempts + CAUTION**2)
+    return records.groupBy("channel").agg(rate.alias("overall_rate"))
 
 
 def _shrunk(wins: str, attempts: str, prior: Column, prior_attempts: int) -> Column:
@@ -77,27 +75,29 @@ def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
     """
     book = open_book(spark, book_dir)
     profiles = materialize(account_profiles(book).select("account_id", "status", *_SEGMENT))
-    records = materialize(_channel_records(book, as_of).join(profiles.drop("status"), "account_id"))
-    rates = _channel_rates(records)
-    channels = F.map_from_arrays(
-        F.lit(list(rates)).cast("array<string>"), F.lit(list(rates.values())).cast("array<double>")
+    records = materialize(channel_records(book, as_of).join(profiles.drop("status"), "account_id"))
+    rates = materialize(_proven_rates(records))
+    segments = records.groupBy(*_SEGMENT, "channel").agg(
+        F.sum("attempts").alias("attempts"), F.sum("wins").alias("wins")
     )
-    options = profiles.where(is_open()).select(
-        "*", F.explode_outer(channels).alias("channel", "overall_rate")
+    segment_rate = _shrunk("wins", "attempts", F.col("overall_rate"), SEGMENT_PRIOR_ATTEMPTS)
+    menus = (
+        segments.join(rates, "channel")
+        .groupBy(*_SEGMENT)
+        .agg(F.collect_list(F.struct("channel", segment_rate)).cast(_MENU).alias("menu"))
     )
-    segments = records.groupBy(*_SEGMENT, "channel").agg(
-        F.sum("attempts").alias("segment_attempts"), F.sum("wins").alias("segment_wins")
+    # A segment chooses among the channels that it has tried, and the one that is best overall.
+    best = rates.orderBy(F.desc("overall_rate"), "channel").first() or (None, None)
+    fallback = F.array(F.struct(*map(F.lit, best))).cast(_MENU)
+    untried = F.filter(fallback, lambda option: ~F.array_contains("menu.channel", option["channel"]))
+    options = lookup(profiles.where(is_open()), menus, _SEGMENT, "left", nulls_match=True).select(
+        "account_id", F.inline(F.coalesce(F.concat("menu", untried), fallback))
     )
-    segment_rate = _shrunk("segment_wins", "segment_attempts", F.col("overall_rate"), SEGMENT_PRIOR_ATTEMPTS)
-    rated = (
-        lookup(options, segments, [*_SEGMENT, "channel"], "left", nulls_match=True)
-        .join(records.drop(*_SEGMENT), ["account_id", "channel"], "left")
-        .select(
-            "account_id",
-            "channel",
-            _shrunk("wins", "attempts", segment_rate, ACCOUNT_PRIOR_ATTEMPTS).alias("kept_promise_chance"),
-            F.zeroifnull("attempts").alias("attempts"),
-            F.zeroifnull("wins").alias("kept_promises"),
-        )
+    rated = options.join(records.drop(*_SEGMENT), ["account_id", "channel"], "left").select(
+        "account_id",
+        "channel",
+        _shrunk("wins", "attempts", F.col("rate"), ACCOUNT_PRIOR_ATTEMPTS).alias("kept_promise_chance"),
+        F.zeroifnull("attempts").alias("attempts"),
+        F.zeroifnull("wins").alias("kept_promises"),
     )
     return keep_first(rated, ["account_id"], [F.desc("kept_promise_chance"), "channel"])

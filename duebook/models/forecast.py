@@ -1,7 +1,8 @@
 """Next month's daily cash, from its trend and its weekday and payday patterns.
 
-Spark reduces the cash to one figure per day and delivery lag. That table is bounded by the calendar,
-and the few dozen coefficients are fitted to it with NumPy.
+Spark reduces all the cash to one figure per day and one per delivery lag. Those tables are bounded by
+the calendar, and the few dozen coefficients are fitted to them with NumPy. No history is cut off: a day
+counts half as much for every ``half_life_days`` of its age.
 """
 
 from calendar import monthrange
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_sum
@@ -17,29 +18,42 @@ from duebook.operators.frames import calendar, stack
 from duebook.sources.book import open_book
 from duebook.sources.scratch import materialize
 
-HISTORY_DAYS = 364
-LONGEST_LAG_DAYS = 120
-TREND_HALF_LIFE_DAYS = 120
-PATTERN_PENALTY = 2.0
+HALF_LIFE_DAYS = 90.0
+PATTERN_PENALTY = 0.5
 
+# A slope that rests on this many days is halved. One that rests on far more is hardly touched.
+SLOPE_EVIDENCE_DAYS = 56
 
-def _completed_history(cash: DataFrame, cut_off: date) -> np.ndarray:
+# A falling trend levels off at this share of the weighted mean, as a book with a past may yet pay.
+TREND_FLOOR = 0.1
+
+# This share of the cash is taken to have landed in time besides, so that a few strays prove no lag.
+LAG_PRIOR = 0.01
+
+
+def _totals(cash: DataFrame, days: Column, amount: Column, length: int = 0) -> np.ndarray:
+    found = np.array(cash.groupBy(days).agg(F.sum(amount).cast("double")).collect()).reshape(-1, 2)
+    return np.bincount(found[:, 0].astype(int), found[:, 1], length)
+
+
+def _completed_history(cash: DataFrame, cut_off: date, half_life_days: float) -> np.ndarray:
     """The cash of each day before ``cut_off``, oldest first, from the first day with any.
 
-    Recent days are scaled up for the rows still on their way, by the lags seen on older days.
+    Recent days are scaled up for the rows still on their way, by the chain ladder: the share that lands
+    with each lag is measured on the days that are old enough to have shown it.
     """
-    age = F.datediff(F.lit(cut_off), "cash_date")
-    lag = F.greatest(F.least(F.datediff("landed_date", "cash_date"), F.lit(LONGEST_LAG_DAYS)), F.lit(0))
-    known = cash.where(age.between(1, HISTORY_DAYS) & (F.col("landed_date") < cut_off))
-    by_age_and_lag = np.zeros((HISTORY_DAYS, LONGEST_LAG_DAYS + 1))
-    for day_age, day_lag, amount in known.groupBy(age, lag).sum("amount").collect():
-        by_age_and_lag[day_age - 1, day_lag] = amount
-    daily = by_age_and_lag.sum(axis=1)
-    landed_by_lag = by_age_and_lag[LONGEST_LAG_DAYS:].sum(axis=0).cumsum()
-    if landed_by_lag[-1]:
-        # At most doubling a day keeps a thin history from blowing one payment up.
-        daily[: LONGEST_LAG_DAYS + 1] /= np.maximum(landed_by_lag / landed_by_lag[-1], 0.5)
-    return np.trim_zeros(daily[::-1], "f")
+    days_shown = F.datediff(F.lit(cut_off), "cash_date") - 1
+    lag = F.greatest(F.datediff("landed_date", "cash_date"), F.lit(0))
+    known = cash.where((days_shown >= 0) & (F.col("landed_date") < cut_off))
+    daily = _totals(known, days_shown, F.col("amount"))
+    by_lag = _totals(known, lag, F.col("amount") * F.pow(0.5, days_shown / half_life_days), len(daily))
+    if not by_lag.any():
+        return daily[::-1]
+    weighted = daily * 0.5 ** (np.arange(len(daily)) / half_life_days)
+    landed_within = by_lag.cumsum() - (weighted.cumsum() - weighted) + LAG_PRIOR * by_lag.sum()
+    landed_sooner = np.append(1 - by_lag / landed_within, 1)[1:]
+    # At most doubling a day keeps a thin history from blowing one payment up.
+    return daily[::-1] / np.maximum(landed_sooner[::-1].cumprod(), 0.5)
 
 
 def _calendar_flags(days: Sequence[date]) -> np.ndarray:
@@ -47,41 +61,52 @@ def _calendar_flags(days: Sequence[date]) -> np.ndarray:
     return np.hstack([np.eye(7)[[day.weekday() for day in days]], np.eye(31)[[day.day - 1 for day in days]]])
 
 
-def project(history: np.ndarray, cut_off: date, days_ahead: int) -> np.ndarray:
+def project(
+    history: np.ndarray, cut_off: date, days_ahead: int, half_life_days: float = HALF_LIFE_DAYS
+) -> np.ndarray:
     """Continue a daily series that ends before ``cut_off``: a trend line times a calendar pattern.
 
-    The line favours recent days, and is flat while there are under eight weeks of them. Paydays
-    are not assumed: every day of the month has its own effect.
+    Paydays are not assumed: every day of the month has its own effect.
     """
-    if not history.any():
-        return np.zeros(days_ahead)
     offsets = np.arange(-len(history), days_ahead)
     is_past = offsets < 0
-    recency = np.sqrt(0.5 ** (-offsets[is_past] / TREND_HALF_LIFE_DAYS))
-    line = np.polyfit(offsets[is_past], history, deg=int(len(history) >= 56), w=recency)
-    trend = np.maximum(np.polyval(line, offsets), 0.0)
+    weights = 0.5 ** (-offsets[is_past] / half_life_days)
+    if not weights @ history:
+        return np.zeros(days_ahead)
+    level = np.average(history, weights=weights)
+    relative, days = history / level, offsets - np.average(offsets[is_past], weights=weights)
+    leverage = weights @ days[is_past] ** 2
+    slope = weights @ (days[is_past] * relative) / (leverage + SLOPE_EVIDENCE_DAYS**3 / 12)
+    trend = np.maximum(1 + slope * days, TREND_FLOOR)
     flags = _calendar_flags([cut_off + timedelta(int(offset)) for offset in offsets]) * trend[:, np.newaxis]
-    past = flags[is_past]
-    ridge = PATTERN_PENALTY * history.mean() ** 2 * np.eye(past.shape[1])
-    pattern = np.linalg.solve(past.T @ past + ridge, past.T @ (history - trend[is_past]))
-    return np.maximum(trend + flags @ pattern, 0.0)[~is_past]
-
-
-def cash_forecast(spark: SparkSession, book_dir: str, *, cut_off: date = date(2026, 5, 1)) -> DataFrame:
+    weighted = flags[is_past].T * weights
+    ridge = PATTERN_PENALTY * np.eye(flags.shape[1])
+    pattern = np.linalg.solve(weighted @ flags[is_past] + ridge, weighted @ (relative - trend[is_past]))
+    return level * np.maximum(trend + flags @ pattern, 0.0)[~is_past]
+
+
+def cash_forecast(
+    spark: SparkSession,
+    book_dir: str,
+    *,
+    cut_off: date = date(2026, 5, 1),
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """Forecast each day's cash for the month from ``cut_off``, beside what actually came in.
 
-    The forecast uses only cash that was both dated and delivered before ``cut_off``.
+    The forecast uses all the cash that was both dated and delivered before ``cut_off``, and no other.
     """
     days_ahead = monthrange(cut_off.year, cut_off.month)[1]
     last_day = cut_off + timedelta(days_ahead - 1)
     cash = materialize(
         open_book(spark, book_dir)
         .clean_cash("landed_date")
-        .where(F.col("cash_date").between(cut_off - timedelta(HISTORY_DAYS), last_day))
+        .where(F.col("cash_date") <= last_day)
         .groupBy("cash_date", "landed_date")
         .agg(F.sum("amount").alias("amount"))
     )
-    forecast = F.lit(project(_completed_history(cash, cut_off), cut_off, days_ahead).tolist())
+    history = _completed_history(cash, cut_off, half_life_days)
+    forecast = F.lit(project(history, cut_off, days_ahead, half_life_days).tolist())
     return (
         stack([cash.where(F.col("cash_date") >= cut_off), calendar(spark, "cash_date", cut_off, last_day)])
         .groupBy("cash_date")

@@ -8,8 +8,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from duebook.sources.versions import add_version
 
 log = logging.getLogger(__name__)
 
-# The size of a scorecard. Should there be more levels than this, the rarest score no points.
-SCORED_LEVELS = 2048
+# MLlib's encoder would otherwise drop the rarest levels.
+UNLIMITED_VOCABULARY = 2**31 - 1
 
 DEBTOR_TRAITS = ("region", "age_band", "employment_status")
 
@@ -53,26 +54,30 @@ def fit_share_model(
 
     ``penalty`` pulls each level's points toward zero with a strength that does not grow with the data,
     so rare levels are damped and common ones are not. One made-up example of a half keeps the fit
-    defined when there are no examples, or all are alike. The fit converges in a handful of passes.
+    defined when there are no examples, or all are alike. The features are sparse, so a task's memory
+    grows only in proportion to the number of levels.
     """
-    neutral = literal_rows(examples.sparkSession, ["label"], [(0.5,)])
-    padded = stack([examples.select(*features, F.col(target).cast("double").alias("label")), neutral])
-    count, mean = padded.agg(F.count("*"), F.avg("label")).first()
+    neutral = literal_rows(examples.sparkSession, ["share"], [(0.5,)])
+    padded = stack([examples.select(*features, F.col(target).cast("double").alias("share")), neutral])
     levels = ", ".join(f"concat_ws('=', '{name}', {name})" for name in features)
     encoder = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, array({levels}) AS levels FROM __THIS__"),
-            CountVectorizer(inputCol="levels", outputCol="features", vocabSize=SCORED_LEVELS),
+            CountVectorizer(inputCol="levels", outputCol="features", vocabSize=UNLIMITED_VOCABULARY),
         ]
     ).fit(padded)
-    # MLlib multiplies its penalty by the examples' total weight, which is about this much.
-    total_weight = count * mean * (1 - mean)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty / total_weight, tol=1e-3)
-    encoded = encoder.transform(padded).select("features", "label").persist()
-    try:
-        return PipelineModel([*encoder.stages, regression.fit(encoded)])
-    finally:
-        encoded.unpersist()
+    # A share is fitted as a hit and a miss, each with its part of the weight.
+    outcomes = F.posexplode(F.array(1 - F.col("share"), "share")).alias("label", "weight")
+    weighted = encoder.transform(padded).select("features", outcomes).where("weight > 0")
+    # MLlib multiplies its penalty by the examples' total weight.
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=penalty / padded.count(),
+        standardization=False,
+        maxIter=500,
+    )
+    return PipelineModel([*encoder.stages, regression.fit(weighted)])
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -80,7 +85,8 @@ def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
     It is given to eight places. Digits far beyond those vary with the order in which tasks finish.
     """
-    return model.transform(rows).select(*rows.columns, round_half_even(F.col("prediction"), 8).alias(name))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, round_half_even(chance, 8).alias(name))
 
 
 def measure_quality(scored: DataFrame, target: str, prediction: str) -> DataFrame:

@@ -17,7 +17,6 @@ from duebook.sources.lakehouse import Lakehouse
 from duebook.sources.scratch import materialize
 
 _FACTORS = ("assigned_agent", "original_creditor", "debt_age_bucket")
-_UNLIMITED_VOCABULARY = 2**31 - 1
 
 
 def recovery_estimate(
@@ -94,7 +93,7 @@ def agent_adjusted_recovery(spark: SparkSession, book_dir: str, *, penalty: floa
         F.array("level").alias("levels"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight")
     )
     one_hot = CountVectorizer(
-        inputCol="levels", outputCol="features", vocabSize=_UNLIMITED_VOCABULARY
+        inputCol="levels", outputCol="features", vocabSize=learning.UNLIMITED_VOCABULARY
     ).fit(observed)
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-12)
     effects = regression.fit(one_hot.transform(stack([observed, priors])))

@@ -17,6 +17,7 @@ from duebook.models.learning import account_profiles
 from duebook.operators.frames import stack
 from duebook.schemas import ACTIVITIES, PTPS, SETTLEMENTS
 from duebook.sources.book import Book, open_book
+from duebook.sources.scratch import materialize
 
 # From the closest match to the loosest. The first with enough unsettled accounts is used.
 _STRATA = (
@@ -35,52 +36,55 @@ _STRATA = (
 
 
 def _milestones(book: Book) -> DataFrame:
-    """Each account's profile with its first contact, its first promise and its first ``settlement``."""
+    """Each account's profile with its first contact, promise and ``settlement``, and its cash per day."""
     dealings = (
         stack([book.well_formed(ACTIVITIES), book.well_formed(PTPS)])
         .groupBy("account_id")
         .agg(F.min("activity_date").alias("first_contact"), F.min("created_date").alias("first_promise"))
     )
-    first_settlement = F.min(F.struct("settlement_date", "settlement_id", "discount_pct"))
+    is_undated = F.col("settlement_date").isNull()
+    first_settlement = F.min(F.struct(is_undated, "settlement_date", "settlement_id", "discount_pct"))
     settlements = (
         book.well_formed(SETTLEMENTS).groupBy("account_id").agg(first_settlement.alias("settlement"))
     )
-    return account_profiles(book).join(dealings, "account_id", "left").join(settlements, "account_id", "left")
-
-
-def _cash_by_stage(book: Book, stage_days: int, stages: int, horizon_days: int) -> DataFrame:
-    """Per account, as arrays by stage: the cash before the stage's start and in the horizon from it."""
-    age = F.datediff("cash_date", "placement_date")
-    starts = [stage * stage_days for stage in range(stages)]
-    before = [money_sum("amount", where=age < start) for start in starts]
-    after = [money_sum("amount", where=age.between(start, start + horizon_days - 1)) for start in starts]
-    return (
-        book.with_account(book.well_formed_cash(), "placement_date")
+    receipts = (
+        book.well_formed_cash()
+        .groupBy("account_id", "cash_date")
+        .agg(money_sum("amount").alias("amount"))
         .groupBy("account_id")
-        .agg(F.array(*before).alias("cash_before"), F.array(*after).alias("cash_after"))
+        .agg(F.collect_list(F.struct("cash_date", "amount")).alias("daily_cash"))
     )
+    accounts = account_profiles(book)
+    for facts in (dealings, settlements, receipts):
+        accounts = accounts.join(facts, "account_id", "left")
+    band = F.coalesce(discount_band(F.col("settlement.discount_pct")), F.lit("no_band"))
+    return accounts.withColumn("band", F.when(F.col("settlement").isNotNull(), band))
 
 
-def _comparable_cases(
-    book: Book, stage_days: int, stages: int, horizon_days: int, last_day: date
-) -> DataFrame:
-    """Each account in each stage that it could have settled in. ``discount_band`` is null if it did not."""
-    stage, start = F.col("stage"), F.date_add("placement_date", F.col("stage") * stage_days)
+def _cash_before(day: Column) -> Column:
+    earlier = F.filter("daily_cash", lambda receipt: receipt["cash_date"] < day)["amount"]
+    return or_zero(F.aggregate(earlier, or_zero(F.lit(0)), lambda total, amount: or_zero(total + amount)))
+
+
+def _comparable_cases(accounts: DataFrame, stage_days: int, horizon_days: int, last_day: date) -> DataFrame:
+    """Each account in each stage that it could have settled in. ``discount_band`` is null if it did not.
+
+    The stages are all those in which any account first settled, which the calendar bounds.
+    """
+    settled_in = F.floor(F.datediff("settlement.settlement_date", "placement_date") / stage_days)
+    stages = accounts.where(settled_in >= 0).agg(F.collect_set(settled_in)).first()[0]
+    start = F.date_add("placement_date", F.col("stage") * stage_days)
     days_to_settle = F.datediff("settlement.settlement_date", start)
     settles = days_to_settle.between(0, stage_days - 1)
     stays_unsettled = F.col("settlement").isNull() | (days_to_settle >= horizon_days)
-    share_paid = clamp_share(ratio(or_zero(F.col("cash_before")[stage]), "original_balance"))
+    share_paid = clamp_share(ratio(_cash_before(start), "original_balance"))
     return (
-        _milestones(book)
-        .join(_cash_by_stage(book, stage_days, stages, horizon_days), "account_id", "left")
-        .withColumn("stage", F.explode(F.lit(list(range(stages)))))
+        accounts.withColumn("stage", F.explode(F.lit(stages).cast("array<int>")))
         .where((settles | stays_unsettled) & (F.date_add(start, horizon_days - 1) <= last_day))
         .withColumns(
             {
-                "discount_band": F.when(
-                    settles, F.coalesce(discount_band(F.col("settlement.discount_pct")), F.lit("no_band"))
-                ),
-                "cash": or_zero(F.col("cash_after")[stage]),
+                "discount_band": F.when(settles, F.col("band")),
+                "cash": _cash_before(F.date_add(start, horizon_days)) - _cash_before(start),
                 "paid_quarters": F.ceil(share_paid * 4),
                 "has_promised": (F.col("first_promise") < start).eqNullSafe(True),
                 "was_contacted": (F.col("first_contact") < start).eqNullSafe(True),
@@ -95,19 +99,21 @@ def settlement_uplift(
     book_dir: str,
     *,
     stage_days: int = 90,
-    stages: int = 4,
     horizon_days: int = 360,
     least_matches: int = 20,
     last_day: date = LAST_CLOSED_DAY,
 ) -> DataFrame:
     """For each discount band, compare settled accounts' cash with what like accounts brought.
 
-    Cash is counted over ``horizon_days`` from the start of the stage, and only stages whose horizon
-    has run out by ``last_day`` are studied. ``expected_cash`` gives each settled account the cash per
-    rand placed of its unsettled matches; ``closely_matched`` counts those matched on every trait.
+    Cash is counted over ``horizon_days`` from the start of the stage. Of all ``settled_accounts``, the
+    ``studied_accounts`` are those whose horizon had run out by ``last_day`` and that have a match. The
+    others, and those that lack a date or settled before placement, are counted as ``not_studied`` and
+    enter no amount. ``expected_cash`` gives each studied account the cash per rand placed of its
+    unsettled matches; ``closely_matched`` counts those matched on every trait.
     The difference is an effect of settling only as far as nothing unrecorded decides who settles.
     """
-    cases = _comparable_cases(open_book(spark, book_dir), stage_days, stages, horizon_days, last_day)
+    accounts = materialize(_milestones(open_book(spark, book_dir)))
+    cases = _comparable_cases(accounts, stage_days, horizon_days, last_day)
     cells = cases.groupBy(*_STRATA[0], "discount_band").agg(
         F.count("*").alias("accounts"), F.sum("original_balance").alias("placed"), F.sum("cash").alias("cash")
     )
@@ -121,13 +127,16 @@ def settlement_uplift(
 
     close, loose, any_match = map(unsettled_yield, _STRATA, (least_matches, least_matches, 1))
     expected = F.col("placed") * F.coalesce(close, loose, any_match)
+    matched = cells.withColumns({"expected": expected, "is_close": close.isNotNull()})
+    settled = accounts.groupBy(F.col("band").alias("discount_band")).agg(F.count("*").alias("settled"))
     return (
-        cells.withColumns({"expected": expected, "is_close": close.isNotNull()})
+        stack([matched.dropna(subset="expected"), settled])
         .where(F.col("discount_band").isNotNull())
         .groupBy("discount_band")
         .agg(
-            F.sum("accounts").alias("settled_accounts"),
-            F.sum(F.col("accounts") * F.col("is_close").cast("int")).alias("closely_matched"),
+            F.sum("settled").alias("settled_accounts"),
+            F.zeroifnull(F.sum("accounts")).alias("studied_accounts"),
+            F.zeroifnull(F.sum(F.when(F.col("is_close"), F.col("accounts")))).alias("closely_matched"),
             money_sum("placed").alias("placed_balance"),
             money_sum("cash").alias("actual_cash"),
             F.sum("expected").alias("expected_cash"),
@@ -135,7 +144,8 @@ def settlement_uplift(
         )
         .withColumns(
             {
-                "extra_per_account": ratio("extra_cash", "settled_accounts"),
+                "not_studied": F.col("settled_accounts") - F.col("studied_accounts"),
+                "extra_per_account": ratio("extra_cash", "studied_accounts"),
                 "extra_per_rand_placed": ratio("extra_cash", "placed_balance"),
             }
         )

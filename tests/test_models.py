@@ -5,9 +5,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.models import learning
-from duebook.models.channels import next_best_channel
+from duebook.models.channels import channel_records, next_best_channel
 from duebook.models.forecast import cash_forecast, project
 from duebook.models.promise_risk import promise_features, ptp_break_risk
 from duebook.models.propensity import payment_propensity
@@ -84,6 +85,13 @@ def test_recovery_estimate_beats_the_training_mean(spark, sample):
     assert errors[0] < 0.98 * errors[1]
 
 
+def test_every_one_of_thousands_of_levels_gets_its_own_points(spark):
+    agents = spark.range(5000).select(F.col("id").alias("agent"), (F.col("id") % 2 == 0).alias("pays"))
+    model = learning.fit_share_model(agents.union(agents), ["agent"], "pays", penalty=0.5)
+    scored = rows(learning.score(model, agents, "chance"), "pays", "chance")
+    assert all(chance > 0.7 if pays else chance < 0.3 for pays, chance in scored)
+
+
 def test_hindsight_changes_no_prediction(spark, tmp_path):
     tables = hostile_tables(seed=1)
     # This account's only fact lies in the future, so even having any fact must not show.
@@ -190,6 +198,42 @@ def test_projection_finds_a_payday_and_never_goes_negative():
     assert project(np.array([5.0]), MAY_1, 31) == pytest.approx(5)
 
 
+def test_cash_from_over_a_year_ago_still_informs_the_forecast(spark, tmp_path):
+    days = [date(2025, 4, 1) - timedelta(back) for back in range(200)]
+    book = write_book(
+        tmp_path,
+        accounts=table("account_id original_balance", ("A", 1)),
+        payments=table(
+            "account_id amount payment_date landed_date", *(("A", 1000, day, day) for day in days)
+        ),
+    )
+    assert all(0 < cash < 1000 for (cash,) in rows(cash_forecast(spark, book), "forecast_cash"))
+
+
+def test_uplift_studies_late_settlements_and_counts_those_that_it_cannot(spark, tmp_path):
+    names = ["late", "also undated", "undated", "too recent", "unsettled"]
+    placed = [*((name, 1000, "2023-01-01") for name in names), ("no match", 1000, "2000-01-01")]
+    book = write_book(
+        tmp_path,
+        accounts=table("account_id original_balance placement_date", *placed),
+        payments=table("account_id amount payment_date", ("unsettled", 150, "2024-09-01")),
+        settlements=table(
+            "account_id settled_amount discount_pct settlement_date",
+            ("late", 500, 0.5, "2024-08-01"),
+            ("also undated", 300, 0.5, "2024-08-01"),
+            ("also undated", 1, 0.9, None),
+            ("undated", 1, 0.5, None),
+            ("too recent", 1, 0.5, "2026-04-01"),
+            ("no match", 1, 0.5, "2024-08-01"),
+        ),
+    )
+    columns = "discount_band settled_accounts studied_accounts not_studied actual_cash extra_per_account"
+    # At that age three accounts stayed unsettled for a whole horizon, and brought 50 on average.
+    assert_same_rows(
+        settlement_uplift(spark, book).select(*columns.split()), [("30-50%", 5, 2, 3, 800, 350.0)]
+    )
+
+
 def test_uplift_is_not_fooled_by_who_gets_to_settle(spark, tmp_path):
     # Settling always brings 100 more, but it is mostly the poor payers who are offered it.
     groups = [
@@ -256,6 +300,37 @@ def test_channel_that_works_for_a_segment_is_recommended_to_its_new_accounts(spa
     }
 
 
+def test_rare_channel_is_recommended_on_evidence_but_not_on_luck(spark, tmp_path):
+    record = {"call": (8000, 400), "visit": (40, 20), "cal": (1, 1)}
+    day, contacts, promises, payments = date(2026, 1, 1), [], [], []
+    for channel, (attempts, wins) in record.items():
+        for number in range(attempts):
+            account = {"account_id": f"{channel}/{min(number, wins)}"}
+            contacts.append(account | {"activity_date": day, "channel": channel, "outcome": "promise_to_pay"})
+            if number < wins:
+                promises.append(account | {"created_date": day, "promised_date": day, "promised_amount": 5})
+                payments.append(account | {"payment_date": day, "amount": 5})
+    ids = {"new", *(contact["account_id"] for contact in contacts)}
+    accounts = table("account_id original_balance status", *((name, 9, "active") for name in ids))
+    book = write_book(
+        tmp_path, accounts=accounts, collection_activities=contacts, ptps=promises, payments=payments
+    )
+    assert dict(rows(next_best_channel(spark, book), "account_id", "channel"))["new"] == "visit"
+
+
+def test_later_attempts_win_more_often_on_the_recommended_channel(spark, sample):
+    book, then, keys = open_book(spark, sample), date(2025, 10, 1), ["account_id", "channel"]
+    before, in_all = (channel_records(book, day).toPandas().set_index(keys) for day in (then, MAY_1))
+    later = in_all.sub(before, fill_value=0).reset_index()
+    advice = dict(rows(next_best_channel(spark, sample, as_of=then), *keys))
+    # The suspense account's attempts belong to no debtor, and would swamp whichever side they fell on.
+    later = later[later.account_id.isin(advice.keys() - {"ACC00000001"})]
+    totals = later.groupby(later.channel == later.account_id.map(advice))[["wins", "attempts"]].sum()
+    rates = totals.wins / totals.attempts
+    standard_error = np.sqrt((rates * (1 - rates) / totals.attempts).sum())
+    assert rates[True] - rates[False] > 2 * standard_error
+
+
 def test_every_open_account_gets_one_recommendation(large_spark, hostile_book, every_row_sampled):
     found = rows(next_best_channel(large_spark, hostile_book), "account_id", "kept_promise_chance")
     open_ids = sql_rows(hostile_book, "SELECT account_id FROM open_accounts WHERE account_id IS NOT NULL")
