@@ -54,7 +54,11 @@ class Backlog:
         self._column = column
 
     def deliveries(
-        self, feeds: Sequence[DataFrame], prepare: Callable[..., DataFrame], count: int, merged: Collection[str]
+        self,
+        feeds: Sequence[DataFrame],
+        prepare: Callable[..., DataFrame],
+        count: int,
+        merged: Collection[str],
     ) -> Iterator[tuple[str, DataFrame]]:
         """Take in what is new in the raw ``feeds``, and yield the deliveries that are not yet ``merged``.
 
@@ -89,7 +93,8 @@ class Backlog:
         def write(version: Version) -> None:
             new.write.parquet(version.folder)
             cuts = even_cuts(self._spark.read.schema(new.schema).parquet(version.folder), self._column, count)
-            write_json(self._spark, join_path(version.folder, _MANIFEST), {"files": sorted(files), "cuts": cuts})
+            manifest = {"files": sorted(files), "cuts": cuts}
+            write_json(self._spark, join_path(version.folder, _MANIFEST), manifest)
 
         add_version(self._spark, self._path, "", write)
 
@@ -108,5 +113,8 @@ def update_backlog(
 ) -> Iterator[tuple[str, DataFrame]]:
     """The account updates of a book that are not yet ``merged``, in the order of their delivery."""
     return Backlog(lakehouse, ACCOUNT_UPDATES.name, "src_order").deliveries(
-        [book.raw(ACCOUNT_UPDATES)], lambda updates: updates.select(*ACCOUNT_UPDATES.schema.names), count, merged
+        [book.raw(ACCOUNT_UPDATES)],
+        lambda updates: updates.select(*ACCOUNT_UPDATES.schema.names),
+        count,
+        merged,
     )

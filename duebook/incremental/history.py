@@ -39,7 +39,9 @@ class AccountHistory:
 
     def __init__(self, lakehouse: Lakehouse):
         bucket = lakehouse.bucket("account_id")
-        self.table = KeyedTable(lakehouse, SILVER, "account_history", _DATED_STATE, ["account_id"], part=bucket)
+        self.table = KeyedTable(
+            lakehouse, SILVER, "account_history", _DATED_STATE, ["account_id"], part=bucket
+        )
 
     def start(self, clean_accounts: DataFrame, as_of: date) -> None:
         """Open a version for each account, before any merge. An update of the same day beats it."""

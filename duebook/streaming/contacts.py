@@ -71,7 +71,10 @@ class AgentActivity(_OnTimeContacts):
         days = (
             contacts.where(F.col("agent_id").isNotNull())
             .groupBy("agent_id", "activity_date")
-            .agg(F.count("*").alias("contacts"), F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"))
+            .agg(
+                F.count("*").alias("contacts"),
+                F.count_if(F.col("outcome") == PROMISE_TO_PAY).alias("promises"),
+            )
         )
         self._table.add(delivery, days.withColumn("period_start", F.explode(starts)))
 

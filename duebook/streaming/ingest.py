@@ -81,7 +81,9 @@ class OrphanReplay(StreamJob):
         super().__init__(landing, lakehouse)
         ids, bucket = schema_of(account_id=TEXT), lakehouse.bucket("account_id")
         self._known_ids = DeliveryLog(lakehouse, STATE, "known_accounts", ids, part=bucket)
-        self._ever_parked = DeliveryLog(lakehouse, QUARANTINE, "payments_parked", PAYMENTS.schema, part=bucket)
+        self._ever_parked = DeliveryLog(
+            lakehouse, QUARANTINE, "payments_parked", PAYMENTS.schema, part=bucket
+        )
         self.released = DeliveryLog(lakehouse, SILVER, "payments_live", PAYMENTS.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -171,7 +171,9 @@ def test_rows_that_come_at_or_below_the_positions_seen_are_merged(spark, tmp_pat
         payments=table(paid, *january),
         account_updates=table(updated, (50, "2026-06-08", "A", 100, 80, "G")),
     )
-    jobs = [payments_merge, monthly_cash_restatement, accounts_upsert, agent_leaderboard_refresh, account_history]
+    jobs = [
+        payments_merge, monthly_cash_restatement, accounts_upsert, agent_leaderboard_refresh, account_history
+    ]
 
     def run_and_compare(job):
         result = job(spark, book, str(tmp_path / job.__name__), deliveries=1)

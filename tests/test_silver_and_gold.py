@@ -162,7 +162,9 @@ def test_gold_as_csv_is_ordered_and_a_rerun_adds_nothing(spark, book, tmp_path):
 
 def test_gold_is_built_from_the_silver_tables_in_a_folder(spark, book, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path))
-    for job in (silver.silver_accounts, silver.silver_ptps, silver.silver_payments, silver.silver_settlements):
+    for job in (
+        silver.silver_accounts, silver.silver_ptps, silver.silver_payments, silver.silver_settlements
+    ):
         job(spark, book, lakehouse.root, file_format="csv")
     in_one_go = Lakehouse(spark)
     expected = gold.gold_aggregate(spark, book, in_one_go.root)
@@ -177,4 +179,5 @@ def test_a_table_is_found_after_a_rerun_without_the_library(spark, book, empty_b
     folder = tmp_path / "gold" / "agent_performance_leaderboard"
     current = json.loads((folder / "_current.json").read_text())
     (file,) = (folder / current["folder"]).glob(f"*.{current['format']}")
-    assert [row["assigned_agent"] for row in csv.DictReader(file.read_text().splitlines())] == ["G1", "G3", "G2"]
+    leaderboard = csv.DictReader(file.read_text().splitlines())
+    assert [row["assigned_agent"] for row in leaderboard] == ["G1", "G3", "G2"]

@@ -21,7 +21,8 @@ def test_agents_with_equal_kept_rates_share_a_rank(spark, tmp_path):
         accounts=table("account_id original_balance assigned_agent", *owners),
         ptps=table("account_id status promised_amount", *((*promise, 5) for promise in promises)),
     )
-    assert sorted(texts(agent_ptp_kept_rate(spark, book))) == ["G1 1 2 33.33 1", "G2 2 4 33.33 1", "G3 0 0 0.0 2"]
+    ranked = sorted(texts(agent_ptp_kept_rate(spark, book)))
+    assert ranked == ["G1 1 2 33.33 1", "G2 2 4 33.33 1", "G3 0 0 0.0 2"]
 
 
 def test_a_promise_is_credited_to_the_last_contact_that_won_one(spark, tmp_path):
@@ -104,7 +105,10 @@ def test_accounts_age_month_by_month_until_paid_or_settled(spark, tmp_path):
             ("undated", 9, None),
         ),
         payments=table(
-            "account_id amount payment_date", ("open", 40, "2026-04-30"), ("open", 5, None), ("paid", 50, "2026-05-01")
+            "account_id amount payment_date",
+            ("open", 40, "2026-04-30"),
+            ("open", 5, None),
+            ("paid", 50, "2026-05-01"),
         ),
         settlements=table("account_id settled_amount settlement_date", ("settled", 1, "2026-04-30")),
     )
@@ -140,7 +144,9 @@ def test_rejected_rows_reach_the_quarantine_whole_with_their_first_failed_rule(s
         ACTIVITIES: table("account_id channel reasons", ("A", "sms", ""), (None, "call", "missing_account")),
         PTPS: table("account_id promised_amount reasons", ("Z", -1, "rejected_account")),
         PAYMENTS: table("payment_id account_id amount reasons", *[("P", "Q", 3, "unknown_account")] * 2),
-        SETTLEMENTS: table("account_id settled_amount approved_by reasons", ("A", 0, "M", "non_positive_amount")),
+        SETTLEMENTS: table(
+            "account_id settled_amount approved_by reasons", ("A", 0, "M", "non_positive_amount")
+        ),
     }
     book, lakehouse = write_book(tmp_path, **{feed.name: cases[feed] for feed in cases}), Lakehouse(spark)
     for _ in range(2):
@@ -157,14 +163,20 @@ def test_contradicting_rows_are_written_whole_once_per_failed_check(spark, tmp_p
             ("C", None, 10, -1, "legal", None, "unknown_debtor negative_balance"),
         ),
         ACTIVITIES: table(
-            "account_id activity_date reasons", ("A", "2026-01-31", "contact_before_placement"), ("B", "2026-01-31", "")
+            "account_id activity_date reasons",
+            ("A", "2026-01-31", "contact_before_placement"),
+            ("B", "2026-01-31", ""),
+        ),
+        PAYMENTS: table(
+            "account_id amount payment_date reasons", ("A", 4, "2026-01-01", "payment_before_placement")
         ),
-        PAYMENTS: table("account_id amount payment_date reasons", ("A", 4, "2026-01-01", "payment_before_placement")),
         PTPS: table(
             "account_id promised_amount created_date promised_date reasons",
             ("A", 1, "2026-03-02", "2026-03-01", "due_before_created"),
         ),
-        SETTLEMENTS: table("account_id settled_amount original_balance reasons", ("A", 5, 9, "balance_mismatch")),
+        SETTLEMENTS: table(
+            "account_id settled_amount original_balance reasons", ("A", 5, 9, "balance_mismatch")
+        ),
     }
     book = write_book(tmp_path, debtors=[{"debtor_id": "D"}], **{feed.name: cases[feed] for feed in cases})
     lakehouse = Lakehouse(spark)
