@@ -9,7 +9,8 @@ def common_subsequence(ours: Sequence[Hashable], theirs: Sequence[Hashable]) ->
     """The ascending positions in ``ours`` of a longest subsequence that ``theirs`` has too."""
     numbers = {item: number for number, item in enumerate(set(ours).intersection(theirs))}
     places = [place for place, item in enumerate(ours) if item in numbers]
-    left, right = [numbers[ours[place]] for place in places], [numbers[item] for item in theirs if item in numbers]
+    left = [numbers[ours[place]] for place in places]
+    right = [numbers[item] for item in theirs if item in numbers]
     if left == right:
         return places
     return [places[position] for position in _align(np.array(left), np.array(right), 0)]

@@ -60,8 +60,10 @@ class _PairIndex:
             listed = np.concatenate(self._positions.pop(rank))
             # An entry is stale if an earlier merge has taken one of its two tokens.
             positions = listed[self._rank_at[listed] == rank]
+            if self._table.is_doubling[rank]:
+                positions = self._without_overlaps(positions)
             if len(positions):
-                self._merge(self._without_overlaps(positions) if self._table.is_doubling[rank] else positions, rank)
+                self._merge(positions, rank)
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
         """In a run of one token, every other pair from the left."""
@@ -99,7 +101,9 @@ class _PairIndex:
             self._positions[rank].append(positions[start:end])
 
 
-def apply_merges(table: MergeTable, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def apply_merges(
+    table: MergeTable, symbols: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each non-empty piece of ``symbols``, end to end, and their offsets."""
     index = _PairIndex(table, symbols, offsets)
     index.merge_all()

@@ -75,7 +75,9 @@ class Vocabulary(NamedTuple):
             inner_symbols=np.array([ids[letter] for letter in _LETTERS], np.int32),
             final_symbols=np.array([ids[letter + word_end] for letter in _LETTERS], np.int32),
             added_tokens=added_tokens,
-            preparation=json.dumps(config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
+            preparation=json.dumps(
+                config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+            ),
             drops_white_space=steps["normalizer"].get("normalizers") == _WORD_NORMALIZERS
             and steps["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
             and not any(regex.search(r"\s", token) for token in added_tokens),

@@ -92,10 +92,13 @@ def find_contamination(
         raise ValueError("A window needs at least one word.")
     carrier = carry_texts(docs, text_col, keep, _RESULT)
     carried = carrier.rows.columns[:-1]
-    nothing = [F.array().cast(carrier.schema[name].dataType).alias(name) for name in ("hit_spans", "item_ids")]
+    nothing = [
+        F.array().cast(carrier.schema[name].dataType).alias(name) for name in ("hit_spans", "item_ids")
+    ]
     rows = carrier.rows.select(*carried, *nothing, "value")
     items = benchmark.select(
-        named(item_id_col).cast("string").alias("item_id"), whole_text(item_text_col).cast("binary").alias("text")
+        named(item_id_col).cast("string").alias("item_id"),
+        whole_text(item_text_col).cast("binary").alias("text"),
     )
     *earlier_blocks, last_block = _blocks(items, block_bytes)
     for block in earlier_blocks:

@@ -30,7 +30,11 @@ class DigestIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, buckets: int | None = None, id_type: str = "long"
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        buckets: int | None = None,
+        id_type: str = "long",
     ):
         self._spark = spark
         self.folder = folder or new_folder(spark, "digest-index")

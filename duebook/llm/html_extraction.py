@@ -54,7 +54,9 @@ def extract_main_text(
     by a line break. Null HTML gives an empty text. A page that has no host, is alone on its host or has
     only its own copies for neighbours is cleaned by its markup alone. Repeated rows each get the text.
     """
-    rows = pages.select(named(id_col).alias("id"), named(url_col).alias("url"), whole_text(html_col).alias("html"))
+    rows = pages.select(
+        named(id_col).alias("id"), named(url_col).alias("url"), whole_text(html_col).alias("html")
+    )
     rows = rows.select("id", "url", _sort_key().alias("key"), "html")
     parts = shuffle_partitions(pages.sparkSession)
     edges = pages.sparkSession.sparkContext.broadcast(_range_edges(rows.select("key"), parts))
@@ -148,7 +150,8 @@ def _shared_with_nearest(page: _Page, side: Sequence[_Page | None]) -> set[int]
         if other is None or not page.host or other.host != page.host:
             break
         shared = set(common_subsequence(texts, [line.text for line in other.lines]))
-        if not shared.issuperset(content) and not (page.title and page.title == other.title and longest in shared):
+        is_revision = page.title and page.title == other.title and longest in shared
+        if not is_revision and not shared.issuperset(content):
             return shared
     return None
 

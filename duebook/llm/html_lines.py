@@ -32,7 +32,8 @@ def _names(words: str) -> frozenset[str]:
 # HTML elements: without content; never shown as text; blocks of text; and blocks that hold blocks.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _INVISIBLE = _names(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video"
+    "audio button canvas datalist iframe noscript object script select style svg template textarea "
+    "title video"
 )
 _TEXT_BLOCKS = _names("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary td th tr")
 _CONTAINERS = _names(
@@ -51,9 +52,9 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu nav navbar navigation newsletter notice pagination popup promo related share "
-    "sidebar social sponsor sponsored subscribe"
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo related "
+    "share sidebar social sponsor sponsored subscribe"
 )
 
 # A class that starts with one of these words describes the element's surroundings or subject.

@@ -46,7 +46,9 @@ def _count_ngrams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.n
     twos = ones[:-1] | symbols[1:] << bits
     threes = twos[:-1] | symbols[2:]
     # What is not an n-gram becomes 0, which sorts first and is skipped.
-    keys = np.concatenate([ones * is_letter, twos * (is_letter[:-1] | is_letter[1:]), threes * is_letter[1:-1]])
+    keys = np.concatenate(
+        [ones * is_letter, twos * (is_letter[:-1] | is_letter[1:]), threes * is_letter[1:-1]]
+    )
     keys.sort()
     starts, counts = runs(keys)
     keys, mask = keys[starts[1:]], (1 << bits) - 1

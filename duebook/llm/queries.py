@@ -77,7 +77,8 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
-    return identify_language(docs, LanguageProfiles.learn(docs.where("NOT held_out")), keep=["doc_id", "held_out"])
+    profiles = LanguageProfiles.learn(docs.where("NOT held_out"))
+    return identify_language(docs, profiles, keep=["doc_id", "held_out"])
 
 
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:

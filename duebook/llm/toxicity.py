@@ -34,7 +34,9 @@ def _features(texts: pa.Array) -> SparseRows:
     words = Texts.of(plain).words(_WORDS)
     rows, terms = owners(words.counts) << FEATURE_BITS, [(slice(None), words.hashes())]
     terms += [words.stem_hashes(length) for length in STEM_BYTES]
-    cells = np.concatenate([rows[own] | (hashes >> 64 - FEATURE_BITS).view(np.int64) for own, hashes in terms])
+    cells = np.concatenate(
+        [rows[own] | (hashes >> 64 - FEATURE_BITS).view(np.int64) for own, hashes in terms]
+    )
     cells.sort()
     starts, counts = runs(cells)
     features = (cells[starts] & (1 << FEATURE_BITS) - 1).astype(np.int32)
@@ -68,8 +70,9 @@ def train_severity_model(
     graded = grades.select(named(id_col).alias("id"), named(grade_col).cast("long").alias("grade")).dropna()
     highest = graded.groupBy("id").agg(F.max("grade").alias("grade"))
     chosen = highest.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    carrier = carry_texts(texts, "text", ["id", "grade"], "features array<int>, values array<float>")
+    texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id")
+    carrier = carry_texts(sample, "text", ["id", "grade"], "features array<int>, values array<float>")
     examples = keep_first(carrier.map(_feature_columns), ["id"], [F.xxhash64("features", "values")])
     table = examples.toArrow().sort_by("id")
     features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))

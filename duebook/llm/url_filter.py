@@ -106,19 +106,24 @@ def _frequent_combinations(unwanted: DataFrame, needed: int, max_tokens: int) ->
     """Every combination that ``needed`` of the URLs hold, and perhaps some more."""
     once_per_url = F.explode(F.sequence(F.lit(1), F.least("support", F.lit(needed))))
     # Beyond ``needed``, more URLs with the same tokens cannot make a combination frequent.
-    transactions = materialize(_short_baskets(unwanted, max_tokens).select("items", once_per_url).select("items"))
+    transactions = materialize(
+        _short_baskets(unwanted, max_tokens).select("items", once_per_url).select("items")
+    )
     size = transactions.count()
     if size < needed:
         combinations = transactions.limit(0)
     else:
-        miner = FPGrowth(minSupport=(needed - 0.5) / size, numPartitions=shuffle_partitions(unwanted.sparkSession))
+        miner = FPGrowth(
+            minSupport=(needed - 0.5) / size, numPartitions=shuffle_partitions(unwanted.sparkSession)
+        )
         combinations = miner.fit(transactions).freqItemsets.where(F.size("items") <= max_tokens)
 
     def token(item: Column) -> Column:
         return F.substring_index(item, " ", -1)
 
     return combinations.select(
-        F.sort_array(F.transform("items", token)).alias("tokens"), token(F.array_min("items")).alias("index_token")
+        F.sort_array(F.transform("items", token)).alias("tokens"),
+        token(F.array_min("items")).alias("index_token"),
     )
 
 
@@ -174,7 +179,8 @@ def judge_urls(
     merit = F.struct(-confidence, F.size(tokens), F.array_join(tokens, " ").alias("mined_rule"), confidence)
     fitting = _fitting(materialize(rows.select("basket").distinct()), mined_rules)
     best = fitting.groupBy("basket").agg(F.min(merit).alias("best"))
-    rows = lookup(rows, materialize(best.select("basket", "best.mined_rule", "best.confidence")), ["basket"], "left")
+    best = materialize(best.select("basket", "best.mined_rule", "best.confidence"))
+    rows = lookup(rows, best, ["basket"], "left")
 
     host, path = F.col("host"), F.col("path")
     rule, verdict = [], []

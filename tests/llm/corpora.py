@@ -88,7 +88,9 @@ def repetitive_texts(seed: int, window: int) -> list[str | None]:
             passage = prose(rng, length)
             texts += [prose(rng, shift) + passage, prose(rng, 1) + passage + prose(rng, 3)]
     inner, halves = prose(rng, window + 3), prose(rng, 2 * window - 2)
-    texts += [inner + ["|"] + inner, halves, halves[: window - 1], halves[window - 1 :], prose(rng, 9 * window)]
+    texts += [
+        inner + ["|"] + inner, halves, halves[: window - 1], halves[window - 1 :], prose(rng, 9 * window)
+    ]
     texts += [["x"] * window, ["y"] * (window + 1), ["start"] + ["p", "q"] * 9 * window + ["end"]]
     spaced = ["".join(word + rng.choice([" "] * 150 + ["\n", " \t"]) for word in text) for text in texts]
     return [*spaced, None, "", " \n", " ".join(inner).upper()]

@@ -51,7 +51,9 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
 
 
 @repeatable
-@given(st.lists(st.integers(1, 4), max_size=150), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4)))
+@given(
+    st.lists(st.integers(1, 4), max_size=150), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4))
+)
 def test_the_fm_index_locates_every_occurrence(text, phrases):
     padded = np.array([[0] * (4 - len(phrase)) + phrase for phrase in phrases], np.int64).reshape(-1, 4)
     found = FMIndex(np.array(text, np.int64), alphabet_size=6, sample_rate=5).occurrences(padded)

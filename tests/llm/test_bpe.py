@@ -19,7 +19,9 @@ def tokenizer_definition(name: str) -> str:
 
 def awkward_texts() -> list[str | None]:
     rng = random.Random(0)
-    points = [point for point in [*range(0x3100), *range(0x3100, 0x20000, 37)] if not 0xD800 <= point < 0xE000]
+    points = [
+        point for point in [*range(0x3100), *range(0x3100, 0x20000, 37)] if not 0xD800 <= point < 0xE000
+    ]
     return [
         None,
         "",

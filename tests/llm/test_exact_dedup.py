@@ -6,7 +6,9 @@ from tests.support.compare import assert_same_rows
 
 
 def test_the_largest_id_stays_however_the_rows_are_delivered(large_spark, every_row_sampled):
-    odd = [(1, "Été"), (2, "été"), (3, "ÉTé"), (4, None), (5, ""), (None, "x"), (6, "X"), (None, "y"), (6, "X")]
+    odd = [
+        (1, "Été"), (2, "été"), (3, "ÉTé"), (4, None), (5, ""), (None, "x"), (6, "X"), (None, "y"), (6, "X")
+    ]
     docs = frame(large_spark, "documents", odd + [(number, "Hot") for number in range(100, 400)])
     assert_same_rows(
         mark_copies(docs, deliveries=3).drop("text_sha256"),

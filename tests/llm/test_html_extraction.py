@@ -1,5 +1,8 @@
 """Main-text extraction on made-up sites."""
 
+import re
+from html import unescape
+
 import pytest
 
 from duebook.llm.html_extraction import extract_main_text
@@ -11,7 +14,8 @@ def unmarked_page(section: str, number: int) -> str:
     """A page whose markup does not say what is the article."""
     return (
         f"<title>Story {number}</title><div><p>Home<p>All about {section}</div>"
-        f"<div><h2>Story {number}</h2><p>The text of {section} {number}.</p></div><div>Imprint of {section}</div>"
+        f"<div><h2>Story {number}</h2><p>The text of {section} {number}.</p></div>"
+        f"<div>Imprint of {section}</div>"
     )
 
 
@@ -20,7 +24,9 @@ def test_lines_shared_with_the_nearest_urls_go_wherever_ranges_are_cut(spark, pa
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     stories = [(host, section, n) for host in "ab" for section in ("news", "sport") for n in range(8)]
-    pages = [(n, f"http://{host}.test/{section}/{n}", unmarked_page(section, n)) for host, section, n in stories]
+    pages = [
+        (n, f"http://{host}.test/{section}/{n}", unmarked_page(section, n)) for host, section, n in stories
+    ]
     expected = [(n, f"Story {n}\nThe text of {section} {n}.") for _, section, n in stories]
 
     pages += [(3, "https://A.test/news/3?ref=copy", pages[3][2]), pages[5], pages[5]]
@@ -40,15 +46,28 @@ def test_markup_is_read_as_a_browser_would(spark):
     cases = {
         None: "",
         "just  text &amp; more&#33; &eacute;&#x1F600;": "just text & more! é😀",
-        '<script>a = "</p>"</script><style>p{}</style><!-- x --><p>A<b>B</b>\n C<br>D<![odd[ y ]]>': "AB C\nD",
+        '<script>a = "</p>"</script><style>p{}</style><!-- x -->A<![odd[ y ]]>': "A",
+        "<p>A<b>B</b>\n C<br>D": "AB C\nD",
         '<p class="ad">Buy<p>Text <span class="sponsored">now</span>here<p hidden>secret': "Text here",
         "<ul><li class=promo>Offer<li>Point<ul><li>Inner</ul></ul>": "Point\nInner",
         "<body class=has-sidebar><header>Site</header><nav>Menu</nav><div id=cookieNotice>OK?</div>"
         "<main><p>Crumbs</p><article><header><h1>Title</h1></header><p>Body<form>Search</form>"
         "<section class='user-comments'><article>First!</article></section></article></main>"
         "<aside>More</aside><div>Loose</div><footer>End": "Title\nBody",
-        f"<div>{'Long story. ' * 20}</div><article>Teaser</article>": f"{'Long story. ' * 20}".strip() + "\nTeaser",
+        f"<div>{'Story.' * 40}</div><article>Teaser</article>": "Story." * 40 + "\nTeaser",
         "<div><b>" * 20_000 + "deep": "deep",
     }
     pages = frame(spark, "pages", [(number, None, html) for number, html in enumerate(cases)])
-    assert by_id(extract_main_text(pages), "text", "n_chars") == [(text, len(text)) for text in cases.values()]
+    expected = [(text, len(text)) for text in cases.values()]
+    assert by_id(extract_main_text(pages), "text", "n_chars") == expected
+
+
+def test_the_sample_pages_give_exactly_the_blocks_of_their_articles(spark, data_dir):
+    def article(html: str) -> str:
+        blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", html)[1])
+        return "\n".join(
+            filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks))
+        )
+
+    pages = spark.read.parquet(str(data_dir / "sf0.1" / "pages.parquet"))
+    assert by_id(extract_main_text(pages), "text") == [(article(html),) for (html,) in by_id(pages, "html")]

@@ -26,7 +26,9 @@ def test_predictions_are_the_least_out_of_place_profile(spark):
     labelled = [(0, " ".join(prose(rng, 200, LETTERS[lang])), lang) for lang in [*LETTERS] * 4]
     unused = [(1, "zzz " * 5000, None), (2, None, "aa"), (3, "123", "digits")]
     profiles = LanguageProfiles.learn(frame(spark, "documents", labelled + unused), size)
-    ranks = {lang: ranked_ngrams([text for _, text, own in labelled if own == lang], size) for lang in LETTERS}
+    ranks = {
+        lang: ranked_ngrams([text for _, text, own in labelled if own == lang], size) for lang in LETTERS
+    }
 
     def nearest(text: str) -> tuple[str, float]:
         own = ranked_ngrams([text], 50)
@@ -36,7 +38,10 @@ def test_predictions_are_the_least_out_of_place_profile(spark):
         )
         return lang, pytest.approx(1 - distance / (size * len(own)))
 
-    texts = ["ψ", *(" ".join(prose(rng, length, letters)) for length in (1, 3, 900) for letters in LETTERS.values())]
+    texts = [
+        "ψ",
+        *(" ".join(prose(rng, length, letters)) for length in (1, 3, 900) for letters in LETTERS.values()),
+    ]
     predicted = identify_language(documents(spark, [None, "", "12 + 3 _ ²", *texts]), profiles, 50)
     assert by_id(predicted, "lang_pred", "score") == [("und", 0.0)] * 3 + [nearest(text) for text in texts]
 

@@ -63,7 +63,13 @@ def odd_corpus(tmp_path_factory) -> str:
         documents=documents,
         benchmark=[(1, item), (1, item), (None, "a b c d"), (2, None), (3, "")],
         labels=[(1, 1, 0), (1, 0, 1), (8, None, 1), (5, 1, None), (None, 1, 1), (9, 1, 0), (2, 1, 0)],
-        pages=[page, page, (None, None, None), (2, "", ""), (3, f"http://a.example.org/{'9x' * 9000}", "<p>a" * 9000)],
+        pages=[
+            page,
+            page,
+            (None, None, None),
+            (2, "", ""),
+            (3, f"http://a.example.org/{'9x' * 9000}", "<p>a" * 9000),
+        ],
     )
 
 

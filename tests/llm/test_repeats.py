@@ -46,6 +46,7 @@ def test_repeated_bytes_match_brute_force(spark, small_shards, window):
 def test_matches_are_found_across_buckets_that_one_passage_fills(spark, small_shards):
     # Partners agree only before the common passage, so sorting by what follows it drives them apart.
     rng = random.Random(3)
-    passage, openings = " ".join(prose(rng, 70))[:330], ["".join(rng.choices("rst", k=75)) for _ in range(300)]
+    passage = " ".join(prose(rng, 70))[:330]
+    openings = ["".join(rng.choices("rst", k=75)) for _ in range(300)]
     texts = [opening + passage + str(rng.random()) for opening in openings + openings[:100]]
     assert_bytes_match_brute_force(spark, texts, 400)

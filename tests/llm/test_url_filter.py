@@ -36,7 +36,10 @@ def test_mined_rules_are_all_that_pass_and_hold_on_unseen_urls(large_spark, ever
     urls = labelled_urls(seed=0, count=600) + [(long_url, True)] * 15
     rules = mine_rules(large_spark.createDataFrame([*urls, (None, True), (long_url, None)], LABELLED))
     counts = Counter(
-        (rule, unwanted) for url, unwanted in urls for n in (1, 2, 3) for rule in combinations(tokens_of(url), n)
+        (rule, unwanted)
+        for url, unwanted in urls
+        for n in (1, 2, 3)
+        for rule in combinations(tokens_of(url), n)
     )
     passing = [
         (list(rule), support, support / (support + counts[rule, False]))
@@ -48,7 +51,9 @@ def test_mined_rules_are_all_that_pass_and_hold_on_unseen_urls(large_spark, ever
     unseen = labelled_urls(seed=1, count=200)
     pages = frame(large_spark, "pages", [(number, url) for number, (url, _) in enumerate(unseen)])
     assert by_id(judge_urls(pages, rules), "verdict", "mined_rule") == [
-        ("block", "host:casino" if "casino" in url else "path:free path:money") if unwanted else ("allow", None)
+        ("block", "host:casino" if "casino" in url else "path:free path:money")
+        if unwanted
+        else ("allow", None)
         for url, unwanted in unseen
     ]
 
