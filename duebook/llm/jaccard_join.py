@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of, runs, sort_order, sums
+from duebook.llm.arrays import offsets_of, sort_order, sums
 from duebook.llm.hash_index import ENTRIES_PER_PART, REQUESTS, HashIndex
 from duebook.llm.pigeonhole import Signatures, TokenSets
 from duebook.llm.rows import ROW_KEY, Carrier, Columns, carry_texts, keep_rows, named, row_key
@@ -28,7 +28,7 @@ from duebook.operators.joins import lookup
 from duebook.sources.scratch import materialize
 
 _SCREENED = "n_shingles long, words binary"
-_LISTED = f"{_SCREENED}, group long, probed array<long>, listed array<long>"
+_LISTED = f"{_SCREENED}, probed array<long>, listed array<long>"
 
 # Bytes of text per segment subset, if words are as short as they can be.
 _BYTES_PER_SUBSET = 4
@@ -136,16 +136,25 @@ def drop_near_copies(
 
 
 def _seats(texts: DataFrame) -> DataFrame:
-    """Each text as a prober in its own group, and as a candidate in all that probe one of its lists."""
-    probed = texts.select("group", F.explode("probed").alias("list"))
+    """Each text as a prober in one group, and as a candidate in all that probe one of its lists.
+
+    A prober's group is named after its least candidate, on which texts with like candidates agree.
+    """
+    postings = texts.select("node", "n_shingles", F.explode("listed").alias("list"))
+    leaders = postings.groupBy("list").agg(F.min("node").alias("leader"))
+    probers = materialize(
+        lookup(texts.select("node", "n_shingles", F.explode("probed").alias("list")), leaders, ["list"])
+        .groupBy("node", "n_shingles")
+        .agg(F.min("leader").alias("group"), F.collect_list("list").alias("probed"))
+    )
+    probed = probers.select("group", F.explode("probed").alias("list"))
     readers = probed.groupBy("list").agg(F.sort_array(F.collect_set("group")).alias("groups"))
     candidates = (
-        lookup(texts.select("node", "n_shingles", F.explode("listed").alias("list")), readers, ["list"])
+        lookup(postings, readers, ["list"])
         .groupBy("node", "n_shingles")
         .agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
         .select("node", "n_shingles", F.explode("groups").alias("group"), F.lit(CANDIDATE).alias("role"))
     )
-    probers = texts.where(F.size("probed") > 0)
     return candidates.union(probers.select("node", "n_shingles", "group", F.lit(PROBER)))
 
 
@@ -177,7 +186,7 @@ class _Filter(NamedTuple):
         return corpus.results(steps.screen, steps.index.answer(corpus.visit(steps.index_subsets, REQUESTS)))
 
     def choose_lists(self, texts: DataFrame) -> DataFrame:
-        """Each text with the lists that it probes, those that it is listed in, and its group."""
+        """Each text with the lists that it probes and those that it is listed in."""
         corpus = ShardedCorpus(Carrier.of(texts, F.col("words"), None, _LISTED))
         steps = _Steps(*self, HashIndex(corpus.parts(ENTRIES_PER_PART * _BYTES_PER_SUBSET)))
         return corpus.results(steps.choose_lists, steps.index.answer(corpus.visit(steps.index_all, REQUESTS)))
@@ -214,15 +223,16 @@ class _Steps(NamedTuple):
 
         # A signature has two lists, told apart by the last bit: of its holders, and of their supersets.
         token_sets, as_subset, as_deletion = signatures.per_token(slot_sets), subsets << 1, subsets << 1 | 1
-        probed = _Lists.where_counted(
+        probed = _filled_lists(
+            len(sets.sizes),
             (slot_sets, as_subset, others * (spent > 0)),
             (slot_sets, as_deletion, one_more * (spent > 1)),
             (token_sets, deletions << 1, one_less * signatures.per_token(spent > 1)),
         )
-        listed = _Lists.where_counted((slot_sets, as_subset, same), (token_sets, deletions << 1 | 1, one_less))
-        n_sets = len(sets.sizes)
-        columns = probed.groups(n_sets), probed.column(n_sets), listed.column(n_sets)
-        return sets.sizes, _words_of(words, listed.sets), *columns
+        listed = _filled_lists(
+            len(sets.sizes), (slot_sets, as_subset, same), (token_sets, deletions << 1 | 1, one_less)
+        )
+        return sets.sizes, _words_of(words, listed.value_parent_indices().to_numpy()), probed, listed
 
     def _sign(self, shard: Shard) -> tuple[Words, TokenSets, Signatures]:
         words = shard.texts().words(WORDS)
@@ -235,27 +245,8 @@ def _words_of(words: Words, chosen_texts: np.ndarray) -> pa.Array:
     return words.joined(np.repeat(is_chosen, words.counts))
 
 
-class _Lists(NamedTuple):
-    """Inverted lists that concern the sets of a shard, in order of set, with their lengths."""
-
-    sets: np.ndarray
-    names: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def where_counted(cls, *kinds: Sequence[np.ndarray]) -> "_Lists":
-        filled = [[column[kind[-1] > 0] for column in kind] for kind in kinds]
-        sets, names, lengths = map(np.concatenate, zip(*filled))
-        order = sort_order(sets)
-        return cls(sets[order], names[order].view(np.int64), lengths[order])
-
-    def column(self, n_sets: int) -> pa.Array:
-        return list_column(self.names, offsets_of(np.bincount(self.sets, minlength=n_sets)))
-
-    def groups(self, n_sets: int) -> np.ndarray:
-        """The least name among each set's longer lists. Sets with like candidates tend to agree on it."""
-        longest, groups = np.zeros(n_sets, np.int64), np.full(n_sets, np.iinfo(np.int64).max)
-        np.maximum.at(longest, self.sets, self.lengths)
-        is_long = 2 * self.lengths >= longest[self.sets]
-        np.minimum.at(groups, self.sets[is_long], self.names[is_long])
-        return groups
+def _filled_lists(n_sets: int, *kinds: Sequence[np.ndarray]) -> pa.Array:
+    """For each set, the names of its lists that are not empty, from columns of set, name and length."""
+    sets, names = (np.concatenate([kind[column][kind[2] > 0] for kind in kinds]) for column in (0, 1))
+    offsets = offsets_of(np.bincount(sets, minlength=n_sets))
+    return list_column(names[sort_order(sets)].view(np.int64), offsets)
