@@ -68,12 +68,14 @@ class Backlog:
         self._take_in(feeds, prepare, count)
         schema, merged = prepare(*feeds).schema, set(merged)
         for intake in finished_versions(self._spark, self._path):
-            cuts = self._manifest(intake)["cuts"]
-            names = [f"intake-{intake.sequence}-{number}" for number in range(len(cuts) + 1)]
-            if not merged.issuperset(names):
-                rows = self._spark.read.schema(schema).parquet(intake.folder)
-                ranges = between_cuts(rows, self._column, cuts)
-                yield from ((name, part) for name, part in zip(names, ranges) if name not in merged)
+            # An intake's deliveries count down to 0, so that one name tells whether it is done.
+            prefix = f"intake-{intake.sequence}-"
+            if f"{prefix}0" in merged:
+                continue
+            rows = self._spark.read.schema(schema).parquet(intake.folder)
+            ranges = between_cuts(rows, self._column, self._manifest(intake)["cuts"])
+            names = [f"{prefix}{left}" for left in reversed(range(len(ranges)))]
+            yield from ((name, part) for name, part in zip(names, ranges) if name not in merged)
 
     def _manifest(self, intake: Version) -> dict:
         return read_json(self._spark, join_path(intake.folder, _MANIFEST))
