@@ -3,8 +3,8 @@
 Pages of one host that are next to each other by path mostly come from one template. A page's lines are
 aligned with those of the page before and the page after it by longest common subsequence, and what
 they share is deleted. Two things that differencing cannot know are taken from the markup: furniture that
-changes from page to page, such as adverts and comments, goes if it is marked as such; and a sentence
-that two marked articles both happen to hold stays among its unshared siblings.
+changes from page to page, such as adverts and comments, goes if it is marked as such or is only links;
+and a sentence that two marked articles both happen to hold stays among its unshared siblings.
 
 The pages are shuffled once, as compressed lines, into ranges of URLs. A large host thus spreads over many
 tasks, and a task holds only a few pages at a time. The pages at the ends of a range are also sent to the
@@ -161,7 +161,8 @@ def _main_text(page: _Page, sides: Sequence[Sequence[_Page | None]]) -> str:
     shared_with_any = set().union(*alignments)
     shared_with_all = shared_with_any.intersection(*alignments)
     content = {place: line for place, line in enumerate(page.lines) if line.zone != Zone.FURNITURE}
-    has_own_text = {line.container for place, line in content.items() if place not in shared_with_any}
+    own_lines = [line for place, line in content.items() if place not in shared_with_any and not line.is_link]
+    has_own_text = {line.container for line in own_lines}
     kept = [
         line
         for place, line in content.items()

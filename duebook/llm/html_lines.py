@@ -17,12 +17,16 @@ class Zone(IntEnum):
 
 
 class Line(NamedTuple):
-    """The text of one block. Lines with the same ``container`` are siblings in the page."""
+    """The text of one block. Lines with the same ``container`` are siblings in the page.
+
+    ``is_link`` says that it has no word outside its links, as an entry of a menu.
+    """
 
     text: str
     zone: int
     container: int
     is_headline: bool
+    is_link: bool
 
 
 def _names(words: str) -> frozenset[str]:
@@ -47,7 +51,7 @@ _ENDED_BY = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td",
 _ENDED_BY["tr"] = ["tr"]
 
 # Page furniture, by element, by ARIA role, and by a word in a class or id.
-_FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
+_FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
@@ -60,13 +64,21 @@ _FURNITURE_WORDS = _names(
 # A class that starts with one of these words describes the element's surroundings or subject.
 _DESCRIBING_WORDS = _names("category has no tag with without")
 
+# Whole classes and ids that stand in for the elements article and main.
+_ARTICLE_NAMES = _names(
+    "article article-body article-content entry entry-content post post-body post-content"
+)
+_MAIN_NAMES = _names("content main main-content")
+
 
-def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+def _words(names: set[str]) -> set[str]:
+    """The words in those classes and ids that say what the element itself is."""
+    found = set()
+    for name in names:
         words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _FURNITURE_WORDS.intersection(words) and words[0] not in _DESCRIBING_WORDS:
-            return True
-    return False
+        if _DESCRIBING_WORDS.isdisjoint(words[:1]):
+            found.update(words)
+    return found
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -82,13 +94,19 @@ class _Element(NamedTuple):
 
 def _zone(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
     role = attributes.get("role")
-    if around == Zone.FURNITURE or tag in ("html", "body") or (tag == "header" and around == Zone.ARTICLE):
+    # Some sites wrap the whole page in a form, so the main part counts wherever it stands.
+    if "main" in (tag, role):
+        return max(around, Zone.MAIN)
+    if around == Zone.FURNITURE or tag in ("html", "body"):
         return around
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (attributes and _names_furniture(attributes)):
+    names = set(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split())
+    words = _words(names)
+    heads_page = around == Zone.UNMARKED and (tag == "header" or "header" in words)
+    if heads_page or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return Zone.FURNITURE
-    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
+    if "article" in (tag, role) or names & _ARTICLE_NAMES or attributes.get("itemprop") == "articleBody":
         return Zone.ARTICLE
-    return max(around, Zone.MAIN) if "main" in (tag, role) else around
+    return max(around, Zone.MAIN) if names & _MAIN_NAMES else around
 
 
 class _LineReader(HTMLParser):
@@ -102,6 +120,7 @@ class _LineReader(HTMLParser):
         self._containers = 0
         self._text: list[str] = []
         self._text_owner = self._open[0]
+        self._has_link = self._has_own_word = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and self._open[-1].is_visible:
@@ -147,12 +166,17 @@ class _LineReader(HTMLParser):
         if not self._text:
             self._text_owner = element
         self._text.append(data)
+        if self._open_tags["a"]:
+            self._has_link = True
+        elif not self._has_own_word:
+            self._has_own_word = any(map(str.isalnum, data))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            owner = self._text_owner
-            self.lines.append(Line(text, int(owner.zone), owner.container, self._open_tags["h1"] > 0))
-        self._text = []
+            owner, is_headline = self._text_owner, self._open_tags["h1"] > 0
+            is_link = self._has_link and not self._has_own_word and not is_headline
+            self.lines.append(Line(text, int(owner.zone), owner.container, is_headline, is_link))
+        self._text, self._has_link, self._has_own_word = [], False, False
 
 
 def read_page(html: str) -> tuple[str, list[Line]]:

@@ -55,6 +55,9 @@ def test_markup_is_read_as_a_browser_would(spark):
         "<section class='user-comments'><article>First!</article></section></article></main>"
         "<aside>More</aside><div>Loose</div><footer>End": "Title\nBody",
         f"<div>{'Story.' * 40}</div><article>Teaser</article>": "Story." * 40 + "\nTeaser",
+        "<form><p>Search</p><main><p>Wrapped</main></form>": "Wrapped",
+        "<div id=site-header>Site</div><div class=post><h1>Title</h1>Body</div>Loose": "Title\nBody",
+        "<div><a>One</a> | <a>Two</a></div><div><p>See <a>this</a><p><a>Source</a></div>": "See this\nSource",
         "<div><b>" * 20_000 + "deep": "deep",
     }
     pages = frame(spark, "pages", [(number, None, html) for number, html in enumerate(cases)])
