@@ -16,8 +16,8 @@ from duebook.llm.arrays import runs, sort_order
 _NEW_FEATURES = 128
 _LONGEST_STEP = 1.0
 
-_MAX_ROUNDS = 200
-_SWEEPS_PER_ROUND = 4
+_MAX_PASSES = 200
+_SWEEPS_PER_PASS = 4
 _TOLERANCE = 1e-3
 
 
@@ -65,9 +65,9 @@ def fit_ordinal(rows: SparseRows, labels: np.ndarray, l1: float, l2: float) -> O
         return OrdinalModel(np.append(grades, 0)[:1], np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
     below = np.cumsum(counts)[:-1]
     fit = _Fit(rows, levels, np.log(below / (len(labels) - below)), l1, l2)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PASSES):
         columns, before = fit.working_set(), fit.loss()
-        for _ in range(_SWEEPS_PER_ROUND):
+        for _ in range(_SWEEPS_PER_PASS):
             fit.sweep(columns)
         if abs(before - fit.loss()) <= _TOLERANCE * before:
             break

@@ -8,6 +8,7 @@ for one shard, since a row for each record would cost several times its content.
 
 import math
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,11 @@ from duebook.sources.scratch import UNCOMPRESSED, materialize
 
 PACKETS = "address long, records binary"
 
+# The sizes of shards, index parts and buckets are stated for a Python task with this much memory, and grow
+# with the session's setting. A huge corpus needs them larger, or its shuffles have too many partitions.
+TASK_MEMORY_SETTING = "spark.duebook.taskMemoryMb"
+DEFAULT_TASK_MEMORY_MB = 512
+
 SHARD_BYTES = CHUNK_BYTES
 
 # Shards are few and large, so the writer must look at its buffers after every row.
@@ -59,8 +65,8 @@ class Shard(NamedTuple):
         return Texts.of(self.rows["value"])
 
 
-def _pack(batches: Batches) -> Batches:
-    for chunk in chunks(batches, SHARD_BYTES):
+def _pack(batches: Batches, shard_bytes: int) -> Batches:
+    for chunk in chunks(batches, shard_bytes):
         sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
@@ -81,14 +87,17 @@ class ShardedCorpus:
 
     def __init__(self, carrier: Carrier):
         self._carrier = carrier
-        packed = carrier.rows.mapInArrow(_pack, "n_bytes long, content binary")
+        memory = carrier.rows.sparkSession.conf.get(TASK_MEMORY_SETTING, str(DEFAULT_TASK_MEMORY_MB))
+        self._scale = int(memory) / DEFAULT_TASK_MEMORY_MB
+        pack = partial(_pack, shard_bytes=math.ceil(SHARD_BYTES * self._scale))
+        packed = carrier.rows.mapInArrow(pack, "n_bytes long, content binary")
         stored = materialize(packed.withColumn("address", F.monotonically_increasing_id()), _SHARD_FILES)
         self._n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
         self._shards = stored.select("address", "content")
 
     def parts(self, text_bytes: float) -> int:
-        """How many tasks share a step if each can hold what comes from ``text_bytes`` of text."""
-        return max(task_slots(self._shards.sparkSession), math.ceil(self._n_bytes / text_bytes))
+        """How many tasks share a step if one of default memory can hold what comes from ``text_bytes``."""
+        return max(task_slots(self._shards.sparkSession), math.ceil(self._n_bytes / text_bytes / self._scale))
 
     def visit(
         self,

@@ -2,8 +2,12 @@
 
 import pytest
 
+from duebook.llm.shards import TASK_MEMORY_SETTING
+
 
 @pytest.fixture
-def small_shards(monkeypatch):
+def small_shards(spark):
     """Spreads a corpus of a few hundred texts over many shards."""
-    monkeypatch.setattr("duebook.llm.shards.SHARD_BYTES", 12_000)
+    spark.conf.set(TASK_MEMORY_SETTING, "3")
+    yield
+    spark.conf.unset(TASK_MEMORY_SETTING)
