@@ -121,7 +121,9 @@ def keep_rows(docs: DataFrame, keepers: DataFrame, id_col: str, text_col: str) -
     """
     neutral = [f"_{number}" for number in range(len(docs.columns))]
     others = F.array(*(named(name).cast("string") for name in docs.columns if name != text_col))
+    # With the keys of one type, down to their nullability, the join reuses the shuffle before it.
+    key = row_key(id_col, text_col).cast(keepers.schema[ROW_KEY].dataType.simpleString())
     # The array comes last: before the renamed columns, Spark derives a constraint for each subset of them.
-    keyed = docs.select("*", row_key(id_col, text_col), others).toDF(*neutral, ROW_KEY, "others")
+    keyed = docs.select("*", key, others).toDF(*neutral, ROW_KEY, "others")
     kept = keep_first(keyed, [ROW_KEY], ["others"]).join(keepers.select(ROW_KEY), ROW_KEY, "left_semi")
     return kept.select(*neutral).toDF(*docs.columns)

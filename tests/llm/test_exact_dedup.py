@@ -39,3 +39,9 @@ def test_the_anti_join_merges_and_does_not_shuffle_the_index(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_dropping_copies_shuffles_the_texts_once(large_spark, capsys):
+    drop_copies(frame(large_spark, "documents", [(1, "a"), (2, "A")])).explain()
+    # The other shuffle is that of the keys which stay.
+    assert capsys.readouterr().out.count("Exchange") == 2
