@@ -21,7 +21,7 @@ from duebook.llm.rows import Carrier, Columns, carry_texts, named
 from duebook.llm.text import WHITE_SPACE, Texts, column_bytes, list_column, word_rule
 
 # Larger slices share more pieces and apply each rank to more positions, at the cost of memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _WORDS = word_rule(WHITE_SPACE, fold_case=False)
 
