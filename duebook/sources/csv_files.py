@@ -7,8 +7,8 @@ from pyspark.sql.types import DataType, StructType
 from duebook.functions.csv_text import ISO_DAY, NULL_TOKENS, narrowest_type, null_if_token
 from duebook.operators.frames import quoted_name
 from duebook.schemas import DAY, TEXT, Feed, schema_of
+from duebook.sources.csv_records import read_records
 from duebook.sources.files import exists, join_path
-from duebook.sources.positions import PLACE_COLUMNS, with_places
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 CSV_OPTIONS = {
@@ -22,6 +22,7 @@ CSV_OPTIONS = {
 
 # A file with another header than the first, or a row of another width, stops the read.
 STRICT_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_RECORD_OPTIONS = {"escape": CSV_OPTIONS["escape"], "mode": "FAILFAST"}
 
 
 def _typed_value(name: str, data_type: DataType) -> str:
@@ -64,12 +65,23 @@ def read_csv(
     If the files have no column named ``order_column``, it is added: the number of each record, from 1,
     with the files in order of their paths.
 
-    A value may hold line breaks and a stray quote need not open one, so where a record starts can only
-    be told by reading from the top. Each file is therefore read by one task, whatever its size.
+    A file is read by one task per split, with the same result at any size. Values may hold line breaks
+    and stray quotes. Lines end in LF or CR LF, or else in CR in all the files.
     """
-    rows = spark.read.options(**STRICT_READ_OPTIONS).csv(path)
-    if order_column is not None and order_column not in rows.columns:
-        rows = with_places(rows).withColumn(order_column, F.col("_position").cast(TEXT)).drop(*PLACE_COLUMNS)
+    names = spark.read.options(**STRICT_READ_OPTIONS).csv(path).columns
+    slots = [f"_{number}" for number in range(len(names))]
+    fields = F.from_csv("record", ", ".join(f"{slot} string" for slot in slots), _RECORD_OPTIONS)
+    header = F.struct(*(F.lit(name).alias(slot) for name, slot in zip(names, slots)))
+    complaint = F.concat(F.lit(f"A CSV header does not conform to the first in {path}: "), "record")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.lower(F.to_json(fields)) == F.lower(F.to_json(header)), False)
+        .otherwise(F.raise_error(complaint))
+    )
+    parsed = read_records(spark, path).where(is_data).select(fields.alias("fields"), "position")
+    rows = parsed.select("fields.*").toDF(*names)
+    if order_column is not None and order_column not in names:
+        rows = parsed.select("fields.*", F.col("position").cast(TEXT)).toDF(*names, order_column)
     return apply_types(rows, infer_schema(rows) if schema is None else schema)
 
 

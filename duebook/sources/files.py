@@ -60,6 +60,16 @@ def parquet_rows(spark: SparkSession, path: str) -> int:
         return reader.getRecordCount()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the top of the file at a URI, unpacked if it is compressed."""
+    settings = spark._jsc.hadoopConfiguration()
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(_jvm_class(spark, "java.net.URI")(path))
+    codecs = _jvm_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    codec, stored = codecs.getCodec(location), location.getFileSystem(settings).open(location)
+    with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def write_json(spark: SparkSession, path: str, record: dict) -> None:
     """Write a small record as a JSON file, and any folders above it."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,10 @@
 """Reading and writing CSV. All file contents, the corrupted lines too, are made up for the tests."""
 
+import csv
+import gzip
+import io
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ def tiny_splits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    session.conf.set("spark.sql.files.maxPartitionNum", "16")
     return session
 
 
@@ -102,6 +109,42 @@ def test_stray_quotes_long_records_and_any_line_end_read_alike_at_any_size(reade
     assert sorted(rows(numbered, "src_order", "note")) == list(enumerate(notes, start=1))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_one_file_is_read_by_many_tasks_as_it_would_be_from_the_top(tiny_splits, tmp_path, line_end):
+    rng = random.Random(line_end)
+
+    def field() -> str:
+        inside = "".join(rng.choices(["a", "é", ",", '""', "\n", "\r\n", "\r"], k=rng.choice([1, 2, 5, 40])))
+        return rng.choice([f'"{inside}"', f'"{inside}"', "plain", '5" disk', ""])
+
+    lines = [f"{field()},{field()},{field()}{line_end * rng.choice([1, 1, 2])}" for _ in range(600)]
+    text = f"a,b,c{line_end}" + "".join(lines)
+    (tmp_path / "one file.csv").write_bytes(text.encode())
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    found = read_csv(tiny_splits, str(tmp_path), DEBTORS.schema, order_column="src_order")
+    assert_same_rows(found, [(*(v or None for v in record), n) for n, record in enumerate(records, 1)])
+    assert found.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_records_within_their_splits_are_not_shuffled(tiny_splits, tmp_path, capsys):
+    (tmp_path / "n.csv").write_text('kind,note\nx,"two\nlines"\n' + 'x,"one line"\n' * 500)
+    read_csv(tiny_splits, str(tmp_path), DEBTORS.schema, order_column="src_order").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_compressed_empty_and_marked_files_are_numbered_through(spark, tmp_path):
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"kind,note\rx,1\rx,2\r"))
+    (tmp_path / "2.csv").write_bytes(b"")
+    (tmp_path / "3.csv").write_bytes(b"kind,note")
+    (tmp_path / "4.csv").write_text("kind,note\rx,3", encoding="utf-8-sig")
+    numbered = read_csv(spark, str(tmp_path), DEBTORS.schema, order_column="src_order")
+    assert_same_rows(numbered, [("x", str(number), number) for number in (1, 2, 3)])
+
+    (tmp_path / "5.csv").write_bytes(b"kind,note\nx,4\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|header does not conform"):
+        read_csv(spark, str(tmp_path), DEBTORS.schema).collect()
+
+
 def test_source_order_follows_files_and_lines(reader, tmp_path):
     (tmp_path / "debtors").mkdir()
     for name, numbers in {"a.csv": range(1, 20), "b.csv": range(20, 400), "c.csv": range(400, 500)}.items():
