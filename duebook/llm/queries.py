@@ -105,7 +105,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     unwanted = labels.agg(F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
     shown = F.regexp_extract("url", r"://[^?#]*/(\d+)[^\d/?#]*/?(?:[?#]|$)", 1).try_cast("long")
     labelled = lookup(pages.select("url", shown.alias("doc_id")), unwanted, ["doc_id"])
-    return judge_urls(pages, mine_rules(labelled), SITE_RULES, keep=["page_id"])
+    return judge_urls(pages, mine_rules(labelled, refine=False), SITE_RULES, keep=["page_id"])
 
 
 def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

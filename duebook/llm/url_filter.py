@@ -69,6 +69,7 @@ def mine_rules(
     min_examples: int = 10,
     min_confidence: float = 0.8,
     max_tokens: int = 3,
+    refine: bool = True,
     url_col: str = "url",
     label_col: str = "unwanted",
 ) -> DataFrame:
@@ -78,6 +79,9 @@ def mine_rules(
     the share ``min_support`` of all labelled URLs. Its ``confidence`` is the unwanted share of the URLs
     that fit it. Rows without a label are ignored, and repeated rows count again. Each rule also has its
     sorted ``tokens``, and the ``index_token`` by which it is found.
+
+    Without ``refine``, a token that is a rule by itself is combined with no other. That changes no
+    verdict, and a long unwanted URL that is often repeated then gives a rule per token, not per subset.
     """
     label = named(label_col).cast("boolean")
     baskets = materialize(
@@ -88,18 +92,24 @@ def mine_rules(
     needed = max(1, min_examples, math.ceil(min_support * (baskets.agg(F.sum("urls")).first()[0] or 0)))
     totals = [F.sum("urls").alias("urls"), F.sum("support").alias("support")]
     occurrences = baskets.withColumn("token", F.explode("basket"))
-    frequent = occurrences.groupBy("token").agg(*totals).where(F.col("support") >= needed)
+    confidence, is_supported = F.col("support") / F.col("urls"), F.col("support") >= needed
+    # No rule is more confident than the best basket that fits it, and that basket holds all its tokens.
+    counts = occurrences.groupBy("token").agg(F.max(confidence).alias("ceiling"), *totals)
+    promising = materialize(counts.where(is_supported & (F.col("ceiling") >= min_confidence)))
+    stands_alone = F.lit(False) if refine else confidence >= min_confidence
+    singles = promising.where(stands_alone).select(F.array("token"), "token")
     # An item starts with its token's count, so that the least item of a combination is its rarest.
-    items = frequent.select("token", F.format_string("%019d %s", "urls", "token").alias("item"))
+    item = F.format_string("%019d %s", "urls", "token").alias("item")
+    items = promising.where(~stands_alone).select("token", item)
     unwanted = (
         lookup(occurrences.where("support > 0"), items, ["token"])
         .groupBy("basket", "support")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    proposed = materialize(_frequent_combinations(unwanted, needed, max_tokens))
+    proposed = materialize(_frequent_combinations(unwanted, needed, max_tokens).union(singles))
     counted = _fitting(baskets, proposed).groupBy("rule.tokens", "rule.index_token").agg(*totals)
-    rules = counted.withColumn("confidence", F.col("support") / F.col("urls")).drop("urls")
-    return materialize(rules.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
+    rules = counted.withColumn("confidence", confidence).drop("urls")
+    return materialize(rules.where(is_supported & (F.col("confidence") >= min_confidence)))
 
 
 def _frequent_combinations(unwanted: DataFrame, needed: int, max_tokens: int) -> DataFrame:

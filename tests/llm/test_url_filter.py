@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from duebook.llm.queries import SITE_RULES
 from duebook.llm.url_filter import judge_urls, mine_rules
@@ -58,6 +58,19 @@ def test_mined_rules_are_all_that_pass_and_hold_on_unseen_urls(large_spark, ever
     ]
 
 
+def test_repeated_urls_of_a_thousand_words_give_few_rules_and_the_same_verdicts(spark):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    spam, disputed = (f"http://daily.example.org/{'/'.join(mark + word for word in words)}" for mark in "xy")
+    urls = labelled_urls(seed=0, count=600) + [(spam, True), (disputed, True), (disputed, False)] * 15
+    rules = mine_rules(spark.createDataFrame(urls, LABELLED), refine=False)
+    assert len(words) < rules.count() < 2 * len(words)
+
+    unseen = [*labelled_urls(seed=1, count=200), (spam, True), (disputed, False)]
+    pages = frame(spark, "pages", [(number, url) for number, (url, _) in enumerate(unseen)])
+    expected = [("block" if unwanted else "allow",) for _, unwanted in unseen]
+    assert by_id(judge_urls(pages, rules), "verdict") == expected
+
+
 def test_the_longest_site_rule_wins_and_overrules_mined_ones(spark):
     cases = {
         "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
