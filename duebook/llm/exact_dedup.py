@@ -46,11 +46,11 @@ class DigestIndex:
             write_json(spark, layout_path, layout)
         if folder is None:
             discard_at_exit(spark, self.folder)
-        self.buckets = layout["buckets"]
+        self.buckets, self._id_type = layout["buckets"], layout["id_type"]
         self.table = f"digest_index_{sha256(self.folder.encode()).hexdigest()[:16]}"
         location = data_path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id {layout['id_type']}) "
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id {self._id_type}) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             f"LOCATION '{location}'"
         )
@@ -74,6 +74,15 @@ class DigestIndex:
         new = materialize(self.unseen(candidates.select("digest", "keep_id")))
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new ``folder`` with one sorted file per bucket, where every delivery has added one.
+
+        An index that has outgrown its ``buckets`` can be given more. This one is left as it is.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets, self._id_type)
+        copy.admit(self._spark.table(self.table))
+        return copy
+
 
 def mark_copies(
     docs: DataFrame,

@@ -33,6 +33,16 @@ def test_a_reopened_index_drops_what_it_has_seen_and_a_rerun_changes_nothing(spa
     assert_same_rows(index.entries().select("keep_id"), [(2,), (3,), (8,)])
 
 
+def test_a_compacted_index_knows_the_same_texts_from_one_file_per_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    entries = spark.range(90).selectExpr("unhex(sha2(CAST(id AS string), 256)) AS digest", "id AS keep_id")
+    for end in (30, 60):
+        index.admit(entries.where(f"keep_id < {end}"))
+    compact = index.compacted(str(tmp_path / "compact"), buckets=3)
+    assert (len(index.entries().inputFiles()), len(compact.entries().inputFiles())) == (4, 3)
+    assert_same_rows(compact.unseen(entries).select("keep_id"), [(own,) for own in range(60, 90)])
+
+
 def test_the_anti_join_merges_and_does_not_shuffle_the_index(spark, capsys):
     index = DigestIndex(spark, buckets=4)
     index.unseen(spark.range(10).selectExpr("CAST(CAST(id AS string) AS binary) AS digest")).explain()
