@@ -1,4 +1,4 @@
-"""The position of each row in the files that it was read from."""
+"""The position of each row in the file that it was read from."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import lookup
 from duebook.sources.scratch import UNCOMPRESSED, materialize
 
-PLACE_COLUMNS = ("_file", "_row_in_file", "_position")
-
 
 def with_places(scan: DataFrame) -> DataFrame:
-    """Add to a file scan each row's ``_file``, its ``_row_in_file`` and its ``_position`` in all files.
+    """Add to a file scan each row's ``_file`` and its ``_row_in_file``, from 1.
 
-    Both numbers start at 1, and files follow each other by path. Spark packs the splits of files into
-    tasks by size, so its row ids rise only within a split. Adding up the splits' row counts, one per
-    split, tells where each begins, and no row is ever sorted.
+    Spark packs the splits of files into tasks by size, so its row ids rise only within a split. Adding
+    up the splits' row counts, one per split, tells where each begins, and no row is ever sorted.
     """
     split = ["_file", "_split_start"]
     marks = {
@@ -24,13 +21,12 @@ def with_places(scan: DataFrame) -> DataFrame:
     }
     # How files are split depends on the executors alive at the time, so they are scanned only once.
     marked = materialize(scan.withColumns(marks))
-    spans = {"_row_in_file": Window.partitionBy("_file").orderBy(*split), "_position": Window.orderBy(*split)}
+    so_far = Window.partitionBy("_file").orderBy("_split_start")
     shifts = (
         marked.groupBy(*split)
         .agg(F.count("*").alias("rows"), F.max("_row_id").alias("last_id"))
-        .withColumns({name: F.sum("rows").over(span) - F.col("last_id") for name, span in spans.items()})
-        .drop("rows", "last_id")
+        .select(*split, (F.sum("rows").over(so_far) - F.col("last_id")).alias("_shift"))
     )
     shifted = lookup(marked, materialize(shifts, UNCOMPRESSED), split)
-    numbered = shifted.withColumns({name: F.col(name) + F.col("_row_id") for name in spans})
-    return numbered.drop("_split_start", "_row_id")
+    numbered = shifted.withColumn("_row_in_file", F.col("_shift") + F.col("_row_id"))
+    return numbered.drop("_split_start", "_row_id", "_shift")
