@@ -5,7 +5,8 @@ version of its own, labelled with that name. So a delivery that is repeated adds
 was interrupted is not seen.
 
 Two things keep the cost of a delivery near its own size. A table can be partitioned by a whole number,
-such as a key's bucket or a month, and only the parts that a delivery touches are read. And every few
+such as a key's bucket or a month, and only the parts that a delivery touches are read; in a table with
+keys they are sorted, so that row groups outside the delivery's range of keys are skipped. And every few
 folders of a like age are compacted into one, so that both the folders to read and the times that a row
 is rewritten grow with the logarithm of the number of deliveries.
 """
@@ -93,6 +94,10 @@ class DeliveryLog:
         """The stored rows that still count."""
         return rows
 
+    def _in_order(self, in_parts: DataFrame) -> DataFrame:
+        """The rows as they are to lie in the files of their parts."""
+        return in_parts
+
     def _compact(self, live: list[Version]) -> None:
         count = self._compact_every
         while len(live) >= count and _tier(live[-count]) <= _tier(live[-1]):
@@ -107,7 +112,7 @@ class DeliveryLog:
                 rows.write.parquet(version.folder)
             else:
                 in_parts = rows.withColumn("part", self._part).hint("rebalance", "part")
-                in_parts.write.parquet(version.folder, partitionBy="part")
+                self._in_order(in_parts).write.parquet(version.folder, partitionBy="part")
 
         return add_version(self.spark, self.path, label, write)
 
@@ -161,13 +166,21 @@ class KeyedTable(DeliveryLog):
     def matching(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in ``keys``, by default in all keys.
 
-        Only their parts are read, and the filter comes first, so other keys' versions are never ranked.
+        Only their parts are read, and of those only their range of keys. The filter comes first, so other
+        keys' versions are never ranked.
         """
         live = _live(self._versions())
         if not live:
             return self.read().limit(0)
-        stored = self._load(live, self.parts_of(rows))
-        return self._current(semi_join(stored, rows, keys or self.keys, nulls_match=True)).drop("_sequence")
+        keys = keys or self.keys
+        key, parts = F.col(keys[0]), F.lit(None) if self._part is None else F.collect_set(self._part)
+        touched, least, greatest, has_null = rows.agg(
+            parts, F.min(key), F.max(key), F.bool_or(key.isNull())
+        ).first()
+        in_range = key.between(least, greatest)
+        stored = self._load(live, touched and set(touched))
+        stored = stored.where(in_range | key.isNull() if has_null else in_range)
+        return self._current(semi_join(stored, rows, keys, nulls_match=True)).drop("_sequence")
 
     def newer_rows(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """The most recent of ``rows`` for each key, if it beats the stored row, nulls lowest.
@@ -179,6 +192,9 @@ class KeyedTable(DeliveryLog):
         previous_recency = F.struct(*(f"previous.{column}" for column in recency))
         return paired.where(F.col("previous").isNull() | (F.struct(*recency) > previous_recency))
 
+    def _in_order(self, in_parts: DataFrame) -> DataFrame:
+        return in_parts.sortWithinPartitions("part", *self.keys)
+
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_sequence")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -72,6 +72,22 @@ def test_folders_to_read_stay_few_over_many_deliveries(spark):
     assert_same_rows(log.read(), [(number,) for number in range(27)])
 
 
+def test_parts_are_sorted_and_searched_within_the_range_of_a_delivery(spark, capsys):
+    lakehouse = Lakehouse(spark, buckets=2)
+    stored = KeyedTable(lakehouse, GOLD, "t", schema_of(key=WHOLE), ["key"], part=lakehouse.bucket("key"))
+    keys = spark.range(500).selectExpr("nullif(id * 37 % 500, 0) AS key")
+    stored.append("first", keys)
+    for file in stored.read().inputFiles():
+        written = pq.ParquetFile(file.removeprefix("file://")).read()["key"].drop_null().to_pylist()
+        assert written == sorted(written)
+
+    found = stored.matching(keys.where("key IN (40, 45)"))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,40), LessThanOrEqual(key,45)" in capsys.readouterr().out
+    for wanted in ("key IN (40, 45)", "key = 7 OR key IS NULL", "key IS NULL", "key < 0"):
+        assert_same_rows(stored.matching(keys.where(wanted)), keys.where(wanted))
+
+
 def test_delivery_of_one_key_reads_a_small_share_of_the_stored_files(spark):
     lakehouse = Lakehouse(spark, buckets=20)
     opening = frame(spark, ACCOUNTS, [{"account_id": f"A{number}"} for number in range(500)])
