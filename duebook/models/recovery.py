@@ -35,6 +35,7 @@ def recovery_estimate(
     ones ``actual_share`` is what has come in so far.
     """
     book = open_book(spark, book_dir)
+    book.store_accounts()
     early_cash = (
         book.with_account(book.well_formed_cash(), "placement_date")
         .where(F.datediff("cash_date", "placement_date").between(0, horizon_days))

@@ -13,7 +13,6 @@ from duebook.schemas import ACCOUNTS, ACTIVITIES, DEBTORS, MONEY_TOTAL, PAYMENTS
 from duebook.session import run_concurrently
 from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import QUARANTINE, Lakehouse
-from duebook.sources.scratch import materialize
 
 
 def _failure_conditions() -> dict[Feed, dict[str, Column]]:
@@ -48,7 +47,8 @@ def integrity_checks(spark: SparkSession, book_dir: str, output_dir: str | None
     """
     book, lakehouse = open_book(spark, book_dir), Lakehouse(spark, output_dir)
     placement = F.struct("placement_date", "original_balance").alias("_context")
-    placements = materialize(book.identified_accounts.select("account_id", placement))
+    book.store_accounts()
+    placements = book.identified_accounts.select("account_id", placement)
     conditions = _failure_conditions()
 
     def check(feed: Feed) -> DataFrame:

@@ -46,6 +46,7 @@ def daily_cash_trend(
 def creditor_monthly_statement(spark: SparkSession, book_dir: str) -> DataFrame:
     """State for each creditor and month the debt placed, the cash collected and the cash so far."""
     book = open_book(spark, book_dir)
+    book.store_accounts("original_creditor", "placement_date", "original_balance")
     placements = book.accounts.where(F.col("placement_date").isNotNull()).select(
         "original_creditor", month_start("placement_date").alias("month"), "original_balance"
     )

@@ -114,6 +114,7 @@ def vintage_recovery_curves(
     Cash dated before its account's placement month counts in that month.
     """
     book = open_book(spark, book_dir)
+    book.store_accounts("placement_date", "original_balance")
     in_period = F.col("placement_date").between(first_day, last_day)
     vintage = month_start("placement_date").alias("vintage")
     every_month = F.sequence(F.lit(0), months_apart("vintage", F.lit(last_day)))

@@ -24,6 +24,7 @@ from duebook.schemas import (
 )
 from duebook.sources.files import exists, join_path
 from duebook.sources.lakehouse import BRONZE, SILVER, Lakehouse
+from duebook.sources.scratch import materialize
 
 # In a column's metadata: its values are not the feed's own.
 ASSUMED = "assumed"
@@ -62,7 +63,15 @@ class Book:
         """The clean accounts, one of which may lack an id."""
         return clean_accounts(self.raw(ACCOUNTS))
 
-    @cached_property
+    def store_accounts(self, *columns: str) -> None:
+        """Deduplicate the accounts now, for a job that reads them more than once.
+
+        If ``columns`` are named, the clean accounts keep only those and the id.
+        """
+        needed = self.accounts.select("account_id", *columns) if columns else self.accounts
+        self.accounts = materialize(needed)
+
+    @property
     def identified_accounts(self) -> DataFrame:
         """The clean accounts that have an id."""
         return self.accounts.where(F.col("account_id").isNotNull())
@@ -131,6 +140,9 @@ class PublishedBook(Book):
         """The Silver accounts."""
         return self._read(SILVER, ACCOUNTS.silver_table)
 
+    def store_accounts(self, *columns: str) -> None:
+        """Nothing to do: Silver holds them."""
+
     @cached_property
     def account_ids(self) -> DataFrame:
         """The ids of the Silver accounts."""

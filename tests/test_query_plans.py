@@ -9,8 +9,9 @@ from duebook.operators.skew import seems_small
 from duebook.plans.gold import top_agents, total_cash_collected
 from duebook.reports.accounts import account_lookup
 from duebook.reports.agents import agent_worklist
+from duebook.reports.cash import creditor_monthly_statement
 from duebook.reports.contacts import collection_funnel, payment_contact_attribution
-from duebook.reports.portfolio import month_end_ageing
+from duebook.reports.portfolio import month_end_ageing, vintage_recovery_curves
 from duebook.reports.promises import ptp_payment_match
 from duebook.reports.settlements import settlement_payment_overlap
 from duebook.schemas import PAYMENTS
@@ -65,6 +66,11 @@ def test_both_joins_of_a_hot_lookup_read_accounts_that_were_deduplicated_once(
     assert "Union" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("job", [creditor_monthly_statement, vintage_recovery_curves])
+def test_jobs_that_read_the_accounts_twice_deduplicate_them_once(spark, hostile_book, plan_of, job):
+    assert "WindowGroupLimit" not in plan_of(job(spark, hostile_book))
+
+
 def test_millions_of_ids_in_a_small_file_are_not_broadcast(spark, tmp_path, plan_of):
     numbered = spark.range(2_000_000).selectExpr("concat('ACC', id + 100000000) AS account_id")
     numbered.write.parquet(str(tmp_path / "ids"), compression="zstd")
