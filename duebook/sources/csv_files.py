@@ -1,5 +1,7 @@
 """Headered CSV tables, read by column name and written so that every value survives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -55,6 +57,24 @@ def infer_schema(text_rows: DataFrame) -> StructType:
     return schema_of(**dict(zip(text_rows.columns, map(DataType.fromDDL, type_names))))
 
 
+def _text_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """The fields and the ``position`` of each record but the headers, which must hold ``names``."""
+    slots = [f"_{number}" for number in range(len(names))]
+    # The parser takes U+FFFF for the end of a record, so that character passes through it escaped.
+    escaped = F.expr(r"replace(replace(record, '%', '%25'), '\uffff', '%FF')")
+    values = [rf"replace(replace(fields.{slot}, '%FF', '\uffff'), '%25', '%') AS {slot}" for slot in slots]
+    parse = partial(F.from_csv, schema=", ".join(f"{slot} string" for slot in slots), options=_RECORD_OPTIONS)
+    header = F.struct(*(F.lit(name).alias(slot) for name, slot in zip(names, slots)))
+    complaint = F.concat(F.lit(f"A CSV header does not conform to {','.join(names)}: "), "record")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.lower(F.to_json(parse("record"))) == F.lower(F.to_json(header)), False)
+        .otherwise(F.raise_error(complaint))
+    )
+    parsed = records.where(is_data).select(parse(escaped).alias("fields"), F.col("position").cast(TEXT))
+    return parsed.selectExpr(*values, "position")
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, order_column: str | None = None
 ) -> DataFrame:
@@ -69,19 +89,11 @@ def read_csv(
     and stray quotes. Lines end in LF or CR LF, or else in CR in all the files.
     """
     names = spark.read.options(**STRICT_READ_OPTIONS).csv(path).columns
-    slots = [f"_{number}" for number in range(len(names))]
-    fields = F.from_csv("record", ", ".join(f"{slot} string" for slot in slots), _RECORD_OPTIONS)
-    header = F.struct(*(F.lit(name).alias(slot) for name, slot in zip(names, slots)))
-    complaint = F.concat(F.lit(f"A CSV header does not conform to the first in {path}: "), "record")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(F.lower(F.to_json(fields)) == F.lower(F.to_json(header)), False)
-        .otherwise(F.raise_error(complaint))
-    )
-    parsed = read_records(spark, path).where(is_data).select(fields.alias("fields"), "position")
-    rows = parsed.select("fields.*").toDF(*names)
-    if order_column is not None and order_column not in names:
-        rows = parsed.select("fields.*", F.col("position").cast(TEXT)).toDF(*names, order_column)
+    numbered = _text_fields(read_records(spark, path), names)
+    if order_column is None or order_column in names:
+        rows = numbered.drop("position").toDF(*names)
+    else:
+        rows = numbered.toDF(*names, order_column)
     return apply_types(rows, infer_schema(rows) if schema is None else schema)
 
 

@@ -48,6 +48,7 @@ def test_awkward_text_survives_a_round_trip(spark, reader, tmp_path):
         "cr\ronly",
         "back\\",
         "#hash",
+        "\uffff 5% %25 %FF",
         "é\U0001f600",
     ]
     payments = frame(
@@ -79,6 +80,7 @@ def test_types_of_an_unknown_table_are_inferred(spark, tmp_path):
         (f"{PAYMENT_HEADER}\nP2,A1,2026,5,EFT\n", "Not a date.*2026"),
         (f"{PAYMENT_HEADER}\nP2,A1,2026-06-01 junk,5,EFT\n", "Not a date.*junk"),
         (f"{PAYMENT_HEADER}\nP2,A1\n", "MALFORMED_RECORD"),
+        (f'{PAYMENT_HEADER}\nP2,A1,2026-06-01,5,"EFT\nP3,A1,,,\n', "Record 1 of .*2.csv never closes"),
         (f'{PAYMENT_HEADER}\nP2,"never closed,2026-06-01,5,EFT\nP3,A1,,,\n', "MALFORMED_RECORD"),
         (
             "account_id,payment_id,payment_date,amount,payment_method\nA1,P2,,,\n",
@@ -132,6 +134,11 @@ def test_records_within_their_splits_are_not_shuffled(tiny_splits, tmp_path, cap
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_lf_and_cr_lf_may_be_mixed(spark, tmp_path):
+    (tmp_path / "n.csv").write_bytes(b"kind,note\nx,1\r\nx,2\n")
+    assert_same_rows(read_csv(spark, str(tmp_path), DEBTORS.schema), [("x", "1"), ("x", "2")])
+
+
 def test_compressed_empty_and_marked_files_are_numbered_through(spark, tmp_path):
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"kind,note\rx,1\rx,2\r"))
     (tmp_path / "2.csv").write_bytes(b"")
