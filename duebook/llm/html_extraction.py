@@ -1,48 +1,50 @@
 """The main text of web pages, by differencing each against the pages with the nearest URLs.
 
 Pages of one host that are next to each other by path mostly come from one template. A page's lines are
-aligned with those of the page before and the page after it by longest common subsequence, and what
-they share is deleted. Two things that differencing cannot know are taken from the markup: furniture that
-changes from page to page, such as adverts and comments, goes if it is marked as such or is only links;
-and a sentence that two marked articles both happen to hold stays among its unshared siblings.
-
-The pages are shuffled once, as compressed lines, into ranges of URLs. A large host thus spreads over many
-tasks, and a task holds only a few pages at a time. The pages at the ends of a range are also sent to the
-next range, so the result does not depend on where the ranges are cut.
+aligned by longest common subsequence with those of the nearest page before it and after it that carries
+another article, and what they share is deleted. Two things that differencing cannot know are taken from the
+markup: furniture that changes from page to page, such as adverts and comments, goes if it is marked as such
+or is only links; and a sentence that two marked articles both happen to hold stays among its unshared
+siblings.
+
+The copies of a page on a host are folded into the one with the first URL, and all get its text. The distinct
+pages are shuffled as compressed lines into small blocks of neighbours, each with the partners that it needs.
+A large host thus spreads over many tasks, and the result does not depend on where the blocks are cut.
 """
 
 import json
 import zlib
-from bisect import bisect_right
-from collections import deque
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook.llm.alignment import common_subsequence
 from duebook.llm.html_lines import Line, Zone, read_page
+from duebook.llm.html_partners import find_partners, number_by_key
 from duebook.llm.rows import CHUNK_BYTES, Batches, ascii_lower, chunks, named, whole_text
+from duebook.operators.frames import stack
+from duebook.operators.joins import lookup
 from duebook.operators.skew import shuffle_partitions
-
-# How many pages to look at on each side for one that is not a copy.
-REACH = 2
+from duebook.sources.scratch import materialize
 
 # Marks without a headline are believed if they enclose this share of the text that is left.
 _LEAST_MARKED_SHARE = 0.2
 
 _URL_PARTS = r"(?s)://([^/?#]*)(.*)"
-_ROWS_PER_BATCH = 256
 
+# A task holds this many compressed pages at a time, and their partners. No result depends on it.
+_BLOCK_PAGES = 64
 
-class _Page(NamedTuple):
-    host: bytes
-    title: str
-    lines: list[Line]
+_HASHES = ("title", "longest", "content", "furniture")
+_PARSED = "digest binary, title long, longest long, content array<long>, furniture array<long>, page binary"
 
 
 def extract_main_text(
@@ -51,116 +53,120 @@ def extract_main_text(
     """Per page: its id and URL, its main ``text`` and ``n_chars``, the number of code points in that.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by a line break. Null HTML gives an empty text. A page that has no host, is alone on its host or has
-    only its own copies for neighbours is cleaned by its markup alone. Repeated rows each get the text.
+    by a line break. Null HTML gives an empty text. A page that has no host, or whose host has no other
+    article, is cleaned by its markup alone. Equal HTML on one host gives equal text, for every row.
     """
     rows = pages.select(
         named(id_col).alias("id"), named(url_col).alias("url"), whole_text(html_col).alias("html")
     )
-    rows = rows.select("id", "url", _sort_key().alias("key"), "html")
-    parts = shuffle_partitions(pages.sparkSession)
-    edges = pages.sparkSession.sparkContext.broadcast(_range_edges(rows.select("key"), parts))
-
-    carried = rows.schema.fields[:-1]
-    placed = StructType([*carried, *StructType.fromDDL("part int, is_guest boolean, page binary")])
-    in_order = (
-        rows.mapInArrow(lambda batches: _parse_and_place(batches, edges.value), placed)
-        .repartitionById(parts, "part")
-        .sortWithinPartitions("key")
+    host, path = (F.regexp_extract(whole_text("url"), _URL_PARTS, group) for group in (1, 2))
+    parsed = _parsed(rows.select("id", "url", ascii_lower(host).alias("host"), "html"))
+    distinct = number_by_key(
+        parsed.groupBy("digest").agg(
+            F.min(F.concat_ws("\0", "host", path).cast("binary")).alias("key"),
+            F.min("row").alias("row"),
+            (F.count("*") > 1).alias("has_copies"),
+            *(F.first(name).alias(name) for name in ("host", *_HASHES)),
+        )
+    )
+    partners = find_partners(distinct).groupBy("number").agg(F.collect_list("partner").alias("partners"))
+    paired = materialize(distinct.select("number", "row", "has_copies").join(partners, "number", "left"))
+
+    # Only the texts of pages with copies have to be joined back to their rows.
+    single = _texts(parsed, paired, paired.where("NOT has_copies"))
+    shared = materialize(_texts(parsed, paired, paired.where("has_copies")).select("digest", "text"))
+    copies = lookup(parsed.select("id", "url", "digest"), shared, ["digest"])
+    texts = single.unionByName(copies).select("id", "url", "text", F.length("text").cast("long"))
+    return texts.toDF(id_col, url_col, "text", "n_chars")
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _describe(host: str, html: str) -> tuple:
+    title, lines = read_page(html)
+    page = json.dumps(lines, ensure_ascii=False).encode()
+    content = [line.text for line in lines if line.zone != Zone.FURNITURE]
+    return (
+        blake2b(json.dumps([host, title]).encode() + page, digest_size=16).digest(),
+        _hash(title) if title else None,
+        _hash(max(content, key=len, default="")),
+        [_hash(text) for text in content],
+        [_hash(line.text) for line in lines if line.zone == Zone.FURNITURE],
+        page,
     )
-    texts = in_order.mapInArrow(_difference_range, StructType(carried[:2]).add("text", "string"))
-    return texts.withColumn("n_chars", F.length("text").cast("long")).toDF(id_col, url_col, "text", "n_chars")
 
 
-def _sort_key() -> Column:
-    """Host, then path, then a hash of the row, so that only repeated rows tie."""
-    host, path = (F.regexp_extract(whole_text("url"), _URL_PARTS, group) for group in (1, 2))
-    row_hash = F.xxhash64(F.to_json(F.struct("id", "url")), "html")
-    return F.concat_ws("\0", ascii_lower(host), path, F.hex(row_hash)).cast("binary")
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Each ``row`` with the lines of its ``page``, their hashes, and a ``digest`` that its copies share."""
+    added = StructType.fromDDL(_PARSED)
+    schema, types = StructType([*rows.schema.fields[:-1], *added]), to_arrow_schema(added).types
 
+    def parse(batches: Batches) -> Batches:
+        for chunk in chunks(batches, CHUNK_BYTES):
+            columns = zip(*map(_describe, chunk["host"].to_pylist(), chunk["html"].to_pylist()))
+            yield pa.record_batch([*chunk.columns[:-1], *map(pa.array, columns, types)], schema.names)
 
-def _range_edges(keys: DataFrame, parts: int) -> list[tuple[bytes, int]]:
-    """Cut the keys into ranges, and list in order the first and last few of each with its number."""
+    parsed = rows.mapInArrow(parse, schema).withColumn("row", F.monotonically_increasing_id())
+    return materialize(parsed, {"compression": "zstd", "parquet.block.size": str(16 << 20)})
 
-    def ends(batches: Batches) -> Batches:
-        first, last = [], deque(maxlen=REACH)
-        for batch in batches:
-            first += batch.slice(0, REACH - len(first)).to_pylist()
-            last.extend(batch.slice(max(0, batch.num_rows - REACH)).to_pylist())
-        if first:
-            yield pa.RecordBatch.from_pylist([*first, *last], batch.schema)
 
-    ranges = keys.repartitionByRange(parts, "key").distinct().sortWithinPartitions("key")
-    numbered = ranges.withColumn("part", F.spark_partition_id())
-    return sorted({(bytes(key), part) for key, part in numbered.mapInArrow(ends, numbered.schema).collect()})
+def _texts(parsed: DataFrame, paired: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``digest`` and ``text`` of the ``wanted`` among the paired pages, with one row's id and URL."""
+    own = wanted.withColumns({"block": F.expr(f"number DIV {_BLOCK_PAGES}"), "is_wanted": F.lit(True)})
+    guests = own.select("block", F.explode("partners").alias("number")).distinct()
+    places = (
+        stack([own, guests.join(paired.select("number", "row"), "number")])
+        .groupBy("row", "number", "block")
+        .agg(F.max("partners").alias("partners"), F.bool_or("is_wanted").alias("is_wanted"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("block", "number", "partners", "is_wanted")).alias("places"))
+    )
+    carried = ["id", "url", "digest"]
+    placed = lookup(parsed.select("row", *carried, "page"), materialize(places), ["row"])
+    placed = placed.select(*carried, F.inline("places"), "page")
+    in_blocks = (
+        placed.mapInArrow(_compress, placed.schema)
+        .repartition(shuffle_partitions(parsed.sparkSession), "block")
+        .sortWithinPartitions("block", "number")
+    )
+    return in_blocks.mapInArrow(_difference, StructType(placed.schema.fields[:3]).add("text", "string"))
 
 
-def _parse_and_place(batches: Batches, edges: list[tuple[bytes, int]]) -> Batches:
-    edge_keys, edge_parts = [key for key, _ in edges], [part for _, part in edges]
+def _compress(batches: Batches) -> Batches:
     for chunk in chunks(batches, CHUNK_BYTES):
-        placements = []
-        for row, (key, html) in enumerate(zip(chunk["key"].to_pylist(), chunk["html"].to_pylist())):
-            page = zlib.compress(json.dumps(read_page(html), ensure_ascii=False).encode(), 3)
-            edge = bisect_right(edge_keys, key) - 1
-            home = edge_parts[edge]
-            nearby = edge_parts[max(0, edge - REACH) : edge + REACH + 1] if edge_keys[edge] == key else [home]
-            placements += [(row, part, part != home, page) for part in set(nearby)]
-        rows, parts, guests, packed = zip(*placements)
-        columns = [*chunk.drop_columns("html").take(list(rows)).columns, pa.array(parts, pa.int32())]
-        names = ["id", "url", "key", "part", "is_guest", "page"]
-        yield pa.record_batch([*columns, pa.array(guests), pa.array(packed)], names)
-
-
-def _distinct_pages(batches: Batches) -> Iterator[tuple[_Page, pa.RecordBatch, int]]:
-    """Each distinct page of a range, with its id and URL and the number of rows to give for it."""
-    rows = ((key, batch, row) for batch in batches for row, key in enumerate(batch["key"].to_pylist()))
-    for key, repeats in groupby(rows, lambda entry: entry[0]):
-        _, batch, row = next(repeats)
-        title, lines = json.loads(zlib.decompress(batch["page"][row].as_py()))
-        page = _Page(key.partition(b"\0")[0], title, [Line(*line) for line in lines])
-        copies = 0 if batch["is_guest"][row].as_py() else 1 + sum(1 for _ in repeats)
-        yield page, batch.slice(row, 1).select(["id", "url"]), copies
-
-
-def _difference_range(batches: Batches) -> Batches:
-    window, heads, texts = deque([None] * 2 * REACH, 2 * REACH + 1), [], []
-    for entry in chain(_distinct_pages(batches), [None] * REACH):
-        window.append(entry)
-        if window[REACH] is None:
-            continue
-        page, head, copies = window[REACH]
-        around = [other and other[0] for other in window]
-        text = _main_text(page, [around[REACH - 1 :: -1], around[REACH + 1 :]]) if copies else ""
-        for _ in range(copies):
-            heads.append(head)
-            texts.append(text)
-            if len(texts) == _ROWS_PER_BATCH:
-                yield pa.concat_batches(heads).append_column("text", pa.array(texts))
-                heads, texts = [], []
-    if texts:
-        yield pa.concat_batches(heads).append_column("text", pa.array(texts))
-
-
-def _shared_with_nearest(page: _Page, side: Sequence[_Page | None]) -> set[int] | None:
-    """The lines that a page shares with the nearest one on its host that carries another article."""
-    texts = [line.text for line in page.lines]
-    content = [place for place, line in enumerate(page.lines) if line.zone != Zone.FURNITURE]
-    longest = max(content, key=lambda place: len(texts[place]), default=None)
-    for other in side:
-        if other is None or not page.host or other.host != page.host:
-            break
-        shared = set(common_subsequence(texts, [line.text for line in other.lines]))
-        is_revision = page.title and page.title == other.title and longest in shared
-        if not is_revision and not shared.issuperset(content):
-            return shared
-    return None
-
-
-def _main_text(page: _Page, sides: Sequence[Sequence[_Page | None]]) -> str:
-    alignments = [shared for side in sides if (shared := _shared_with_nearest(page, side)) is not None]
+        packed = pa.array([zlib.compress(page, 3) for page in chunk["page"].to_pylist()])
+        yield pa.record_batch([*chunk.columns[:-1], packed], chunk.schema.names)
+
+
+def _difference(batches: Batches) -> Batches:
+    rows = ((block, batch, row) for batch in batches for row, block in enumerate(batch["block"].to_pylist()))
+    for _, members in groupby(rows, itemgetter(0)):
+        yield _difference_block(pa.concat_batches([batch.slice(row, 1) for _, batch, row in members]))
+
+
+def _difference_block(block: pa.RecordBatch) -> pa.RecordBatch:
+    packed = dict(zip(block["number"].to_pylist(), block["page"]))
+
+    @lru_cache(maxsize=4)
+    def lines(number: int) -> list[Line]:
+        return [Line(*line) for line in json.loads(zlib.decompress(packed[number].as_py()))]
+
+    wanted = block.drop_columns("page").filter(block["is_wanted"])
+    texts = [
+        _main_text(lines(number), [lines(partner) for partner in partners or []])
+        for number, partners in zip(wanted["number"].to_pylist(), wanted["partners"].to_pylist())
+    ]
+    return wanted.select(["id", "url", "digest"]).append_column("text", pa.array(texts))
+
+
+def _main_text(lines: list[Line], partners: Sequence[list[Line]]) -> str:
+    texts = [line.text for line in lines]
+    alignments = [set(common_subsequence(texts, [line.text for line in other])) for other in partners]
     shared_with_any = set().union(*alignments)
     shared_with_all = shared_with_any.intersection(*alignments)
-    content = {place: line for place, line in enumerate(page.lines) if line.zone != Zone.FURNITURE}
+    content = {place: line for place, line in enumerate(lines) if line.zone != Zone.FURNITURE}
     own_lines = [line for place, line in content.items() if place not in shared_with_any and not line.is_link]
     has_own_text = {line.container for line in own_lines}
     kept = [

@@ -8,6 +8,7 @@ import pytest
 from duebook.llm.html_extraction import extract_main_text
 from tests.llm.corpora import by_id, frame
 from tests.support.compare import assert_same_rows
+from tests.support.sessions import cluster_like
 
 
 def unmarked_page(section: str, number: int) -> str:
@@ -36,6 +37,30 @@ def test_lines_shared_with_the_nearest_urls_go_wherever_ranges_are_cut(spark, pa
     assert_same_rows(extract_main_text(frame(session, "pages", pages)).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 23])
+def test_long_runs_of_copies_and_revisions_are_differenced_against_other_articles(spark, partitions):
+    session = cluster_like(spark)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    html = [unmarked_page("news", n) for n in range(5)]
+    text = [f"Story {n}\nThe text of news {n}." for n in range(5)]
+    cases = [(0, html[0], text[0]), *[(1, html[1], text[1])] * 50, (4, html[4], text[4])]
+    for n in range(150):
+        cases.append((2, html[2].replace("</p>", f"<p>Edit {n}"), f"{text[2]}\nEdit {n}"))
+        cases.append((3, html[3].replace("</title>", f" ({n})</title>"), text[3]))
+    pages = [(n, f"http://a.test/news/{story}?utm={n}", page) for n, (story, page, _) in enumerate(cases)]
+    assert by_id(extract_main_text(frame(session, "pages", pages)), "text") == [case[2:] for case in cases]
+
+
+def test_the_only_other_article_is_found_behind_any_number_of_longer_versions(spark):
+    stories = [[f"Update {n}." for n in range(count)] for count in range(1, 21)] + [["Another story."]]
+    pages = [
+        (n, f"http://a.test/{n:02d}", f"<div>Home</div><div>{'<p>'.join(lines)}</div><div>Imprint</div>")
+        for n, lines in enumerate(stories)
+    ]
+    expected = [("\n".join(lines),) for lines in stories]
+    assert by_id(extract_main_text(frame(spark, "pages", pages)), "text") == expected
+
+
 def test_a_marked_article_keeps_a_common_sentence_but_not_a_common_box(spark):
     html = "<article><h1>Story {0}</h1><p>As ever.<p>News {0}.</p><div><p>Follow us!</div></article>"
     pages = frame(spark, "pages", [(n, f"http://a.test/{n}", html.format(n)) for n in range(3)])
