@@ -2,12 +2,13 @@
 
 An association rule says that URLs with a certain combination of tokens are unwanted. FP-growth proposes
 the combinations that are frequent among the URLs labelled so, and those with enough support and
-confidence on all labelled URLs are kept. Rules are matched through an inverted index on their rarest
-token, so a URL meets only the rules that it has a chance of fitting.
+confidence on all labelled URLs are kept. Those not yet confident are extended, a token at a time, until
+none is left. Rules are matched through an inverted index on their rarest token, so a URL meets only the
+rules that it has a chance of fitting.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.rows import ascii_lower, named, whole_text
+from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
 from duebook.operators.skew import shuffle_partitions
 from duebook.sources.scratch import materialize
@@ -68,12 +70,15 @@ def mine_rules(
     min_support: float = 0.001,
     min_examples: int = 10,
     min_confidence: float = 0.8,
-    max_tokens: int = 3,
+    short_tokens: int = 3,
     refine: bool = True,
     url_col: str = "url",
     label_col: str = "unwanted",
 ) -> DataFrame:
-    """All rules of up to ``max_tokens`` tokens that the labelled URLs bear out.
+    """The rules that the labelled URLs bear out, of any length.
+
+    All rules of up to ``short_tokens`` tokens are listed. A longer one is listed unless it holds a
+    shorter rule, which already blocks every URL that it would. So no verdict depends on that number.
 
     A rule's ``support`` is the number of unwanted URLs that fit it. It must reach ``min_examples`` and
     the share ``min_support`` of all labelled URLs. Its ``confidence`` is the unwanted share of the URLs
@@ -106,18 +111,70 @@ def mine_rules(
         .groupBy("basket", "support")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    proposed = materialize(_frequent_combinations(unwanted, needed, max_tokens).union(singles))
+    proposed = materialize(_frequent_combinations(unwanted, needed, short_tokens).union(singles))
     counted = _fitting(baskets, proposed).groupBy("rule.tokens", "rule.index_token").agg(*totals)
     rules = counted.withColumn("confidence", confidence).drop("urls")
-    return materialize(rules.where(is_supported & (F.col("confidence") >= min_confidence)))
+    short = rules.where(is_supported & (F.col("confidence") >= min_confidence))
+    undecided = promising.where(confidence < min_confidence).select(
+        F.array("token").alias("tokens"), item, (F.col("urls") - F.col("support")).alias("wanted")
+    )
+    minimal = _minimal_rules(baskets, undecided, needed, min_confidence)
+    return materialize(stack([short, *(found.where(F.size("tokens") > short_tokens) for found in minimal)]))
+
+
+def _minimal_rules(
+    baskets: DataFrame, undecided: DataFrame, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Length by length, the rules that hold no shorter one, grown from the ``undecided`` tokens.
+
+    Each token of such a rule shuts out a wanted URL that its other tokens let in, or the rule would be
+    confident without it. So a combination is dropped unless it fits fewer ``wanted`` URLs than each of
+    its subsets, and tokens that always come together are never combined.
+    """
+    confidence, wanted = F.col("support") / F.col("urls"), F.col("urls") - F.col("support")
+    totals = [F.sum("urls").alias("urls"), F.sum("support").alias("support")]
+    while not undecided.isEmpty():
+        counted = (
+            _fitting(baskets, materialize(_one_token_longer(undecided)))
+            .groupBy("rule")
+            .agg(F.max(confidence).alias("ceiling"), *totals)
+            .where((F.col("support") >= needed) & (F.col("ceiling") >= min_confidence))
+            .select("rule.*", "support", confidence.alias("confidence"), wanted.alias("wanted"))
+        )
+        narrower = materialize(counted.where("wanted < wanted_before"))
+        is_rule = F.col("confidence") >= min_confidence
+        yield narrower.where(is_rule).select("tokens", "index_token", "support", "confidence")
+        undecided = narrower.where(~is_rule).select("tokens", "item", "wanted")
+
+
+def _one_token_longer(undecided: DataFrame) -> DataFrame:
+    """The combinations that are ``undecided`` whichever one token is left out."""
+    stem = F.slice("tokens", 1, F.size("tokens") - 1).alias("stem")
+    joined = (
+        undecided.groupBy(stem)
+        .agg(F.collect_list(F.element_at("tokens", -1)).alias("ends"))
+        .withColumn("end", F.explode("ends"))
+        .repartition(shuffle_partitions(undecided.sparkSession), "stem", "end")
+        .withColumn("added", F.explode(F.filter("ends", lambda other: other > F.col("end"))))
+        .select(F.concat("stem", F.array("end", "added")).alias("tokens"))
+    )
+    subsets = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    shorter = undecided.withColumnRenamed("tokens", "subset")
+    return (
+        lookup(joined.withColumn("subset", F.explode(subsets)), shorter, ["subset"])
+        .groupBy("tokens")
+        .agg(F.count("*").alias("found"), F.min("wanted").alias("wanted_before"), F.min("item").alias("item"))
+        .where(F.col("found") == F.size("tokens"))
+        .select("tokens", F.substring_index("item", " ", -1).alias("index_token"), "item", "wanted_before")
+    )
 
 
-def _frequent_combinations(unwanted: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+def _frequent_combinations(unwanted: DataFrame, needed: int, short_tokens: int) -> DataFrame:
     """Every combination that ``needed`` of the URLs hold, and perhaps some more."""
     once_per_url = F.explode(F.sequence(F.lit(1), F.least("support", F.lit(needed))))
     # Beyond ``needed``, more URLs with the same tokens cannot make a combination frequent.
     transactions = materialize(
-        _short_baskets(unwanted, max_tokens).select("items", once_per_url).select("items")
+        _short_baskets(unwanted, short_tokens).select("items", once_per_url).select("items")
     )
     size = transactions.count()
     if size < needed:
@@ -126,7 +183,7 @@ def _frequent_combinations(unwanted: DataFrame, needed: int, max_tokens: int) ->
         miner = FPGrowth(
             minSupport=(needed - 0.5) / size, numPartitions=shuffle_partitions(unwanted.sparkSession)
         )
-        combinations = miner.fit(transactions).freqItemsets.where(F.size("items") <= max_tokens)
+        combinations = miner.fit(transactions).freqItemsets.where(F.size("items") <= short_tokens)
 
     def token(item: Column) -> Column:
         return F.substring_index(item, " ", -1)
@@ -137,16 +194,16 @@ def _frequent_combinations(unwanted: DataFrame, needed: int, max_tokens: int) ->
     )
 
 
-def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
-    """Replace a long basket by all choices of ``max_tokens`` of its slices.
+def _short_baskets(baskets: DataFrame, short_tokens: int) -> DataFrame:
+    """Replace a long basket by all choices of ``short_tokens`` of its slices.
 
     Each of its combinations of that many tokens is then still together in one of them.
     """
-    width = max(1, _BASKET_TOKENS // max_tokens)
-    n_slices = F.greatest(F.ceil(F.size("items") / width).cast("int"), F.lit(max_tokens))
+    width = max(1, _BASKET_TOKENS // short_tokens)
+    n_slices = F.greatest(F.ceil(F.size("items") / width).cast("int"), F.lit(short_tokens))
     previous, chosen = F.lit(-1), []
-    for place in range(max_tokens):
-        choices = F.sequence(previous + 1, n_slices - max_tokens + place)
+    for place in range(short_tokens):
+        choices = F.sequence(previous + 1, n_slices - short_tokens + place)
         baskets, previous = baskets.withColumn(f"slice_{place}", F.explode(choices)), F.col(f"slice_{place}")
         chosen.append(F.slice("items", previous * width + 1, width))
     return baskets.select(F.concat(*chosen).alias("items"), "support")

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations, product
 
+import pytest
+
 from duebook.llm.queries import SITE_RULES
 from duebook.llm.url_filter import judge_urls, mine_rules
 from tests.llm.corpora import by_id, frame
@@ -71,6 +73,21 @@ def test_repeated_urls_of_a_thousand_words_give_few_rules_and_the_same_verdicts(
     assert by_id(judge_urls(pages, rules), "verdict") == expected
 
 
+@pytest.mark.parametrize("refine", [False, True])
+def test_urls_unwanted_only_under_four_or_more_tokens_are_blocked(spark, refine):
+    phrases, urls = [PATH_WORDS[:4], ["win", "big", "cash", "prize", "now"]], []
+    for words in phrases:
+        urls.append((f"http://a.test/{'-'.join(words)}", True))
+        urls += [(f"http://a.test/{'-'.join(fewer)}", False) for fewer in combinations(words, len(words) - 1)]
+    rules = mine_rules(spark.createDataFrame(urls * 12, LABELLED), refine=refine)
+    expected = [(sorted(f"path:{word}" for word in words), 12, 1.0) for words in phrases]
+    assert_same_rows(rules.select("tokens", "support", "confidence"), expected)
+
+    pages = frame(spark, "pages", [(number, url) for number, (url, _) in enumerate(urls)])
+    verdicts = [("block" if unwanted else "allow",) for _, unwanted in urls]
+    assert by_id(judge_urls(pages, rules), "verdict") == verdicts
+
+
 def test_the_longest_site_rule_wins_and_overrules_mined_ones(spark):
     cases = {
         "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
