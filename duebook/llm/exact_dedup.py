@@ -5,7 +5,7 @@ Everything here is DataFrame and SQL code. Copies are counted before any shuffle
 up much of the corpus costs no more than any other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, nullcontext
 from hashlib import sha256
 
@@ -102,7 +102,8 @@ def mark_copies(
     (its id is ``keep_id``, so repeats of the row that stays are all marked) and ``text_sha256``.
     """
     rows = _digests(docs, id_col, text_col)
-    groups = _admit(rows, index, deliveries).select("digest", "keep_id", "group_size")
+    delivered = (_groups(rows.where(in_delivery)) for in_delivery in _id_ranges(rows, deliveries))
+    groups = _admit(_groups(rows), index, delivered).select("digest", "keep_id", "group_size")
     return lookup(rows, groups, ["digest"]).select(
         F.col(_ID).alias(id_col),
         "keep_id",
@@ -119,7 +120,8 @@ def drop_copies(
 
     Giving an index the same documents again returns the same rows, so a failed job can be run again.
     """
-    groups = _admit(_digests(docs, id_col, text_col), index, 1)
+    delivery = materialize(_groups(_digests(docs, id_col, text_col)))
+    groups = _admit(delivery, index, [delivery])
     return keep_rows(docs, groups.where(F.col(_ID).eqNullSafe(F.col("keep_id"))), id_col, text_col)
 
 
@@ -128,22 +130,24 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return materialize(docs.select(row_key(id_col, text_col), digest.alias("digest")))
 
 
-def _admit(rows: DataFrame, index: DigestIndex | None, deliveries: int) -> DataFrame:
-    """Each digest of the rows, once it is in the index, with its last row, ``group_size`` and ``keep_id``."""
-    id_type = rows.schema[ROW_KEY].dataType["id"].dataType.simpleString()
-    groups = materialize(
-        rows.groupBy("digest").agg(F.max(ROW_KEY).alias(ROW_KEY), F.count("*").alias("group_size"))
-    )
-    with nullcontext(index) if index else closing(DigestIndex(rows.sparkSession, id_type=id_type)) as index:
-        for in_delivery in _id_ranges(groups, deliveries):
-            index.admit(groups.where(in_delivery).select("digest", F.col(_ID).alias("keep_id")))
+def _groups(rows: DataFrame) -> DataFrame:
+    """Each digest of the rows, with its last row and its ``group_size``."""
+    return rows.groupBy("digest").agg(F.max(ROW_KEY).alias(ROW_KEY), F.count("*").alias("group_size"))
+
+
+def _admit(groups: DataFrame, index: DigestIndex | None, deliveries: Iterable[DataFrame]) -> DataFrame:
+    """Enter the grouped deliveries in turn, and give ``groups`` the ``keep_id`` that the index then has."""
+    id_type = groups.schema[ROW_KEY].dataType["id"].dataType.simpleString()
+    with nullcontext(index) if index else closing(DigestIndex(groups.sparkSession, id_type=id_type)) as index:
+        for delivery in deliveries:
+            index.admit(delivery.select("digest", F.col(_ID).alias("keep_id")))
         return materialize(groups.repartition(index.buckets, "digest").join(index.entries(), "digest"))
 
 
-def _id_ranges(groups: DataFrame, count: int) -> Iterator[Column]:
+def _id_ranges(rows: DataFrame, count: int) -> Iterator[Column]:
     """Conditions that cut numeric ids into about equal ranges, from the largest down to null."""
     shares = [step / count for step in range(count - 1, 0, -1)]
-    cuts = groups.agg(F.percentile_approx(_ID, shares)).first()[0] if shares else None
+    cuts = rows.agg(F.percentile_approx(_ID, shares)).first()[0] if shares else None
     remaining = F.lit(True)
     for cut in cuts or []:
         yield remaining & (F.col(_ID) > cut)

@@ -18,6 +18,23 @@ def test_the_largest_id_stays_however_the_rows_are_delivered(large_spark, every_
     )
 
 
+def test_the_index_drops_the_copies_that_span_deliveries(spark, monkeypatch):
+    unseen, offered_and_new = DigestIndex.unseen, []
+
+    def counted(index, candidates):
+        new = unseen(index, candidates)
+        offered_and_new.append((candidates.count(), new.count()))
+        return new
+
+    monkeypatch.setattr(DigestIndex, "unseen", counted)
+    marked = mark_copies(frame(spark, "documents", list(enumerate("abcABd"))), deliveries=2)
+    assert offered_and_new == [(3, 3), (3, 1)]
+    assert_same_rows(
+        marked.select("doc_id", "keep_id", "group_size"),
+        [(0, 3, 2), (1, 4, 2), (2, 2, 1), (3, 3, 2), (4, 4, 2), (5, 5, 1)],
+    )
+
+
 def test_a_reopened_index_drops_what_it_has_seen_and_a_rerun_changes_nothing(spark, tmp_path):
     folder = str(tmp_path / "it's an index")
     index = DigestIndex(spark, folder, buckets=3)
