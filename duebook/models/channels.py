@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.domain import AS_OF
@@ -71,27 +71,34 @@ def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
 
     The chance starts from the channel's overall rate. It moves toward the rate in the account's
     segment (creditor, age band and employment), and then toward the account's own record, each as far
-    as its number of attempts warrants. The channel is null only in a book without any contacts.
+    as its number of attempts warrants. Channels that the segment has never tried compete too, at their
+    overall rate. The channel is null only in a book without any contacts.
     """
     book = open_book(spark, book_dir)
     profiles = materialize(account_profiles(book).select("account_id", "status", *_SEGMENT))
     records = materialize(channel_records(book, as_of).join(profiles.drop("status"), "account_id"))
-    rates = materialize(_proven_rates(records))
+    place = F.row_number().over(Window.orderBy(F.desc("overall_rate"), "channel"))
+    rates = materialize(_proven_rates(records).withColumn("place", place))
     segments = records.groupBy(*_SEGMENT, "channel").agg(
         F.sum("attempts").alias("attempts"), F.sum("wins").alias("wins")
     )
     segment_rate = _shrunk("wins", "attempts", F.col("overall_rate"), SEGMENT_PRIOR_ATTEMPTS)
-    menus = (
+    free_places = F.array_except(F.sequence(F.lit(1), F.count("*").cast("int") + 1), F.collect_list("place"))
+    tried = (
         segments.join(rates, "channel")
         .groupBy(*_SEGMENT)
-        .agg(F.collect_list(F.struct("channel", segment_rate)).cast(_MENU).alias("menu"))
+        .agg(
+            F.collect_list(F.struct("channel", segment_rate)).cast(_MENU).alias("menu"),
+            F.array_min(free_places).alias("place"),
+        )
     )
-    # A segment chooses among the channels that it has tried, and the one that is best overall.
-    best = rates.orderBy(F.desc("overall_rate"), "channel").first() or (None, None)
+    # An untried channel has its overall rate for every account of the segment, so only the best can win.
+    untried = rates.select("place", F.array(F.struct("channel", "overall_rate")).cast(_MENU).alias("untried"))
+    menus = materialize(tried.join(untried, "place", "left").drop("place"))
+    best = rates.where("place = 1").drop("place").first() or (None, None)
     fallback = F.array(F.struct(*map(F.lit, best))).cast(_MENU)
-    untried = F.filter(fallback, lambda option: ~F.array_contains("menu.channel", option["channel"]))
     options = lookup(profiles.where(is_open()), menus, _SEGMENT, "left", nulls_match=True).select(
-        "account_id", F.inline(F.coalesce(F.concat("menu", untried), fallback))
+        "account_id", F.inline(F.coalesce(F.concat("menu", "untried"), "menu", fallback))
     )
     rated = options.join(records.drop(*_SEGMENT), ["account_id", "channel"], "left").select(
         "account_id",

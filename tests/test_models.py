@@ -318,6 +318,31 @@ def test_rare_channel_is_recommended_on_evidence_but_not_on_luck(spark, tmp_path
     assert dict(rows(next_best_channel(spark, book), "account_id", "channel"))["new"] == "visit"
 
 
+def test_untried_runner_up_is_recommended_where_the_best_channel_fails(spark, tmp_path):
+    record = {("65+", "call"): (400, 300), ("65+", "sms"): (400, 120), ("18-25", "call"): (500, 0)}
+    day, contacts, promises, payments = date(2026, 1, 1), [], [], []
+    debtor_of = {"old": "65+", "young": "18-25"}
+    for (age_band, channel), (attempts, wins) in record.items():
+        for number in range(attempts):
+            account = {"account_id": f"{age_band}/{channel}/{number}"}
+            debtor_of[account["account_id"]] = age_band
+            contacts.append(account | {"activity_date": day, "channel": channel, "outcome": "promise_to_pay"})
+            if number < wins:
+                promises.append(account | {"created_date": day, "promised_date": day, "promised_amount": 5})
+                payments.append(account | {"payment_date": day, "amount": 5})
+    accounts = [(name, debtor, 9, "active") for name, debtor in debtor_of.items()]
+    book = write_book(
+        tmp_path,
+        debtors=[{"debtor_id": age_band, "age_band": age_band} for age_band in ("65+", "18-25")],
+        accounts=table("account_id debtor_id original_balance status", *accounts),
+        collection_activities=contacts,
+        ptps=promises,
+        payments=payments,
+    )
+    advice = dict(rows(next_best_channel(spark, book), "account_id", "channel"))
+    assert (advice["old"], advice["young"]) == ("call", "sms")
+
+
 def test_later_attempts_win_more_often_on_the_recommended_channel(spark, sample):
     book, then, keys = open_book(spark, sample), date(2025, 10, 1), ["account_id", "channel"]
     before, in_all = (channel_records(book, day).toPandas().set_index(keys) for day in (then, MAY_1))
