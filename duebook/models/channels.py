@@ -11,7 +11,7 @@ from duebook.models.learning import account_profiles
 from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
 from duebook.operators.promises import with_paid_amount, with_winning_contact
-from duebook.operators.ranking import keep_first
+from duebook.operators.sizing import per_key, spread_alike
 from duebook.schemas import ACTIVITIES, PAYMENTS, PTPS
 from duebook.sources.book import Book, open_book
 from duebook.sources.scratch import materialize
@@ -40,18 +40,28 @@ def channel_records(book: Book, as_of: date) -> DataFrame:
         F.col("paid_amount") >= F.col("promised_amount")
     )
     promise_days = honoured.select("account_id", "created_date").distinct()
-    wins = (
+    wins = materialize(
         with_winning_contact(promise_days, activities, skew_from=due)
         .select("account_id", "contact.*")
         .distinct()
+        .select("account_id", "channel")
     )
-    return (
-        stack([activities.withColumn("attempt", F.lit(1)), wins.withColumn("win", F.lit(1))])
-        .where(F.col("channel").isNotNull())
-        .groupBy("account_id", "channel")
-        .agg(F.count("attempt").alias("attempts"), F.count("win").alias("wins"))
-        .where(F.col("attempts") > 0)
-    )
+
+    def tally(contacts: DataFrame) -> DataFrame:
+        return contacts.groupBy("account_id", "channel").agg(
+            F.count_if(~F.col("is_win")).alias("attempts"), F.count_if("is_win").alias("wins")
+        )
+
+    both = stack([activities.withColumn("is_win", F.lit(False)), wins.withColumn("is_win", F.lit(True))])
+    return per_key(both.where(F.col("channel").isNotNull()), ["account_id"], tally).where("attempts > 0")
+
+
+def _accounts_with_records(book: Book, as_of: date) -> DataFrame:
+    """Each account's status and segment, and its ``record``: a map from channel to attempts and wins."""
+    profiles = account_profiles(book).select("account_id", "status", *_SEGMENT)
+    profiles, records = spread_alike([profiles, channel_records(book, as_of)], ["account_id"])
+    record = F.map_from_entries(F.collect_list(F.struct("channel", F.struct("attempts", "wins"))))
+    return profiles.join(records.groupBy("account_id").agg(record.alias("record")), "account_id", "left")
 
 
 def _proven_rates(records: DataFrame) -> DataFrame:
@@ -62,10 +72,21 @@ def _proven_rates(records: DataFrame) -> DataFrame:
     return records.groupBy("channel").agg(rate.alias("overall_rate"))
 
 
-def _shrunk(wins: str, attempts: str, prior: Column, prior_attempts: int) -> Column:
+def _shrunk(wins: Column | str, attempts: Column | str, prior: Column, prior_attempts: int) -> Column:
     return (F.zeroifnull(wins) + prior * prior_attempts) / (F.zeroifnull(attempts) + prior_attempts)
 
 
+def _rated(option: Column) -> Column:
+    """An entry of a menu in the light of the account's ``record``. The best one sorts first."""
+    own = F.try_element_at("record", option["channel"])
+    return F.struct(
+        (-_shrunk(own["wins"], own["attempts"], option["rate"], ACCOUNT_PRIOR_ATTEMPTS)).alias("negated"),
+        option["channel"].alias("channel"),
+        F.zeroifnull(own["attempts"]).alias("attempts"),
+        F.zeroifnull(own["wins"]).alias("kept_promises"),
+    )
+
+
 def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Recommend a channel for each open account, with the chance that one attempt on it wins.
 
@@ -74,9 +95,8 @@ def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
     as its number of attempts warrants. Channels that the segment has never tried compete too, at their
     overall rate. The channel is null only in a book without any contacts.
     """
-    book = open_book(spark, book_dir)
-    profiles = materialize(account_profiles(book).select("account_id", "status", *_SEGMENT))
-    records = materialize(channel_records(book, as_of).join(profiles.drop("status"), "account_id"))
+    accounts = materialize(_accounts_with_records(open_book(spark, book_dir), as_of))
+    records = accounts.select(*_SEGMENT, F.explode("record").alias("channel", "own")).select("*", "own.*")
     place = F.row_number().over(Window.orderBy(F.desc("overall_rate"), "channel"))
     rates = materialize(_proven_rates(records).withColumn("place", place))
     segments = records.groupBy(*_SEGMENT, "channel").agg(
@@ -97,14 +117,10 @@ def next_best_channel(spark: SparkSession, book_dir: str, *, as_of: date = AS_OF
     menus = materialize(tried.join(untried, "place", "left").drop("place"))
     best = rates.where("place = 1").drop("place").first() or (None, None)
     fallback = F.array(F.struct(*map(F.lit, best))).cast(_MENU)
-    options = lookup(profiles.where(is_open()), menus, _SEGMENT, "left", nulls_match=True).select(
-        "account_id", F.inline(F.coalesce(F.concat("menu", "untried"), "menu", fallback))
-    )
-    rated = options.join(records.drop(*_SEGMENT), ["account_id", "channel"], "left").select(
-        "account_id",
-        "channel",
-        _shrunk("wins", "attempts", F.col("rate"), ACCOUNT_PRIOR_ATTEMPTS).alias("kept_promise_chance"),
-        F.zeroifnull("attempts").alias("attempts"),
-        F.zeroifnull("wins").alias("kept_promises"),
+    # The choice is made within the account's row, so no row per account and option is ever shuffled.
+    options = F.coalesce(F.concat("menu", "untried"), "menu", fallback)
+    chosen = lookup(accounts.where(is_open()), menus, _SEGMENT, "left", nulls_match=True).select(
+        "account_id", F.array_min(F.transform(options, _rated)).alias("choice")
     )
-    return keep_first(rated, ["account_id"], [F.desc("kept_promise_chance"), "channel"])
+    chance = (-F.col("choice.negated")).alias("kept_promise_chance")
+    return chosen.select("account_id", "choice.channel", chance, "choice.attempts", "choice.kept_promises")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
 from duebook.operators.frames import stack
+from duebook.operators.sizing import partitions_for
 from duebook.operators.skew import HotKeys, shuffle_partitions
 
 
@@ -22,8 +23,9 @@ class _Timeline:
         self._hot_keys = HotKeys.measure(rows if skew_from is None else skew_from, [key])
         self._columns = rows.columns
         self._merged = stack([self._hot_keys.salt(rows), self._hot_keys.replicate(daily)])
-        if self._hot_keys:
-            partitions = shuffle_partitions(rows.sparkSession)
+        needed = partitions_for(self._merged)
+        if needed or self._hot_keys:
+            partitions = needed or shuffle_partitions(rows.sparkSession)
             self._merged = self._merged.repartition(partitions, *self._hot_keys.salted_keys)
 
     def events_until(self, row_day: str, *, inclusive: bool) -> WindowSpec:
