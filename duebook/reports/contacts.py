@@ -11,6 +11,7 @@ from duebook.functions.money import money_sum, ratio
 from duebook.functions.promises import is_kept, kept_and_broken, kept_rate
 from duebook.operators.promises import with_winning_contact
 from duebook.operators.ranking import top_per_group
+from duebook.operators.sizing import spread
 from duebook.operators.temporal import as_of_join, event_days, first_day_from
 from duebook.schemas import ACTIVITIES, PAYMENTS, PTPS
 from duebook.sources.book import open_book
@@ -123,9 +124,8 @@ def audit_sample(spark: SparkSession, book_dir: str, *, per_agent: int = 25, see
     The draw takes the lowest hashes of seed, agent and contact, so it is the same for one seed
     however the rows are ordered, partitioned or repeated.
     """
-    contacts = (
-        open_book(spark, book_dir).clean(ACTIVITIES).select("agent_id", "activity_id").dropna().distinct()
-    )
+    keys = ["agent_id", "activity_id"]
+    contacts = spread(open_book(spark, book_dir).clean(ACTIVITIES).select(*keys).dropna(), keys).distinct()
     lot = F.xxhash64(F.lit(seed), "agent_id", "activity_id")
     drawn = top_per_group(contacts, ["agent_id"], [lot, "activity_id"], per_agent, "draw")
     totals = contacts.groupBy("agent_id").agg(F.count("activity_id").alias("agent_contacts"))

@@ -65,3 +65,11 @@ def test_joins_on_time_are_spread(run_job, small_tasks, hostile_book):
     matches, plans = run_job("ptp_payment_match")
     assert is_spread(plans, "account_id", "_salt")
     assert_matches_sql(matches, hostile_book, spec_sql("ptp_payment_match"))
+
+
+def test_contacts_are_spread_before_the_draw(run_job, every_row_sampled, monkeypatch):
+    usual, _ = run_job("audit_sample")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    drawn, plans = run_job("audit_sample")
+    assert is_spread(plans, "agent_id", "activity_id")
+    assert_same_rows(drawn, usual)
