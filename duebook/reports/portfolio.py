@@ -12,6 +12,7 @@ from duebook.functions.dates import month_ends, month_key, month_start, months_a
 from duebook.functions.money import money_sum, ratio
 from duebook.operators.frames import stack
 from duebook.operators.running import running_sum
+from duebook.operators.sizing import per_key
 from duebook.operators.temporal import event_days, first_day_from
 from duebook.schemas import MONEY_TOTAL, PAYMENTS
 from duebook.sources.book import Book, open_book
@@ -48,17 +49,43 @@ def recovery_cube(spark: SparkSession, book_dir: str, output_dir: str | None = N
     ``rolled_up`` adds 4, 2 and 1 for those columns, in that order, when a row sums over them.
     """
     dimensions = ["original_creditor", "debt_age_bucket", "status"]
-    measures = {
-        "accounts": F.count("*"),
-        "debtors": F.count_distinct("debtor_id"),
-        "total_original": money_sum("original_balance"),
-        "total_recovered": money_sum(balance_recovered()),
-    }
+    cell, subsets = ["rolled_up", *dimensions], 2 ** len(dimensions)
+
+    def in_cells(rows: DataFrame, *carried: str) -> DataFrame:
+        """Each row once for every cell of the cube that it counts in."""
+        repeated = rows.withColumn("rolled_up", F.explode(F.lit(list(range(subsets))).cast("array<bigint>")))
+        shown = [
+            F.when(F.col("rolled_up").bitwiseAND(subsets >> place) == 0, F.col(name)).alias(name)
+            for place, name in enumerate(dimensions, start=1)
+        ]
+        return repeated.select("rolled_up", *shown, *carried)
+
+    accounts = materialize(
+        open_book(spark, book_dir).accounts.select(
+            *dimensions, "debtor_id", "original_balance", "current_balance"
+        )
+    )
+    totals = accounts.groupBy(*dimensions).agg(
+        F.count("*").alias("accounts"),
+        F.sum("original_balance").alias("original"),
+        F.sum(balance_recovered()).alias("recovered"),
+    )
+    # Debtors do not add up over cells. Their accounts meet in one task, before they are multiplied.
+    debtor_cells = per_key(
+        accounts.where(F.col("debtor_id").isNotNull()),
+        ["debtor_id"],
+        lambda rows: in_cells(rows, "debtor_id").distinct(),
+        weight=subsets,
+    )
+    debtors = debtor_cells.groupBy(*cell).agg(F.count("*").alias("debtors"))
     cube = (
-        open_book(spark, book_dir)
-        .accounts.cube(*dimensions)
-        .agg(F.grouping_id().alias("rolled_up"), *(value.alias(name) for name, value in measures.items()))
-        .select("rolled_up", *dimensions, *measures)
+        stack([in_cells(totals, "accounts", "original", "recovered"), debtors])
+        .groupBy(*cell)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("accounts", "debtors")),
+            money_sum("original").alias("total_original"),
+            money_sum("recovered").alias("total_recovered"),
+        )
         .withColumn("weighted_recovery", ratio("total_recovered", "total_original"))
     )
     return Lakehouse(spark, output_dir).replace(GOLD, "recovery_cube", cube)

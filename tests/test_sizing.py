@@ -73,3 +73,9 @@ def test_contacts_are_spread_before_the_draw(run_job, every_row_sampled, monkeyp
     drawn, plans = run_job("audit_sample")
     assert is_spread(plans, "agent_id", "activity_id")
     assert_same_rows(drawn, usual)
+
+
+def test_the_cube_shuffles_accounts_before_it_multiplies_them(run_job, small_tasks, hostile_book):
+    cube, plans = run_job("recovery_cube")
+    assert is_spread(plans, "debtor_id") and "Expand" not in plans
+    assert_matches_sql(cube, hostile_book, spec_sql("recovery_cube"))
