@@ -22,7 +22,8 @@ from duebook.functions.promises import (
 )
 from duebook.operators.frames import stack
 from duebook.operators.joins import lookup
-from duebook.schemas import ACTIVITIES, MONEY_TOTAL, PAYMENTS, PTPS, SETTLEMENTS
+from duebook.operators.sizing import per_key
+from duebook.schemas import ACCOUNTS, ACTIVITIES, MONEY_TOTAL, PAYMENTS, PTPS, SETTLEMENTS
 from duebook.sources.book import open_book
 from duebook.sources.lakehouse import GOLD, Lakehouse
 
@@ -146,19 +147,21 @@ def debtor_exposure(spark: SparkSession, book_dir: str) -> DataFrame:
     def if_open(column: str) -> Column:
         return F.when(is_open(), F.col(column))
 
-    holdings = (
-        book.accounts.where(F.col("debtor_id").isNotNull())
-        .groupBy("debtor_id")
-        .agg(
-            F.count("*").alias("accounts"),
+    def exposure(rows: DataFrame) -> DataFrame:
+        # The sets are bounded by the creditors and agents. Two distinct counts would triple every row.
+        return rows.groupBy("debtor_id").agg(
+            F.bool_or("is_debtor").alias("is_known"),
+            *(F.max(trait).alias(trait) for trait in ("region", "age_band", "employment_status")),
+            F.count_if(~F.col("is_debtor")).alias("accounts"),
             F.count_if(is_open()).alias("open_accounts"),
-            F.count_distinct(if_open("original_creditor")).alias("creditors"),
-            F.count_distinct(if_open("assigned_agent")).alias("agents"),
+            F.size(F.collect_set(if_open("original_creditor"))).cast("bigint").alias("creditors"),
+            F.size(F.collect_set(if_open("assigned_agent"))).cast("bigint").alias("agents"),
             money_sum(if_open("current_balance")).alias("open_balance"),
             F.min(if_open("placement_date")).alias("oldest_placement"),
         )
+
+    held = book.accounts.where(F.col("debtor_id").isNotNull()).select(
+        "debtor_id", "status", "original_creditor", "assigned_agent", "current_balance", "placement_date"
     )
-    debtors = book.debtors.select(
-        "debtor_id", F.lit(True).alias("is_known"), "region", "age_band", "employment_status"
-    )
-    return debtors.join(holdings, "debtor_id", "full").fillna(0).fillna(False)
+    both = [book.debtors.withColumn("is_debtor", F.lit(True)), held.withColumn("is_debtor", F.lit(False))]
+    return per_key(stack(both), ["debtor_id"], exposure, skew_from=book.raw(ACCOUNTS))

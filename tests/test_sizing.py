@@ -79,3 +79,9 @@ def test_the_cube_shuffles_accounts_before_it_multiplies_them(run_job, small_tas
     cube, plans = run_job("recovery_cube")
     assert is_spread(plans, "debtor_id") and "Expand" not in plans
     assert_matches_sql(cube, hostile_book, spec_sql("recovery_cube"))
+
+
+def test_exposure_takes_one_row_per_account(run_job, small_tasks, hostile_book):
+    exposure, plans = run_job("debtor_exposure")
+    assert is_spread(plans, "debtor_id") and "Expand" not in plans
+    assert_matches_sql(exposure, hostile_book, spec_sql("debtor_exposure"))
