@@ -108,11 +108,11 @@ def contact_frequency_breaches(spark: SparkSession, book_dir: str, *, weekly_lim
     book = open_book(spark, book_dir)
     dated = book.well_formed(ACTIVITIES).where(F.col("activity_date").isNotNull())
     week = Window.partitionBy("debtor_id").orderBy(F.unix_date("activity_date")).rangeBetween(-6, 0)
+    contacts = book.with_account(dated, "debtor_id").where(F.col("debtor_id").isNotNull())
+    debtor_day = ["debtor_id", "activity_date"]
+    days = spread(contacts, debtor_day).groupBy(*debtor_day).agg(F.count("*").alias("day_contacts"))
     return (
-        book.with_account(dated, "debtor_id")
-        .where(F.col("debtor_id").isNotNull())
-        .groupBy("debtor_id", "activity_date")
-        .agg(F.count("*").alias("day_contacts"))
+        spread(days, ["debtor_id"])
         .withColumn("week_contacts", F.sum("day_contacts").over(week))
         .where(F.col("week_contacts") > weekly_limit)
     )

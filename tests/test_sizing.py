@@ -85,3 +85,9 @@ def test_exposure_takes_one_row_per_account(run_job, small_tasks, hostile_book):
     exposure, plans = run_job("debtor_exposure")
     assert is_spread(plans, "debtor_id") and "Expand" not in plans
     assert_matches_sql(exposure, hostile_book, spec_sql("debtor_exposure"))
+
+
+def test_contact_days_are_counted_and_slid_over_in_parts(run_job, small_tasks, hostile_book):
+    breaches, plans = run_job("contact_frequency_breaches")
+    assert is_spread(plans, "debtor_id", "activity_date") and is_spread(plans, "debtor_id")
+    assert_matches_sql(breaches, hostile_book, spec_sql("contact_frequency_breaches"))
