@@ -1,7 +1,7 @@
 """Exact deduplication, within one delivery and from one to the next."""
 
 from duebook.llm.exact_dedup import DigestIndex, drop_copies, mark_copies
-from tests.llm.corpora import frame
+from tests.llm.corpora import documents, frame
 from tests.support.compare import assert_same_rows
 
 
@@ -72,3 +72,12 @@ def test_dropping_copies_shuffles_the_texts_once(large_spark, capsys):
     drop_copies(frame(large_spark, "documents", [(1, "a"), (2, "A")])).explain()
     # The other shuffle is that of the keys which stay.
     assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_dropping_a_few_copies_neither_sorts_nor_shuffles_the_texts(spark, tmp_path, capsys):
+    documents(spark, ["one", "ONE", "two"]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_copies(spark.read.parquet(str(tmp_path / "docs")))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    assert_same_rows(kept.select("text"), [("ONE",), ("two",)])
