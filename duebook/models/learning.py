@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import clamp_share, ratio, round_half_even
 from duebook.operators.frames import literal_rows, stack
+from duebook.operators.sizing import spread
 from duebook.sources.book import Book
 from duebook.sources.lakehouse import MODELS, Lakehouse
 from duebook.sources.versions import add_version
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 # MLlib's encoder would otherwise drop the rarest levels.
 UNLIMITED_VOCABULARY = 2**31 - 1
 
+# The solver starts a task per partition in each of its passes, so it takes partitions of twice the size.
+_EXAMPLE_WEIGHT = 0.5
+
 DEBTOR_TRAITS = ("region", "age_band", "employment_status")
 
 # What is known of an account on the day it is placed.
@@ -68,7 +72,8 @@ def fit_share_model(
     ).fit(padded)
     # A share is fitted as a hit and a miss, each with its part of the weight.
     outcomes = F.posexplode(F.array(1 - F.col("share"), "share")).alias("label", "weight")
-    weighted = encoder.transform(padded).select("features", outcomes).where("weight > 0")
+    in_parts = spread(padded, features, _EXAMPLE_WEIGHT)
+    weighted = encoder.transform(in_parts).select("features", outcomes).where("weight > 0")
     # MLlib multiplies its penalty by the examples' total weight.
     regression = LogisticRegression(
         family="binomial",

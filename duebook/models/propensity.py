@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import ratio
 from duebook.models import learning
 from duebook.operators.frames import stack
+from duebook.operators.sizing import per_key, spread_alike
 from duebook.schemas import ACTIVITIES, PAYMENTS, PTPS
 from duebook.sources.book import Book, open_book
 from duebook.sources.lakehouse import Lakehouse
@@ -54,15 +55,13 @@ def account_snapshots(book: Book, cut_off: date, months_back: Sequence[int] = (0
     All snapshots come from one aggregation of the facts, and are unfolded into rows only afterwards.
     """
     months = [F.add_months(F.lit(cut_off), -back) for back in months_back]
-    histories = (
-        stack(book.well_formed(feed) for feed in (ACTIVITIES, PTPS, PAYMENTS))
-        .groupBy("account_id")
-        .agg(F.array(*(_history_before(month, cut_off) for month in months)).alias("histories"))
-    )
+    by_month = F.array(*(_history_before(month, cut_off) for month in months)).alias("histories")
+    facts = stack(book.well_formed(feed) for feed in (ACTIVITIES, PTPS, PAYMENTS))
+    histories = per_key(facts, ["account_id"], lambda rows: rows.groupBy("account_id").agg(by_month))
+    profiles, histories = spread_alike([learning.account_profiles(book), histories], ["account_id"])
     history = F.col("histories")[F.col("snapshot")]
     return (
-        learning.account_profiles(book)
-        .join(histories, "account_id", "left")
+        profiles.join(histories, "account_id", "left")
         .select("*", F.posexplode(F.array(*months)).alias("snapshot", "month"))
         .where(F.col("placement_date") < F.col("month"))
         .select(

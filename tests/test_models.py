@@ -11,7 +11,7 @@ from duebook.models import learning
 from duebook.models.channels import channel_records, next_best_channel
 from duebook.models.forecast import cash_forecast, project
 from duebook.models.promise_risk import promise_features, ptp_break_risk
-from duebook.models.propensity import payment_propensity
+from duebook.models.propensity import account_snapshots, payment_propensity
 from duebook.models.recovery import agent_adjusted_recovery, recovery_estimate
 from duebook.models.segments import debtor_segments
 from duebook.models.uplift import settlement_uplift
@@ -92,6 +92,31 @@ def test_every_one_of_thousands_of_levels_gets_its_own_points(spark):
     assert all(chance > 0.7 if pays else chance < 0.3 for pays, chance in scored)
 
 
+def test_snapshots_of_a_large_book_take_more_tasks(large_spark, hostile_book, every_row_sampled, monkeypatch):
+    usual = rows(account_snapshots(open_book(large_spark, hostile_book), MAY_1))
+    monkeypatch.setattr("duebook.operators.sizing.ROWS_PER_TASK", 200)
+    snapshots = account_snapshots(open_book(large_spark, hostile_book), MAY_1)
+    found = rows(snapshots.select("*", F.spark_partition_id()))
+    assert len({row[-1] for row in found}) > 4
+    assert_same_rows([row[:-1] for row in found], usual)
+
+
+def test_many_examples_are_fitted_in_more_tasks(large_spark, tmp_path, monkeypatch):
+    path, fit, tasks = str(tmp_path / "examples"), learning.LogisticRegression.fit, []
+    large_spark.range(0, 400, 1, 1).selectExpr("id % 40 AS agent", "id % 2 AS pays").write.parquet(path)
+
+    def counting_fit(regression, weighted):
+        tasks.append(weighted.rdd.getNumPartitions())
+        return fit(regression, weighted)
+
+    monkeypatch.setattr(learning.LogisticRegression, "fit", counting_fit)
+    monkeypatch.setattr("duebook.operators.sizing.ROWS_PER_TASK", 25)
+    examples = large_spark.read.parquet(path)
+    scored = learning.score(learning.fit_share_model(examples, ["agent"], "pays"), examples, "chance")
+    assert tasks == [8]
+    assert all(round(chance) == pays for pays, chance in rows(scored, "pays", "chance"))
+
+
 def test_hindsight_changes_no_prediction(spark, tmp_path):
     tables = hostile_tables(seed=1)
     # This account's only fact lies in the future, so even having any fact must not show.
