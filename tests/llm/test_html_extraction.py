@@ -1,5 +1,6 @@
 """Main-text extraction on made-up sites."""
 
+import random
 import re
 from html import unescape
 
@@ -67,6 +68,22 @@ def test_a_marked_article_keeps_a_common_sentence_but_not_a_common_box(spark):
     assert by_id(extract_main_text(pages), "text") == [(f"Story {n}\nAs ever.\nNews {n}.",) for n in range(3)]
 
 
+def test_pages_are_differenced_without_moving_their_texts(spark, monkeypatch):
+    frames, moved = type(spark.range(0)), []
+    repartition = frames.repartition
+
+    def weighed(rows, *placing):
+        moved.append(rows.toArrow().nbytes)
+        return repartition(rows, *placing)
+
+    texts = [random.Random(n).randbytes(20_000).hex() for n in range(3)]
+    html = [f"<div>Home</div><div>{text}</div>" for text in texts]
+    pages = frame(spark, "pages", [(n, f"http://a.test/{n}", page) for n, page in enumerate(html)])
+    monkeypatch.setattr(frames, "repartition", weighed)
+    assert by_id(extract_main_text(pages), "text") == [(text,) for text in texts]
+    assert 0 < sum(moved) < 10_000
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
         None: "",
