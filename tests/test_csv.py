@@ -134,6 +134,21 @@ def test_records_within_their_splits_are_not_shuffled(tiny_splits, tmp_path, cap
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_records_without_quotes_are_read_without_the_parser(spark, tmp_path, monkeypatch):
+    from_csv = F.from_csv
+
+    def watched_parser(record, **settings):
+        is_plain = F.startswith(record, F.lit("plain"))
+        return from_csv(F.coalesce(F.when(is_plain, F.raise_error("Parsed")), record), **settings)
+
+    monkeypatch.setattr(F, "from_csv", watched_parser)
+    notes = [" padded ", "back\\", "#hash", "\uffff 5% %25 %FF", "é\t", ""]
+    lines = [line for note in notes for line in (f"plain,{note}", f'quoted,"{note}"')]
+    (tmp_path / "n.csv").write_text("\n".join(["kind,note", *lines]), encoding="utf-8")
+    expected = [(kind, note or None) for note in notes for kind in ("plain", "quoted")]
+    assert_same_rows(read_csv(spark, str(tmp_path), DEBTORS.schema), expected)
+
+
 def test_lf_and_cr_lf_may_be_mixed(spark, tmp_path):
     (tmp_path / "n.csv").write_bytes(b"kind,note\nx,1\r\nx,2\n")
     assert_same_rows(read_csv(spark, str(tmp_path), DEBTORS.schema), [("x", "1"), ("x", "2")])
