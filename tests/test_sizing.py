@@ -67,6 +67,12 @@ def test_joins_on_time_are_spread(run_job, small_tasks, hostile_book):
     assert_matches_sql(matches, hostile_book, spec_sql("ptp_payment_match"))
 
 
+def test_many_facts_are_checked_against_the_accounts_without_sorting(run_job, small_tasks, hostile_book):
+    activities, plans = run_job("silver_activities")
+    assert "ShuffledHashJoin" in plans and "Sort" not in plans
+    assert_matches_sql(activities, hostile_book, spec_sql("silver_activities"))
+
+
 def test_contacts_are_spread_before_the_draw(run_job, every_row_sampled, monkeypatch):
     usual, _ = run_job("audit_sample")
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
