@@ -15,7 +15,7 @@ from duebook.llm.exact_dedup import drop_copies
 from duebook.llm.jaccard_join import drop_near_copies
 from duebook.llm.language_id import UNDETERMINED, LanguageProfiles, identify_language
 from duebook.llm.queries import load_vocabulary, read_table
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize_result
 
 # Below this score a text has hardly an n-gram in common with any language of the corpus.
 MIN_LANGUAGE_SCORE = 0.2
@@ -75,8 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` in a folder through all stages, writing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Take the ``documents`` in a folder through all stages, writing each one's result as Parquet.
+
+    Once a stage's result is written, its working tables and the result of the stage before it are removed.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

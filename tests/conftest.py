@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from duebook.sources.scratch import CHECKPOINT_SETTING
 from tests.support.books import write_book
 from tests.support.hostile import hostile_tables
 from tests.support.sessions import cluster_like, local_session
@@ -21,6 +22,15 @@ def large_spark(spark):
     return cluster_like(spark)
 
 
+@pytest.fixture
+def own_spark(spark, tmp_path):
+    """A session with settings of its own, whose working tables lie in the test's folder."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    return session
+
+
 @pytest.fixture
 def every_row_sampled(monkeypatch):
     """Lets hot keys be found in tables of a few hundred rows."""

@@ -1,5 +1,7 @@
 """Exact deduplication, within one delivery and from one to the next."""
 
+import pytest
+
 from duebook.llm.exact_dedup import DigestIndex, drop_copies, mark_copies
 from tests.llm.corpora import documents, frame
 from tests.support.compare import assert_same_rows
@@ -81,3 +83,26 @@ def test_dropping_a_few_copies_neither_sorts_nor_shuffles_the_texts(spark, tmp_p
     plan = capsys.readouterr().out
     assert "Sort" not in plan and "hashpartitioning" not in plan
     assert_same_rows(kept.select("text"), [("ONE",), ("two",)])
+
+
+def shuffled_bytes(plan) -> int:
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(number)) for number in range(children.size()))
+
+
+def test_most_texts_stay_in_place_when_the_copies_are_too_many_to_broadcast(own_spark):
+    own_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    own_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = [(number, f"{number % 900:04} " * 400) for number in range(1000)]
+    kept = drop_copies(frame(own_spark, "documents", docs)).select("doc_id", "text")
+    assert sorted(map(tuple, kept.collect())) == docs[100:]
+    assert shuffled_bytes(kept._jdf.queryExecution().executedPlan()) < sum(len(text) for _, text in docs) / 5
+
+
+@pytest.mark.parametrize("threshold", ["32", "256", "2k"])
+def test_the_same_rows_stay_however_little_may_be_broadcast(own_spark, threshold):
+    own_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    docs = [(number, str(number % 300)) for number in range(400)] + [(None, None), (None, "x"), (399, "y")]
+    kept = drop_copies(frame(own_spark, "documents", docs + docs[::3] + [(None, "7")]))
+    assert_same_rows(kept.select("doc_id", "text"), docs[100:])

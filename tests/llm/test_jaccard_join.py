@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.llm.jaccard_join import JaccardJoin, drop_near_copies
@@ -58,3 +59,12 @@ def test_one_document_of_each_group_stays_whatever_the_ids(large_spark, every_ro
     docs = [(9, first + " more"), (None, second), (5, second + " too"), (7, third), (8, None), (8, None)]
     kept = drop_near_copies(frame(large_spark, "documents", docs + [(7, first)] * 200))
     assert_same_rows(kept.select("doc_id", "text"), [(7, first), (None, second), (7, third), (8, None)])
+
+
+def test_dropping_near_copies_leaves_only_keys_in_the_working_space(own_spark, tmp_path):
+    rng = random.Random(2)
+    first, second = (" ".join(prose(rng, 80)) for _ in range(2))
+    kept = drop_near_copies(documents(own_spark, [first, first + " more", second]))
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "row_key" in stored and not stored & {"content", "words"}
+    assert_same_rows(kept.select("text"), [(first,), (second,)])

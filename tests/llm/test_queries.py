@@ -139,3 +139,10 @@ def test_each_stage_drops_what_it_is_for_and_keeps_all_columns(spark, odd_corpus
         docs = materialize(stage(spark, docs, odd_corpus))
         assert_same_rows(docs.select("doc_id"), [(own,) for own in survivors[name]])
     assert all(count == len(ids) > 0 for ids, count in rows(docs, "token_ids", "n_tokens"))
+
+
+def test_the_pipeline_leaves_only_its_result_in_the_working_space(own_spark, tmp_path, odd_corpus):
+    own_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64")
+    tokens = corpus_pipeline.run(own_spark, odd_corpus)
+    assert len(list(tmp_path.rglob("step-*"))) == 1
+    assert_same_rows(tokens.select("doc_id"), [(None,), (1,), (1,), (6,), (9,)])

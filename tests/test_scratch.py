@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from duebook.sources.scratch import CHECKPOINT_SETTING, new_folder
+from duebook.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_result, new_folder
 
 
 def cluster_session(settings):
@@ -22,3 +22,10 @@ def test_every_folder_is_new_and_below_the_configured_one():
 def test_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_folder(cluster_session({}), "step")
+
+
+def test_only_the_steps_on_the_way_to_a_result_are_removed(own_spark, tmp_path):
+    earlier = materialize(own_spark.range(3))
+    result = materialize_result(lambda: materialize(earlier).union(materialize_result(lambda: earlier)))
+    assert len(list(tmp_path.rglob("step-*"))) == 2
+    assert (earlier.count(), result.count()) == (3, 6)
